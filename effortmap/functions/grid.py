@@ -40,8 +40,8 @@ def fine_indexes() -> dict[str, Column]:
 
 
 def grid_cell() -> Column:
-    """The cell's name, such as ``-5_10``."""
-    return F.expr("concat_ws('_', lat_bin, lon_bin)")
+    """The cell's name, such as ``-5_10``; null if a bin is."""
+    return F.expr("concat(lat_bin, '_', lon_bin)")
 
 
 def grid_label() -> Column:

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effortmap.functions import grid
 from effortmap.incremental.versions import VersionedTable, as_versions
-from effortmap.models.cleaning import VERSION_SQL, passes_quality
+from effortmap.models.cleaning import VERSION_SQL, enrich_where_valid
 from effortmap.operators.distribution import with_standing
 from effortmap.operators.lineage import checkpoint
+from effortmap.operators.tallies import add_up
 from effortmap.reports.cells import count_species
 from effortmap.sources.batches import Snapshot
 
-_METRICS = "grid_cell string, total_observations bigint, unique_species bigint, bias_category string"
-
 
 class CellMetrics:
     """Three stored tables, each brought up to date from the one before it.
@@ -31,13 +29,20 @@ class CellMetrics:
             "occurrence_id string, grid_cell string, species string",
             tracked=["grid_cell", "species"],
         )
-        self.tallies = Snapshot(spark, f"{root}/tallies", "grid_cell string, species string, n bigint")
-        self.metrics = Snapshot(spark, f"{root}/metrics", _METRICS)
+        self.tallies = Snapshot(
+            spark, f"{root}/tallies", "grid_cell string, species string, count bigint"
+        )
+        self.metrics = Snapshot(
+            spark,
+            f"{root}/metrics",
+            "grid_cell string, total_observations bigint, unique_species bigint,"
+            " bias_category string",
+        )
 
     def seed(self, occurrences: DataFrame) -> None:
         """Count the clean rows. An id's version time is that of its last row, valid or not."""
         self.records.seed(
-            _with_cell_if_valid(occurrences)
+            enrich_where_valid(occurrences)
             .groupBy("occurrence_id")
             .agg(
                 F.expr(
@@ -49,42 +54,34 @@ class CellMetrics:
             .select("occurrence_id", "clean.*", "version_at")
         )
         if self.metrics.last_batch() is None:
-            self._recount(0, self.records.read().selectExpr("grid_cell", "species", "1 AS n"))
+            self._recount(0, self.records.read().selectExpr("grid_cell", "species", "1 AS change"))
 
     def apply(self, feed: DataFrame) -> None:
         """Apply the messages that are newer than the stored records, and any unfinished batch."""
         changes = self.records.changes
-        self.records.merge(changes.next_batch(), _with_cell_if_valid(as_versions(feed)))
+        self.records.merge(changes.next_batch(), enrich_where_valid(as_versions(feed)))
         counted = self.metrics.last_batch() or 0
         for batch in changes.batches():
             if batch > counted:
                 moves = changes.read([batch]).selectExpr(
                     "stack(2, grid_cell, species, 1, previous.grid_cell, previous.species, -1)"
-                    " AS (grid_cell, species, n)"
+                    " AS (grid_cell, species, change)"
                 )
                 self._recount(batch, moves)
 
     def _recount(self, batch: int, moves: DataFrame) -> None:
         """Add signed counts to the tallies, and recount the cells that they belong to."""
-        net = checkpoint(_add_up(moves.filter("grid_cell IS NOT NULL")))
-        tallies = _add_up(self.tallies.read_before(batch).unionByName(net))
-        self.tallies.write(batch, tallies.filter("n > 0"))
+        net = checkpoint(
+            moves.filter("grid_cell IS NOT NULL")
+            .groupBy("grid_cell", "species")
+            .agg(F.expr("sum(change) AS count"))
+        )
+        self.tallies.write(batch, add_up(self.tallies.read_before(batch), net).filter("count > 0"))
 
         touched = net.select("grid_cell").distinct()
         recounted = count_species(
-            self.tallies.read().join(touched, "grid_cell", "semi"), "grid_cell", weight="n"
+            self.tallies.read().join(touched, "grid_cell", "semi"), "grid_cell", weight="count"
         )
         untouched = self.metrics.read_before(batch).join(touched, "grid_cell", "anti")
         cells = checkpoint(recounted.unionByName(untouched.drop("bias_category")))
         self.metrics.write(batch, with_standing(cells, "total_observations", ["bias_category"]))
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("grid_cell", "species").agg(F.expr("sum(n) AS n"))
-
-
-def _with_cell_if_valid(records: DataFrame) -> DataFrame:
-    """Add ``grid_cell``, null for a record that fails the quality rules."""
-    valid = passes_quality()
-    bins = {name: F.when(valid, edge) for name, edge in grid.cell_bins().items()}
-    return records.withColumns(bins).withColumn("grid_cell", F.when(valid, grid.grid_cell()))

@@ -84,14 +84,16 @@ def silver(
     return _with_names(newest.selectExpr(*RECORD_COLUMNS, "lat_bin", "lon_bin"))
 
 
-def enrich(records: DataFrame) -> DataFrame:
-    """Add silver's derived columns to records that pass the quality rules."""
-    return _with_names(records.withColumns(grid.cell_bins()))
+def valid_records(records: DataFrame) -> DataFrame:
+    """The records that pass the quality rules, with silver's columns but not deduplicated."""
+    return _with_names(records.filter(passes_quality()).withColumns(grid.cell_bins()))
 
 
-def valid_records(records: DataFrame) -> DataFrame:
-    """The records that pass the quality rules, enriched but not deduplicated. Suits streams."""
-    return enrich(records.filter(passes_quality()))
+def enrich_where_valid(records: DataFrame) -> DataFrame:
+    """Add silver's columns to all records. Those that fail the quality rules get no cell."""
+    valid = passes_quality()
+    bins = {name: F.when(valid, edge) for name, edge in grid.cell_bins().items()}
+    return _with_names(records.withColumns(bins))
 
 
 def staging(clean: DataFrame) -> DataFrame:

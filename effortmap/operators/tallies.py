@@ -1,4 +1,4 @@
-"""Count a large table in several ways while reading it once."""
+"""Tables of counts: make several in one pass over a large table, and add them up."""
 
 from __future__ import annotations
 
@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from effortmap.operators.lineage import spill
 
 
+def add_up(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Sum the ``count`` of two tables whose other columns are their key."""
+    keys = [name for name in first.columns if name != "count"]
+    return first.unionByName(second).groupBy(*keys).agg(F.expr("sum(count) AS count"))
+
+
 def tally_together(rows: DataFrame, *groupings: Sequence[str]) -> list[DataFrame]:
     """For each grouping, its distinct combinations with their number of rows in ``tally``."""
     columns = list(dict.fromkeys(column for grouping in groupings for column in grouping))

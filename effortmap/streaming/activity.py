@@ -2,7 +2,7 @@
 
 Messages are placed in time by ``last_interpreted``, which may be months old or lie in the
 future. A watermark on it would drop messages, so results are kept in tables that any message can
-still correct. The watermark runs on the time of arrival, and serves only to forget message ids.
+still correct. The watermark runs on the time of arrival, and serves only to bound the state.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from effortmap.functions.grid import continent
 from effortmap.models.cleaning import valid_records
 from effortmap.operators.lineage import keep_and_measure
 from effortmap.operators.parallel import in_parallel
+from effortmap.operators.tallies import add_up
 from effortmap.sources.batches import BatchLog, Snapshot
 from effortmap.sources.schemas import TABLE_SCHEMAS
+from effortmap.streaming.arrivals import ARRIVAL_ORDER, without_redeliveries
 from effortmap.streaming.job import StreamJob
 
 ALLOWED_DELAY_HOURS = 72
-REDELIVERY_HORIZON = "30 days"
+HORIZON_DAYS = 30
 
 
 def is_late() -> Column:
@@ -29,82 +31,92 @@ def is_late() -> Column:
     return F.expr(f"{delay} > {ALLOWED_DELAY_HOURS * HOUR_MICROS}")
 
 
-def without_redeliveries(stream: DataFrame, horizon: str | None) -> DataFrame:
-    """Each message once.
+class WindowCounter(StreamJob):
+    """Count valid messages per continent in seven-day windows that start every day.
 
-    A redelivery carries the time of its first arrival. Once that lies ``horizon`` behind, the id
-    is forgotten and the watermark rejects further copies. To read an archive whose files come in
-    any order, pass None: ids are then never forgotten.
+    Late messages are counted apart, and kept whole in ``late_messages``.
     """
-    if horizon is not None:
-        stream = stream.withWatermark("received_at", horizon)
-    return stream.dropDuplicates(["message_id", "received_at"])
-
 
-class WindowCounter(StreamJob):
-    """Count valid messages per continent in seven-day windows that start every day."""
-
-    def __init__(self, spark: SparkSession, root: str, horizon: str | None = REDELIVERY_HORIZON):
+    def __init__(self, spark: SparkSession, root: str, horizon_days: int | None = HORIZON_DAYS):
         super().__init__(spark, root)
-        self.horizon = horizon
+        self.horizon_days = horizon_days
         self.late_messages = BatchLog(spark, f"{root}/late", TABLE_SCHEMAS["occurrence_feed"])
         self.counts = Snapshot(
             spark,
             f"{root}/counts",
-            "window_start timestamp, continent string, on_time bigint, late bigint",
+            "window_start timestamp, continent string, is_late boolean, count bigint",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        messages = without_redeliveries(valid_records(stream), self.horizon)
-        return messages.withColumns({"continent": continent(), "is_late": is_late()})
+        messages = valid_records(stream).select(
+            *ARRIVAL_ORDER,
+            "last_interpreted",
+            continent().alias("continent"),
+            F.when(is_late(), F.struct(*stream.columns)).alias("late_message"),
+        )
+        return without_redeliveries(messages, self.horizon_days)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         messages, size = keep_and_measure(rows, rows="count(*)")
         if not size["rows"]:
             return
-        added = messages.withColumn("week", F.window("last_interpreted", "7 days", "1 day"))
-        counts = (
-            added.selectExpr(
-                "week.start AS window_start",
+        late = messages.filter("late_message IS NOT NULL").select("late_message.*")
+        added = (
+            messages.withColumn("week", F.window("last_interpreted", "7 days", "1 day"))
+            .groupBy(
+                F.expr("week.start AS window_start"),
                 "continent",
-                "bigint(NOT is_late) AS on_time",
-                "bigint(is_late) AS late",
+                F.expr("late_message IS NOT NULL AS is_late"),
             )
-            .unionByName(self.counts.read_before(batch))
-            .groupBy("window_start", "continent")
-            .agg(F.expr("sum(on_time) AS on_time"), F.expr("sum(late) AS late"))
+            .count()
         )
         in_parallel(
             self.spark,
-            lambda: self.late_messages.write(batch, messages.filter("is_late")),
-            lambda: self.counts.write(batch, counts),
+            lambda: self.late_messages.write(batch, late),
+            lambda: self.counts.write(batch, add_up(self.counts.read_before(batch), added)),
         )
 
     def result(self) -> DataFrame:
         share = "try_divide(on_time, sum(on_time) OVER (PARTITION BY window_start))"
-        return self.counts.read().withColumn("share", F.expr(share))
+        return (
+            self.counts.read()
+            .groupBy("window_start", "continent")
+            .agg(
+                F.expr("sum(if(is_late, 0, count)) AS on_time"),
+                F.expr("sum(if(is_late, count, 0)) AS late"),
+            )
+            .withColumn("share", F.expr(share))
+        )
 
 
 class Sessioniser(StreamJob):
     """Group each cell's punctual messages into sessions that a gap of over 24 hours ends.
 
-    The state holds one row per session and species. A batch is first reduced to one span of time
-    per cell, day and species, so the merge never sorts a busy cell's messages.
+    ``open_spans`` holds one row per open session and species. A batch is first reduced to one
+    span of time per cell, day and species, so the merge never sorts a busy cell's messages. A
+    session that no message within the horizon can reach any more moves to ``closed``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, horizon: str | None = REDELIVERY_HORIZON):
+    def __init__(self, spark: SparkSession, root: str, horizon_days: int | None = HORIZON_DAYS):
         super().__init__(spark, root)
-        self.horizon = horizon
-        self.spans = Snapshot(
+        self.horizon_days = horizon_days
+        self.open_spans = Snapshot(
+            spark,
+            f"{root}/open",
+            "grid_cell string, species string, start timestamp, end timestamp, messages bigint,"
+            " last_arrival timestamp",
+        )
+        self.closed = BatchLog(
             spark,
-            f"{root}/sessions",
-            "grid_cell string, species string, start timestamp, end timestamp, messages bigint",
+            f"{root}/closed",
+            "grid_cell string, session_start timestamp, session_end timestamp, messages bigint,"
+            " unique_species bigint",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         punctual = valid_records(stream).filter(~is_late())
-        columns = ["message_id", "received_at", "grid_cell", "species", "last_interpreted"]
-        return without_redeliveries(punctual.select(*columns), self.horizon)
+        messages = punctual.select(*ARRIVAL_ORDER, "grid_cell", "species", "last_interpreted")
+        return without_redeliveries(messages, self.horizon_days)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         added, size = keep_and_measure(
@@ -112,33 +124,52 @@ class Sessioniser(StreamJob):
                 F.expr("min(last_interpreted) AS start"),
                 F.expr("max(last_interpreted) AS end"),
                 F.expr("count(*) AS messages"),
+                F.expr("max(received_at) AS last_arrival"),
             ),
             rows="count(*)",
         )
         if not size["rows"]:
             return
-        spans = self.spans.read_before(batch).withColumn("day", utc_day("start")).unionByName(added)
+        still_open = self._close_old_sessions(self.open_spans.read_before(batch), batch)
+        spans = still_open.withColumn("day", utc_day("start")).unionByName(added)
         merged = (
-            spans.join(_session_starts(spans), ["grid_cell", "day"])
-            .groupBy("grid_cell", "species", F.expr("session_start AS start"))
-            .agg(F.expr("max(end) AS end"), F.expr("sum(messages) AS messages"))
+            spans.join(_sessions_by_day(spans), ["grid_cell", "day"])
+            .groupBy("grid_cell", "species", "session_start", "session_end")
+            .agg(F.expr("sum(messages) AS messages"), F.expr("max(last_arrival) AS last_arrival"))
+            .withColumnsRenamed({"session_start": "start", "session_end": "end"})
         )
-        self.spans.write(batch, merged)
+        self.open_spans.write(batch, merged)
 
     def result(self) -> DataFrame:
-        return (
-            self.spans.read()
-            .groupBy("grid_cell", F.expr("start AS session_start"))
-            .agg(
-                F.expr("max(end) AS session_end"),
-                F.expr("sum(messages) AS messages"),
-                F.expr("count(*) AS unique_species"),
-            )
-        )
+        published = self.open_spans.last_batch() or 0
+        closed = self.closed.read_before(published + 1).drop("batch")
+        return closed.unionByName(_summarise(self.open_spans.read()))
+
+    def _close_old_sessions(self, spans: DataFrame, batch: int) -> DataFrame:
+        """Set aside the sessions that end too far behind the watermark, and return the others."""
+        if self.horizon_days is None:
+            return spans
+        last_arrival, first_end = spans.selectExpr(
+            "unix_micros(max(last_arrival))", "unix_micros(min(end))"
+        ).first()
+        reach = (self.horizon_days + 1) * DAY_MICROS + ALLOWED_DELAY_HOURS * HOUR_MICROS
+        if last_arrival is None or first_end >= last_arrival - reach:
+            return spans
+        is_over = F.expr(f"end < timestamp_micros({last_arrival - reach})")
+        self.closed.write(batch, _summarise(spans.filter(is_over)))
+        return spans.filter(~is_over)
+
+
+def _summarise(spans: DataFrame) -> DataFrame:
+    """Fold the species of each session into one row."""
+    session = ["grid_cell", F.expr("start AS session_start"), F.expr("end AS session_end")]
+    return spans.groupBy(*session).agg(
+        F.expr("sum(messages) AS messages"), F.expr("count(*) AS unique_species")
+    )
 
 
-def _session_starts(spans: DataFrame) -> DataFrame:
-    """For each cell and day on which spans start, the start of the session they are all in."""
+def _sessions_by_day(spans: DataFrame) -> DataFrame:
+    """For each cell and day on which spans start, the one session that they are all in."""
     by_day = Window.partitionBy("grid_cell").orderBy("day")
     continues = f"unix_micros(start) - unix_micros(reached) <= {DAY_MICROS}"
     return (
@@ -146,5 +177,10 @@ def _session_starts(spans: DataFrame) -> DataFrame:
         .agg(F.expr("min(start) AS start"), F.expr("max(end) AS end"))
         .withColumn("reached", F.max("end").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("session_start", F.expr(f"max(if({continues}, NULL, start))").over(by_day))
-        .select("grid_cell", "day", "session_start")
+        .selectExpr(
+            "grid_cell",
+            "day",
+            "session_start",
+            "max(end) OVER (PARTITION BY grid_cell, session_start) AS session_end",
+        )
     )

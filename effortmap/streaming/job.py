@@ -1,18 +1,13 @@
-"""What all stream jobs share: how they start, restart, and are fed from a stored table."""
+"""What all stream jobs share: how they start, stop and go on from their saved progress."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from effortmap.sources.pages import land_pages, stream_landed_pages
-from effortmap.sources.schemas import TABLE_SCHEMAS
-from effortmap.sources.scratch import new_folder
-
-ARRIVAL_ORDER = ("received_at", "message_id")
+from effortmap.streaming.landing import FEED, Landing
 
 
 class StreamJob(ABC):
@@ -22,6 +17,8 @@ class StreamJob(ABC):
     is written per batch number and read as of that number, so each row takes effect exactly once.
     """
 
+    landing: Landing = FEED
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -35,58 +32,28 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Write one micro-batch. Batches count from 1; 0 is left for starting rows."""
+        """Write one micro-batch. Batches count from 1; 0 is left for starting rows.
+
+        Stream state is saved as ``rows`` is computed. A job with state therefore computes all of
+        it exactly once, even on a replay that finds its tables already written.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Go on from the saved progress: at intervals of ``every``, or until the source is drained."""
+        """Go on from the saved progress: at intervals of ``every``, or until nothing is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(lambda rows, number: self.apply(rows, number + 1))
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda rows, number: self.apply(rows, number + 1))
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
             .start()
         )
 
-    def drain(self, stream: DataFrame) -> None:
-        """Process all that has arrived, then stop."""
-        self.start(stream).awaitTermination()
-
-
-def stream_landed_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed messages of a landing folder of Parquet files, as they arrive."""
-    return spark.readStream.schema(TABLE_SCHEMAS["occurrence_feed"]).parquet(folder)
-
-
-def replay_feed(job: StreamJob, feed: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Land stored messages in order of arrival, restarting the job for each delivery."""
-    landing = new_folder(job.spark, "landing")
-    for delivery in split_by_arrival(feed, "received_at", deliveries):
-        delivery.write.parquet(landing, mode="append")
-        job.drain(stream_landed_feed(job.spark, landing))
-    return job.result()
-
-
-def replay_pages(job: StreamJob, pages: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Land stored pages in order of fetching, restarting the job for each delivery."""
-    landing = new_folder(job.spark, "landing")
-    for delivery in split_by_arrival(pages, "fetched_at", deliveries):
-        land_pages(delivery, landing)
-        job.drain(stream_landed_pages(job.spark, landing))
-    return job.result()
-
-
-def split_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
-    """Cut rows into consecutive spans of time of about equal size. Equal times stay together."""
-    fractions = ", ".join(f"{part / parts}D" for part in range(parts))
-    starts = rows.selectExpr(f"percentile_approx(unix_micros({arrival}), array({fractions}))")
-    cuts = sorted(set(starts.first()[0] or []))[1:]
-    spans = []
-    for start, end in pairwise([None, *cuts, None]):
-        span = rows if start is None else rows.filter(f"{arrival} >= timestamp_micros({start})")
-        spans.append(span if end is None else span.filter(f"{arrival} < timestamp_micros({end})"))
-    return spans
+    def follow(self, folder: str, every: str | None = None) -> None:
+        """Process what has arrived in a landing folder and stop, or with ``every`` keep watching."""
+        self.start(self.landing.stream(self.spark, folder), every).awaitTermination()

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from effortmap.incremental.versions import VersionedTable, as_versions
 from effortmap.ingest.store import RawStore
-from effortmap.models.cleaning import first_failure, valid_records
+from effortmap.models.cleaning import enrich_where_valid
 from effortmap.sources.schemas import RECORD_COLUMNS
 from effortmap.streaming.job import StreamJob
+from effortmap.streaming.landing import PAGES
 
 
 class PageLoader(StreamJob):
     """Load pages as they land. The raw store itself remembers every id, for however long."""
 
+    landing = PAGES
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.store = RawStore(spark, root)
@@ -32,8 +35,8 @@ class PageLoader(StreamJob):
 class SilverUpserter(StreamJob):
     """Keep each occurrence's latest message in a silver table while that message is valid.
 
-    An invalid message is merged as a deletion marker with nothing but id and version. The marker
-    hides the row, and keeps an older valid message that arrives later from bringing it back.
+    An invalid message is merged too, without a cell, and so marks its id as deleted. The mark
+    keeps an older valid message that arrives later from bringing the row back.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -43,17 +46,17 @@ class SilverUpserter(StreamJob):
             f"{root}/silver",
             "occurrence_id string, species string, latitude double, longitude double, year int,"
             " month int, grid_cell string, country_clean string, hemisphere string,"
-            " observer_key string, deleted boolean",
+            " observer_key string",
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return enrich_where_valid(as_versions(stream)).select(*self.table.columns)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        versions = as_versions(rows)
-        upserts = valid_records(versions).selectExpr("*", "false AS deleted")
-        deletions = versions.filter(first_failure().isNotNull()).selectExpr(
-            "occurrence_id", "version_at", "message_id", "true AS deleted"
-        )
-        self.table.merge(batch, upserts.unionByName(deletions, allowMissingColumns=True))
+        self.table.merge(batch, rows)
 
     def result(self) -> DataFrame:
-        live = self.table.read().filter("NOT deleted").drop("deleted", "version_at")
-        return live.selectExpr("occurrence_id", "message_id", "* EXCEPT (occurrence_id, message_id)")
+        live = self.table.read().filter("grid_cell IS NOT NULL")
+        return live.selectExpr(
+            "occurrence_id", "message_id", "* EXCEPT (occurrence_id, message_id, version_at)"
+        )

@@ -1,7 +1,7 @@
 """Streams that report and alert as records come in.
 
-They go by the first message of an id or a species, so the feed must land in order of arrival.
-What has been seen must be remembered for ever, and so lives in tables, not in stream state.
+They go by the first message of an id or of a species in a cell. What the stream has seen lives
+in Spark's state store, so a batch costs no more as the stream grows older.
 """
 
 from __future__ import annotations
@@ -15,45 +15,27 @@ from effortmap.functions.categories import FIXED_CUTS, bias_category
 from effortmap.models.cleaning import silver, valid_records
 from effortmap.operators.dedup import first_of_new_keys, number_first
 from effortmap.operators.distribution import with_standing
+from effortmap.operators.lineage import checkpoint
 from effortmap.operators.parallel import in_parallel
+from effortmap.operators.tallies import add_up
 from effortmap.sources.batches import BatchLog, Snapshot
-from effortmap.streaming.job import ARRIVAL_ORDER, StreamJob
+from effortmap.streaming.arrivals import ARRIVAL_ORDER, first_arrivals
+from effortmap.streaming.job import StreamJob
 
-_SIGHTING = (
-    "grid_cell string, species string, message_id bigint, occurrence_id string,"
-    " received_at timestamp"
-)
+_PAIR = ("grid_cell", "species")
 
 
-class _SightingJob(StreamJob):
-    """A job on the valid messages, reduced to what was seen where."""
+class BiasReporter(StreamJob):
+    """Publish the per-cell bias report anew after every batch, from running tallies.
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_records(stream).select(
-            "grid_cell", "species", "message_id", "occurrence_id", "received_at"
-        )
-
-
-class _CountingJob(_SightingJob):
-    """A job in which each occurrence counts once, by its first valid message."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.counted = BatchLog(spark, f"{root}/counted", _SIGHTING)
-
-    def admit(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Record and return the messages of a batch that count."""
-        seen = self.counted.read_before(batch)
-        self.counted.write(batch, first_of_new_keys(rows, seen, ["occurrence_id"], ARRIVAL_ORDER))
-        return self.counted.read([batch])
-
-
-class BiasReporter(_CountingJob):
-    """Publish the per-cell bias report anew after every batch, from running tallies."""
+    Each occurrence counts once, by its first valid message.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.tallies = Snapshot(spark, f"{root}/tallies", "grid_cell string, species string, n bigint")
+        self.tallies = Snapshot(
+            spark, f"{root}/tallies", "grid_cell string, species string, count bigint"
+        )
         self.report = Snapshot(
             spark,
             f"{root}/report",
@@ -61,14 +43,16 @@ class BiasReporter(_CountingJob):
             " sampling_zscore double, undersampled_rank bigint, bias_category string",
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_arrivals(_sightings(stream), ["occurrence_id"])
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        added = self.admit(rows, batch).selectExpr("grid_cell", "species", "1L AS n")
-        tallies = self.tallies.read_before(batch).unionByName(added)
-        self.tallies.write(batch, tallies.groupBy("grid_cell", "species").agg(F.expr("sum(n) AS n")))
+        added = checkpoint(rows.groupBy(*_PAIR).count())
+        self.tallies.write(batch, add_up(self.tallies.read_before(batch), added))
         cells = (
             self.tallies.read()
             .groupBy("grid_cell")
-            .agg(F.expr("sum(n) AS total_observations"), F.expr("count(*) AS unique_species"))
+            .agg(F.expr("sum(count) AS total_observations"), F.expr("count(*) AS unique_species"))
         )
         columns = ["sampling_zscore", "undersampled_rank", "bias_category"]
         self.report.write(batch, with_standing(cells, "total_observations", columns))
@@ -77,12 +61,16 @@ class BiasReporter(_CountingJob):
         return self.report.read()
 
 
-class ThresholdAlerter(_CountingJob):
-    """Alert on the very message that lifts a cell's count over a category's upper bound."""
+class ThresholdAlerter(StreamJob):
+    """Alert on the very message that lifts a cell's count over a category's upper bound.
+
+    Each occurrence counts once, by its first valid message, unless it was stored beforehand.
+    """
 
     def __init__(self, spark: SparkSession, root: str, cuts: Sequence[int] = FIXED_CUTS):
         super().__init__(spark, root)
         self.cuts = tuple(cuts)
+        self.stored_ids = Snapshot(spark, f"{root}/stored_ids", "occurrence_id string")
         self.counts = Snapshot(spark, f"{root}/counts", "grid_cell string, count bigint")
         self.alerts = BatchLog(
             spark,
@@ -95,19 +83,34 @@ class ThresholdAlerter(_CountingJob):
         """Start each cell at its clean rows, and never count a stored id again."""
         in_parallel(
             self.spark,
-            lambda: self.counted.write(0, occurrences.select("occurrence_id")),
+            lambda: self.stored_ids.write(0, occurrences.select("occurrence_id")),
             lambda: self.counts.write(0, silver(occurrences).groupBy("grid_cell").count()),
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_arrivals(_sightings(stream).drop("species"), ["occurrence_id"])
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        added = self.admit(rows, batch)
+        added = checkpoint(
+            first_of_new_keys(rows, self.stored_ids.read(), ["occurrence_id"], ARRIVAL_ORDER)
+        )
         before = self.counts.read_before(batch)
+        in_parallel(
+            self.spark,
+            lambda: self.alerts.write(batch, self._crossings(before, added)),
+            lambda: self.counts.write(batch, add_up(before, added.groupBy("grid_cell").count())),
+        )
+
+    def result(self) -> DataFrame:
+        return self.alerts.read().drop("batch")
+
+    def _crossings(self, before: DataFrame, added: DataFrame) -> DataFrame:
         # A message beyond this place in its cell and batch is past every threshold.
         earliest = number_first(added, ["grid_cell"], ARRIVAL_ORDER, max(self.cuts) + 1, "place")
-        crossing = (
+        return (
             earliest.join(before, "grid_cell", "left")
             .withColumn("reached", F.expr("coalesce(count, 0) + place"))
-            .filter(f"reached - 1 IN {self.cuts}")
+            .filter(F.col("reached").isin([cut + 1 for cut in self.cuts]))
             .select(
                 "grid_cell",
                 F.expr("int(reached - 1) AS threshold"),
@@ -116,42 +119,40 @@ class ThresholdAlerter(_CountingJob):
                 "received_at",
             )
         )
-        after = (
-            before.unionByName(added.selectExpr("grid_cell", "1L AS count"))
-            .groupBy("grid_cell")
-            .agg(F.expr("sum(count) AS count"))
-        )
-        in_parallel(
-            self.spark,
-            lambda: self.alerts.write(batch, crossing),
-            lambda: self.counts.write(batch, after),
-        )
-
-    def result(self) -> DataFrame:
-        return self.alerts.read().drop("batch")
 
 
-class FirstSightingAnnouncer(_SightingJob):
+class FirstSightingAnnouncer(StreamJob):
     """Announce, once, each species that is reported from a cell where it was never known."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.known = BatchLog(spark, f"{root}/known", "grid_cell string, species string")
-        self.announced = BatchLog(spark, f"{root}/announced", f"{_SIGHTING}, new_cell boolean")
+        self.known = Snapshot(spark, f"{root}/known", "grid_cell string, species string")
+        self.announced = BatchLog(
+            spark,
+            f"{root}/announced",
+            "grid_cell string, species string, message_id bigint, occurrence_id string,"
+            " received_at timestamp, new_cell boolean",
+        )
 
     def seed(self, occurrences: DataFrame) -> None:
         """Note the species that the clean rows already show in each cell."""
-        self.known.write(0, silver(occurrences).select("grid_cell", "species").distinct())
+        self.known.write(0, silver(occurrences).select(*_PAIR).distinct())
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_arrivals(_sightings(stream), _PAIR)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        pair = ["grid_cell", "species"]
-        known = self.known.read().select(*pair)
-        seen = known.union(self.announced.read_before(batch).select(*pair))
+        known = self.known.read()
         known_cells = known.selectExpr("grid_cell", "false AS new_cell").distinct()
-        firsts = first_of_new_keys(rows, seen, pair, ARRIVAL_ORDER)
+        firsts = first_of_new_keys(rows, known, _PAIR, ARRIVAL_ORDER)
         self.announced.write(
             batch, firsts.join(known_cells, "grid_cell", "left").fillna({"new_cell": True})
         )
 
     def result(self) -> DataFrame:
         return self.announced.read().drop("batch")
+
+
+def _sightings(stream: DataFrame) -> DataFrame:
+    """The valid messages, reduced to what was seen where."""
+    return valid_records(stream).select(*_PAIR, "occurrence_id", *ARRIVAL_ORDER)

@@ -7,51 +7,48 @@ from pyspark.sql import DataFrame, SparkSession
 from effortmap.sources.scratch import new_folder
 from effortmap.sources.tables import read_table
 from effortmap.streaming.activity import Sessioniser, WindowCounter
-from effortmap.streaming.job import replay_feed, replay_pages
+from effortmap.streaming.job import StreamJob
 from effortmap.streaming.loading import PageLoader, SilverUpserter
 from effortmap.streaming.monitoring import BiasReporter, FirstSightingAnnouncer, ThresholdAlerter
+from effortmap.streaming.replay import replay
 
 
 def stream_load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load pages into the raw store as they land, inserting each occurrence exactly once."""
-    job = PageLoader(spark, new_folder(spark, "stream"))
-    job.seed(read_table(spark, data_dir, "occurrences"))
-    return replay_pages(job, read_table(spark, data_dir, "harvest_pages"))
+    return _replay_through(PageLoader, spark, data_dir)
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a silver table current from the feed: insert, correct, and drop what turns invalid."""
-    job = SilverUpserter(spark, new_folder(spark, "stream"))
-    return replay_feed(job, read_table(spark, data_dir, "occurrence_feed"))
+    return _replay_through(SilverUpserter, spark, data_dir)
 
 
 def stream_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-cell bias report current from the feed."""
-    job = BiasReporter(spark, new_folder(spark, "stream"))
-    return replay_feed(job, read_table(spark, data_dir, "occurrence_feed"))
+    return _replay_through(BiasReporter, spark, data_dir)
 
 
 def stream_window_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the continents' shares of the feed over sliding weeks, with late messages apart."""
-    job = WindowCounter(spark, new_folder(spark, "stream"))
-    return replay_feed(job, read_table(spark, data_dir, "occurrence_feed"))
+    return _replay_through(WindowCounter, spark, data_dir)
 
 
 def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each species as it is first reported from a cell."""
-    job = FirstSightingAnnouncer(spark, new_folder(spark, "stream"))
-    job.seed(read_table(spark, data_dir, "occurrences"))
-    return replay_feed(job, read_table(spark, data_dir, "occurrence_feed"))
+    return _replay_through(FirstSightingAnnouncer, spark, data_dir)
 
 
 def stream_cell_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each cell's messages into bursts, to tell steady coverage from one-off campaigns."""
-    job = Sessioniser(spark, new_folder(spark, "stream"))
-    return replay_feed(job, read_table(spark, data_dir, "occurrence_feed"))
+    return _replay_through(Sessioniser, spark, data_dir)
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a new record lifts a cell into the next bias category."""
-    job = ThresholdAlerter(spark, new_folder(spark, "stream"))
+    return _replay_through(ThresholdAlerter, spark, data_dir)
+
+
+def _replay_through(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = kind(spark, new_folder(spark, "stream"))
     job.seed(read_table(spark, data_dir, "occurrences"))
-    return replay_feed(job, read_table(spark, data_dir, "occurrence_feed"))
+    return replay(job, read_table(spark, data_dir, job.landing.table))
