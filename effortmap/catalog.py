@@ -35,6 +35,11 @@ def queries_of(topic: str) -> dict[str, Query]:
     }
 
 
+def summary_of(query: Query) -> str:
+    """The line that says what a query is for."""
+    return inspect.getdoc(query).splitlines()[0]
+
+
 def all_queries() -> dict[str, Query]:
     """Every query. Each takes a session and a data folder, and returns a DataFrame."""
     return {name: query for topic in TOPICS for name, query in queries_of(topic).items()}

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from effortmap.operators.dedup import first_of_new_keys
 from effortmap.operators.intervals import with_earlier_max
 from effortmap.operators.lineage import checkpoint
-from effortmap.sources.pages import ALL_MEMBERS, ID_ONLY, RECORD_ORDER, parse_pages
+from effortmap.sources.documents import ALL_MEMBERS, ID_ONLY
+from effortmap.sources.pages import RECORD_ORDER, parse_pages
 from effortmap.sources.schemas import RECORD_FIELDS
 
 _JSON_TYPE = """CASE substring_index(coalesce(schema_of_variant(member.value), 'VOID'), '<', 1)
@@ -64,7 +65,7 @@ def find_gaps(pages: DataFrame) -> DataFrame:
             "harvest_id", "bigint(page_offset) AS start", "start + page_limit AS end", "good"
         )
     )
-    # A made-up good page just past the end of each harvest closes a gap that reaches that far.
+    # A sentinel good page just past the end of each harvest closes a gap that reaches that far.
     closing = requests.groupBy("harvest_id").agg(
         F.expr("max(end) AS start"),
         F.expr("max(greatest(start, end)) + 1 AS end"),

@@ -19,6 +19,10 @@ class YearlySilver:
         self.warehouse = warehouse
         self.table = table
 
+    def is_built(self) -> bool:
+        """Whether the table was ever written to the end."""
+        return files.read_marker(self.warehouse.spark, self._marker()) is not None
+
     def read(self) -> DataFrame:
         """The stored rows."""
         return self.warehouse.read(self.table)

@@ -9,24 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effortmap.functions.numbers import json_double, json_int
-from effortmap.sources.schemas import RECORD_FIELDS, TABLE_SCHEMAS
+from effortmap.sources.documents import STRICT_JSON, WHOLE_RECORD, record_columns
+from effortmap.sources.schemas import TABLE_SCHEMAS
 
 RECORD_ORDER = ("fetched_at", "page_id", "position")
 
 _LANDING_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "mode": "FAILFAST"}
-_STRICT_JSON = {"allowSingleQuotes": "false"}
-_COERCIONS = {"string": F.expr, "double": json_double, "int": json_int}
-
-# Numbers are read as variants, which keep the number 12.7 apart from the text "12.7".
-WHOLE_RECORD = "struct<{}>".format(
-    ", ".join(
-        f"`{field.json_name}` {'string' if field.data_type == 'string' else 'variant'}"
-        for field in RECORD_FIELDS
-    )
-)
-ID_ONLY = "struct<occurrenceID string>"
-ALL_MEMBERS = "map<string, variant>"
 
 
 def land_pages(pages: DataFrame, folder: str) -> None:
@@ -55,8 +43,9 @@ def parse_pages(pages: DataFrame, record_type: str = WHOLE_RECORD) -> DataFrame:
     # An element that is no object makes the typed parse give up on the whole array. Such a page
     # is parsed again element by element, so that its other records are kept.
     one_by_one = F.transform(
-        _envelope("string")["results"], lambda text: F.from_json(text, record_type, _STRICT_JSON)
+        _envelope("string")["results"], lambda text: F.from_json(text, record_type, STRICT_JSON)
     )
+    # Exploding an array of one keeps the optimiser from copying the parse into each use of it.
     parsed = pages.withColumn("page", F.explode(F.array(_envelope(record_type))))
     return parsed.withColumns(
         {
@@ -74,11 +63,7 @@ def page_records(parsed: DataFrame) -> DataFrame:
     records = parsed.selectExpr(
         "* EXCEPT (records)", "posexplode_outer(records) AS (position, record)"
     )
-    columns = {
-        field.column: _COERCIONS[field.data_type](f"record.`{field.json_name}`")
-        for field in RECORD_FIELDS
-    }
-    return records.withColumns(columns).drop("record")
+    return records.withColumns(record_columns("record")).drop("record")
 
 
 def _envelope(record_type: str) -> Column:
@@ -90,7 +75,7 @@ def _envelope(record_type: str) -> Column:
     wrapped = F.from_json(
         F.expr("""if(http_status = 200, concat('[', body, ',{"closed": true}]'), NULL)"""),
         f"array<struct<results array<{record_type}>, closed string>>",
-        _STRICT_JSON,
+        STRICT_JSON,
     )
     whole = F.filter(
         F.array(wrapped), lambda parts: (F.size(parts) == 2) & F.get(parts, 1).closed.isNotNull()

@@ -9,7 +9,12 @@ from effortmap.sources.schemas import TABLE_SCHEMAS
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet``, under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Parquet at any path, under the declared schema of an input table."""
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -32,7 +32,7 @@ class Warehouse:
         if not name.isidentifier():
             raise ValueError(f"not a valid warehouse name: {name!r}")
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = files.qualified(spark, root)
         self.name = name
         self._registering = threading.Lock()
 
