@@ -14,6 +14,11 @@ def or_unknown(column: str) -> Column:
     return F.expr(f"coalesce({column}, '{UNKNOWN}')")
 
 
+def publisher() -> Column:
+    """``institution_code``, with the records that name none under ``UNKNOWN``."""
+    return or_unknown("institution_code").alias("institution_code")
+
+
 def country_code() -> Column:
     """``country_code`` without outer spaces and in capitals; null stays null."""
     return F.expr("upper(trim(country_code))")
@@ -29,6 +34,11 @@ def observer_key() -> Column:
     return F.expr(f"coalesce(lower(trim(recorded_by)), '{ANONYMOUS}')")
 
 
+def has_named_observer() -> Column:
+    """Whether ``observer_key`` names somebody."""
+    return F.expr(f"observer_key NOT IN ('{ANONYMOUS}', '')")
+
+
 def surrogate_key(*columns: str) -> Column:
     """The MD5 hex of the columns' text joined by ``-``, with a marker in place of null."""
     parts = ", ".join(f"coalesce(CAST({column} AS STRING), '<null>')" for column in columns)

@@ -5,11 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortmap.functions.grid import on_globe
+from effortmap.functions import grid
+from effortmap.functions.text import country_code, publisher
+from effortmap.operators.dedup import first_per_key
 from effortmap.operators.joins import join_lookup
 from effortmap.operators.lineage import spill
 from effortmap.operators.medians import exact_medians
 
+_FINE_DECIMALS = 5
+
+# The usual slips in writing down a position, in the order of trying: name, latitude, longitude.
+_REPAIRS = (
+    ("swap", "longitude", "latitude"),
+    ("negate_latitude", "-latitude", "longitude"),
+    ("negate_longitude", "latitude", "-longitude"),
+    ("negate_both", "-latitude", "-longitude"),
+)
+
 
 def suspect_positions(clean: DataFrame, min_rows: int = 20, spreads: float = 6.0) -> DataFrame:
     """The clean rows that lie off the globe, at 0/0, or far from their species' latitudes.
@@ -17,7 +29,7 @@ def suspect_positions(clean: DataFrame, min_rows: int = 20, spreads: float = 6.0
     Far means more than ``spreads`` median absolute deviations, each taken as at least a degree,
     from the median latitude of a species with at least ``min_rows`` plausible rows.
     """
-    reason = F.when(~on_globe(), "off_globe").when(
+    reason = F.when(~grid.on_globe(), "off_globe").when(
         F.expr("latitude = 0 AND longitude = 0"), "zero_zero"
     )
     columns = ["occurrence_id", "species", "latitude", "longitude"]
@@ -35,3 +47,59 @@ def suspect_positions(clean: DataFrame, min_rows: int = 20, spreads: float = 6.0
         .selectExpr(*columns, "'latitude_outlier' AS reason")
     )
     return positions.filter("reason IS NOT NULL").unionByName(outliers)
+
+
+def precision_by_publisher(clean: DataFrame) -> DataFrame:
+    """Per publisher, its rows by the ``decimals`` of their position; 5 stands for five or more.
+
+    Rounded positions pile up on a few points of a fine grid. Those exactly ``on_cell_edge`` are
+    counted in the cell to the north or east, although half of them belong to its neighbour.
+    """
+
+    def is_rounded(decimals: int) -> str:
+        unit = 10**decimals
+        return " AND ".join(f"rint({c} * {unit}) / {unit} = {c}" for c in ("latitude", "longitude"))
+
+    tests = " ".join(f"WHEN {is_rounded(n)} THEN {n}" for n in range(_FINE_DECIMALS))
+    return (
+        clean.groupBy(publisher(), F.expr(f"CASE {tests} ELSE {_FINE_DECIMALS} END AS decimals"))
+        .agg(
+            F.expr("count(*) AS observations"),
+            F.expr("count_if(latitude = lat_bin OR longitude = lon_bin) AS on_cell_edge"),
+        )
+        .selectExpr(
+            "*", "observations / sum(observations) OVER (PARTITION BY institution_code) AS share"
+        )
+    )
+
+
+def propose_repairs(clean: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Propose a position for rows whose coordinates seem swapped or to have lost a sign.
+
+    A row has strayed if neither its cell nor an adjacent one holds a settlement of its country.
+    It is returned with the first repair that moves it into a cell that does, if any.
+    """
+    place = ["country", "lat_bin", "lon_bin"]
+    settled = (
+        settlements.filter(grid.in_degree_grid())
+        .withColumns({**grid.cell_bins(), "country": F.col("country_code")})
+        .select(*place)
+        .distinct()
+    )
+    near = settled.withColumn("around", grid.each_cell_around(1, grid.CELL_DEGREES))
+    stray = join_lookup(
+        clean.withColumns(
+            {"country": country_code(), "lon_bin": F.expr("if(lon_bin = 180, -180, lon_bin)")}
+        ),
+        near.select("country", "around.lat_bin", "around.lon_bin").distinct(),
+        place,
+        "anti",
+    )
+    repairs = ", ".join(f"{n}, '{name}', {y}, {x}" for n, (name, y, x) in enumerate(_REPAIRS))
+    given = ["occurrence_id", "country", "latitude", "longitude"]
+    proposed = ["repair", "repaired_latitude", "repaired_longitude"]
+    moved = stray.selectExpr(
+        *given, f"stack({len(_REPAIRS)}, {repairs}) AS (attempt, {', '.join(proposed)})"
+    ).withColumns({"lat_bin": grid.grid_bin(proposed[1]), "lon_bin": grid.grid_bin(proposed[2])})
+    at_home = join_lookup(moved, settled, place, "semi")
+    return first_per_key(at_home, ["occurrence_id"], ["attempt"]).select(*given, *proposed)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortmap.functions.grid import on_globe
-from effortmap.functions.text import ANONYMOUS
+from effortmap.functions.text import has_named_observer
 from effortmap.operators.joins import join_lookup
 from effortmap.operators.lineage import spill
 from effortmap.operators.proximity import proximity_groups
@@ -19,8 +19,8 @@ def duplicate_sightings(clean: DataFrame, kilometres: float = 1.0) -> DataFrame:
     """
     # Observer lists run to thousands of characters, so a digest stands in for the whole key.
     sightings = spill(
-        clean.filter(on_globe())
-        .filter(f"day IS NOT NULL AND observer_key NOT IN ('{ANONYMOUS}', '')")
+        clean.filter(on_globe() & has_named_observer())
+        .filter("day IS NOT NULL")
         .selectExpr(
             "md5(concat_ws(' ', year, month, day, length(species), species, observer_key)) AS event",
             "occurrence_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from effortmap.models.cleaning import read_clean_rows
-from effortmap.quality import coordinates, duplicates, profiles, rejects
+from effortmap.quality import coordinates, duplicates, event_dates, profiles, rejects
 from effortmap.sources.tables import read_table
 from effortmap.sources.warehouse import Warehouse
 
@@ -47,3 +47,19 @@ def suspect_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_sighting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the records that describe the same sighting under different ids."""
     return duplicates.duplicate_sightings(read_clean_rows(spark, data_dir))
+
+
+def date_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per publisher how often the written date contradicts the year, month and day."""
+    return event_dates.date_conflicts(read_clean_rows(spark, data_dir))
+
+
+def coordinate_precision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which publishers round their positions, and so which grids their records can carry."""
+    return coordinates.precision_by_publisher(read_clean_rows(spark, data_dir))
+
+
+def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the swap or change of sign that moves a stray record back into its country."""
+    settlements = read_table(spark, data_dir, "settlements")
+    return coordinates.propose_repairs(read_clean_rows(spark, data_dir), settlements)

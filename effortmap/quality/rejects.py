@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortmap.functions.text import or_unknown
+from effortmap.functions.text import publisher
 from effortmap.models.cleaning import NEWEST_FIRST, first_failure, passes_quality
 from effortmap.operators.joins import join_lookup
 from effortmap.sources.schemas import RECORD_COLUMNS
@@ -34,7 +34,7 @@ def count_outcomes(records: DataFrame, rejected: DataFrame) -> DataFrame:
     )
     return (
         everything.unionByName(corrections)
-        .groupBy(or_unknown("institution_code").alias("institution_code"), "outcome")
+        .groupBy(publisher(), "outcome")
         .agg(F.expr("sum(change) AS row_count"))
         .filter("row_count > 0")
         .selectExpr("*", "row_count / sum(row_count) OVER (PARTITION BY institution_code) AS share")

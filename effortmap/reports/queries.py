@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from effortmap.models.cleaning import read_clean_rows
-from effortmap.reports import cells, continents, effort, history, remedies, richness
+from effortmap.reports import (
+    cells,
+    continents,
+    contributors,
+    effort,
+    growth,
+    history,
+    remedies,
+    richness,
+)
 from effortmap.sources.tables import read_table
 
 
@@ -128,3 +137,23 @@ def raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_cell_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan field work: twenty undersampled cells that together cover the most species."""
     return remedies.plan_field_work(read_clean_rows(spark, data_dir))
+
+
+def publisher_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which cells and species presences the map would lose without each publisher."""
+    return contributors.sole_sources(read_clean_rows(spark, data_dir))
+
+
+def observer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each year's new observers, to see whether effort rests on people who stay."""
+    return contributors.retention(read_clean_rows(spark, data_dir))
+
+
+def coverage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show year by year whether more records still bring new cells and species."""
+    return growth.accumulation(read_clean_rows(spark, data_dir))
+
+
+def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late each continent's sightings arrive, to tell unsampled from not yet loaded."""
+    return growth.delays(read_table(spark, data_dir, "occurrences"))

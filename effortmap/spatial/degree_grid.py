@@ -25,12 +25,7 @@ def sampled_cells(clean: DataFrame) -> DataFrame:
 
 def neighbourhood_scores(clean: DataFrame) -> DataFrame:
     """The Getis-Ord Gi* score of each sampled cell with its sampled neighbours, on log counts."""
-    cells, world = keep_and_measure(
-        sampled_cells(clean),
-        cells="count(*)",
-        mean="coalesce(avg(ln(observations)), 0)",
-        spread="if(min(observations) < max(observations), stddev_pop(ln(observations)), 0)",
-    )
+    cells, world = _with_log_moments(sampled_cells(clean))
     score = (
         "try_divide(sum(ln(observations)) - count(*) * {mean!r}D,"
         " {spread!r}D * sqrt(try_divide(count(*) * ({cells} - count(*)), {cells} - 1)))"
@@ -48,6 +43,29 @@ def neighbourhood_scores(clean: DataFrame) -> DataFrame:
     )
 
 
+def correlogram(clean: DataFrame, reach: int = 10) -> DataFrame:
+    """Moran's I of the sampled cells' log counts, for each whole ``distance`` up to ``reach``.
+
+    Where it falls to about zero, cells stop sharing their effort. Blocks for cross-validation
+    and for thinning should be at least that many degrees wide.
+    """
+    cells, world = _with_log_moments(sampled_cells(clean))
+    score = "try_divide(ln(observations) - {mean!r}D, {spread!r}D)".format(**world)
+    return (
+        cells.withColumn("around", grid.each_cell_around(reach, degrees=1))
+        .selectExpr(
+            "around.lat_bin",
+            "around.lon_bin",
+            "int(rint(around.distance)) AS distance",
+            f"{score} AS here",
+        )
+        .filter(f"distance BETWEEN 1 AND {reach}")
+        .join(F.broadcast(cells.selectExpr(*CELL, f"{score} AS there")), CELL)
+        .groupBy("distance")
+        .agg(F.expr("count(*) div 2 AS cell_pairs"), F.expr("avg(here * there) AS morans_i"))
+    )
+
+
 def thin_regions(clean: DataFrame) -> DataFrame:
     """Join touching cells with at most the median count into regions, named by their first cell."""
     thin = checkpoint(
@@ -92,3 +110,13 @@ def with_steps_to(cells: DataFrame, targets: DataFrame, name: str) -> DataFrame:
     return cells.join(F.broadcast(columns), "lon_bin", "left").selectExpr(
         *cells.columns, f"{steps} AS {name}"
     )
+
+
+def _with_log_moments(cells: DataFrame) -> tuple[DataFrame, dict]:
+    """The kept cells, with their number and the ``mean`` and ``spread`` of their log counts."""
+    return keep_and_measure(
+        cells,
+        cells="count(*)",
+        mean="coalesce(avg(ln(observations)), 0)",
+        spread="if(min(observations) < max(observations), stddev_pop(ln(observations)), 0)",
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortmap.functions import grid
+from effortmap.functions.sphere import EARTH_RADIUS_KM
 from effortmap.operators.lineage import checkpoint
 from effortmap.operators.nearest import with_nearest_distance
 from effortmap.operators.polygons import locate_points
@@ -48,6 +49,41 @@ def land_cells(shapes: DataFrame) -> DataFrame:
     return _locate(centres, shapes).select(*CELL, "shape.continent").dropna()
 
 
+def land_per_grid_cell(shapes: DataFrame) -> DataFrame:
+    """The grid cells with land, at most 2,592, with their ``land_share`` and ``land_km2``."""
+    band = "sin(radians(lat_bin + 1)) - sin(radians(lat_bin))"
+    return (
+        land_cells(shapes)
+        .withColumn("km2", F.expr(f"bigint(rint({EARTH_RADIUS_KM**2}D * radians(1) * ({band})))"))
+        .groupBy(*(grid.grid_bin(axis).alias(axis) for axis in CELL))
+        .agg(
+            F.expr(f"count(*) / {grid.CELL_DEGREES**2} AS land_share"),
+            F.expr("sum(km2) AS land_km2"),
+        )
+    )
+
+
+def density_on_land(clean: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Rank all grid cells with land, sampled or not, by observations per area of land.
+
+    Plain counts make polar and coastal cells look undersampled merely for having little land.
+    ``effort_ratio`` is 1 for a cell whose share of the observations equals its share of the land.
+    """
+    counts = clean.filter(grid.in_degree_grid()).groupBy(*CELL).count()
+    cells = land_per_grid_cell(shapes).join(counts, CELL, "left")
+    return cells.select(
+        grid.grid_cell().alias("grid_cell"),
+        "land_km2",
+        F.expr("coalesce(count, 0) AS observations"),
+        F.expr("1000 * observations / land_km2 AS obs_per_1000_km2"),
+    ).selectExpr(
+        "*",
+        "try_divide(observations / land_km2, sum(observations) OVER () / sum(land_km2) OVER ())"
+        " AS effort_ratio",
+        "bigint(rank() OVER (ORDER BY obs_per_1000_km2)) AS undersampled_rank",
+    )
+
+
 def coverage_gaps(clean: DataFrame, shapes: DataFrame) -> DataFrame:
     """Every one-degree land cell, sampled or not, with its distance in cells from any data."""
     sampled = checkpoint(sampled_cells(clean))

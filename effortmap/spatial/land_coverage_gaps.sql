@@ -1,17 +1,6 @@
--- uses: degree_cells, shape_edges
+-- uses: degree_cells, land_cells
 -- Every one-degree land cell, with its distance from the nearest sampled cell.
-WITH centres AS (
-    SELECT (i // 360 - 90)::INT AS y, (i % 360 - 180)::INT AS x FROM range(64800) AS cells(i)
-), holders AS (
-    SELECT y, x, shape_id, continent
-    FROM centres JOIN shape_edges ON y + 0.5 >= south AND y + 0.5 < north
-    WHERE x + 0.5 < x0 + (y + 0.5 - y0) / (y1 - y0) * (x1 - x0)
-    GROUP BY ALL
-    HAVING count(*) % 2 = 1
-), land AS (
-    SELECT y, x, arg_min(continent, shape_id) AS continent FROM holders GROUP BY y, x
-)
 SELECT y AS lat_bin, x AS lon_bin, continent, coalesce(observations, 0) AS observations,
        (SELECT min(greatest(abs(d.lat_bin - y), least(abs(d.lon_bin - x), 360 - abs(d.lon_bin - x))))
         FROM degree_cells AS d) AS steps_to_data
-FROM land LEFT JOIN degree_cells AS own ON own.lat_bin = y AND own.lon_bin = x
+FROM land_cells LEFT JOIN degree_cells AS own ON own.lat_bin = y AND own.lon_bin = x

@@ -46,3 +46,14 @@ def undersampled_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def density_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outline the dense clusters of recording sites that make cells oversampled."""
     return density.dense_clusters(read_clean_rows(spark, data_dir))
+
+
+def land_area_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank cells by observations per area of land, which is fair to coasts and high latitudes."""
+    shapes = read_table(spark, data_dir, "land_shapes")
+    return land.density_on_land(read_clean_rows(spark, data_dir), shapes)
+
+
+def effort_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure over how many degrees neighbouring cells share their level of effort."""
+    return degree_grid.correlogram(read_clean_rows(spark, data_dir))

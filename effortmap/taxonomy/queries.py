@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from effortmap.models.cleaning import read_clean_rows, valid_records
 from effortmap.operators.dedup import first_per_key
 from effortmap.sources.tables import read_table
-from effortmap.taxonomy import species, tree
+from effortmap.taxonomy import range_sizes, species, tree
 
 
 def species_bias_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +35,14 @@ def taxon_subtree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def synonym_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map recorded names to accepted ones, so that outdated names do not count as extra species."""
     return tree.resolve_names(read_clean_rows(spark, data_dir), read_table(spark, data_dir, "taxa"))
+
+
+def species_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each species' months of presence, apart from the months in which people go out."""
+    return species.seasonality(read_clean_rows(spark, data_dir))
+
+
+def species_range_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each species' recorded range, to see which only look threatened for lack of data."""
+    taxa = read_table(spark, data_dir, "taxa")
+    return range_sizes.range_sizes(read_clean_rows(spark, data_dir), taxa)

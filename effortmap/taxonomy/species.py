@@ -15,15 +15,19 @@ from effortmap.operators.lineage import checkpoint
 _RANKS = ["kingdom", "taxon_class", "taxon_order", "family"]
 
 
-def exposure(clean: DataFrame, taxa: DataFrame) -> DataFrame:
-    """Per species, its threat status and the share of its cells that are undersampled."""
-    ranges = checkpoint(clean.groupBy("species", "grid_cell").count())
-    cells = ranges.groupBy("grid_cell").agg(F.expr("sum(count) AS thin_count"))
-    statuses = (
+def threat_statuses(taxa: DataFrame) -> DataFrame:
+    """The ``threat_status`` of each accepted ``species``; of a repeated name, the first key's."""
+    return (
         taxa.filter("taxon_rank = 'SPECIES' AND accepted_key IS NULL")
         .groupBy(F.expr("taxon_name AS species"))
         .agg(F.expr("min_by(threat_status, taxon_key) AS threat_status"))
     )
+
+
+def exposure(clean: DataFrame, taxa: DataFrame) -> DataFrame:
+    """Per species, its threat status and the share of its cells that are undersampled."""
+    ranges = checkpoint(clean.groupBy("species", "grid_cell").count())
+    cells = ranges.groupBy("grid_cell").agg(F.expr("sum(count) AS thin_count"))
     counts = (
         join_lookup(ranges, at_most_median(cells, "thin_count"), ["grid_cell"], "left")
         .groupBy("species")
@@ -34,7 +38,7 @@ def exposure(clean: DataFrame, taxa: DataFrame) -> DataFrame:
             F.expr("count(thin_count) / count(*) AS exposure"),
         )
     )
-    return counts.join(statuses, "species", "left").select(
+    return counts.join(threat_statuses(taxa), "species", "left").select(
         "species", "threat_status", *counts.columns[1:]
     )
 
@@ -85,3 +89,29 @@ def reporting_rates(clean: DataFrame) -> DataFrame:
         )
         .withColumn("reporting_rate", F.expr("species_visits / range_visits"))
     )
+
+
+def seasonality(clean: DataFrame) -> DataFrame:
+    """Per species and calendar month, its share of the year before and after allowing for effort.
+
+    ``raw_share`` mostly shows when people go out. ``corrected_share`` first divides each month by
+    ``range_observations``, the records of all species in the cells where this one is known.
+    """
+    tallies = checkpoint(clean.groupBy("species", "grid_cell", "month").count())
+    effort = tallies.groupBy("grid_cell", "month").agg(F.expr("sum(count) AS of_any"))
+    ranges = tallies.select("species", "grid_cell").distinct()
+    rate = "observations / range_observations"
+    return (
+        join_lookup(ranges, effort, ["grid_cell"])
+        .unionByName(tallies, allowMissingColumns=True)
+        .groupBy("species", "month")
+        .agg(
+            F.expr("coalesce(sum(count), 0) AS observations"),
+            F.expr("sum(of_any) AS range_observations"),
+        )
+        .selectExpr(
+            "*",
+            "observations / sum(observations) OVER (PARTITION BY species) AS raw_share",
+            f"{rate} / sum({rate}) OVER (PARTITION BY species) AS corrected_share",
+        )
+    )
