@@ -40,4 +40,4 @@ def species_range_model(spark: SparkSession, data_dir: str) -> DataFrame:
         read_clean_rows(spark, data_dir),
         read_table(spark, data_dir, "land_shapes"),
         read_table(spark, data_dir, "settlements"),
-    )
+    ).reported()

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortmap.functions import grid
+from effortmap.learning.evaluation import Evaluated
 from effortmap.operators.lineage import checkpoint, keep_and_measure
 from effortmap.session import shuffle_partitions
-from effortmap.spatial.land import land_cells
+from effortmap.spatial.land import land_per_grid_cell
 
 _CELL = ["lat_bin", "lon_bin"]
 _FEATURES = ("local_share", "global_share", "land_share", "effort", "access")
@@ -29,15 +30,19 @@ _PRIOR_RECORDS = 5
 # Training rows are merged after rounding each feature to this step.
 _FEATURE_STEP = 0.25
 
+# Every fifth diagonal of grid cells is kept out of training.
+_HELD_OUT = f"pmod((lat_bin + lon_bin) div {grid.CELL_DEGREES}, 5) = 0"
+
 
 def presence_probabilities(
     clean: DataFrame, shapes: DataFrame, settlements: DataFrame, effort_quantile: float = 0.95
-) -> DataFrame:
+) -> Evaluated:
     """For every species and every grid cell with land, its records there and a probability.
 
     ``presence_probability`` is the chance that the species would be on record if the cell were
     as well sampled as the one at ``effort_quantile`` of all sampled land cells. It does not use
-    the species' own records in the cell.
+    the species' own records in the cell. The model is scored on held-out cells at their real
+    effort, against the baseline of one probability for everything.
     """
     pairs = checkpoint(clean.filter(grid.in_degree_grid()).groupBy(*_CELL, "species").count())
     cells, world = keep_and_measure(
@@ -47,14 +52,25 @@ def presence_probabilities(
         access="coalesce(avg(access), 0)",
     )
     table = _every_species_in_every_cell(pairs, cells, world["records"])
-    odds = _fit_log_odds(table.filter("cell_records > 0"))
+    examples, trained = keep_and_measure(
+        _merged_examples(table.filter("cell_records > 0")),
+        present="coalesce(sum(if(held_out, 0, count * label)), 0)",
+        absent="coalesce(sum(if(held_out, 0, count * (1 - label))), 0)",
+    )
+    prevalence = f"{(trained['present'] + 1) / (trained['present'] + trained['absent'] + 2)!r}D"
+    learnable = trained["present"] and trained["absent"]
+    probability = _fit_probability(examples.filter("NOT held_out")) if learnable else prevalence
+
+    brier = (f"sum(count * pow(label - {p}, 2)) / sum(count)" for p in (probability, prevalence))
     evenly_sampled = table.withColumns({name: F.lit(world[name]) for name in ("effort", "access")})
-    return evenly_sampled.select(
+    predictions = evenly_sampled.select(
         "species",
         grid.grid_cell().alias("grid_cell"),
         "observations",
-        F.expr(f"1 / (1 + exp(-({odds}))) AS presence_probability"),
+        F.expr(f"{probability} AS presence_probability"),
     )
+    scores = examples.filter("held_out").selectExpr(*brier).first()
+    return Evaluated(predictions, "Brier score", *scores)
 
 
 def _spread(counts: DataFrame, *keys: str) -> DataFrame:
@@ -71,13 +87,6 @@ def _spread(counts: DataFrame, *keys: str) -> DataFrame:
 
 def _describe_land(pairs: DataFrame, shapes: DataFrame, settlements: DataFrame) -> DataFrame:
     """The grid cells with land, at most 2,592, with the records and people in and around them."""
-    land = (
-        land_cells(shapes)
-        .selectExpr("lat_bin AS latitude", "lon_bin AS longitude")
-        .withColumns(grid.cell_bins())
-        .groupBy(*_CELL)
-        .agg(F.expr(f"count(*) / {grid.CELL_DEGREES**2} AS land_share"))
-    )
     people = (
         settlements.filter(grid.in_degree_grid())
         .withColumns(grid.cell_bins())
@@ -87,6 +96,7 @@ def _describe_land(pairs: DataFrame, shapes: DataFrame, settlements: DataFrame)
     records = _spread(pairs.groupBy(*_CELL).agg(F.expr("sum(count) AS count"))).toDF(
         *_CELL, "cell_records", "records_nearby"
     )
+    land = land_per_grid_cell(shapes)
     return land.join(people, _CELL, "left").join(records, _CELL, "left").fillna(0)
 
 
@@ -114,19 +124,23 @@ def _every_species_in_every_cell(pairs: DataFrame, cells: DataFrame, records: in
     )
 
 
-def _fit_log_odds(table: DataFrame) -> str:
-    """Fit the model and return its linear predictor as SQL over the feature columns."""
-    rounded = {name: F.expr(f"rint({name} / {_FEATURE_STEP}) * {_FEATURE_STEP}") for name in _FEATURES}
-    training, rows = keep_and_measure(
-        table.withColumns(rounded)
-        .groupBy(*_FEATURES, F.expr("double(observations > 0) AS label"))
+def _merged_examples(table: DataFrame) -> DataFrame:
+    """Labelled feature vectors, with the ``count`` of the nearly equal rows behind each."""
+    step = _FEATURE_STEP
+    return (
+        table.withColumns({name: F.expr(f"rint({name} / {step}) * {step}") for name in _FEATURES})
+        .groupBy(
+            *_FEATURES,
+            F.expr("double(observations > 0) AS label"),
+            F.expr(f"{_HELD_OUT} AS held_out"),
+        )
         .count()
-        .withColumn("features", array_to_vector(F.array(*_FEATURES))),
-        present="coalesce(sum(count * label), 0)",
-        absent="coalesce(sum(count * (1 - label)), 0)",
+        .withColumn("features", array_to_vector(F.array(*_FEATURES)))
     )
-    if not (rows["present"] and rows["absent"]):
-        return f"ln({rows['present'] + 1}D / {rows['absent'] + 1}D)"
-    model = LogisticRegression(weightCol="count", regParam=1e-6, tol=1e-4).fit(training)
+
+
+def _fit_probability(examples: DataFrame) -> str:
+    """Fit the model and return its prediction as SQL over the feature columns."""
+    model = LogisticRegression(weightCol="count", regParam=1e-6, tol=1e-4).fit(examples)
     terms = (f"{float(b)!r}D * {name}" for b, name in zip(model.coefficients, _FEATURES))
-    return " + ".join([f"{model.intercept!r}D", *terms])
+    return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from effortmap.sources.scratch import new_folder, shared_folder
+from effortmap.sources.scratch import shared_folder, write_temporary
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -23,10 +23,7 @@ def spill(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint it is read column by column, and the optimiser sees its real size instead
     of an estimate that multiplies with every join of a loop.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "spill")
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(write_temporary(frame))
 
 
 def keep_and_measure(

@@ -9,34 +9,35 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """Names of the folders directly under ``parent`` that hold a file of the given name."""
     literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", parent)
-    file_system, pattern = _resolve(spark, f"{literal_parent}/*/{file_name}")
+    file_system, pattern = resolve(spark, f"{literal_parent}/*/{file_name}")
     found = file_system.globStatus(pattern) or []
     return [status.getPath().getParent().getName() for status in found]
 
 
 def write_marker(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Record in a small JSON file that something is finished."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(bytearray(json.dumps(content).encode()))
@@ -46,7 +47,7 @@ def write_marker(spark: SparkSession, path: str, content: dict[str, Any]) -> Non
 
 def read_marker(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """A marker's content. One that is missing, or was cut off by a crash, gives None."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from effortmap.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,3 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/effortmap/{purpose}-{uuid.uuid4().hex}"
+
+
+def write_temporary(rows: DataFrame) -> str:
+    """Write Parquet to a folder made for it, which is removed when the application ends."""
+    folder = new_folder(rows.sparkSession, "spill")
+    rows.write.parquet(folder, mode="errorifexists")
+    file_system, made = files.resolve(rows.sparkSession, folder)
+    file_system.deleteOnExit(made)
+    return folder

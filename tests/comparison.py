@@ -14,8 +14,8 @@ from effortmap.sources.schemas import TABLE_SCHEMAS
 from effortmap.sql import standalone_sql
 
 
-def run_sql(data_dir: str, sql: str, *statements: str) -> pa.Table:
-    """Run SQL on the tables of a data folder and on the library's named ``statements``."""
+def run_sql(data_dir: str, sql: str, *statements: str, **results: DataFrame) -> pa.Table:
+    """Run SQL on a data folder, the library's named ``statements`` and Spark ``results``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
@@ -23,9 +23,28 @@ def run_sql(data_dir: str, sql: str, *statements: str) -> pa.Table:
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
         for name in statements:
             connection.execute(f"CREATE TABLE {name} AS {standalone_sql(name)}")
+        for name, result in results.items():
+            connection.register(name, result.toArrow())
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(data_dir: str, sql: str, *statements: str, **results: DataFrame) -> list[tuple]:
+    """Like :func:`run_sql`, as a list of tuples."""
+    return list(_rows(run_sql(data_dir, sql, *statements, **results)))
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The sorted rows of a DataFrame, or of some of its columns, as tuples."""
+    table = (frame.selectExpr(*columns) if columns else frame).toArrow()
+    return sorted(_rows(table), key=_sort_key)
+
+
+def files_under(folder: str | Path) -> dict[Path, int]:
+    """Every Parquet file below a local folder, with the time at which it was written."""
+    root = Path(str(folder).removeprefix("file:"))
+    return {path: path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order, with doubles equal to nine digits."""
     table = actual.toArrow()
