@@ -82,18 +82,3 @@ def on_globe() -> Column:
 def in_degree_grid() -> Column:
     """Whether a row's position lies in one of the 180 x 360 one-degree cells."""
     return F.expr("latitude >= -90 AND latitude < 90 AND longitude >= -180 AND longitude < 180")
-
-
-def each_cell_around(steps: int, degrees: int) -> Column:
-    """Repeat a cell for each cell at most ``steps`` away, itself included.
-
-    Gives a struct of that cell's ``lat_bin`` and ``lon_bin``, which wraps at the date line,
-    and ``distance``, measured in cells.
-    """
-    span = f"sequence({-steps}, {steps})"
-    return F.expr(
-        f"""explode(flatten(transform({span}, dy -> transform({span}, dx -> struct(
-            lat_bin + dy * {degrees} AS lat_bin,
-            pmod(lon_bin + dx * {degrees} + 180, 360) - 180 AS lon_bin,
-            hypot(dy, dx) AS distance)))))"""
-    )

@@ -9,6 +9,7 @@ from effortmap.functions import grid
 from effortmap.learning.evaluation import Evaluated
 from effortmap.operators.dedup import number_first
 from effortmap.operators.joins import join_lookup
+from effortmap.operators.lattice import with_cells_around
 from effortmap.operators.lineage import checkpoint, keep_and_measure
 
 _CELL = ["lat_bin", "lon_bin"]
@@ -75,8 +76,7 @@ def _neighbourhood_evidence(training: DataFrame) -> DataFrame:
 
     Evidence is a whole number, so that its sum, and with it the ranking, is repeatable.
     """
-    around = grid.each_cell_around(_NEIGHBOURHOOD_STEPS, grid.CELL_DEGREES)
-    return training.withColumn("around", around).selectExpr(
+    return with_cells_around(training, _NEIGHBOURHOOD_STEPS, grid.CELL_DEGREES).selectExpr(
         "around.lat_bin",
         "around.lon_bin",
         "species",

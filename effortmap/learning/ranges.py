@@ -9,21 +9,35 @@ sampling bias (Warton et al., 2013).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortmap.functions import grid
 from effortmap.learning.evaluation import Evaluated
+from effortmap.operators.lattice import with_cells_around
 from effortmap.operators.lineage import checkpoint, keep_and_measure
 from effortmap.session import shuffle_partitions
 from effortmap.spatial.land import land_per_grid_cell
 
 _CELL = ["lat_bin", "lon_bin"]
-_FEATURES = ("local_share", "global_share", "land_share", "effort", "access")
 _NEIGHBOURHOOD_STEPS = 2
 
+# Each feature with the least coefficient that it may get. Where all cells hold about as many
+# records, fewer records of other species would betray that this one is there. The model may not
+# learn from that that effort hides species.
+_FEATURES = {
+    "local_share": -math.inf,
+    "global_share": -math.inf,
+    "land_share": -math.inf,
+    "effort": 0.0,
+    "access": -math.inf,
+}
+
 # A neighbourhood's species mix is pulled toward the global one by this many imagined records.
 _PRIOR_RECORDS = 5
 
@@ -47,11 +61,13 @@ def presence_probabilities(
     pairs = checkpoint(clean.filter(grid.in_degree_grid()).groupBy(*_CELL, "species").count())
     cells, world = keep_and_measure(
         _describe_land(pairs, shapes, settlements),
+        cells="count(*)",
         records="coalesce(sum(cell_records), 0)",
         effort=f"coalesce(percentile(log1p(nullif(cell_records, 0)), {effort_quantile}), 0)",
         access="coalesce(avg(access), 0)",
     )
-    table = _every_species_in_every_cell(pairs, cells, world["records"])
+    everywhere = _every_species_in_every_cell(pairs, cells, world["cells"])
+    table = _with_features(everywhere, world["records"])
     examples, trained = keep_and_measure(
         _merged_examples(table.filter("cell_records > 0")),
         present="coalesce(sum(if(held_out, 0, count * label)), 0)",
@@ -76,7 +92,7 @@ def presence_probabilities(
 def _spread(counts: DataFrame, *keys: str) -> DataFrame:
     """Per cell, its ``own`` count and the distance-weighted counts ``nearby``."""
     return (
-        counts.withColumn("around", grid.each_cell_around(_NEIGHBOURHOOD_STEPS, grid.CELL_DEGREES))
+        with_cells_around(counts, _NEIGHBOURHOOD_STEPS, grid.CELL_DEGREES)
         .groupBy(*keys, "around.lat_bin", "around.lon_bin")
         .agg(
             F.expr("sum(if(around.distance = 0, count, 0)) AS own"),
@@ -86,7 +102,7 @@ def _spread(counts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _describe_land(pairs: DataFrame, shapes: DataFrame, settlements: DataFrame) -> DataFrame:
-    """The grid cells with land, at most 2,592, with the records and people in and around them."""
+    """The at most 2,592 grid cells with land, numbered, with their records and people."""
     people = (
         settlements.filter(grid.in_degree_grid())
         .withColumns(grid.cell_bins())
@@ -96,31 +112,52 @@ def _describe_land(pairs: DataFrame, shapes: DataFrame, settlements: DataFrame)
     records = _spread(pairs.groupBy(*_CELL).agg(F.expr("sum(count) AS count"))).toDF(
         *_CELL, "cell_records", "records_nearby"
     )
-    land = land_per_grid_cell(shapes)
+    land = land_per_grid_cell(shapes).selectExpr(
+        "*", "row_number() OVER (ORDER BY lat_bin, lon_bin) AS number"
+    )
     return land.join(people, _CELL, "left").join(records, _CELL, "left").fillna(0)
 
 
-def _every_species_in_every_cell(pairs: DataFrame, cells: DataFrame, records: int) -> DataFrame:
-    """The features of each species in each land cell: a bounded number of rows per species."""
-    by_species = pairs.repartition(shuffle_partitions(pairs.sparkSession), "species")
-    share = f"species_records / {max(records, 1)}"
-    local_share = (
-        f"(coalesce(nearby, 0) + {_PRIOR_RECORDS} * {share}) / (records_nearby + {_PRIOR_RECORDS})"
+def _every_species_in_every_cell(pairs: DataFrame, cells: DataFrame, last: int) -> DataFrame:
+    """Each species' records in and near each land cell.
+
+    Most of these rows say that there are none. They are not shuffled but generated, as the gaps
+    between the cell numbers that a species has evidence for. Number 0 starts each species' list.
+    """
+    evidence = _spread(pairs, "species").join(F.broadcast(cells.select(*_CELL, "number")), _CELL)
+    totals = pairs.groupBy("species").agg(F.expr("sum(count) AS total"), F.expr("0 AS number"))
+    in_order = "OVER (PARTITION BY species ORDER BY number)"
+    lists = checkpoint(
+        evidence.unionByName(totals, allowMissingColumns=True)
+        .repartition(shuffle_partitions(pairs.sparkSession), "species")
+        .selectExpr(
+            "*",
+            f"max(total) {in_order} AS species_records",
+            f"lead(number - 1, 1, {last}) {in_order} AS gap_end",
+        )
     )
     return (
-        by_species.groupBy("species")
-        .agg(F.expr("sum(count) AS species_records"))
-        .withColumn("lat_bin", F.expr(f"explode(sequence(-90, 89, {grid.CELL_DEGREES}))"))
-        .withColumn("lon_bin", F.expr(f"explode(sequence(-180, 179, {grid.CELL_DEGREES}))"))
-        .join(F.broadcast(cells), _CELL)
-        .join(_spread(by_species, "species").hint("shuffle_hash"), ["species", *_CELL], "left")
+        lists.selectExpr("*", "explode(sequence(number, gap_end)) AS cell")
         .selectExpr(
-            "*",
-            "coalesce(own, 0) AS observations",
-            f"ln({local_share}) AS local_share",
-            f"ln({share}) AS global_share",
-            "log1p(cell_records - observations) AS effort",
+            "species",
+            "species_records",
+            "if(cell = number, own, 0) AS observations",
+            "if(cell = number, coalesce(nearby, 0), 0) AS nearby",
+            "cell AS number",
         )
+        .join(F.broadcast(cells), "number")
+    )
+
+
+def _with_features(table: DataFrame, records: int) -> DataFrame:
+    """Add the features that depend on the species."""
+    share = f"species_records / {max(records, 1)}"
+    local_share = f"(nearby + {_PRIOR_RECORDS} * {share}) / (records_nearby + {_PRIOR_RECORDS})"
+    return table.selectExpr(
+        "*",
+        f"ln({local_share}) AS local_share",
+        f"ln({share}) AS global_share",
+        "log1p(cell_records - observations) AS effort",
     )
 
 
@@ -141,6 +178,9 @@ def _merged_examples(table: DataFrame) -> DataFrame:
 
 def _fit_probability(examples: DataFrame) -> str:
     """Fit the model and return its prediction as SQL over the feature columns."""
-    model = LogisticRegression(weightCol="count", regParam=1e-6, tol=1e-4).fit(examples)
+    least = Matrices.dense(1, len(_FEATURES), list(_FEATURES.values()))
+    model = LogisticRegression(
+        weightCol="count", regParam=1e-6, tol=1e-4, lowerBoundsOnCoefficients=least
+    ).fit(examples)
     terms = (f"{float(b)!r}D * {name}" for b, name in zip(model.coefficients, _FEATURES))
     return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"

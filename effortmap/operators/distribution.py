@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from effortmap.functions.categories import bias_category
+from effortmap.operators.joins import join_lookup
 
 
 def count_levels(counts: DataFrame, count: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -63,13 +64,12 @@ def with_standing(
 
     ``counts`` is read twice, so pass a checkpoint or a table, or name as ``population`` a stored
     frame with the same rows. Scope columns must not be null. A single histogram is bounded and
-    so is broadcast. The number of scopes is not, so with a scope Spark chooses the join from the
-    size that it measures.
+    so is broadcast. The number of scopes is not, so their histograms are measured first.
     """
     keys = [*scope, count]
     source = counts if population is None else population
     levels = count_levels(source, count, scope).selectExpr(*keys, *columns)
-    joined = counts.join(levels if scope else F.broadcast(levels), keys)
+    joined = join_lookup(counts, levels, keys) if scope else counts.join(F.broadcast(levels), keys)
     return joined.selectExpr(*counts.columns, *levels.columns[len(keys) :])
 
 

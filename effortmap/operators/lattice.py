@@ -8,6 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def with_cells_around(cells: DataFrame, steps: int, degrees: int) -> DataFrame:
+    """Repeat each row for every cell at most ``steps`` from its own, that one included.
+
+    ``around`` holds that cell's ``lat_bin`` and ``lon_bin``, which wraps at the date line, and
+    its ``distance`` in cells.
+    """
+    offsets = F.expr(f"explode(sequence({-steps}, {steps}))")
+    around = f"""struct(
+        lat_bin + _dy * {degrees} AS lat_bin,
+        pmod(lon_bin + _dx * {degrees} + 180, 360) - 180 AS lon_bin,
+        sqrt(_dy * _dy + _dx * _dx) AS distance) AS around"""
+    return cells.withColumn("_dy", offsets).withColumn("_dx", offsets).selectExpr(
+        *cells.columns, around
+    )
+
+
 def near_pairs(
     left: DataFrame, right: DataFrame, axes: Sequence[str], reach: int, keys: Sequence[str] = ()
 ) -> DataFrame:

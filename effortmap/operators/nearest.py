@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,24 +14,25 @@ from effortmap.operators.joins import join_lookup
 _TILE_DEGREES = (180, 60, 15, 3, 1)
 
 
-def with_nearest_distance(points: DataFrame, sites: DataFrame, name: str) -> DataFrame:
-    """Add the great-circle distance in km to the nearest site, however far; null without sites.
+def nearest_distances(
+    points: DataFrame, keys: Sequence[str], sites: DataFrame, name: str
+) -> DataFrame:
+    """Per point, the great-circle distance in km to its nearest site; null without sites.
 
-    Both sides need ``latitude`` and ``longitude`` on the globe. A point is compared only with
-    the sites that can be the nearest somewhere in its tile.
+    Both sides need ``latitude`` and ``longitude`` on the globe, and ``keys`` identify a point. It
+    meets only the sites that can be the nearest somewhere in its tile, however far they are.
+    Points that are already partitioned by one of the keys are not shuffled.
     """
-    tiled = points.withColumns(
-        {
-            "_south": F.expr("int(least(floor(latitude), 89))"),
-            "_west": F.expr("int(least(floor(longitude), 179))"),
-            "_point": unit_vector(),
-        }
+    tiled = points.select(
+        *keys,
+        F.expr("int(least(floor(latitude), 89)) AS _south"),
+        F.expr("int(least(floor(longitude), 179)) AS _west"),
+        unit_vector().alias("point"),
     )
-    nearest = f"array_min(transform(_sites, site -> {squared_chord_sql('_point', 'site')}))"
     return (
         join_lookup(tiled, _tile_index(sites), ["_south", "_west"], "left")
-        .withColumn(name, kilometres_of(nearest))
-        .drop("_south", "_west", "_point", "_sites")
+        .groupBy(*keys)
+        .agg(kilometres_of(f"min({squared_chord_sql('point', 'site')})").alias(name))
     )
 
 
@@ -46,7 +48,7 @@ def _tile_index(sites: DataFrame) -> DataFrame:
             parts = f"sequence({corner}, {corner} + {outer - inner}, {inner})"
             candidates = candidates.withColumn(corner, F.expr(f"explode({parts})"))
         candidates = _drop_beaten(candidates, inner)
-    return candidates.groupBy("_south", "_west").agg(F.expr("collect_list(site) AS _sites"))
+    return candidates
 
 
 def _drop_beaten(candidates: DataFrame, degrees: int) -> DataFrame:

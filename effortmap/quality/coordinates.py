@@ -9,6 +9,7 @@ from effortmap.functions import grid
 from effortmap.functions.text import country_code, publisher
 from effortmap.operators.dedup import first_per_key
 from effortmap.operators.joins import join_lookup
+from effortmap.operators.lattice import with_cells_around
 from effortmap.operators.lineage import spill
 from effortmap.operators.medians import exact_medians
 
@@ -86,7 +87,7 @@ def propose_repairs(clean: DataFrame, settlements: DataFrame) -> DataFrame:
         .select(*place)
         .distinct()
     )
-    near = settled.withColumn("around", grid.each_cell_around(1, grid.CELL_DEGREES))
+    near = with_cells_around(settled, 1, grid.CELL_DEGREES)
     stray = join_lookup(
         clean.withColumns(
             {"country": country_code(), "lon_bin": F.expr("if(lon_bin = 180, -180, lon_bin)")}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from effortmap.sources import files
+from effortmap.sources.editions import Edition, Editions
 from effortmap.sources.tables import empty_table
 
 
@@ -63,49 +64,31 @@ class BatchLog:
 
 
 class Snapshot:
-    """A table that every batch replaces as a whole.
-
-    Two folders take turns, so that a batch reads the last state while it writes the next one,
-    and a crash in between leaves the last state intact.
-    """
-
-    _SLOTS = ("a", "b")
+    """A table that every batch replaces as a whole, and may read while it does so."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
-        self.path = path
         self.schema = schema
+        self._editions = Editions(spark, path)
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Publish the state after a batch, unless it or a later one is already there."""
-        held = self._held()
-        if any(number >= batch for number in held):
-            return
-        in_use = held[max(held)] if held else None
-        slot = next(slot for slot in self._SLOTS if slot != in_use)
-        rows.write.parquet(f"{self.path}/{slot}", mode="overwrite")
-        files.write_marker(self.spark, self._marker(slot), {"batch": batch})
+        self._editions.publish(lambda folder: rows.write.parquet(folder, "overwrite"), batch)
 
     def last_batch(self) -> int | None:
         """The batch that wrote the latest state, None if there is none."""
-        return max(self._held(), default=None)
+        latest = self._editions.latest()
+        return latest.number if latest else None
 
     def read(self) -> DataFrame:
         """The latest state."""
-        return self._latest(self._held())
+        return self._rows(self._editions.latest())
 
     def read_before(self, batch: int) -> DataFrame:
         """The state as the given batch found it, even if that batch is being replayed."""
-        return self._latest({n: slot for n, slot in self._held().items() if n < batch})
+        return self._rows(self._editions.latest(before=batch))
 
-    def _latest(self, held: dict[int, str]) -> DataFrame:
-        if not held:
+    def _rows(self, edition: Edition | None) -> DataFrame:
+        if edition is None:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{held[max(held)]}")
-
-    def _held(self) -> dict[int, str]:
-        markers = {slot: files.read_marker(self.spark, self._marker(slot)) for slot in self._SLOTS}
-        return {marker["batch"]: slot for slot, marker in markers.items() if marker}
-
-    def _marker(self, slot: str) -> str:
-        return f"{self.path}/{slot}/_batch.json"
+        return self.spark.read.schema(self.schema).parquet(edition.folder)

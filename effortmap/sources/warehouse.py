@@ -5,27 +5,26 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from effortmap.session import shuffle_partitions
 from effortmap.sources import files
+from effortmap.sources.editions import Edition, Editions
 from effortmap.sources.scratch import new_folder
 
 
 class TableNotBuilt(LookupError):
-    """A table was never written, or its last write did not finish."""
+    """No write of a table has ever finished."""
 
 
 class Warehouse:
     """Catalog tables called ``<namespace>.<table>`` that live under ``root``.
 
-    ``marts.dim_date`` is stored in ``<root>/marts/dim_date`` and known to Spark as
-    ``<name>_marts.dim_date``; use one name per root. A description file is written after each
-    table's rows. It tells a finished table from a half-written one, and lets a session without
-    a lasting catalog find the table again.
+    ``marts.dim_date`` is stored under ``<root>/marts/dim_date`` and known to Spark as
+    ``<name>_marts.dim_date``; use one name per root. A replacement is written beside the table's
+    present rows, and the catalog is pointed at it when it is complete. Storage alone says which
+    edition is current, so a session without a lasting catalog finds the tables again.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str = "effortmap"):
@@ -46,8 +45,16 @@ class Warehouse:
         return f"{self.name}_{table}"
 
     def location(self, table: str) -> str:
-        """The folder of a table."""
-        return f"{self.root}/{table.replace('.', '/')}"
+        """The folder that holds a table's present rows."""
+        return self._current(table).folder
+
+    def has(self, table: str) -> bool:
+        """Whether a table or view was ever written to the end."""
+        return self._editions(table).latest() is not None
+
+    def read(self, table: str) -> DataFrame:
+        """A finished table or view, by name."""
+        return self._open(table, self._current(table))
 
     def replace(
         self,
@@ -58,28 +65,41 @@ class Warehouse:
     ) -> DataFrame:
         """Replace a table's rows and schema, and return what is now stored.
 
-        With ``bucket_by``, the rows should arrive shuffled on that column. There are as many
-        buckets as shuffle partitions, so each task then writes whole buckets. With
-        ``partition_by``, large partitions are split over tasks and small ones share a task.
+        With ``bucket_by`` there are as many buckets as shuffle partitions, so rows that arrive
+        shuffled on that column are not shuffled again. With ``partition_by``, large partitions
+        are split over tasks and small ones share a task.
         """
-        self._create_namespace(table)
+        buckets = shuffle_partitions(self.spark)
+        layout = [f"({rows.schema.toNullable().toDDL()}) USING parquet"]
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
-        writer = rows.write.options(path=self.location(table), partitionOverwriteMode="static")
-        buckets = shuffle_partitions(self.spark)
+            layout.append(f"PARTITIONED BY ({partition_by})")
         if bucket_by:
-            writer = writer.bucketBy(buckets, bucket_by)
-        writer.saveAsTable(self.catalog_name(table), "parquet", "overwrite", partition_by)
-        layout = {"bucket_by": bucket_by, "buckets": buckets, "partition_by": partition_by}
-        self._describe(table, {"schema": rows.schema.jsonValue(), **layout})
-        return self.spark.table(self.catalog_name(table))
+            rows = rows.repartition(buckets, bucket_by)
+            layout.append(f"CLUSTERED BY ({bucket_by}) INTO {buckets} BUCKETS")
+
+        def write(folder: str) -> None:
+            writer = rows.write.options(path=folder, partitionOverwriteMode="static")
+            if not bucket_by:
+                return writer.save(None, "parquet", "overwrite", partition_by)
+            # Spark writes buckets only through the catalog. Dropping the entry keeps the files.
+            draft = f"{self.catalog_name(table)}_draft"
+            self._create_namespace(table)
+            writer.bucketBy(buckets, bucket_by).saveAsTable(
+                draft, "parquet", "overwrite", partition_by
+            )
+            self.spark.sql(f"DROP TABLE {draft}")
+
+        notes = {"layout": " ".join(layout), "partition_by": partition_by}
+        return self._open(table, self._editions(table).publish(write, **notes))
 
     def replace_partitions(self, table: str, rows: DataFrame, values: Sequence[int]) -> None:
-        """Make ``rows`` the contents of the partitions ``values``, and touch no other."""
-        column = self._description(table)["partition_by"]
+        """Make ``rows`` the contents of the partitions ``values``, in place, and touch no other."""
+        edition = self._current(table)
+        column = edition.notes["partition_by"]
         name = self.catalog_name(table)
         writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location(table), "overwrite", column)
+        writer.parquet(edition.folder, "overwrite", column)
         filled = {row[column] for row in rows.select(column).distinct().collect()}
         for value in set(values) - filled:
             self.spark.sql(
@@ -90,53 +110,54 @@ class Warehouse:
 
     def replace_view(self, view: str, query: str, source: str) -> DataFrame:
         """Define a view by a query in which ``{source}`` stands for the table ``source``."""
-        description = {"query": query, "source": source}
-        self._register(view, description)
-        self._describe(view, description)
-        return self.spark.table(self.catalog_name(view))
-
-    def has(self, table: str) -> bool:
-        """Whether a table or view is completely written."""
-        return self._description(table) is not None
 
-    def read(self, table: str) -> DataFrame:
-        """A finished table or view, by name."""
-        description = self._description(table)
-        if description is None:
-            raise TableNotBuilt(f"{table} is not built under {self.root}")
-        if "source" in description:
-            self.read(description["source"])
-        with self._registering:
-            if not self.spark.catalog.tableExists(self.catalog_name(table)):
-                self._register(table, description)
-        return self.spark.table(self.catalog_name(table))
+        def try_out(_folder: str) -> None:
+            self.spark.sql(query, source=self.read(source))
 
-    def _description(self, table: str) -> dict[str, Any] | None:
-        return files.read_marker(self.spark, f"{self.location(table)}/_table.json")
+        return self._open(view, self._editions(view).publish(try_out, query=query, source=source))
 
-    def _describe(self, table: str, description: dict[str, Any]) -> None:
-        files.write_marker(self.spark, f"{self.location(table)}/_table.json", description)
+    def _editions(self, table: str) -> Editions:
+        return Editions(self.spark, f"{self.root}/{table.replace('.', '/')}")
 
-    def _create_namespace(self, table: str) -> None:
-        namespace = table.partition(".")[0]
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.catalog_name(namespace)} LOCATION {{folder}}",
-            folder=self.location(namespace),
-        )
+    def _current(self, table: str) -> Edition:
+        edition = self._editions(table).latest()
+        if edition is None:
+            raise TableNotBuilt(f"{table} is not built under {self.root}")
+        return edition
+
+    def _open(self, table: str, edition: Edition) -> DataFrame:
+        """Read through the catalog, whose entry says in its comment which edition it shows."""
+        if "source" in edition.notes:
+            self.read(edition.notes["source"])
+        catalog, name = self.spark.catalog, self.catalog_name(table)
+        comment = f"edition {edition.number} in {edition.folder}"
+        with self._registering:
+            known = catalog.tableExists(name)
+            if not known or catalog.getTable(name).description != comment:
+                self._register(table, edition, comment, known)
+        return self.spark.table(name)
 
-    def _register(self, table: str, description: dict[str, Any]) -> None:
+    def _register(self, table: str, edition: Edition, comment: str, known: bool) -> None:
         self._create_namespace(table)
-        name = self.catalog_name(table)
-        if "query" in description:
-            query = description["query"].format(source=self.catalog_name(description["source"]))
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        name, notes = self.catalog_name(table), edition.notes
+        if "query" in notes:
+            query = notes["query"].format(source=self.catalog_name(notes["source"]))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {{text}} AS {query}", text=comment)
             return
-        columns = StructType.fromJson(description["schema"]).toNullable().toDDL()
-        clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"]
-        if description["bucket_by"]:
-            clauses.append("CLUSTERED BY ({bucket_by}) INTO {buckets} BUCKETS".format(**description))
-        if description["partition_by"]:
-            clauses.append("PARTITIONED BY ({partition_by})".format(**description))
-        self.spark.sql(" ".join([*clauses, "LOCATION {folder}"]), folder=self.location(table))
-        if description["partition_by"]:
+        if known:
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(
+            f"CREATE TABLE {name} {notes['layout']} COMMENT {{text}} LOCATION {{folder}}",
+            text=comment,
+            folder=edition.folder,
+        )
+        if notes["partition_by"]:
             self.spark.catalog.recoverPartitions(name)
+
+    def _create_namespace(self, table: str) -> None:
+        namespace = table.partition(".")[0]
+        if not self.spark.catalog.databaseExists(self.catalog_name(namespace)):
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {self.catalog_name(namespace)} LOCATION {{folder}}",
+                folder=f"{self.root}/{namespace}",
+            )

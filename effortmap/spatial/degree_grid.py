@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from effortmap.functions import grid
 from effortmap.operators.components import connected_components
 from effortmap.operators.distribution import at_most_median
+from effortmap.operators.lattice import with_cells_around
 from effortmap.operators.lineage import checkpoint, keep_and_measure
 
 CELL = ["lat_bin", "lon_bin"]
@@ -31,7 +32,7 @@ def neighbourhood_scores(clean: DataFrame) -> DataFrame:
         " {spread!r}D * sqrt(try_divide(count(*) * ({cells} - count(*)), {cells} - 1)))"
     ).format(**world)
     return (
-        cells.withColumn("around", grid.each_cell_around(1, degrees=1))
+        with_cells_around(cells, 1, degrees=1)
         .groupBy("around.lat_bin", "around.lon_bin")
         .agg(
             F.expr("sum(observations) FILTER (WHERE around.distance = 0) AS observations"),
@@ -52,7 +53,7 @@ def correlogram(clean: DataFrame, reach: int = 10) -> DataFrame:
     cells, world = _with_log_moments(sampled_cells(clean))
     score = "try_divide(ln(observations) - {mean!r}D, {spread!r}D)".format(**world)
     return (
-        cells.withColumn("around", grid.each_cell_around(reach, degrees=1))
+        with_cells_around(cells, reach, degrees=1)
         .selectExpr(
             "around.lat_bin",
             "around.lon_bin",
@@ -74,7 +75,7 @@ def thin_regions(clean: DataFrame) -> DataFrame:
         )
     )
     touching = (
-        thin.withColumn("around", grid.each_cell_around(1, degrees=1))
+        with_cells_around(thin, 1, degrees=1)
         .selectExpr("node AS a", "around.lat_bin * 360 + around.lon_bin AS b")
         .join(F.broadcast(thin.selectExpr("node AS b")), "b", "semi")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from effortmap.functions import grid
 from effortmap.functions.sphere import EARTH_RADIUS_KM
 from effortmap.operators.lineage import checkpoint
-from effortmap.operators.nearest import with_nearest_distance
+from effortmap.operators.nearest import nearest_distances
 from effortmap.operators.polygons import locate_points
 from effortmap.spatial.degree_grid import CELL, sampled_cells, with_steps_to
 
@@ -93,9 +93,8 @@ def coverage_gaps(clean: DataFrame, shapes: DataFrame) -> DataFrame:
 
 def settlement_distances(clean: DataFrame, settlements: DataFrame) -> DataFrame:
     """Per cell, how far its records lie from their nearest settlement."""
-    located = with_nearest_distance(
-        clean.filter(grid.on_globe()), settlements.filter(grid.on_globe()), "km"
-    )
+    points, sites = (table.filter(grid.on_globe()) for table in (clean, settlements))
+    located = nearest_distances(points, ["occurrence_id", "grid_cell"], sites, "km")
     return located.groupBy("grid_cell").agg(
         F.expr("count(*) AS observations"),
         F.expr("avg(km) AS mean_km"),
