@@ -30,6 +30,11 @@ def chord_of(kilometres: float) -> float:
     return 2 * math.sin(kilometres / (2 * EARTH_RADIUS_KM))
 
 
-def kilometres_of(squared_chord: str) -> Column:
-    """The great-circle distance for a squared chord; null stays null."""
-    return F.expr(f"{2 * EARTH_RADIUS_KM}D * nanvl(asin(sqrt({squared_chord}) / 2), pi() / 2)")
+def least_kilometres(first: str, second: str) -> Column:
+    """An aggregate: the least great-circle distance between two columns of unit vectors.
+
+    The chord alone loses precision near the antipode, so the chord to that is used as well.
+    """
+    to_antipode = " + ".join(f"pow({first}.{axis} + {second}.{axis}, 2)" for axis in AXES)
+    half_angle = f"atan2(sqrt(min({squared_chord_sql(first, second)})), sqrt(max({to_antipode})))"
+    return F.expr(f"{2 * EARTH_RADIUS_KM}D * {half_angle}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effortmap.ingest import admission, harvests
+from effortmap.ingest import admission, harvests, periods
 from effortmap.ingest.store import RawStore
 from effortmap.operators.parallel import in_parallel
 from effortmap.sources.pages import land_pages, read_landed_pages
@@ -43,6 +43,13 @@ def harvest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvests.find_gaps(read_table(spark, data_dir, "harvest_pages"))
 
 
+def harvest_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut a full harvest into periods of modification that each fit under the offset limit."""
+    return periods.plan_periods(
+        read_table(spark, data_dir, "occurrences"), read_table(spark, data_dir, "occurrence_feed")
+    )
+
+
 def page_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the fields and JSON types that arrive, to see what is dropped or needs coercion."""
     return harvests.profile_fields(read_table(spark, data_dir, "harvest_pages"))

@@ -9,11 +9,10 @@ sampling bias (Warton et al., 2013).
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,19 +24,9 @@ from effortmap.session import shuffle_partitions
 from effortmap.spatial.land import land_per_grid_cell
 
 _CELL = ["lat_bin", "lon_bin"]
+_FEATURES = ("local_share", "global_share", "land_share", "effort", "access")
 _NEIGHBOURHOOD_STEPS = 2
 
-# Each feature with the least coefficient that it may get. Where all cells hold about as many
-# records, fewer records of other species would betray that this one is there. The model may not
-# learn from that that effort hides species.
-_FEATURES = {
-    "local_share": -math.inf,
-    "global_share": -math.inf,
-    "land_share": -math.inf,
-    "effort": 0.0,
-    "access": -math.inf,
-}
-
 # A neighbourhood's species mix is pulled toward the global one by this many imagined records.
 _PRIOR_RECORDS = 5
 
@@ -172,15 +161,19 @@ def _merged_examples(table: DataFrame) -> DataFrame:
             F.expr(f"{_HELD_OUT} AS held_out"),
         )
         .count()
-        .withColumn("features", array_to_vector(F.array(*_FEATURES)))
     )
 
 
-def _fit_probability(examples: DataFrame) -> str:
-    """Fit the model and return its prediction as SQL over the feature columns."""
-    least = Matrices.dense(1, len(_FEATURES), list(_FEATURES.values()))
-    model = LogisticRegression(
-        weightCol="count", regParam=1e-6, tol=1e-4, lowerBoundsOnCoefficients=least
-    ).fit(examples)
-    terms = (f"{float(b)!r}D * {name}" for b, name in zip(model.coefficients, _FEATURES))
-    return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"
+def _fit_probability(examples: DataFrame, features: Sequence[str] = _FEATURES) -> str:
+    """Fit the model and return its prediction as SQL over the feature columns.
+
+    Where all cells hold about as many records, fewer records of other species betray that this
+    one is there. Effort then seems to hide species, and the model is fitted again without it.
+    """
+    vectors = examples.withColumn("features", array_to_vector(F.array(*features)))
+    model = LogisticRegression(weightCol="count", regParam=1e-6, tol=1e-4).fit(vectors)
+    weights = dict(zip(features, model.coefficients.toArray().tolist()))
+    if weights.get("effort", 0) < 0:
+        return _fit_probability(examples, [name for name in features if name != "effort"])
+    terms = " + ".join(f"{weight!r}D * {name}" for name, weight in weights.items())
+    return f"1 / (1 + exp(-({model.intercept!r}D + {terms})))"

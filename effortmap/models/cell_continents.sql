@@ -1,14 +1,6 @@
--- uses: valid_records
+-- uses: valid_records, continent_boxes
 -- The continent of every cell in use: the first box that holds its south-west corner.
 SELECT grid_cell, coalesce(arg_min(name, priority), 'Other') AS continent
 FROM (SELECT DISTINCT grid_cell, lat_bin, lon_bin FROM valid_records)
-LEFT JOIN (VALUES (1, 'North America', 15, 75, -170, -50),
-                  (2, 'South America', -60, 15, -85, -30),
-                  (3, 'Europe', 35, 75, -15, 45),
-                  (4, 'Africa', -40, 40, -20, 55),
-                  (5, 'Asia', 0, 80, 25, 180),
-                  (6, 'Oceania', -55, -5, 110, 180),
-                  (7, 'Antarctica', -1e9, -61, -1e9, 1e9)
-          ) AS boxes(priority, name, south, north, west, east)
-       ON lat_bin BETWEEN south AND north AND lon_bin BETWEEN west AND east
+LEFT JOIN continent_boxes ON lat_bin BETWEEN south AND north AND lon_bin BETWEEN west AND east
 GROUP BY grid_cell

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from effortmap.functions.sphere import kilometres_of, squared_chord_sql, unit_vector
+from effortmap.functions.sphere import least_kilometres, squared_chord_sql, unit_vector
 from effortmap.operators.joins import join_lookup
 
 _TILE_DEGREES = (180, 60, 15, 3, 1)
@@ -32,7 +32,7 @@ def nearest_distances(
     return (
         join_lookup(tiled, _tile_index(sites), ["_south", "_west"], "left")
         .groupBy(*keys)
-        .agg(kilometres_of(f"min({squared_chord_sql('point', 'site')})").alias(name))
+        .agg(least_kilometres("point", "site").alias(name))
     )
 
 

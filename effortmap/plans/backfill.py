@@ -21,7 +21,10 @@ class YearlySilver:
 
     def is_built(self) -> bool:
         """Whether the table was ever written to the end."""
-        return files.read_marker(self.warehouse.spark, self._marker()) is not None
+        try:
+            return bool(self._state())
+        except TableNotBuilt:
+            return False
 
     def read(self) -> DataFrame:
         """The stored rows."""

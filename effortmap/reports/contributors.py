@@ -1,10 +1,11 @@
-"""How far the map depends on single publishers, and on observers who keep coming back."""
+"""Who is behind the records: publishers, observers, their teams and their outings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from effortmap.functions.grid import continent
 from effortmap.functions.text import has_named_observer, publisher
 
 
@@ -45,3 +46,48 @@ def retention(clean: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS observers"), F.expr("sum(count) AS observations"))
         .selectExpr("*", "observers / max(observers) OVER (PARTITION BY first_year) AS retention")
     )
+
+
+def list_lengths(clean: DataFrame) -> DataFrame:
+    """Per continent, its outings by the number of species that each recorded.
+
+    An outing is one named observer in one cell on one known day. A short list is a casual report
+    and says nothing about the species that it lacks, so equal counts of records are not equal
+    effort where the lengths differ (Szabo et al., 2010).
+    """
+    return (
+        clean.filter(has_named_observer() & F.col("day").isNotNull())
+        .groupBy("observer_key", "lat_bin", "lon_bin", "year", "month", "day")
+        .agg(F.expr("count(DISTINCT species) AS list_length"), F.expr("count(*) AS rows"))
+        .groupBy(continent().alias("continent"), "list_length")
+        .agg(F.expr("count(*) AS outings"), F.expr("sum(rows) AS observations"))
+        .selectExpr("*", "outings / sum(outings) OVER (PARTITION BY continent) AS share_of_outings")
+    )
+
+
+def people_per_cell(clean: DataFrame) -> DataFrame:
+    """Per cell with named observers, the ``people`` behind its distinct ``observer_entries``.
+
+    The bias table takes a list of names, joined by ``|`` or ``;``, for one observer. That counts
+    a large team once, and a small one once for each order in which it signs.
+    """
+    names = "array_remove(transform(split(observer_key, '[|;]'), name -> trim(name)), '')"
+    return (
+        clean.filter(has_named_observer())
+        .select("grid_cell", "observer_key")
+        .distinct()
+        .selectExpr("grid_cell", f"array_distinct({names}) AS team")
+        .selectExpr("grid_cell", "size(team) AS team_size", "team")
+        .selectExpr("grid_cell", "team_size", "posexplode_outer(team) AS (place, person)")
+        .groupBy("grid_cell", "person")
+        .agg(
+            F.expr("count_if(coalesce(place, 0) = 0) AS entries_led"),
+            F.expr("min(team_size) AS smallest_team"),
+        )
+        .groupBy("grid_cell")
+        .agg(
+            F.expr("sum(entries_led) AS observer_entries"),
+            F.expr("count(person) AS people"),
+            F.expr("count_if(smallest_team > 1) AS only_in_teams"),
+        )
+    )

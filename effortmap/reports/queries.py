@@ -14,6 +14,7 @@ from effortmap.reports import (
     history,
     remedies,
     richness,
+    uncertainty,
 )
 from effortmap.sources.tables import read_table
 
@@ -157,3 +158,18 @@ def coverage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each continent's sightings arrive, to tell unsampled from not yet loaded."""
     return growth.delays(read_table(spark, data_dir, "occurrences"))
+
+
+def outing_list_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of each continent's outings are casual reports, and how many full lists."""
+    return contributors.list_lengths(read_clean_rows(spark, data_dir))
+
+
+def individual_observers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the people who record in each cell, taking lists of names apart."""
+    return contributors.people_per_cell(read_clean_rows(spark, data_dir))
+
+
+def category_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how likely each cell would keep its bias category had other observers gone out."""
+    return uncertainty.bootstrap_categories(read_clean_rows(spark, data_dir))

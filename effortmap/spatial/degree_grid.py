@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from effortmap.functions import grid
 from effortmap.operators.components import connected_components
-from effortmap.operators.distribution import at_most_median
+from effortmap.operators.distribution import at_most_median, with_standing
 from effortmap.operators.lattice import with_cells_around
 from effortmap.operators.lineage import checkpoint, keep_and_measure
 
@@ -90,6 +90,40 @@ def thin_regions(clean: DataFrame) -> DataFrame:
     )
 
 
+def shifted_grids(clean: DataFrame, degrees: int = grid.CELL_DEGREES) -> DataFrame:
+    """Per sampled one-degree cell, how far its category rests on where the grid lines fall.
+
+    The grid of ``degrees`` is laid at every whole-degree offset. ``agreement`` is the share of
+    those grids that give the ``bias_category`` of the unshifted one, and ``undersampled_share``
+    the share that put the cell at or below the median.
+    """
+    placed = sampled_cells(clean).selectExpr(
+        "*", f"explode(sequence(0, {degrees**2 - 1})) AS shift"
+    )
+    block = (
+        f"shift, floor((lat_bin - shift div {degrees}) / {degrees}),"
+        f" pmod(lon_bin - shift % {degrees}, 360) div {degrees}"
+    )
+    blocks = checkpoint(
+        placed.selectExpr(
+            "*",
+            f"sum(observations) OVER (PARTITION BY {block}) AS n",
+            f"row_number() OVER (PARTITION BY {block} ORDER BY lat_bin, lon_bin) AS member",
+        )
+    )
+    unshifted = "max(if(shift = 0, bias_category, NULL)) OVER (PARTITION BY lat_bin, lon_bin)"
+    return (
+        with_standing(blocks, "n", ["bias_category", "p50"], ["shift"], blocks.filter("member = 1"))
+        .withColumn("unshifted", F.expr(unshifted))
+        .groupBy(*CELL, "observations", "unshifted")
+        .agg(
+            F.expr("avg(int(bias_category = unshifted)) AS agreement"),
+            F.expr("avg(int(n <= p50)) AS undersampled_share"),
+        )
+        .withColumnRenamed("unshifted", "bias_category")
+    )
+
+
 def with_steps_to(cells: DataFrame, targets: DataFrame, name: str) -> DataFrame:
     """Add each cell's distance in king's moves to the nearest target cell; null without targets.
 

@@ -57,3 +57,8 @@ def land_area_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 def effort_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure over how many degrees neighbouring cells share their level of effort."""
     return degree_grid.correlogram(read_clean_rows(spark, data_dir))
+
+
+def grid_shift_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the places whose bias category changes when the grid lines are moved."""
+    return degree_grid.shifted_grids(read_clean_rows(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from effortmap.models.cleaning import read_clean_rows, valid_records
 from effortmap.operators.dedup import first_per_key
 from effortmap.sources.tables import read_table
-from effortmap.taxonomy import range_sizes, species, tree
+from effortmap.taxonomy import names, range_sizes, species, tree
 
 
 def species_bias_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +46,13 @@ def species_range_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each species' recorded range, to see which only look threatened for lack of data."""
     taxa = read_table(spark, data_dir, "taxa")
     return range_sizes.range_sizes(read_clean_rows(spark, data_dir), taxa)
+
+
+def species_range_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how fast each species moves north, apart from how fast its observers do."""
+    return species.range_shifts(read_clean_rows(spark, data_dir))
+
+
+def species_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the listed species that each unknown name is a variant or misspelling of."""
+    return names.match_names(read_clean_rows(spark, data_dir), read_table(spark, data_dir, "taxa"))

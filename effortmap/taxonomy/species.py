@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortmap.functions.dates import decade
+from effortmap.functions.grid import on_globe
 from effortmap.functions.text import UNKNOWN
 from effortmap.operators.dedup import most_frequent
 from effortmap.operators.distribution import at_most_median
@@ -115,3 +116,36 @@ def seasonality(clean: DataFrame) -> DataFrame:
             f"{rate} / sum({rate}) OVER (PARTITION BY species) AS corrected_share",
         )
     )
+
+
+def range_shifts(clean: DataFrame, min_years: int = 10) -> DataFrame:
+    """Per species seen in ``min_years`` years, how many degrees its records move north per decade.
+
+    ``raw_shift`` is the least-squares slope of latitude on year, which also follows the observers
+    when they move. For ``corrected_shift`` the records of all species in a cell and year weigh
+    one together, so that more visits to a cell do not pull a species toward it.
+    """
+    place = ["grid_cell", "year"]
+    tallies = checkpoint(
+        clean.filter(on_globe())
+        .groupBy("species", *place)
+        .agg(F.expr("count(*) AS n"), F.expr("avg(latitude) AS y"))
+    )
+    effort = tallies.groupBy(*place).agg(F.expr("sum(n) AS of_any"))
+
+    def per_decade(weight: str) -> str:
+        x, y, xx, xy = (f"sum({weight} * {t}) / sum({weight})" for t in ("x", "y", "x * x", "x * y"))
+        return f"10 * try_divide({xy} - {x} * {y}, {xx} - {x} * {x})"
+
+    return (
+        join_lookup(tallies, effort, place)
+        .withColumn("x", F.expr("year - 2000D"))
+        .groupBy("species")
+        .agg(
+            F.expr("sum(n) AS observations"),
+            F.expr("count(DISTINCT year) AS years"),
+            F.expr(f"{per_decade('n')} AS raw_shift"),
+            F.expr(f"{per_decade('n / of_any')} AS corrected_shift"),
+        )
+        .filter(f"years >= {min_years}")
+    )
