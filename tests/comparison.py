@@ -45,6 +45,22 @@ def files_under(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
 
 
+def groups_of(labelled: Iterable[tuple]) -> set[frozenset]:
+    """The members that share a label, from (member, label) pairs in which no member repeats."""
+    pairs = list(labelled)
+    assert len(dict(pairs)) == len(pairs)
+    return {frozenset(m for m, other in pairs if other == label) for _, label in pairs}
+
+
+def linked_groups(links: Iterable[tuple]) -> set[frozenset]:
+    """The connected components of a small graph."""
+    group: dict[object, frozenset] = {}
+    for a, b in links:
+        joined = group.get(a, frozenset([a])) | group.get(b, frozenset([b]))
+        group.update(dict.fromkeys(joined, joined))
+    return set(group.values())
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order, with doubles equal to nine digits."""
     table = actual.toArrow()

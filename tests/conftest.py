@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from effortmap.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
+from effortmap.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.rows import write_folder
 
@@ -17,7 +18,7 @@ from tests.rows import write_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -51,6 +52,12 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    """An empty warehouse."""
+    return Warehouse.private(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the same rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from effortmap.catalog import all_queries
@@ -17,6 +19,7 @@ SIZE_DEPENDENT = (
     "repeated_id_report",
     "suspect_coordinates",
     "duplicate_sighting_groups",
+    "grid_pyramid",
     "polygon_continents",
     "density_hotspots",
     "species_bias_exposure",
@@ -25,13 +28,31 @@ SIZE_DEPENDENT = (
 )
 
 
+def agree(spark, name, data_dir):
+    assert_same_table(QUERIES[name](spark, data_dir), run_sql(data_dir, standalone_sql(name)))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The outcome of each selected case. Jobs this small leave cores idle, so several run at once."""
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            (name, folder): pool.submit(agree, spark, name, request.getfixturevalue(folder))
+            for name, folder in cases
+        }
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_agrees_with_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(data_dir, standalone_sql(name)))
+def test_query_agrees_with_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_plan_for_large_data_agrees_with_sql(spark, odd_dir, as_if_large, name):
-    assert_same_table(QUERIES[name](spark, odd_dir), run_sql(odd_dir, standalone_sql(name)))
+    agree(spark, name, odd_dir)
