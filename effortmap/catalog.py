@@ -1,4 +1,4 @@
-"""All queries by name: the public functions of each topic's ``queries`` module."""
+"""The stream jobs and the queries by name. A query is a public function of a ``queries`` module."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from effortmap.streaming import activity, loading, monitoring
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 TOPICS = (
@@ -24,6 +26,19 @@ TOPICS = (
     "streaming",
 )
 
+STREAM_JOBS = {
+    job.name: job
+    for job in (
+        loading.PageLoader,
+        loading.SilverUpserter,
+        monitoring.BiasReporter,
+        monitoring.FirstSightingAnnouncer,
+        monitoring.ThresholdAlerter,
+        activity.WindowCounter,
+        activity.Sessioniser,
+    )
+}
+
 
 def queries_of(topic: str) -> dict[str, Query]:
     """A topic's queries, in the order in which they are defined."""

@@ -8,11 +8,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effortmap.catalog import TOPICS, all_queries, queries_of, summary_of
+from effortmap.catalog import STREAM_JOBS, TOPICS, all_queries, queries_of, summary_of
 from effortmap.incremental.cells import CellMetrics
 from effortmap.incremental.records import CurrentRecords
 from effortmap.ingest.admission import MINIMUM_RECORDS, TooFewRecords, has_volume
-from effortmap.ingest.store import OFFSET_LIMIT
+from effortmap.ingest.store import OFFSET_LIMIT, RawStore
 from effortmap.models.cleaning import ACCEPTED_YEARS, YearRange
 from effortmap.models.registry import MODELS, read_model
 from effortmap.plans import refresh as weekly
@@ -25,22 +25,10 @@ from effortmap.sources.documents import read_documents
 from effortmap.sources.pages import read_landed_pages
 from effortmap.sources.tables import read_parquet
 from effortmap.sources.warehouse import TableNotBuilt, Warehouse
-from effortmap.streaming.activity import Sessioniser, WindowCounter
-from effortmap.streaming.loading import PageLoader, SilverUpserter
-from effortmap.streaming.monitoring import BiasReporter, FirstSightingAnnouncer, ThresholdAlerter
+from effortmap.streaming.landing import FEED
 
 log = logging.getLogger("effortmap")
 
-STREAM_JOBS = {
-    "load_pages": PageLoader,
-    "silver_upsert": SilverUpserter,
-    "bias_report": BiasReporter,
-    "window_shares": WindowCounter,
-    "first_sightings": FirstSightingAnnouncer,
-    "cell_sessions": Sessioniser,
-    "threshold_alerts": ThresholdAlerter,
-}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the data is not fit for it."""
@@ -74,13 +62,13 @@ def seed(args: Namespace) -> None:
         records = read_documents(_session(), args.records, args.id_field)
     else:
         records = read_parquet(_session(), args.records, "occurrences")
-    weekly.raw_store(_warehouse(args)).seed(records)
+    RawStore(_warehouse(args)).seed(records)
 
 
 def load(args: Namespace) -> None:
     """Add the new records of landed pages to the raw store."""
     pages = read_landed_pages(_session(), args.pages)
-    weekly.raw_store(_warehouse(args)).load_range(pages, args.total, args.resume_from)
+    RawStore(_warehouse(args)).load_range(pages, args.total, args.resume_from)
 
 
 def gate(args: Namespace) -> None:
@@ -124,10 +112,10 @@ def backfill(args: Namespace) -> None:
 def merge(args: Namespace) -> None:
     """Merge the feed into the current records and their per-cell metrics."""
     feed = read_parquet(_session(), args.feed, "occurrence_feed")
-    records = CurrentRecords(_session(), f"{args.warehouse}/current/records")
+    records = CurrentRecords(_warehouse(args))
     records.seed(_raw_records(args))
     records.catch_up(feed)
-    cells = CellMetrics(_session(), f"{args.warehouse}/current/cells")
+    cells = CellMetrics(_warehouse(args))
     cells.seed(_raw_records(args))
     cells.apply(feed)
     _deliver(cells.metrics.read(), args)
@@ -135,11 +123,8 @@ def merge(args: Namespace) -> None:
 
 def stream(args: Namespace) -> None:
     """Run a stream job on a landing folder, from wherever it stopped last."""
-    kind = STREAM_JOBS[args.job]
-    if kind is PageLoader:
-        job = kind(_session(), weekly.raw_store(_warehouse(args)).root)
-    else:
-        job = kind(_session(), f"{args.warehouse}/streams/{args.job}")
+    job = STREAM_JOBS[args.job](_warehouse(args))
+    if job.landing is FEED:
         job.seed(_raw_records(args))
     job.follow(args.landing, args.every)
     _deliver(job.result(), args)
@@ -154,7 +139,7 @@ def _warehouse(args: Namespace) -> Warehouse:
 
 
 def _raw_records(args: Namespace) -> DataFrame:
-    return weekly.raw_store(_warehouse(args)).read()
+    return RawStore(_warehouse(args)).read()
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:

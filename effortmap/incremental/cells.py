@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortmap.incremental.versions import VersionedTable, as_versions
@@ -12,6 +12,7 @@ from effortmap.operators.lineage import checkpoint
 from effortmap.operators.tallies import add_up
 from effortmap.reports.cells import count_species
 from effortmap.sources.batches import Snapshot
+from effortmap.sources.warehouse import Warehouse
 
 
 class CellMetrics:
@@ -22,19 +23,21 @@ class CellMetrics:
     a distinct count cannot. ``metrics`` holds one row per sampled cell.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, warehouse: Warehouse):
         self.records = VersionedTable(
-            spark,
-            f"{root}/records",
+            warehouse,
+            "current.counted",
             "occurrence_id string, grid_cell string, species string",
             tracked=["grid_cell", "species"],
         )
         self.tallies = Snapshot(
-            spark, f"{root}/tallies", "grid_cell string, species string, count bigint"
+            warehouse.spark,
+            warehouse.home("current.cell_tallies"),
+            "grid_cell string, species string, count bigint",
         )
         self.metrics = Snapshot(
-            spark,
-            f"{root}/metrics",
+            warehouse.spark,
+            warehouse.home("current.cell_metrics"),
             "grid_cell string, total_observations bigint, unique_species bigint,"
             " bias_category string",
         )

@@ -1,4 +1,4 @@
-"""Incremental jobs over a data folder. Their stores go to a new place in the shared folder."""
+"""Incremental jobs over a data folder. Their tables go to a new warehouse in the shared folder."""
 
 from __future__ import annotations
 
@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from effortmap.incremental.cells import CellMetrics
 from effortmap.incremental.records import CurrentRecords
-from effortmap.sources.scratch import new_folder
 from effortmap.sources.tables import read_table
+from effortmap.sources.warehouse import Warehouse
 
 
 def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored records week by week, and return each id's latest version."""
-    records = CurrentRecords(spark, new_folder(spark, "records"))
+    records = CurrentRecords(Warehouse.private(spark))
     records.seed(read_table(spark, data_dir, "occurrences"))
     records.catch_up(read_table(spark, data_dir, "occurrence_feed"))
     return records.table.read()
@@ -20,7 +20,7 @@ def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_cell_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored cell metrics from the feed, and compare every cell before and after."""
-    cells = CellMetrics(spark, new_folder(spark, "cells"))
+    cells = CellMetrics(Warehouse.private(spark))
     cells.seed(read_table(spark, data_dir, "occurrences"))
     before = cells.metrics.read().selectExpr(
         "grid_cell", "total_observations AS observations_before"

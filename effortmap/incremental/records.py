@@ -5,15 +5,14 @@ from __future__ import annotations
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from effortmap.functions.dates import week_start
 from effortmap.incremental.versions import VersionedTable, as_versions
 from effortmap.operators.dedup import first_per_key
-from effortmap.operators.joins import total_bytes_sql
 from effortmap.sources import files
 from effortmap.sources.schemas import RECORD, RECORD_COLUMNS
+from effortmap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -21,10 +20,10 @@ log = logging.getLogger(__name__)
 class CurrentRecords:
     """The latest version of every record, unfiltered, and which weeks of the feed it includes."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.table = VersionedTable(spark, root, RECORD)
-        self._marker = f"{root}/_weeks.json"
+    def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        self.table = VersionedTable(warehouse, "current.records", RECORD)
+        self._marker = f"{self.table.changes.path}/_weeks.json"
 
     def seed(self, occurrences: DataFrame) -> None:
         """Start from the last stored row of each id, whose load time is its version time."""
@@ -38,19 +37,16 @@ class CurrentRecords:
         has grown since, such as the running one, is merged again.
         """
         merged = files.read_marker(self.spark, self._marker) or {}
-        weeks = feed.groupBy(week_start("received_at").cast("string")).agg(
-            F.expr("count(*)"), F.expr(total_bytes_sql("occurrence_id"))
-        )
+        weeks = feed.groupBy(week_start("received_at").cast("string")).count()
         changed = {}
-        for week, messages, id_bytes in sorted(weeks.collect()):
+        for week, messages in sorted(weeks.collect()):
             if merged.get(week) == messages:
                 continue
             following = date.fromisoformat(week) + timedelta(weeks=1)
             batch = feed.filter(
                 f"received_at >= '{week}T00:00:00Z' AND received_at < '{following}T00:00:00Z'"
             )
-            number = self.table.changes.next_batch()
-            changed[week] = self.table.merge(number, as_versions(batch), id_bytes)
+            changed[week] = self.table.merge(self.table.changes.next_batch(), as_versions(batch))
             merged[week] = messages
             files.write_marker(self.spark, self._marker, merged)
             log.info("week of %s: %d of %d messages applied", week, changed[week], messages)

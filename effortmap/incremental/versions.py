@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from effortmap.operators.dedup import first_per_key
-from effortmap.operators.joins import narrow_to_keys, total_bytes_sql
 from effortmap.sources.batches import BatchLog
+from effortmap.sources.tables import empty_table
+from effortmap.sources.warehouse import Warehouse
 
 _ID = ["occurrence_id"]
 
@@ -24,29 +25,38 @@ class VersionedTable:
 
     A batch touches ids all over the table, so rewriting files would rewrite everything. A merge
     instead writes only the rows that it inserts or updates, and readers lay those over the base.
-    After ``compact_after`` merges they are folded into a new base. Each change carries in
-    ``previous`` the ``tracked`` columns of the row it replaced, or null if it was an insert.
+    After ``compact_after`` merges they are folded into a new base. The base is bucketed by id, so
+    neither merging nor reading shuffles it.
+
+    Each change carries in ``previous`` the ``tracked`` columns of the row it replaced, or null if
+    it was an insert.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
+        warehouse: Warehouse,
+        table: str,
         schema: str,
         tracked: Sequence[str] = ("version_at",),
         compact_after: int = 16,
     ):
-        fields = StructType.fromDDL(f"{schema}, version_at timestamp, message_id bigint")
+        self._schema = f"{schema}, version_at timestamp, message_id bigint"
+        fields = StructType.fromDDL(self._schema)
         previous = StructType([fields[name] for name in tracked]).simpleString()
         self.columns = fields.names
         self.tracked = tuple(tracked)
         self.compact_after = compact_after
-        self._bases = BatchLog(spark, f"{path}/base", fields.toDDL())
-        self.changes = BatchLog(spark, f"{path}/changes", f"{fields.toDDL()}, previous {previous}")
+        self.changes = BatchLog(
+            warehouse.spark,
+            warehouse.home(f"{table}_changes"),
+            f"{self._schema}, previous {previous}",
+        )
+        self._warehouse = warehouse
+        self._base = f"{table}_base"
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table, as batch 0, from one row per id. Works only once."""
-        self._bases.write(0, rows)
+        self._write_base(0, rows.withColumn("message_id", F.lit(None).cast("bigint")))
 
     def read(self) -> DataFrame:
         """The latest version of every id."""
@@ -55,24 +65,20 @@ class VersionedTable:
         unchanged = base.join(changes.select(*_ID), _ID, "anti")
         return first_per_key(changes, _ID, newest_first).unionByName(unchanged)
 
-    def merge(self, batch: int, versions: DataFrame, id_bytes: int | None = None) -> int:
-        """Insert new ids and update those that ``versions`` supersede; return how many changed.
+    def superseding(self, versions: DataFrame) -> DataFrame:
+        """The changes that merging ``versions`` would make.
 
-        Stale versions and redeliveries change nothing, nor does a batch number used before. Of
-        the stored rows only ids, versions and tracked columns are read. ``id_bytes`` is the size
-        of the incoming ids, if the caller has measured it.
+        Of the stored rows only ids, versions and tracked columns are read.
         """
-        if id_bytes is None:
-            id_bytes = versions.selectExpr(total_bytes_sql(*_ID)).first()[0]
         base, changes = self._parts()
-        stored = narrow_to_keys(base.unionByName(changes), versions, _ID, id_bytes).selectExpr(
+        touched = base.unionByName(changes).join(versions.select(*_ID).distinct(), _ID, "semi")
+        stored = touched.selectExpr(
             *_ID, f"{_VERSION} AS version", f"struct({', '.join(self.tracked)}) AS previous"
         )
         incoming = versions.selectExpr(
             *_ID, f"{_VERSION} AS version", f"struct({', '.join(self.columns)}) AS incoming"
         )
-        changed = self.changes.write(
-            batch,
+        return (
             incoming.unionByName(stored, allowMissingColumns=True)
             .groupBy(*_ID)
             .agg(
@@ -80,27 +86,39 @@ class VersionedTable:
                 F.expr("max_by(previous, if(incoming IS NULL, version, NULL)) AS previous"),
             )
             .filter("winner IS NOT NULL")
-            .select("winner.*", "previous"),
+            .select("winner.*", "previous")
         )
-        if len(self._batches()[1]) >= self.compact_after:
+
+    def merge(self, batch: int, versions: DataFrame) -> int:
+        """Insert new ids and update those that ``versions`` supersede; return how many changed.
+
+        Stale versions and redeliveries change nothing, nor does a batch number used before.
+        """
+        changed = self.changes.write(batch, self.superseding(versions))
+        if len(self._pending()) >= self.compact_after:
             self.compact()
         return changed
 
     def compact(self) -> None:
-        """Write the current rows as a new base. Older bases and changes are no longer read."""
-        _, pending = self._batches()
-        if pending:
-            self._bases.write(pending[-1], self.read())
+        """Write the current rows as the new base. The changes so far are no longer read."""
+        if pending := self._pending():
+            self._write_base(pending[-1], self.read())
+
+    def _write_base(self, batch: int, rows: DataFrame) -> None:
+        ordered = rows.selectExpr(*self.columns)
+        self._warehouse.replace(self._base, ordered, bucket_by="occurrence_id", edition=batch)
 
-    def _batches(self) -> tuple[list[int], list[int]]:
-        """The latest base, if there is one, and the merges since."""
-        base = self._bases.batches()[-1:]
-        return base, [batch for batch in self.changes.batches() if batch > max(base, default=0)]
+    def _pending(self) -> list[int]:
+        """The merges that the base does not include."""
+        has_base = self._warehouse.has(self._base)
+        included = self._warehouse.edition(self._base).number if has_base else 0
+        return [batch for batch in self.changes.batches() if batch > included]
 
     def _parts(self) -> tuple[DataFrame, DataFrame]:
-        base, pending = self._batches()
-        changes = self.changes.read(pending).drop("previous", "batch")
-        return self._bases.read(base).drop("batch"), changes
+        changes = self.changes.read(self._pending()).drop("previous", "batch")
+        if not self._warehouse.has(self._base):
+            return empty_table(self._warehouse.spark, self._schema), changes
+        return self._warehouse.read(self._base), changes
 
 
 def as_versions(feed: DataFrame) -> DataFrame:

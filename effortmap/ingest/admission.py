@@ -38,8 +38,24 @@ def measure_volume(records: DataFrame, threshold: int = MINIMUM_RECORDS) -> Data
 
 
 def has_volume(records: DataFrame, threshold: int = MINIMUM_RECORDS, strict: bool = False) -> bool:
-    """Whether there are enough records. With ``strict``, too few raise :class:`TooFewRecords`."""
+    """Whether there are enough records. With ``strict``, too few raise :class:`TooFewRecords`.
+
+    The ids are counted only if a cheap lower bound leaves the answer open, and then they are few.
+    """
+    if _ids_at_least(records, bits=4 * max(threshold, 1)) >= threshold:
+        return True
     volume = measure_volume(records, threshold).first()
     if strict and not volume.passed:
         raise TooFewRecords(f"{volume.stored_records} records are stored, {threshold} are needed")
     return volume.passed
+
+
+def _ids_at_least(records: DataFrame, bits: int) -> int:
+    """The bits that the ids' hashes set in a bitmap. Only the bitmap is shuffled."""
+    return (
+        records.selectExpr(f"1 + pmod(xxhash64(occurrence_id), {bits}) AS bit")
+        .groupBy(F.bitmap_bucket_number("bit"))
+        .agg(F.expr("bitmap_count(bitmap_construct_agg(bitmap_bit_position(bit))) AS set_bits"))
+        .agg(F.expr("coalesce(sum(set_bits), 0)"))
+        .first()[0]
+    )

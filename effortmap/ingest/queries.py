@@ -1,4 +1,4 @@
-"""Loads and load audits over a data folder. Stores go to a new place in the shared folder."""
+"""Loads and load audits over a data folder. Each load gets a new warehouse."""
 
 from __future__ import annotations
 
@@ -11,20 +11,23 @@ from effortmap.sources.pages import land_pages, read_landed_pages
 from effortmap.sources.schemas import RECORD_COLUMNS
 from effortmap.sources.scratch import new_folder
 from effortmap.sources.tables import read_table
+from effortmap.sources.warehouse import Warehouse
 
 
 def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed JSON pages into the raw store, and return the records that were new."""
-    store, pages = _seeded_store_and_landed_pages(spark, data_dir)
-    store.load(pages)
+    store = RawStore(Warehouse.private(spark))
+    store.load(_seed_and_land(store, data_dir))
     return store.read_loaded().selectExpr(*RECORD_COLUMNS)
 
 
 def load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load at offset 100 and resume it from 60, showing which run inserted each record."""
-    first, pages = _seeded_store_and_landed_pages(spark, data_dir)
+    warehouse = Warehouse.private(spark)
+    first = RawStore(warehouse)
+    pages = _seed_and_land(first, data_dir)
     first.load_range(pages, total=100)
-    second = RawStore(spark, first.root)
+    second = RawStore(Warehouse.private(spark, warehouse.root))
     second.load_range(pages, resume_from=60)
     return second.read_loaded().selectExpr(
         "occurrence_id", "int(batch) AS run", "page_id", "species"
@@ -65,14 +68,13 @@ def volume_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission.measure_volume(read_table(spark, data_dir, "occurrences"))
 
 
-def _seeded_store_and_landed_pages(
-    spark: SparkSession, data_dir: str
-) -> tuple[RawStore, DataFrame]:
-    store = RawStore(spark, new_folder(spark, "store"))
+def _seed_and_land(store: RawStore, data_dir: str) -> DataFrame:
+    """Start the store from a data folder, and return that folder's pages as landed files."""
+    spark = store.spark
     landing = new_folder(spark, "landing")
     in_parallel(
         spark,
         lambda: store.seed(read_table(spark, data_dir, "occurrences")),
         lambda: land_pages(read_table(spark, data_dir, "harvest_pages"), landing),
     )
-    return store, read_landed_pages(spark, landing)
+    return read_landed_pages(spark, landing)

@@ -5,17 +5,18 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortmap.ingest.harvests import lost_pages
 from effortmap.operators.dedup import first_of_new_keys
-from effortmap.operators.joins import total_bytes_sql
-from effortmap.operators.lineage import keep_and_measure, spill
+from effortmap.operators.lineage import keep_and_measure
 from effortmap.operators.parallel import in_parallel
 from effortmap.sources.batches import BatchLog
 from effortmap.sources.pages import RECORD_ORDER, page_records, parse_pages
 from effortmap.sources.schemas import PAGE_REQUEST, RECORD_COLUMNS, TABLE_SCHEMAS
+from effortmap.sources.scratch import WorkingCopy
+from effortmap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,13 +41,11 @@ class RawStore:
     was cut short leaves no trace. One load runs at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.records = BatchLog(
-            spark, f"{root}/records", f"{TABLE_SCHEMAS['occurrences']}, page_id bigint"
-        )
-        self.bad_pages = BatchLog(spark, f"{root}/bad_pages", PAGE_REQUEST)
+    def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        stored = f"{TABLE_SCHEMAS['occurrences']}, page_id bigint"
+        self.records = BatchLog(self.spark, warehouse.home("raw.records"), stored)
+        self.bad_pages = BatchLog(self.spark, warehouse.home("raw.bad_pages"), PAGE_REQUEST)
 
     def seed(self, occurrences: DataFrame) -> None:
         """Start the store, as batch 0, from records loaded elsewhere. Works only once."""
@@ -70,28 +69,26 @@ class RawStore:
     def load(self, pages: DataFrame) -> LoadCounts:
         """Insert each new id from its first record, and set bad pages aside for refetching."""
         batch = self.records.next_batch()
-        records, seen = keep_and_measure(
+        parsed, seen = keep_and_measure(
             page_records(parse_pages(pages)),
-            spill,
+            WorkingCopy,
             records="count(position)",
             with_id="count(occurrence_id)",
-            id_bytes=total_bytes_sql("occurrence_id"),
-        )
-        requests = records.filter("coalesce(position, 0) = 0").drop("position", *RECORD_COLUMNS)
-        inserted, lost = in_parallel(
-            self.spark,
-            lambda: self._insert(batch, records, seen["id_bytes"]),
-            lambda: self._set_aside(requests),
         )
+        with parsed as records:
+            requests = records.filter("coalesce(position, 0) = 0").drop("position", *RECORD_COLUMNS)
+            inserted, lost = in_parallel(
+                self.spark, lambda: self._insert(batch, records), lambda: self._set_aside(requests)
+            )
         failed = seen["records"] - seen["with_id"] + lost
         counts = LoadCounts(batch, inserted, seen["with_id"] - inserted, failed)
         log.info("%s", counts)
         return counts
 
-    def _insert(self, batch: int, records: DataFrame, id_bytes: int) -> int:
+    def _insert(self, batch: int, records: DataFrame) -> int:
         """Append the new records and return their number."""
         identified = records.filter("occurrence_id IS NOT NULL")
-        new = first_of_new_keys(identified, self.read(), ["occurrence_id"], RECORD_ORDER, id_bytes)
+        new = first_of_new_keys(identified, self.read(), ["occurrence_id"], RECORD_ORDER)
         stamped = new.selectExpr(*RECORD_COLUMNS, "current_timestamp() AS ingested_at", "page_id")
         return self.records.write(batch, stamped)
 

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortmap.operators.joins import narrow_to_keys, total_bytes_sql
-from effortmap.operators.lineage import keep_and_measure
+from effortmap.operators.joins import narrow_to_keys
 
 
 def first_per_key(
@@ -33,22 +32,14 @@ def number_first(
 
 
 def first_of_new_keys(
-    incoming: DataFrame,
-    stored: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    key_bytes: int | None = None,
+    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """What to insert if absent: the first incoming row of each key that ``stored`` lacks.
 
     Stored keys enter the same ranking as the incoming rows and win it, so one shuffle does both
-    jobs and repeats on either side collapse before it. A caller that has already stored
-    ``incoming`` passes the size of its keys as ``key_bytes``.
+    jobs and repeats on either side collapse before it. ``incoming`` is read twice.
     """
-    if key_bytes is None:
-        incoming, size = keep_and_measure(incoming, keys=total_bytes_sql(*keys))
-        key_bytes = size["keys"]
-    known = narrow_to_keys(stored.selectExpr(*keys, "false AS _new"), incoming, keys, key_bytes)
+    known = narrow_to_keys(stored.selectExpr(*keys, "false AS _new"), incoming, keys)
     both = incoming.withColumn("_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
     return first_per_key(both, keys, ["_new", *order]).filter("_new").drop("_new")
 

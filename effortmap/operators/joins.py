@@ -11,6 +11,7 @@ from effortmap.operators.lineage import checkpoint, keep_and_measure
 from effortmap.session import broadcast_bytes, rows_per_task
 
 _HOT_KEYS = 1000
+_SEEN_PER_TASK = 100
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -22,26 +23,29 @@ def join_lookup(
     The lookup is computed once and measured. A small one is broadcast, so that ``rows`` is not
     shuffled at all. A large one is joined through a shuffle in which hot keys are split.
     """
-    lookup, size = keep_and_measure(lookup, total=total_bytes_sql(*lookup.columns))
+    lookup, size = keep_and_measure(lookup, total=_total_bytes_sql(*lookup.columns))
     if size["total"] <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
 
-def narrow_to_keys(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], key_bytes: int
-) -> DataFrame:
-    """Thin out ``rows`` ahead of a shuffle in which only the keys of ``wanted`` matter.
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` with a key of ``wanted``, and few others, ahead of a shuffle that sorts it out.
 
-    ``key_bytes`` is the measured size of those keys. If they are too large to broadcast, all
-    rows go on to the shuffle, which costs more and gives the same result.
+    The keys are broadcast as a Bloom filter, in which each sets three bits of one 64-bit word.
+    There are only as many words as may be broadcast. The more keys share them, the more other
+    rows pass, which costs time and leaves the result the same.
     """
-    if key_bytes > broadcast_bytes(rows.sparkSession):
-        return rows
-    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "semi")
+    words = max(broadcast_bytes(rows.sparkSession) // (_ROW_OVERHEAD_BYTES + 16), 1)
+    digest = f"xxhash64({', '.join(keys)})"
+    bits = " | ".join(f"shiftleft(1L, int({digest} >> {shift} & 63))" for shift in (0, 6, 12))
+    place = {"_word": F.expr(f"pmod({digest} >> 18, {words})"), "_bits": F.expr(bits)}
+    bloom = wanted.withColumns(place).groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
+    probed = rows.withColumns(place).join(F.broadcast(bloom), "_word")
+    return probed.filter("_set & _bits = _bits").select(*rows.columns)
 
 
-def total_bytes_sql(*columns: str) -> str:
+def _total_bytes_sql(*columns: str) -> str:
     """A SQL aggregate for the memory that these columns would take in a hash table."""
     values = (f"8 + coalesce(octet_length(CAST({name} AS STRING)), 0)" for name in columns)
     return f"coalesce(sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(values)}), 0)"
@@ -50,14 +54,17 @@ def total_bytes_sql(*columns: str) -> str:
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each of the hottest keys over several tasks, and repeat its lookup rows to match.
 
-    Only the list of hot keys is broadcast. A key beyond it holds under a thousandth of the rows
-    and is joined whole. The salt comes from the input partition, not from the row's values, so
-    exact copies are spread too.
+    A sample of the keys shows which are hot; all rows are joined whatever it shows. Only the list
+    of hot keys is broadcast, and a key beyond it holds under a thousandth of the rows. The salt
+    comes from the input partition, not from the row's values, so exact copies are spread too.
     """
     limit = rows_per_task(rows.sparkSession)
+    seen_per_task = min(_SEEN_PER_TASK, limit)
     hot = checkpoint(
-        rows.groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {limit}) AS _splits"))
+        rows.select(*keys)
+        .sample(seen_per_task / limit, seed=0)
+        .groupBy(*keys)
+        .agg(F.expr(f"ceil(count(*) / {seen_per_task}) AS _splits"))
         .filter("_splits > 1")
         .orderBy(F.desc("_splits"))
         .limit(_HOT_KEYS)

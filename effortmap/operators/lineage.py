@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from effortmap.sources.scratch import shared_folder, write_temporary
+from effortmap.sources.scratch import WorkingCopy, shared_folder
+
+Kept = TypeVar("Kept")
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -23,12 +25,12 @@ def spill(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint it is read column by column, and the optimiser sees its real size instead
     of an estimate that multiplies with every join of a loop.
     """
-    return frame.sparkSession.read.schema(frame.schema).parquet(write_temporary(frame))
+    return WorkingCopy(frame).rows
 
 
 def keep_and_measure(
-    frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: str
-) -> tuple[DataFrame, dict[str, Any]]:
+    frame: DataFrame, keep: Callable[[DataFrame], Kept] = checkpoint, **aggregates: str
+) -> tuple[Kept, dict[str, Any]]:
     """Keep a frame, and compute named SQL aggregates over it in the same pass."""
     observation = Observation()
     metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]

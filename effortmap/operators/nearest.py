@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from effortmap.functions.sphere import least_kilometres, squared_chord_sql, unit_vector
+from effortmap.functions.sphere import AXES, least_kilometres, squared_chord_sql, unit_vector
 from effortmap.operators.joins import join_lookup
 
 _TILE_DEGREES = (180, 60, 15, 3, 1)
@@ -29,8 +29,10 @@ def nearest_distances(
         F.expr("int(least(floor(longitude), 179)) AS _west"),
         unit_vector().alias("point"),
     )
+    toward_site = " + ".join(f"point.{axis} * (site.{axis} - best.{axis})" for axis in AXES)
     return (
         join_lookup(tiled, _tile_index(sites), ["_south", "_west"], "left")
+        .filter(f"site IS NULL OR {toward_site} >= 0")
         .groupBy(*keys)
         .agg(least_kilometres("point", "site").alias(name))
     )
@@ -52,7 +54,7 @@ def _tile_index(sites: DataFrame) -> DataFrame:
 
 
 def _drop_beaten(candidates: DataFrame, degrees: int) -> DataFrame:
-    """Drop the sites that lose to the one nearest the tile's centre everywhere in the tile.
+    """Drop the sites that lose everywhere in a tile to ``best``, the one nearest its centre.
 
     That holds when the plane halfway between the two passes the centre at more than the tile's
     radius.
@@ -65,5 +67,5 @@ def _drop_beaten(candidates: DataFrame, degrees: int) -> DataFrame:
         .selectExpr("site", "_south", "_west", f"{squared_chord_sql('centre', 'site')} AS gap")
         .withColumn("best", F.expr("min(struct(gap, site))").over(tile))
         .filter(f"gap - best.gap <= {2 * radius}D * sqrt({squared_chord_sql('site', 'best.site')})")
-        .drop("gap", "best")
+        .selectExpr("site", "_south", "_west", "best.site AS best")
     )

@@ -86,4 +86,4 @@ class YearlySilver:
         files.write_marker(self.warehouse.spark, self._marker(), state)
 
     def _marker(self) -> str:
-        return f"{self.warehouse.location(self.table)}/_years.json"
+        return f"{self.warehouse.edition(self.table).folder}/_years.json"

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from effortmap.ingest.store import RawStore
 from effortmap.models import as_coded
 from effortmap.models.cleaning import ACCEPTED_YEARS
 from effortmap.models.registry import MODELS, build_model, read_model
@@ -15,7 +16,7 @@ from effortmap.operators.lineage import checkpoint
 from effortmap.operators.parallel import in_parallel
 from effortmap.plans.backfill import YearlySilver
 from effortmap.plans.layers import LAYER_OF, LAYERS, BuildStopped, ResumableBuild, build_layer
-from effortmap.plans.refresh import raw_store, refresh
+from effortmap.plans.refresh import refresh
 from effortmap.quality.suite import check_warehouse
 from effortmap.sources.tables import read_table
 from effortmap.sources.warehouse import Warehouse
@@ -24,7 +25,7 @@ from effortmap.sources.warehouse import Warehouse
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekly job from volume gate to data checks, and return the fresh bias table."""
     warehouse = Warehouse.private(spark)
-    raw_store(warehouse).seed(read_table(spark, data_dir, "occurrences"))
+    RawStore(warehouse).seed(read_table(spark, data_dir, "occurrences"))
     result = refresh(warehouse, read_table(spark, data_dir, "harvest_pages"))
     return read_model(warehouse, "bias_metrics").select(
         "grid_cell",

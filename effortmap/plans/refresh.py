@@ -22,11 +22,6 @@ class RefreshResult:
     checks: DataFrame
 
 
-def raw_store(warehouse: Warehouse) -> RawStore:
-    """The raw store that a warehouse is built from."""
-    return RawStore(warehouse.spark, f"{warehouse.root}/raw")
-
-
 def refresh(
     warehouse: Warehouse,
     pages: DataFrame,
@@ -41,7 +36,7 @@ def refresh(
     Passing the ``build_id`` of a run that failed continues that run. Any failure raises, and
     nothing after it runs.
     """
-    store = raw_store(warehouse)
+    store = RawStore(warehouse)
     load = None
     if not has_volume(store.read(), threshold):
         load = store.load(pages)

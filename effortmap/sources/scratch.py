@@ -32,10 +32,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/effortmap/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_temporary(rows: DataFrame) -> str:
-    """Write Parquet to a folder made for it, which is removed when the application ends."""
-    folder = new_folder(rows.sparkSession, "spill")
-    rows.write.parquet(folder, mode="errorifexists")
-    file_system, made = files.resolve(rows.sparkSession, folder)
-    file_system.deleteOnExit(made)
-    return folder
+class WorkingCopy:
+    """A frame's ``rows`` as Parquet in a folder made for them.
+
+    The folder is removed at the end of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, frame: DataFrame):
+        spark = frame.sparkSession
+        folder = new_folder(spark, "spill")
+        frame.write.parquet(folder, mode="errorifexists")
+        self.rows = spark.read.schema(frame.schema).parquet(folder)
+        self._file_system, self._made = files.resolve(spark, folder)
+        self._file_system.deleteOnExit(self._made)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_error: object) -> None:
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)

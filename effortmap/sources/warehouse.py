@@ -44,9 +44,16 @@ class Warehouse:
         """The name under which SQL finds a table."""
         return f"{self.name}_{table}"
 
-    def location(self, table: str) -> str:
-        """The folder that holds a table's present rows."""
-        return self._current(table).folder
+    def home(self, table: str) -> str:
+        """The folder for everything that belongs to a table."""
+        return f"{self.root}/{table.replace('.', '/')}"
+
+    def edition(self, table: str) -> Edition:
+        """The number and folder of a table's present rows."""
+        edition = self._editions(table).latest()
+        if edition is None:
+            raise TableNotBuilt(f"{table} is not built under {self.root}")
+        return edition
 
     def has(self, table: str) -> bool:
         """Whether a table or view was ever written to the end."""
@@ -54,7 +61,7 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """A finished table or view, by name."""
-        return self._open(table, self._current(table))
+        return self._open(table, self.edition(table))
 
     def replace(
         self,
@@ -62,12 +69,14 @@ class Warehouse:
         rows: DataFrame,
         bucket_by: str | None = None,
         partition_by: str | None = None,
+        edition: int | None = None,
     ) -> DataFrame:
         """Replace a table's rows and schema, and return what is now stored.
 
         With ``bucket_by`` there are as many buckets as shuffle partitions, so rows that arrive
         shuffled on that column are not shuffled again. With ``partition_by``, large partitions
-        are split over tasks and small ones share a task.
+        are split over tasks and small ones share a task. With an ``edition`` number, a table that
+        has already reached it stays as it is.
         """
         buckets = shuffle_partitions(self.spark)
         layout = [f"({rows.schema.toNullable().toDDL()}) USING parquet"]
@@ -91,11 +100,11 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {draft}")
 
         notes = {"layout": " ".join(layout), "partition_by": partition_by}
-        return self._open(table, self._editions(table).publish(write, **notes))
+        return self._open(table, self._editions(table).publish(write, edition, **notes))
 
     def replace_partitions(self, table: str, rows: DataFrame, values: Sequence[int]) -> None:
         """Make ``rows`` the contents of the partitions ``values``, in place, and touch no other."""
-        edition = self._current(table)
+        edition = self.edition(table)
         column = edition.notes["partition_by"]
         name = self.catalog_name(table)
         writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
@@ -117,13 +126,7 @@ class Warehouse:
         return self._open(view, self._editions(view).publish(try_out, query=query, source=source))
 
     def _editions(self, table: str) -> Editions:
-        return Editions(self.spark, f"{self.root}/{table.replace('.', '/')}")
-
-    def _current(self, table: str) -> Edition:
-        edition = self._editions(table).latest()
-        if edition is None:
-            raise TableNotBuilt(f"{table} is not built under {self.root}")
-        return edition
+        return Editions(self.spark, self.home(table))
 
     def _open(self, table: str, edition: Edition) -> DataFrame:
         """Read through the catalog, whose entry says in its comment which edition it shows."""

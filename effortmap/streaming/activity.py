@@ -7,7 +7,7 @@ still correct. The watermark runs on the time of arrival, and serves only to bou
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from effortmap.functions.dates import DAY_MICROS, HOUR_MICROS, utc_day
@@ -16,8 +16,8 @@ from effortmap.models.cleaning import valid_records
 from effortmap.operators.lineage import keep_and_measure
 from effortmap.operators.parallel import in_parallel
 from effortmap.operators.tallies import add_up
-from effortmap.sources.batches import BatchLog, Snapshot
 from effortmap.sources.schemas import TABLE_SCHEMAS
+from effortmap.sources.warehouse import Warehouse
 from effortmap.streaming.arrivals import ARRIVAL_ORDER, without_redeliveries
 from effortmap.streaming.job import StreamJob
 
@@ -37,13 +37,14 @@ class WindowCounter(StreamJob):
     Late messages are counted apart, and kept whole in ``late_messages``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, horizon_days: int | None = HORIZON_DAYS):
-        super().__init__(spark, root)
+    name = "window_shares"
+
+    def __init__(self, warehouse: Warehouse, horizon_days: int | None = HORIZON_DAYS):
+        super().__init__(warehouse)
         self.horizon_days = horizon_days
-        self.late_messages = BatchLog(spark, f"{root}/late", TABLE_SCHEMAS["occurrence_feed"])
-        self.counts = Snapshot(
-            spark,
-            f"{root}/counts",
+        self.late_messages = self._log("late", TABLE_SCHEMAS["occurrence_feed"])
+        self.counts = self._snapshot(
+            "counts",
             "window_start timestamp, continent string, is_late boolean, count bigint",
         )
 
@@ -97,18 +98,18 @@ class Sessioniser(StreamJob):
     session that no message within the horizon can reach any more moves to ``closed``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, horizon_days: int | None = HORIZON_DAYS):
-        super().__init__(spark, root)
+    name = "cell_sessions"
+
+    def __init__(self, warehouse: Warehouse, horizon_days: int | None = HORIZON_DAYS):
+        super().__init__(warehouse)
         self.horizon_days = horizon_days
-        self.open_spans = Snapshot(
-            spark,
-            f"{root}/open",
+        self.open_spans = self._snapshot(
+            "open",
             "grid_cell string, species string, start timestamp, end timestamp, messages bigint,"
             " last_arrival timestamp",
         )
-        self.closed = BatchLog(
-            spark,
-            f"{root}/closed",
+        self.closed = self._log(
+            "closed",
             "grid_cell string, session_start timestamp, session_end timestamp, messages bigint,"
             " unique_species bigint",
         )

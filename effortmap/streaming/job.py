@@ -4,24 +4,27 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from effortmap.sources.batches import BatchLog, Snapshot
+from effortmap.sources.warehouse import Warehouse
 from effortmap.streaming.landing import FEED, Landing
 
 
 class StreamJob(ABC):
-    """A stream whose micro-batches are applied to tables under ``root``.
+    """A stream whose micro-batches are applied to tables in a warehouse.
 
     After a stop, Spark offers the unfinished micro-batch again under the same number. Every table
     is written per batch number and read as of that number, so each row takes effect exactly once.
     """
 
+    name: str
     landing: Landing = FEED
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+    def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        self.root = warehouse.home(f"streams.{self.name}")
 
     def seed(self, occurrences: DataFrame) -> None:
         """Take note, once, of the records stored before the stream began, if they matter."""
@@ -57,3 +60,9 @@ class StreamJob(ABC):
     def follow(self, folder: str, every: str | None = None) -> None:
         """Process what has arrived in a landing folder and stop, or with ``every`` keep watching."""
         self.start(self.landing.stream(self.spark, folder), every).awaitTermination()
+
+    def _log(self, name: str, schema: str) -> BatchLog:
+        return BatchLog(self.spark, f"{self.root}/{name}", schema)
+
+    def _snapshot(self, name: str, schema: str) -> Snapshot:
+        return Snapshot(self.spark, f"{self.root}/{name}", schema)

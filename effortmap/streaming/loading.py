@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from effortmap.incremental.versions import VersionedTable, as_versions
 from effortmap.ingest.store import RawStore
 from effortmap.models.cleaning import enrich_where_valid
 from effortmap.sources.schemas import RECORD_COLUMNS
+from effortmap.sources.warehouse import Warehouse
 from effortmap.streaming.job import StreamJob
 from effortmap.streaming.landing import PAGES
 
@@ -15,11 +16,12 @@ from effortmap.streaming.landing import PAGES
 class PageLoader(StreamJob):
     """Load pages as they land. The raw store itself remembers every id, for however long."""
 
+    name = "load_pages"
     landing = PAGES
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.store = RawStore(spark, root)
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.store = RawStore(warehouse)
 
     def seed(self, occurrences: DataFrame) -> None:
         self.store.seed(occurrences)
@@ -39,11 +41,13 @@ class SilverUpserter(StreamJob):
     keeps an older valid message that arrives later from bringing the row back.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    name = "silver_upsert"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
         self.table = VersionedTable(
-            spark,
-            f"{root}/silver",
+            warehouse,
+            "streams.silver",
             "occurrence_id string, species string, latitude double, longitude double, year int,"
             " month int, grid_cell string, country_clean string, hemisphere string,"
             " observer_key string",

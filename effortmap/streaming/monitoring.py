@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortmap.functions.categories import FIXED_CUTS, bias_category
@@ -18,7 +18,7 @@ from effortmap.operators.distribution import with_standing
 from effortmap.operators.lineage import checkpoint
 from effortmap.operators.parallel import in_parallel
 from effortmap.operators.tallies import add_up
-from effortmap.sources.batches import BatchLog, Snapshot
+from effortmap.sources.warehouse import Warehouse
 from effortmap.streaming.arrivals import ARRIVAL_ORDER, first_arrivals
 from effortmap.streaming.job import StreamJob
 
@@ -31,14 +31,13 @@ class BiasReporter(StreamJob):
     Each occurrence counts once, by its first valid message.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.tallies = Snapshot(
-            spark, f"{root}/tallies", "grid_cell string, species string, count bigint"
-        )
-        self.report = Snapshot(
-            spark,
-            f"{root}/report",
+    name = "bias_report"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.tallies = self._snapshot("tallies", "grid_cell string, species string, count bigint")
+        self.report = self._snapshot(
+            "report",
             "grid_cell string, total_observations bigint, unique_species bigint,"
             " sampling_zscore double, undersampled_rank bigint, bias_category string",
         )
@@ -67,14 +66,15 @@ class ThresholdAlerter(StreamJob):
     Each occurrence counts once, by its first valid message, unless it was stored beforehand.
     """
 
-    def __init__(self, spark: SparkSession, root: str, cuts: Sequence[int] = FIXED_CUTS):
-        super().__init__(spark, root)
+    name = "threshold_alerts"
+
+    def __init__(self, warehouse: Warehouse, cuts: Sequence[int] = FIXED_CUTS):
+        super().__init__(warehouse)
         self.cuts = tuple(cuts)
-        self.stored_ids = Snapshot(spark, f"{root}/stored_ids", "occurrence_id string")
-        self.counts = Snapshot(spark, f"{root}/counts", "grid_cell string, count bigint")
-        self.alerts = BatchLog(
-            spark,
-            f"{root}/alerts",
+        self.stored_ids = self._snapshot("stored_ids", "occurrence_id string")
+        self.counts = self._snapshot("counts", "grid_cell string, count bigint")
+        self.alerts = self._log(
+            "alerts",
             "grid_cell string, threshold int, new_category string, message_id bigint,"
             " received_at timestamp",
         )
@@ -91,8 +91,9 @@ class ThresholdAlerter(StreamJob):
         return first_arrivals(_sightings(stream).drop("species"), ["occurrence_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        stored = self.stored_ids.read()
         added = checkpoint(
-            first_of_new_keys(rows, self.stored_ids.read(), ["occurrence_id"], ARRIVAL_ORDER)
+            first_of_new_keys(checkpoint(rows), stored, ["occurrence_id"], ARRIVAL_ORDER)
         )
         before = self.counts.read_before(batch)
         in_parallel(
@@ -124,12 +125,13 @@ class ThresholdAlerter(StreamJob):
 class FirstSightingAnnouncer(StreamJob):
     """Announce, once, each species that is reported from a cell where it was never known."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.known = Snapshot(spark, f"{root}/known", "grid_cell string, species string")
-        self.announced = BatchLog(
-            spark,
-            f"{root}/announced",
+    name = "first_sightings"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.known = self._snapshot("known", "grid_cell string, species string")
+        self.announced = self._log(
+            "announced",
             "grid_cell string, species string, message_id bigint, occurrence_id string,"
             " received_at timestamp, new_cell boolean",
         )
@@ -144,7 +146,7 @@ class FirstSightingAnnouncer(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         known = self.known.read()
         known_cells = known.selectExpr("grid_cell", "false AS new_cell").distinct()
-        firsts = first_of_new_keys(rows, known, _PAIR, ARRIVAL_ORDER)
+        firsts = first_of_new_keys(checkpoint(rows), known, _PAIR, ARRIVAL_ORDER)
         self.announced.write(
             batch, firsts.join(known_cells, "grid_cell", "left").fillna({"new_cell": True})
         )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effortmap.sources.scratch import new_folder
 from effortmap.sources.tables import read_table
+from effortmap.sources.warehouse import Warehouse
 from effortmap.streaming.activity import Sessioniser, WindowCounter
 from effortmap.streaming.job import StreamJob
 from effortmap.streaming.loading import PageLoader, SilverUpserter
@@ -49,6 +49,6 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_through(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    job = kind(spark, new_folder(spark, "stream"))
+    job = kind(Warehouse.private(spark))
     job.seed(read_table(spark, data_dir, "occurrences"))
     return replay(job, read_table(spark, data_dir, job.landing.table))

@@ -37,7 +37,7 @@ def assert_like_rebuilt(yearly, raw):
 
 
 def test_only_changed_years_are_rewritten(warehouse, raw, yearly):
-    folder = warehouse.location(yearly.table)
+    folder = warehouse.edition(yearly.table).folder
     unchanged = files_under(f"{folder}/year=2010")
     assert yearly.widen(raw, WIDE) == [1999, 2020, 2026]
     assert unchanged and files_under(f"{folder}/year=2010") == unchanged

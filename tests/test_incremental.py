@@ -21,8 +21,8 @@ def stop(*_):
 
 
 @pytest.mark.parametrize("compact_after", [2, 16])
-def test_latest_version_wins_whenever_it_comes(spark, tmp_path, compact_after):
-    stored = VersionedTable(spark, str(tmp_path), COLUMNS, compact_after=compact_after)
+def test_latest_version_wins_whenever_it_comes(spark, warehouse, compact_after):
+    stored = VersionedTable(warehouse, "current.t", COLUMNS, compact_after=compact_after)
     stored.seed(versions(spark, ("tied", "start", 5, None), ("updated", "start", 5, None)))
     first = versions(spark, ("tied", "x", 5, 1), ("updated", None, 9, 2), ("new", "x", 1, 4))
     second = versions(spark, ("updated", "stale", 8, 7), ("new", "y", 1, 5), ("new", "z", 1, 3))
@@ -33,17 +33,17 @@ def test_latest_version_wins_whenever_it_comes(spark, tmp_path, compact_after):
     assert found == [("new", "y", 5), ("tied", "start", None), ("updated", None, 2)]
 
 
-def test_catching_up_goes_on_after_the_last_merged_week(spark, tmp_path, monkeypatch):
+def test_catching_up_goes_on_after_the_last_merged_week(spark, warehouse, monkeypatch):
     messages = [message(n, "one", received_at=at(7 * n)) for n in range(3)]
     feed = table(spark, "occurrence_feed", messages)
-    stopped = CurrentRecords(spark, str(tmp_path))
+    stopped = CurrentRecords(warehouse)
     stopped.seed(table(spark, "occurrences", [record("one"), record("two")]))
     merge = stopped.table.merge
     monkeypatch.setattr(stopped.table, "merge", lambda n, *rest: (stop if n > 1 else merge)(n, *rest))
     with pytest.raises(OSError):
         stopped.catch_up(feed)
 
-    records = CurrentRecords(spark, str(tmp_path))
+    records = CurrentRecords(warehouse)
     assert records.catch_up(feed) == {"2026-06-28": 1, "2026-07-05": 1}
     assert records.catch_up(feed) == {}
     grown = table(spark, "occurrence_feed", [*messages, message(9, "two", received_at=at(15))])
@@ -51,18 +51,18 @@ def test_catching_up_goes_on_after_the_last_merged_week(spark, tmp_path, monkeyp
     assert rows_of(records.table.read(), "occurrence_id", "message_id") == [("one", 2), ("two", 9)]
 
 
-def test_cell_metrics_follow_moves_even_across_a_stop(spark, tmp_path, monkeypatch):
+def test_cell_metrics_follow_moves_even_across_a_stop(spark, warehouse, monkeypatch):
     def feed(*messages):
         return table(spark, "occurrence_feed", messages)
 
-    stopped = CellMetrics(spark, str(tmp_path))
+    stopped = CellMetrics(warehouse)
     records = [record(1), record(2, species="Avis dua"), record(3, latitude=1.0), record(4)]
     stopped.seed(table(spark, "occurrences", [*records, record(5, latitude=-40.0)]))
     monkeypatch.setattr(stopped.metrics, "write", stop)
     with pytest.raises(OSError):
         stopped.apply(feed(message(1, 3, latitude=21.0), message(2, 2, month=13)))
 
-    cells = CellMetrics(spark, str(tmp_path))
+    cells = CellMetrics(warehouse)
     cells.apply(feed(message(3, "new", latitude=22.0, species="Avis tria"), message(0, 2)))
     assert rows_of(cells.metrics.read()) == [
         ("-40_10", 1, 1, "Severely undersampled"),

@@ -19,8 +19,8 @@ def with_id(*ids):
 
 
 @pytest.fixture
-def store(spark, tmp_path):
-    started = RawStore(spark, str(tmp_path / "store"))
+def store(spark, warehouse):
+    started = RawStore(warehouse)
     started.seed(table(spark, "occurrences", [record("1"), record("1")]))
     return started
 
@@ -36,7 +36,7 @@ def test_load_accounts_for_every_record_and_can_be_repeated(spark, store):
             page(3, page_offset=0, body=None),
         ],
     )
-    starting_files, began = files_under(store.root), datetime.now(UTC)
+    starting_files, began = files_under(store.records.path), datetime.now(UTC)
     assert store.load(pages) == LoadCounts(batch=1, inserted=2, skipped=2, failed=22)
     assert store.load(pages) == LoadCounts(batch=2, inserted=0, skipped=4, failed=22)
 
@@ -44,14 +44,14 @@ def test_load_accounts_for_every_record_and_can_be_repeated(spark, store):
     assert [row[:2] for row in loaded] == [("2", "first"), ("3", None)]
     assert all(began <= row[2] <= datetime.now(UTC) for row in loaded)
     assert rows_of(store.bad_pages.read(), "page_id") == [(2,), (3,)]
-    assert starting_files.items() <= files_under(store.root).items()
+    assert starting_files.items() <= files_under(store.records.path).items()
 
 
-def test_resumed_load_neither_loses_nor_repeats(spark, store):
+def test_resumed_load_neither_loses_nor_repeats(spark, warehouse, store):
     rows = [page(n, with_id(f"r{n}")) for n in range(4)] + [page(5000, with_id("too far"))]
     pages = table(spark, "harvest_pages", rows)
     assert store.load_range(pages, total=40).inserted == 2
-    resumed = RawStore(spark, store.root).load_range(pages, total=10**6, resume_from=20)
+    resumed = RawStore(warehouse).load_range(pages, total=10**6, resume_from=20)
     assert (resumed.inserted, resumed.skipped) == (2, 1)
     expected = [("r0", 1), ("r1", 1), ("r2", 2), ("r3", 2)]
     assert rows_of(store.read_loaded(), "occurrence_id", "batch") == expected
@@ -82,6 +82,12 @@ def test_gate_counts_ids_and_raises_only_when_strict(spark):
         admission.has_volume(records, 3, strict=True)
 
 
+def test_gate_is_exact_where_its_lower_bound_falls_short(spark):
+    records = spark.range(100_000).selectExpr("string(id % 50000) AS occurrence_id")
+    passed = [admission.has_volume(records, needed) for needed in (0, 40_000, 50_000, 50_001)]
+    assert passed == [True, True, True, False]
+
+
 def test_any_class_and_status_can_be_admitted(spark):
     feed = [
         message(n, class_key=key, occurrence_status=status, has_geospatial_issue=False)

@@ -14,10 +14,11 @@ from effortmap.operators.components import connected_components
 from effortmap.operators.distribution import with_standing
 from effortmap.operators.hierarchy import chain_ends, lineages
 from effortmap.operators.intervals import with_earlier_max
-from effortmap.operators.joins import join_lookup
+from effortmap.operators.joins import join_lookup, narrow_to_keys
 from effortmap.operators.medians import exact_medians
 from effortmap.operators.parallel import in_parallel
 from effortmap.operators.tallies import tally_together
+from effortmap.session import BROADCAST_BYTES
 from tests.comparison import assert_same_rows, groups_of, linked_groups, rows_of
 from tests.rows import frame
 
@@ -55,6 +56,13 @@ def test_lookup_join_spreads_copies_of_one_row_over_tasks(spark, as_if_large, co
     assert per_task.total() == 1600 and max(per_task.values()) <= 400
 
 
+def test_narrowing_keeps_all_wanted_rows_and_few_others(spark, configure):
+    configure(BROADCAST_BYTES, 10_000)
+    wanted = spark.range(0, 100_000, 100)
+    kept = rows_of(narrow_to_keys(spark.range(100_000), wanted.union(wanted), ["id"]))
+    assert set(rows_of(wanted)) <= set(kept) and len(set(kept)) == len(kept) < 4000
+
+
 def test_standings_from_the_histogram_equal_those_from_sorting(spark, chance, either_size):
     scopes = {"many": [chance.randrange(1, 30) ** 2 for _ in range(90)], "flat": [4, 4], "one": [9]}
     expected = []

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from effortmap.incremental.records import CurrentRecords
+from effortmap.incremental.versions import as_versions
 from effortmap.models import cleaning, marts
 from effortmap.models.registry import build_model
 from effortmap.operators.joins import join_lookup
@@ -60,6 +62,16 @@ def test_staging_fact_and_unique_ids_need_no_shuffle(spark, odd_dir, warehouse,
     assert "Exchange" not in plan_of(Unique("fact", "occurrence_id").bad_values(stored))
 
 
+def test_base_of_merged_records_is_joined_bucket_by_bucket(spark, odd_dir, warehouse, plan_of):
+    records = CurrentRecords(warehouse)
+    records.seed(read_table(spark, odd_dir, "occurrences"))
+    versions = as_versions(read_table(spark, odd_dir, "occurrence_feed"))
+    records.table.merge(1, versions)
+    for frame in (records.table.read(), records.table.superseding(versions)):
+        above_base = plan_of(frame).partition("records_base")[0]
+        assert "Exchange" not in above_base.rpartition("SortMergeJoin")[2]
+
+
 def test_fine_cells_are_ranked_without_being_shuffled(plan_of, clean):
     assert shuffle_keys(plan_of(cells.fine_grid(clean))) == ["total_observations"]
 

@@ -5,10 +5,11 @@ from collections import Counter
 import pytest
 
 from effortmap.ingest.admission import TooFewRecords
+from effortmap.ingest.store import RawStore
 from effortmap.models.cleaning import silver
 from effortmap.models.registry import MODELS, read_model
 from effortmap.plans.layers import LAYER_OF, LAYERS, BuildStopped, ResumableBuild, build_layer
-from effortmap.plans.refresh import raw_store, refresh
+from effortmap.plans.refresh import refresh
 from effortmap.quality.checks import ChecksFailed
 from effortmap.quality.suite import check_warehouse
 from effortmap.sources.warehouse import TableNotBuilt, Warehouse
@@ -35,11 +36,11 @@ def contents(warehouse):
 
 def stored_files(warehouse, *layers):
     tables = (MODELS[model].table for model, layer in LAYER_OF.items() if layer in layers)
-    return {name: files_under(warehouse.location(name)) for name in tables}
+    return {name: files_under(warehouse.home(name)) for name in tables}
 
 
 def test_refresh_loads_only_a_short_store_and_can_be_repeated(warehouse, raw, pages):
-    raw_store(warehouse).seed(raw)
+    RawStore(warehouse).seed(raw)
     first = refresh(warehouse, pages, threshold=4, strict=True)
     built = contents(warehouse)
     assert first.load.inserted == 1
@@ -56,7 +57,7 @@ def test_refresh_loads_only_a_short_store_and_can_be_repeated(warehouse, raw, pa
 
 
 def test_strict_refresh_stops_before_any_table_is_replaced(warehouse, raw, pages):
-    raw_store(warehouse).seed(raw)
+    RawStore(warehouse).seed(raw)
     with pytest.raises(TooFewRecords):
         refresh(warehouse, pages, threshold=5, strict=True)
     assert not any(warehouse.has(model.table) for model in MODELS.values())

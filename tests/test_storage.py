@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from effortmap.operators.lineage import checkpoint, spill
 from effortmap.sources import files
 from effortmap.sources.batches import BatchLog, Snapshot
-from effortmap.sources.scratch import shared_folder
+from effortmap.sources.scratch import WorkingCopy, shared_folder
 from effortmap.sources.warehouse import TableNotBuilt, Warehouse
 from tests.comparison import rows_of
 
@@ -101,6 +101,12 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(str(shared) in file for file in spill(kept).inputFiles())
 
 
+def test_working_copy_frees_its_folder(spark):
+    with WorkingCopy(spark.range(3)) as rows:
+        assert rows.count() == 3
+    assert not any(files.exists(spark, file) for file in rows.inputFiles())
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,8 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from effortmap.cli import STREAM_JOBS
+from effortmap.catalog import STREAM_JOBS
 from effortmap.sources.tables import read_table
+from effortmap.sources.warehouse import Warehouse
 from effortmap.sql import standalone_sql
 from effortmap.streaming.activity import Sessioniser, WindowCounter
 from effortmap.streaming.loading import SilverUpserter
@@ -35,7 +36,7 @@ def crash_and_restart(spark, name, data_dir, folder):
     kind, root, landing = STREAM_JOBS[name], f"{folder}/job", f"{folder}/landing"
     rows = read_table(spark, data_dir, kind.landing.table)
     first, second = split_by_arrival(rows, kind.landing.arrival_column, 2)
-    job = kind(spark, root)
+    job = kind(Warehouse.private(spark, root))
     job.seed(read_table(spark, data_dir, "occurrences"))
     job.landing.land(first, landing)
     job.follow(landing)
@@ -46,7 +47,7 @@ def crash_and_restart(spark, name, data_dir, folder):
     with pytest.raises(StreamingQueryException, match="machine lost"):
         job.follow(landing)
 
-    restarted = kind(spark, root)
+    restarted = kind(Warehouse.private(spark, root))
     restarted.follow(landing)
     assert_same_table(restarted.result(), run_sql(data_dir, standalone_sql(f"stream_{name}")))
 
@@ -66,28 +67,28 @@ def test_replayed_batch_and_redelivered_rows_count_once(restarts, name):
     restarts[name].result()
 
 
-def test_report_is_published_after_a_crash_between_its_two_tables(spark, tmp_path):
-    job = BiasReporter(spark, str(tmp_path))
+def test_report_is_published_after_a_crash_between_its_two_tables(warehouse):
+    job = BiasReporter(warehouse)
     deliver(job, message(1))
     job.tallies.write = crash_after(job.tallies.write)
     with pytest.raises(StreamingQueryException, match="machine lost"):
         deliver(job, message(2))
     assert rows_of(job.result(), "total_observations") == [(1,)]
 
-    restarted = BiasReporter(spark, str(tmp_path))
+    restarted = BiasReporter(warehouse)
     deliver(restarted, message(3))
     assert rows_of(restarted.result(), "total_observations") == [(3,)]
 
 
-def test_older_message_does_not_bring_a_dropped_record_back(spark, tmp_path):
-    job = SilverUpserter(spark, str(tmp_path))
+def test_older_message_does_not_bring_a_dropped_record_back(warehouse):
+    job = SilverUpserter(warehouse)
     deliver(job, message(5, "dropped", species=None), message(2, "repaired", month=0))
     deliver(job, message(4, "dropped"), message(6, "repaired"))
     assert rows_of(job.result(), "occurrence_id", "message_id") == [("repaired", 6)]
 
 
-def test_late_messages_are_kept_whole_and_once(spark, tmp_path):
-    job = WindowCounter(spark, str(tmp_path))
+def test_late_messages_are_kept_whole_and_once(spark, warehouse):
+    job = WindowCounter(warehouse)
     late = message(1, last_interpreted=at(0), received_at=at(3, microseconds=1))
     deliver(job, late, late, message(2, last_interpreted=at(0), received_at=at(3)))
     expected = table(spark, "occurrence_feed", [late])
@@ -95,11 +96,11 @@ def test_late_messages_are_kept_whole_and_once(spark, tmp_path):
     assert rows_of(job.result(), "on_time", "late") == [(1, 1)] * 7
 
 
-def test_delayed_message_joins_two_sessions_which_later_close(spark, tmp_path):
+def test_delayed_message_joins_two_sessions_which_later_close(warehouse):
     def seen(number, day, arrives):
         return message(number, last_interpreted=at(day), received_at=at(arrives))
 
-    job = Sessioniser(spark, str(tmp_path), horizon_days=5)
+    job = Sessioniser(warehouse, horizon_days=5)
     deliver(job, seen(1, 0, 0), seen(2, 2, 2))
     assert job.result().count() == 2
     deliver(job, seen(3, 1, 3), seen(4, 40, 40))
