@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +13,13 @@ from effortmap.incremental.cells import CellMetrics
 from effortmap.incremental.records import CurrentRecords
 from effortmap.ingest.admission import MINIMUM_RECORDS, TooFewRecords, has_volume
 from effortmap.ingest.store import OFFSET_LIMIT, RawStore
-from effortmap.models.cleaning import ACCEPTED_YEARS, YearRange
 from effortmap.models.registry import MODELS, read_model
 from effortmap.plans import refresh as weekly
 from effortmap.plans.backfill import YearlySilver
 from effortmap.plans.layers import LAYERS, build_layer
 from effortmap.quality.checks import ChecksFailed
 from effortmap.quality.suite import WAREHOUSE_CHECKS, check_warehouse
-from effortmap.session import build_session
+from effortmap.session import accepted_years, build_session
 from effortmap.sources.documents import read_documents
 from effortmap.sources.pages import read_landed_pages
 from effortmap.sources.tables import read_parquet
@@ -53,21 +52,21 @@ def list_queries(args: Namespace) -> None:
 
 def query(args: Namespace) -> None:
     """Run a query over a folder of input tables."""
-    _deliver(all_queries()[args.query](_session(), args.data), args)
+    _deliver(all_queries()[args.query](_session(args), args.data), args)
 
 
 def seed(args: Namespace) -> None:
     """Start the raw store from records that were loaded elsewhere."""
     if args.documents:
-        records = read_documents(_session(), args.records, args.id_field)
+        records = read_documents(_session(args), args.records, args.id_field)
     else:
-        records = read_parquet(_session(), args.records, "occurrences")
+        records = read_parquet(_session(args), args.records, "occurrences")
     RawStore(_warehouse(args)).seed(records)
 
 
 def load(args: Namespace) -> None:
     """Add the new records of landed pages to the raw store."""
-    pages = read_landed_pages(_session(), args.pages)
+    pages = read_landed_pages(_session(args), args.pages)
     RawStore(_warehouse(args)).load_range(pages, args.total, args.resume_from)
 
 
@@ -78,7 +77,7 @@ def gate(args: Namespace) -> None:
 
 def refresh(args: Namespace) -> None:
     """Run the weekly job: volume gate, load, all layers and the data checks."""
-    pages = read_landed_pages(_session(), args.pages)
+    pages = read_landed_pages(_session(args), args.pages)
     weekly.refresh(
         _warehouse(args), pages, args.threshold, args.strict, args.build_id, args.retry_delay
     )
@@ -100,9 +99,9 @@ def show(args: Namespace) -> None:
 
 
 def backfill(args: Namespace) -> None:
-    """Build the silver table that is stored by year, or widen its range of years."""
+    """Build the silver table that is stored by year, or widen it to the accepted years."""
     table = YearlySilver(_warehouse(args))
-    years = YearRange(args.first_year, args.last_year)
+    years = accepted_years(_session(args))
     if table.is_built():
         log.info("rewrote the years %s", table.widen(_raw_records(args), years))
     else:
@@ -111,7 +110,7 @@ def backfill(args: Namespace) -> None:
 
 def merge(args: Namespace) -> None:
     """Merge the feed into the current records and their per-cell metrics."""
-    feed = read_parquet(_session(), args.feed, "occurrence_feed")
+    feed = read_parquet(_session(args), args.feed, "occurrence_feed")
     records = CurrentRecords(_warehouse(args))
     records.seed(_raw_records(args))
     records.catch_up(feed)
@@ -130,12 +129,24 @@ def stream(args: Namespace) -> None:
     _deliver(job.result(), args)
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _session(args: Namespace) -> SparkSession:
+    settings = dict(args.conf)
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
+    for key, value in settings.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(_session(), args.warehouse, args.name)
+    return Warehouse(_session(args), args.warehouse, args.name)
 
 
 def _raw_records(args: Namespace) -> DataFrame:
@@ -171,7 +182,8 @@ def _parser() -> ArgumentParser:
     def command(name: str, action: Callable, *shared: ArgumentParser) -> Callable:
         text = action.__doc__
         added = commands.add_parser(name, parents=shared, help=text, description=text)
-        added.set_defaults(command=action)
+        added.set_defaults(command=action, conf=[])
+        added.add_argument("--conf", action="append", type=_setting, help="a setting, as KEY=VALUE")
         return added.add_argument
 
     command("list", list_queries)
@@ -199,10 +211,7 @@ def _parser() -> ArgumentParser:
     command("build", build, stored)("layer", choices=LAYERS)
     command("check", check, stored)
     command("show", show, stored, result)("model", choices=MODELS)
-
-    option = command("backfill", backfill, stored)
-    option("--first-year", type=int, default=ACCEPTED_YEARS.first)
-    option("--last-year", type=int, default=ACCEPTED_YEARS.last)
+    command("backfill", backfill, stored)
 
     option = command("merge", merge, stored, result)
     option("--feed", required=True, help="Parquet with the columns of occurrence_feed")

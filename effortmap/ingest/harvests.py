@@ -12,9 +12,10 @@ from effortmap.sources.documents import ALL_MEMBERS, ID_ONLY
 from effortmap.sources.pages import RECORD_ORDER, parse_pages
 from effortmap.sources.schemas import RECORD_FIELDS
 
-_JSON_TYPE = """CASE substring_index(coalesce(schema_of_variant(member.value), 'VOID'), '<', 1)
-    WHEN 'VOID' THEN 'null' WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
-    WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""
+_JSON_TYPE = """coalesce(try_element_at(
+    map('VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean', 'ARRAY', 'array',
+        'OBJECT', 'object'),
+    substring_index(coalesce(schema_of_variant(value), 'VOID'), '<', 1)), 'number')"""
 
 
 def lost_pages(requests: DataFrame) -> DataFrame:
@@ -94,17 +95,16 @@ def find_gaps(pages: DataFrame) -> DataFrame:
 
 def profile_fields(pages: DataFrame) -> DataFrame:
     """Every field and JSON type found in the records of good pages, and whether loads keep it."""
+    # JSON lets a record repeat a name. Only those rare records have to be counted by identity.
+    repeats_a_name = "size(array_distinct(map_keys(record))) < size(record)"
     members = (
         parse_pages(pages, ALL_MEMBERS)
-        .selectExpr("fetched_at", "explode(records) AS record")
-        .selectExpr(
-            "fetched_at",
-            f"""inline(array_distinct(transform(map_entries(record),
-                member -> struct(member.key AS field, {_JSON_TYPE} AS json_type))))""",
-        )
+        .selectExpr("page_id", "fetched_at", "posexplode(records) AS (position, record)")
+        .withColumn("identity", F.expr(f"if({repeats_a_name}, page_id || ' ' || position, NULL)"))
+        .selectExpr("fetched_at", "identity", "explode(record) AS (field, value)")
     )
-    profile = members.groupBy("field", "json_type").agg(
-        F.expr("count(*) AS records"),
+    profile = members.groupBy("field", F.expr(f"{_JSON_TYPE} AS json_type")).agg(
+        F.expr("count_if(identity IS NULL) + count(DISTINCT identity) AS records"),
         F.expr("min(fetched_at) AS first_seen"),
         F.expr("max(fetched_at) AS last_seen"),
     )

@@ -2,27 +2,16 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effortmap.functions import grid, text
 from effortmap.functions.numbers import nan_to_null
 from effortmap.operators.dedup import first_per_key
+from effortmap.session import YearRange, accepted_years
 from effortmap.sources.schemas import RECORD_COLUMNS
 from effortmap.sources.tables import read_table
 
-
-class YearRange(NamedTuple):
-    """The years of sighting that are accepted, both ends included."""
-
-    first: int
-    last: int
-
-
-ACCEPTED_YEARS = YearRange(1900, 2026)
-
 # Among the valid rows of an id, the one with the greatest of these is the clean row.
 VERSION_COLUMNS = ("year", "month", "ingested_at")
 NEWEST_FIRST = tuple(f"{column} DESC" for column in VERSION_COLUMNS)
@@ -52,12 +41,12 @@ def _quality_rules(years: YearRange) -> dict[str, str]:
     }
 
 
-def passes_quality(years: YearRange = ACCEPTED_YEARS) -> Column:
+def passes_quality(years: YearRange) -> Column:
     """Whether a record satisfies every quality rule. The whole condition reaches the scan."""
     return F.expr(" AND ".join(_quality_rules(years).values()))
 
 
-def first_failure(years: YearRange = ACCEPTED_YEARS) -> Column:
+def first_failure(years: YearRange) -> Column:
     """The name of the first quality rule that a record breaks, null if it breaks none."""
     branches = (
         f"WHEN ({rule}) IS NOT TRUE THEN '{name}'" for name, rule in _quality_rules(years).items()
@@ -72,13 +61,14 @@ def bronze(raw: DataFrame) -> DataFrame:
 
 
 def silver(
-    records: DataFrame, years: YearRange = ACCEPTED_YEARS, degrees: int = grid.CELL_DEGREES
+    records: DataFrame, years: YearRange | None = None, degrees: int = grid.CELL_DEGREES
 ) -> DataFrame:
     """The clean rows: the newest valid row of each id, with its cell and normalised names.
 
     The bins are computed before the shuffle and all text after it, so a job that needs only the
     cell shuffles two small integers in place of the coordinates.
     """
+    years = years or accepted_years(records.sparkSession)
     valid = records.filter(passes_quality(years)).withColumns(grid.cell_bins(degrees))
     newest = first_per_key(valid, ["occurrence_id"], NEWEST_FIRST)
     return _with_names(newest.selectExpr(*RECORD_COLUMNS, "lat_bin", "lon_bin"))
@@ -86,12 +76,13 @@ def silver(
 
 def valid_records(records: DataFrame) -> DataFrame:
     """The records that pass the quality rules, with silver's columns but not deduplicated."""
-    return _with_names(records.filter(passes_quality()).withColumns(grid.cell_bins()))
+    valid = records.filter(passes_quality(accepted_years(records.sparkSession)))
+    return _with_names(valid.withColumns(grid.cell_bins()))
 
 
 def enrich_where_valid(records: DataFrame) -> DataFrame:
     """Add silver's columns to all records. Those that fail the quality rules get no cell."""
-    valid = passes_quality()
+    valid = passes_quality(accepted_years(records.sparkSession))
     bins = {name: F.when(valid, edge) for name, edge in grid.cell_bins().items()}
     return _with_names(records.withColumns(bins))
 

@@ -1,4 +1,10 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by contraction: every task merges what it can see, until all agree.
+
+Edges are sorted by node, so a task sees whole neighbourhoods, and whole regions where similar
+names lie close together. A node that tasks put under different roots links those roots in the
+next, smaller graph. Roots are chosen by hash, which shrinks any graph by a constant factor per
+pass whatever its diameter (Boegeholz, Brand and Todor, ICDE 2020).
+"""
 
 from __future__ import annotations
 
@@ -9,67 +15,63 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from effortmap.operators.joins import join_lookup
 from effortmap.operators.lineage import keep_and_measure, spill
 from effortmap.session import rows_per_task
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` that the edges ``(a, b)`` link to another a ``component``.
+    """Give each ``node`` of the edges ``(a, b)`` a ``component``.
 
-    The component is named after any one of its nodes, so a node without links can stand for
-    itself. Each contraction shrinks the graph by a constant factor whatever its diameter. When
-    the remaining edges are few enough for one task, that task finishes them.
+    The component is named after any one of its nodes, so a node without edges can stand for
+    itself.
     """
-    limit = rows_per_task(edges.sparkSession)
-    contractions: list[DataFrame] = []
+    passes: list[DataFrame] = []
     while True:
-        simple = edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges, size = keep_and_measure(simple.distinct(), spill, edges="count(*)")
-        if size["edges"] <= limit:
-            break
-        leaders = spill(_choose_leaders(edges, seed=len(contractions)))
-        contractions.append(leaders)
-        edges = (
-            edges.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .selectExpr("leader_a AS a", "leader_b AS b")
+        # A node has at most one root per chunk of edges, however many neighbours it has.
+        claims = _local_roots(edges, seed=len(passes)).groupBy("node")
+        roots, left = keep_and_measure(
+            claims.agg(F.expr("min(root) AS leader"), F.expr("collect_set(root) AS roots")),
+            spill,
+            disputes="count_if(size(roots) > 1)",
         )
+        passes.append(roots.select("node", "leader"))
+        if not left["disputes"]:
+            break
+        edges = roots.selectExpr("leader AS a", "explode(roots) AS b").filter("a != b")
 
-    labels = _label_remainder(edges)
-    for leaders in reversed(contractions):
-        labels = spill(
-            leaders.join(labels.toDF("leader", "component"), "leader", "left").selectExpr(
-                "node", "coalesce(component, leader) AS component"
-            )
-        )
+    labels = passes.pop().toDF("node", "component")
+    for leaders in reversed(passes):
+        named = join_lookup(leaders, labels.toDF("leader", "component"), ["leader"], "left")
+        labels = named.selectExpr("node", "coalesce(component, leader) AS component")
     return labels
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node follows whichever of itself and its neighbours has the smallest hash."""
-    choices = edges.selectExpr("explode(array(a, b)) AS node", "a", "b").selectExpr(
-        "node", f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS choice"
-    )
-    return choices.groupBy("node").agg(
-        F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS leader")
-    )
+def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``root`` in every chunk of the sorted edges that holds it."""
+    chunk_rows = rows_per_task(edges.sparkSession)
 
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label a graph of checked size with a vectorised union-find."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            return
-        links = pd.concat(parts)
-        codes, nodes = pd.factorize(pd.concat([links["a"], links["b"]]), sort=True)
-        a, b = np.split(codes, 2)
+    def union_find(links: pd.DataFrame) -> pd.DataFrame:
+        codes, nodes = pd.factorize(np.concatenate([links["a"], links["b"]]))
+        by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
+        a, b = np.split(np.argsort(by_hash)[codes], 2)
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+        return pd.DataFrame({"node": nodes[by_hash], "root": nodes[by_hash[root]]})
+
+    def by_chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk: list[pd.DataFrame] = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_rows:
+                yield union_find(pd.concat(chunk))
+                chunk = []
+        if chunk:
+            yield union_find(pd.concat(chunk))
 
-    return edges.coalesce(1).mapInPandas(label, edges.toDF("node", "component").schema)
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct()
+    in_order = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+    return in_order.mapInPandas(by_chunk, both_ways.toDF("node", "root").schema)

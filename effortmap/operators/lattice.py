@@ -31,7 +31,8 @@ def near_pairs(
 
     Returns the two rows as the structs ``a`` and ``b``. Each side must hold a lattice point at
     most once per key. The join runs on blocks of the lattice, so no join key has more rows than
-    a block has points, however crowded the data is.
+    a block has points, however crowded the data is. It is always a merge join, because Spark's
+    size estimates miss that the right side is repeated, and would have it broadcast.
     """
     block = 2 * reach + 1
     blocks = {f"_block_{axis}": axis for axis in axes}
@@ -43,4 +44,4 @@ def near_pairs(
         first, last = (f"floor((b.{axis} + {step}) / {block})" for step in (-reach, reach))
         visitors = visitors.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
     within_reach = " AND ".join(f"abs(a.{axis} - b.{axis}) <= {reach}" for axis in axes)
-    return home.join(visitors, [*keys, *blocks]).filter(within_reach).select("a", "b")
+    return home.join(visitors.hint("merge"), [*keys, *blocks]).filter(within_reach).select("a", "b")

@@ -30,8 +30,11 @@ def nearest_distances(
         unit_vector().alias("point"),
     )
     toward_site = " + ".join(f"point.{axis} * (site.{axis} - best.{axis})" for axis in AXES)
+    # Every tile has a site if there is any. An outer join would compute a point's vector anew
+    # for each of its sites.
+    how = "left" if sites.isEmpty() else "inner"
     return (
-        join_lookup(tiled, _tile_index(sites), ["_south", "_west"], "left")
+        join_lookup(tiled, _tile_index(sites), ["_south", "_west"], how)
         .filter(f"site IS NULL OR {toward_site} >= 0")
         .groupBy(*keys)
         .agg(least_kilometres("point", "site").alias(name))

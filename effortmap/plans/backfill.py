@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from effortmap.models.cleaning import YearRange, silver
+from effortmap.models.cleaning import silver
 from effortmap.operators.joins import join_lookup
 from effortmap.operators.lineage import keep_and_measure, spill
+from effortmap.session import YearRange
 from effortmap.sources import files
 from effortmap.sources.scratch import new_folder
 from effortmap.sources.warehouse import TableNotBuilt, Warehouse

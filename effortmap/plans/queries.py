@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from effortmap.ingest.store import RawStore
 from effortmap.models import as_coded
-from effortmap.models.cleaning import ACCEPTED_YEARS
 from effortmap.models.registry import MODELS, build_model, read_model
 from effortmap.operators.lineage import checkpoint
 from effortmap.operators.parallel import in_parallel
@@ -18,6 +17,7 @@ from effortmap.plans.backfill import YearlySilver
 from effortmap.plans.layers import LAYER_OF, LAYERS, BuildStopped, ResumableBuild, build_layer
 from effortmap.plans.refresh import refresh
 from effortmap.quality.suite import check_warehouse
+from effortmap.session import accepted_years
 from effortmap.sources.tables import read_table
 from effortmap.sources.warehouse import Warehouse
 
@@ -91,9 +91,10 @@ def year_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     def rows_per_year(name: str) -> DataFrame:
         return table.read().groupBy("year").agg(F.expr(f"count(*) AS {name}"))
 
-    table.build(raw, ACCEPTED_YEARS._replace(last=ACCEPTED_YEARS.last - 1))
+    accepted = accepted_years(spark)
+    table.build(raw, accepted._replace(last=accepted.last - 1))
     before = checkpoint(rows_per_year("rows_before"))
-    rewritten = table.widen(raw, ACCEPTED_YEARS)
+    rewritten = table.widen(raw, accepted)
     years = before.join(rows_per_year("rows_after"), "year", "full").fillna(0)
     return years.withColumn("rewritten", F.col("year").isin(rewritten))
 

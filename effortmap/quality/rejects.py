@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from effortmap.functions.text import publisher
 from effortmap.models.cleaning import NEWEST_FIRST, first_failure, passes_quality
 from effortmap.operators.joins import join_lookup
+from effortmap.session import accepted_years
 from effortmap.sources.schemas import RECORD_COLUMNS
 
 QUARANTINE_TABLE = "audit.quarantine"
@@ -19,8 +20,9 @@ QUARANTINE_TABLE = "audit.quarantine"
 
 def rejected_rows(records: DataFrame) -> DataFrame:
     """Every row that silver does not keep, with the reason in ``outcome``."""
-    invalid = records.withColumn("outcome", first_failure()).filter("outcome IS NOT NULL")
-    valid = records.filter(passes_quality())
+    years = accepted_years(records.sparkSession)
+    invalid = records.withColumn("outcome", first_failure(years)).filter("outcome IS NOT NULL")
+    valid = records.filter(passes_quality(years))
     repeated = valid.groupBy("occurrence_id").count().filter("count > 1").drop("count")
     contested = join_lookup(valid, repeated, ["occurrence_id"], "semi")
     return invalid.unionByName(_all_but_newest(contested).withColumn("outcome", F.lit("duplicate")))

@@ -1,11 +1,13 @@
-"""The Spark session that the command line uses, and the two limits that steer the operators."""
+"""The Spark session that the command line uses, and the settings that all jobs share."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+YEARS = "spark.effortmap.years"
 BROADCAST_BYTES = "spark.effortmap.broadcastBytes"
 ROWS_PER_TASK = "spark.effortmap.rowsPerTask"
 
@@ -24,16 +26,29 @@ _SETTINGS = {
 }
 
 
+class YearRange(NamedTuple):
+    """Years of sighting, both ends included."""
+
+    first: int
+    last: int
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Results do not depend on it: any session will do."""
+    """Start or reuse a session that suits the jobs. They also run in any other."""
     builder = SparkSession.builder.appName("effortmap")
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def accepted_years(spark: SparkSession) -> YearRange:
+    """The years in which a valid record may lie, set like ``1900-2026``."""
+    first, last = spark.conf.get(YEARS, "1900-2026").split("-")
+    return YearRange(int(first), int(last))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a join side is still broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(128 << 20)))

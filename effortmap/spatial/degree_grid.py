@@ -77,6 +77,7 @@ def thin_regions(clean: DataFrame) -> DataFrame:
     touching = (
         with_cells_around(thin, 1, degrees=1)
         .selectExpr("node AS a", "around.lat_bin * 360 + around.lon_bin AS b")
+        .filter("a < b")
         .join(F.broadcast(thin.selectExpr("node AS b")), "b", "semi")
     )
     region = "OVER (PARTITION BY coalesce(component, node))"

@@ -25,7 +25,7 @@ def dense_clusters(clean: DataFrame, radius: int = 5, min_rows: int = 20) -> Dat
     """
 
     def near(left: DataFrame, right: DataFrame) -> DataFrame:
-        squared = " + ".join(f"pow(a.{axis} - b.{axis}, 2)" for axis in _SITE)
+        squared = " + ".join(f"(a.{axis} - b.{axis}) * (a.{axis} - b.{axis})" for axis in _SITE)
         return near_pairs(left, right, _SITE, radius).filter(f"{squared} <= {radius**2}")
 
     sites = checkpoint(
@@ -41,13 +41,24 @@ def dense_clusters(clean: DataFrame, radius: int = 5, min_rows: int = 20) -> Dat
         .withColumn("node", F.expr(patch))
     )
     cores = flagged.filter("is_core")
-    reached = checkpoint(near(flagged, cores).selectExpr("a.*", "b.node AS near_node").distinct())
-
-    links = reached.filter("is_core").selectExpr("node AS a", "near_node AS b")
+    # A core site speaks for its whole patch. Any other site borders on hotspots by itself.
+    reached = checkpoint(
+        near(flagged, cores)
+        .filter("NOT a.is_core OR a.node < b.node")
+        .selectExpr(
+            "if(a.is_core, a.node, NULL) AS node",
+            "if(a.is_core, NULL, a) AS border",
+            "b.node AS near_node",
+        )
+        .distinct()
+    )
+    links = reached.filter("node IS NOT NULL").selectExpr("node AS a", "near_node AS b")
     names = _hotspot_names(cores, connected_components(links)).toDF("near_node", "name")
+    claims = flagged.withColumn("near_node", F.expr("if(is_core, node, NULL)")).unionByName(
+        reached.filter("border IS NOT NULL").select("border.*", "near_node")
+    )
     return (
-        join_lookup(reached, names, ["near_node"])
-        .unionByName(flagged, allowMissingColumns=True)
+        join_lookup(claims, names, ["near_node"], "left")
         .groupBy(*_SITE, "observations", "is_core")
         .agg(
             F.expr("min(name).lat_index AS hotspot_lat_index"),

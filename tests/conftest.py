@@ -80,6 +80,7 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
     """Send small inputs down the paths that are meant for large ones."""
     configure(BROADCAST_BYTES, 0)
     configure(ROWS_PER_TASK, 12)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 12)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 

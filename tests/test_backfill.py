@@ -2,8 +2,9 @@
 
 import pytest
 
-from effortmap.models.cleaning import YearRange, silver
+from effortmap.models.cleaning import silver
 from effortmap.plans.backfill import YearlySilver
+from effortmap.session import YearRange
 from effortmap.sources.warehouse import Warehouse
 from tests.comparison import files_under, rows_of
 from tests.rows import at, record, table

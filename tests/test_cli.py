@@ -6,6 +6,7 @@ import pytest
 
 from effortmap.catalog import all_queries
 from effortmap.cli import main
+from effortmap.session import YEARS
 from effortmap.sources.pages import land_pages
 from tests.rows import message, page, record, table, write_folder
 
@@ -59,10 +60,12 @@ def test_life_of_a_warehouse(data, run, tmp_path):
     assert exported_counts(tmp_path / "out") == {"50_10": 2, "0_0": 2}
 
 
-def test_merge_and_backfill(data, run, tmp_path, caplog):
+def test_merge_and_backfill(data, run, tmp_path, configure, caplog):
     run("seed", "--records", f"{data}/occurrences.parquet")
     feed = f"{data}/occurrence_feed.parquet"
     assert run("merge", "--feed", feed, "--output", f"{data}/out", "--format", "csv") == 0
     assert exported_counts(tmp_path / "out") == {"50_10": 1, "5_10": 1}
-    assert run("backfill", "--last-year", "2025") == run("backfill") == 0
+    configure(YEARS, "1900-2025")
+    assert run("backfill") == 0
+    assert run("backfill", "--conf", f"{YEARS}=1900-2026") == 0
     assert "rewrote the years [2026]" in caplog.text

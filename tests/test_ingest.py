@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from effortmap.ingest import admission, periods
+from effortmap.ingest import admission, harvests, periods
 from effortmap.ingest.store import LoadCounts, RawStore
 from effortmap.sources.documents import read_documents
 from effortmap.sources.pages import land_pages, read_landed_pages
@@ -63,6 +63,16 @@ def test_landed_pages_come_back_unchanged(spark, odd_dir, tmp_path):
     assert rows_of(read_landed_pages(spark, str(tmp_path))) == rows_of(pages)
 
 
+def test_record_that_repeats_a_name_counts_once_per_type(spark):
+    body = '{"results": [{"year": 1, "year": 2.5, "year": "3"}, {"year": 4, "Year": null}]}'
+    profile = harvests.profile_fields(table(spark, "harvest_pages", [page(0, body=body)]))
+    assert rows_of(profile, "field", "json_type", "records", "kept") == [
+        ("Year", "null", 1, False),
+        ("year", "number", 2, True),
+        ("year", "string", 1, True),
+    ]
+
+
 def test_documents_are_typed_and_need_an_id(spark, tmp_path):
     export = tmp_path / "export.json"
     document = {"key": 7, "decimalLatitude": " 1.5", "year": 2020.9, "month": "May", "more": [1]}

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from effortmap.functions.categories import CATEGORIES
-from effortmap.models.cleaning import read_clean_rows
+from effortmap.models.cleaning import read_clean_rows, silver, valid_records
 from effortmap.quality import coordinates, rejects
 from effortmap.reports import cells, continents, contributors, uncertainty
+from effortmap.session import YEARS
 from effortmap.taxonomy import names, species
 from tests.comparison import assert_same_rows, rows_of
 from tests.rows import at, clean, numbered, record, table
@@ -24,6 +25,13 @@ def test_quarantine_holds_every_row_that_silver_drops(spark):
     ]
 
 
+def test_all_jobs_go_by_the_sessions_years(spark, configure):
+    configure(YEARS, "2025-2027")
+    records = table(spark, "occurrences", [record(1, year=2024), record(2, year=2027)])
+    assert rows_of(silver(records), "year") == rows_of(valid_records(records), "year") == [(2027,)]
+    assert rows_of(rejects.rejected_rows(records), "year", "outcome") == [(2024, "bad_year")]
+
+
 def test_cut_points_can_be_chosen(spark):
     rows = clean(spark, numbered({"latitude": 5.0 * n} for n in range(1, 5) for _ in range(n)))
     found = rows_of(cells.fixed_categories(rows, (1, 2, 3)), "total_observations", "fixed_category")
