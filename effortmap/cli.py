@@ -13,7 +13,7 @@ from effortmap.incremental.cells import CellMetrics
 from effortmap.incremental.records import CurrentRecords
 from effortmap.ingest.admission import MINIMUM_RECORDS, TooFewRecords, has_volume
 from effortmap.ingest.store import OFFSET_LIMIT, RawStore
-from effortmap.models.registry import MODELS, read_model
+from effortmap.models.registry import MODELS, read_model, report_rows
 from effortmap.plans import refresh as weekly
 from effortmap.plans.backfill import YearlySilver
 from effortmap.plans.layers import LAYERS, build_layer
@@ -78,9 +78,10 @@ def gate(args: Namespace) -> None:
 def refresh(args: Namespace) -> None:
     """Run the weekly job: volume gate, load, all layers and the data checks."""
     pages = read_landed_pages(_session(args), args.pages)
-    weekly.refresh(
-        _warehouse(args), pages, args.threshold, args.strict, args.build_id, args.retry_delay
-    )
+    warehouse = _warehouse(args)
+    weekly.refresh(warehouse, pages, args.threshold, args.strict, args.build_id, args.retry_delay)
+    for model in MODELS:
+        report_rows(model, read_model(warehouse, model))
 
 
 def build(args: Namespace) -> None:

@@ -27,6 +27,7 @@ SELECT * EXCLUDE (latitude, longitude, year, month, day),
        try_cast(regexp_extract(COLUMNS(['latitude', 'longitude']) ->> '$', '^ *[-+.0-9eE]+ *$')
                 AS DOUBLE) AS '\0',
        CASE WHEN COLUMNS(['year', 'month', 'day']) SIMILAR TO '[-+.0-9eE]+|" *[-+]?[0-9]+ *"'
-            THEN try_cast(trunc(CAST(COLUMNS(['year', 'month', 'day']) ->> '$' AS DOUBLE)) AS INTEGER)
+            THEN try_cast(trunc(CAST(COLUMNS(['year', 'month', 'day']) ->> '$' AS DOUBLE))
+                          AS INTEGER)
        END AS '\0'
 FROM fields

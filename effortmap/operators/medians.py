@@ -41,9 +41,10 @@ def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 def _narrow(rows: DataFrame, searches: DataFrame, key: str, value: str) -> DataFrame:
     """Shrink each search to the one or two buckets that hold the middle ranks."""
+    per_key = min(_BUCKETS, rows_per_task(rows.sparkSession))
     bucket = F.expr(
-        f"""if(held <= {rows_per_task(rows.sparkSession)} OR low = high, {value},
-               floor(({value} - low) / (high - low) * {_BUCKETS})) AS bucket"""
+        f"""if(held <= {per_key} OR low = high, {value},
+               floor(({value} - low) / (high - low) * {per_key})) AS bucket"""
     )
     buckets = (
         join_lookup(rows.select(key, value), searches, [key])

@@ -30,7 +30,7 @@ def locate_points(points: DataFrame, shapes: DataFrame) -> DataFrame:
     that hold the point, null if there is none. Rings with under three corners, or with a null
     or non-finite corner, hold nothing.
     """
-    tiled = points.withColumns({"_row": F.expr(_row("latitude")), "_col": F.expr(_col("longitude"))})
+    tiled = points.selectExpr("*", f"{_row('latitude')} AS _row", f"{_col('longitude')} AS _col")
     indexed = join_lookup(tiled, _tile_index(shapes), ["_row", "_col"], "left")
     return indexed.withColumn("shape", F.expr(_FIRST_HOLDER)).drop("_row", "_col", "_shapes")
 

@@ -51,9 +51,9 @@ class YearlySilver:
         stored = self.read()
         added = spill(silver(records.filter(f"year < {held.first} OR year > {held.last}"), years))
         rivals = join_lookup(stored, added.select("occurrence_id"), ["occurrence_id"], "semi")
+        former = rivals.selectExpr("occurrence_id", "year AS former")
         entering, moves = keep_and_measure(
-            added.join(rivals.selectExpr("occurrence_id", "year AS former"), "occurrence_id", "left")
-            .filter("former IS NULL OR former < year"),
+            added.join(former, "occurrence_id", "left").filter("former IS NULL OR former < year"),
             spill,
             years="array_union(collect_set(year), collect_set(former))",
         )

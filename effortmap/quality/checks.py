@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from effortmap.operators.joins import join_lookup
 from effortmap.sources.tables import empty_table
 from effortmap.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 RESULTS_TABLE = "audit.check_results"
 VIOLATIONS_TABLE = "audit.violating_rows"
 
@@ -126,6 +129,7 @@ def run_checks(
     no_rows = empty_table(warehouse.spark, _VIOLATIONS_SCHEMA)
     evidence = [_evidence(check, models) for check in failures]
     warehouse.replace(VIOLATIONS_TABLE, reduce(DataFrame.unionByName, evidence, no_rows))
+    log.info("%d of %d checks passed", len(violations) - len(failures), len(violations))
     if failures and enforce:
         raise ChecksFailed(failures)
     return results

@@ -7,7 +7,8 @@ WITH RECURSIVE sightings AS (
 ), links AS (
     SELECT a.occurrence_id AS origin, b.occurrence_id AS target, b.institution_code
     FROM sightings AS a JOIN sightings AS b USING (species, observer_key, year, month, day)
-    WHERE pow(sin((a.phi - b.phi) / 2), 2) + cos(a.phi) * cos(b.phi) * pow(sin((a.lam - b.lam) / 2), 2)
+    WHERE pow(sin((a.phi - b.phi) / 2), 2)
+          + cos(a.phi) * cos(b.phi) * pow(sin((a.lam - b.lam) / 2), 2)
           <= pow(sin(1 / 6371 / 2), 2)
 ), reachable AS (
     SELECT * FROM links

@@ -18,16 +18,11 @@ def duplicate_sightings(clean: DataFrame, kilometres: float = 1.0) -> DataFrame:
     Returns the records in groups of two or more. A group is named by its smallest id.
     """
     # Observer lists run to thousands of characters, so a digest stands in for the whole key.
+    event = "md5(concat_ws(' ', year, month, day, length(species), species, observer_key)) AS event"
     sightings = spill(
         clean.filter(on_globe() & has_named_observer())
         .filter("day IS NOT NULL")
-        .selectExpr(
-            "md5(concat_ws(' ', year, month, day, length(species), species, observer_key)) AS event",
-            "occurrence_id",
-            "institution_code",
-            "latitude",
-            "longitude",
-        )
+        .selectExpr(event, "occurrence_id", "institution_code", "latitude", "longitude")
     )
     repeated = sightings.groupBy("event").count().filter("count > 1").drop("count")
     candidates = spill(join_lookup(sightings, repeated, ["event"], "semi"))

@@ -35,7 +35,9 @@ def field_completeness(records: DataFrame) -> DataFrame:
     publishers = records.groupBy(or_unknown("institution_code").alias("publisher")).agg(
         F.expr("count(*) AS row_count"), *counts
     )
-    fields = publishers.unpivot(["publisher", "row_count"], RECORD_COLUMNS, "column_name", "missing")
+    fields = publishers.unpivot(
+        ["publisher", "row_count"], RECORD_COLUMNS, "column_name", "missing"
+    )
     return fields.selectExpr(
         "publisher AS institution_code",
         "column_name",

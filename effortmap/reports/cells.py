@@ -97,7 +97,7 @@ def by_class(clean: DataFrame) -> DataFrame:
 
 
 def count_species(rows: DataFrame, *keys: str, weight: str = "1") -> DataFrame:
-    """``total_observations`` and ``unique_species`` per key; a row stands for ``weight`` records."""
+    """``total_observations`` and ``unique_species`` per key; each row counts ``weight`` times."""
     return rows.groupBy(*keys).agg(
         F.expr(f"sum({weight}) AS {_COUNT}"), F.expr("count(DISTINCT species) AS unique_species")
     )

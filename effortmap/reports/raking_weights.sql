@@ -11,7 +11,8 @@ WITH RECURSIVE raked AS (
         iteration + 1 AS iteration,
         weight * per_month / sum(weight * observations) OVER (PARTITION BY month) AS weight)
     FROM (SELECT * REPLACE (
-              weight * per_cell / sum(weight * observations) OVER (PARTITION BY grid_cell) AS weight)
+              weight * per_cell / sum(weight * observations) OVER (PARTITION BY grid_cell)
+                  AS weight)
           FROM raked
           WHERE iteration < 20)
 )

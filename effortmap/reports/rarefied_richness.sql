@@ -1,7 +1,8 @@
 -- uses: silver_build
 -- The expected species in a draw of 10, 50 and 500 of a cell's rows.
 WITH abundances AS (
-    SELECT grid_cell, count(*) AS k, CAST(sum(count(*)) OVER (PARTITION BY grid_cell) AS BIGINT) AS n
+    SELECT grid_cell, count(*) AS k,
+           CAST(sum(count(*)) OVER (PARTITION BY grid_cell) AS BIGINT) AS n
     FROM silver_build
     GROUP BY grid_cell, species
 )

@@ -23,7 +23,7 @@ _PICK_SCHEMA = pa.schema(
 
 
 def thin(clean: DataFrame, per_cell: int = 27) -> DataFrame:
-    """A repeatable sample of up to ``per_cell`` rows per cell, weighted back to the cell's total."""
+    """A repeatable sample of up to ``per_cell`` rows per cell, weighted back to its total."""
     rows = clean.select("occurrence_id", "grid_cell", "species")
     kept = first_per_key(rows, ["grid_cell"], ["md5(occurrence_id)", "occurrence_id"], per_cell)
     # Counting the never-null species keeps both branches on the same columns, so that Spark

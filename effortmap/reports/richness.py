@@ -57,7 +57,7 @@ def rarefied(clean: DataFrame, sample_sizes: Sequence[int] = (10, 50, 500)) -> D
 
 
 def effort_fit(clean: DataFrame) -> DataFrame:
-    """Per cell, the richness that a power law of effort, fitted per continent, leads one to expect."""
+    """Per cell, the richness to expect from a power law of effort, fitted per continent."""
     counted = count_species(clean, "lat_bin", "lon_bin")
     cells = checkpoint(
         counted.select(

@@ -23,6 +23,8 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result waits for a watermark, so old state can be dropped with the next batch of data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

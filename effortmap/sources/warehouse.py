@@ -78,7 +78,8 @@ class Warehouse:
         are split over tasks and small ones share a task. With an ``edition`` number, a table that
         has already reached it stays as it is.
         """
-        buckets = shuffle_partitions(self.spark)
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = min(shuffle_partitions(self.spark), most)
         layout = [f"({rows.schema.toNullable().toDDL()}) USING parquet"]
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
@@ -145,7 +146,8 @@ class Warehouse:
         name, notes = self.catalog_name(table), edition.notes
         if "query" in notes:
             query = notes["query"].format(source=self.catalog_name(notes["source"]))
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {{text}} AS {query}", text=comment)
+            statement = f"CREATE OR REPLACE VIEW {name} COMMENT {{text}} AS {query}"
+            self.spark.sql(statement, text=comment)
             return
         if known:
             self.spark.sql(f"DROP TABLE {name}")

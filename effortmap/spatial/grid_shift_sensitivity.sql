@@ -2,7 +2,8 @@
 -- The categories that each one-degree cell gets under the 25 placements of the five-degree grid.
 WITH placed AS (
     SELECT *, floor((lat_bin - dy) / 5) AS y, (floor((lon_bin - dx) / 5) + 72) % 72 AS x
-    FROM (SELECT *, unnest(range(5)) AS dx FROM (SELECT *, unnest(range(5)) AS dy FROM degree_cells))
+    FROM (SELECT *, unnest(range(5)) AS dx
+          FROM (SELECT *, unnest(range(5)) AS dy FROM degree_cells))
 ), blocks AS (
     SELECT dy, dx, y, x,
            (n > quantile_cont(n, 0.25) OVER grid)::INT + (n > quantile_cont(n, 0.5) OVER grid)::INT

@@ -2,7 +2,8 @@
 -- Observations per area of land in every grid cell that has land.
 WITH land AS (
     SELECT (floor(y / 5) * 5)::INT || '_' || (floor(x / 5) * 5)::INT AS grid_cell,
-           sum(round(2 * pow(6371, 2) * radians(1) * sin(radians(0.5)) * cos(radians(y + 0.5))))::BIGINT
+           sum(round(2 * pow(6371, 2) * radians(1) * sin(radians(0.5))
+                     * cos(radians(y + 0.5))))::BIGINT
                AS land_km2
     FROM land_cells
     GROUP BY grid_cell

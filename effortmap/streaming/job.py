@@ -58,7 +58,7 @@ class StreamJob(ABC):
         )
 
     def follow(self, folder: str, every: str | None = None) -> None:
-        """Process what has arrived in a landing folder and stop, or with ``every`` keep watching."""
+        """Process what is new in a landing folder and stop, or with ``every`` keep watching."""
         self.start(self.landing.stream(self.spark, folder), every).awaitTermination()
 
     def _log(self, name: str, schema: str) -> BatchLog:

@@ -6,7 +6,8 @@ WITH counted AS (
            + row_number() OVER (PARTITION BY grid_cell ORDER BY received_at, message_id) AS reached
     FROM first_messages
     ANTI JOIN occurrences USING (occurrence_id)
-    LEFT JOIN (SELECT grid_cell, count(*) AS stored FROM silver_build GROUP BY ALL) USING (grid_cell)
+    LEFT JOIN (SELECT grid_cell, count(*) AS stored FROM silver_build GROUP BY ALL)
+        USING (grid_cell)
 )
 SELECT grid_cell, threshold, new_category, message_id, received_at
 FROM counted

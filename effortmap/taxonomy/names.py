@@ -35,10 +35,11 @@ def match_names(clean: DataFrame, taxa: DataFrame) -> DataFrame:
         _with_variants(unlisted, "name"), _with_variants(targets, "target"), ["variant"], "left"
     )
     close = pairs.withColumn("edits", F.expr("nullif(levenshtein(name, target, 1), -1)"))
+    one_edit_away = "count(DISTINCT if(edits = 1, target, NULL))"
     return (
         close.groupBy("species", "observations", "qualified")
         .agg(
-            F.expr("if(min(edits) = 0, 1, count(DISTINCT if(edits = 1, target, NULL))) AS candidates"),
+            F.expr(f"if(min(edits) = 0, 1, {one_edit_away}) AS candidates"),
             F.expr("min_by(taxon, edits) AS taxon"),
             F.expr("min(edits) AS edits"),
         )

@@ -134,7 +134,8 @@ def range_shifts(clean: DataFrame, min_years: int = 10) -> DataFrame:
     effort = tallies.groupBy(*place).agg(F.expr("sum(n) AS of_any"))
 
     def per_decade(weight: str) -> str:
-        x, y, xx, xy = (f"sum({weight} * {t}) / sum({weight})" for t in ("x", "y", "x * x", "x * y"))
+        terms = ("x", "y", "x * x", "x * y")
+        x, y, xx, xy = (f"(sum({weight} * {term}) / sum({weight}))" for term in terms)
         return f"10 * try_divide({xy} - {x} * {y}, {xx} - {x} * {x})"
 
     return (

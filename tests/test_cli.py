@@ -1,6 +1,8 @@
 """The command line, from an empty folder to exported reports."""
 
 import csv
+import re
+from pathlib import Path
 
 import pytest
 
@@ -17,7 +19,8 @@ def data(spark, tmp_path):
     pages = [page(n, [{"occurrenceID": f"p{n}", "month": 1, **fields}]) for n in range(2)]
     land_pages(table(spark, "harvest_pages", pages), f"{tmp_path}/pages")
     records = [record(1), record(2, year=2026)]
-    return write_folder(tmp_path, occurrences=records, occurrence_feed=[message(1, 1, latitude=9.0)])
+    feed = [message(1, 1, latitude=9.0)]
+    return write_folder(tmp_path, occurrences=records, occurrence_feed=feed)
 
 
 @pytest.fixture
@@ -39,6 +42,11 @@ def test_list_names_every_query(capsys):
     assert set(all_queries()) <= set(capsys.readouterr().out.split())
 
 
+def test_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(all_queries())
+
+
 def test_query_prints_or_exports(data, tmp_path, capsys):
     assert main(["query", "continent_share", "--data", data]) == 0
     assert "Europe" in capsys.readouterr().out

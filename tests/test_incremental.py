@@ -27,8 +27,8 @@ def test_latest_version_wins_whenever_it_comes(spark, warehouse, compact_after):
     first = versions(spark, ("tied", "x", 5, 1), ("updated", None, 9, 2), ("new", "x", 1, 4))
     second = versions(spark, ("updated", "stale", 8, 7), ("new", "y", 1, 5), ("new", "z", 1, 3))
 
-    changed = [stored.merge(n, rows) for n, rows in [(1, first), (1, second), (2, second), (3, first)]]
-    assert changed == [2, 0, 1, 0]
+    batches = [(1, first), (1, second), (2, second), (3, first)]
+    assert [stored.merge(number, rows) for number, rows in batches] == [2, 0, 1, 0]
     found = rows_of(stored.read(), "occurrence_id", "species", "message_id")
     assert found == [("new", "y", 5), ("tied", "start", None), ("updated", None, 2)]
 
@@ -39,7 +39,7 @@ def test_catching_up_goes_on_after_the_last_merged_week(spark, warehouse, monkey
     stopped = CurrentRecords(warehouse)
     stopped.seed(table(spark, "occurrences", [record("one"), record("two")]))
     merge = stopped.table.merge
-    monkeypatch.setattr(stopped.table, "merge", lambda n, *rest: (stop if n > 1 else merge)(n, *rest))
+    monkeypatch.setattr(stopped.table, "merge", lambda n, rows: stop() if n > 1 else merge(n, rows))
     with pytest.raises(OSError):
         stopped.catch_up(feed)
 

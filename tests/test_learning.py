@@ -5,7 +5,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from effortmap.learning import countries, effort, missing_species, queries, ranges
 from effortmap.models.cleaning import read_clean_rows
@@ -126,7 +125,8 @@ def test_imputed_countries_beat_the_vote_per_cell(spark, data_dir, sample_dir):
            ), votes AS (
                SELECT grid_cell, known AS vote FROM usable WHERE part = 'train' GROUP BY 1, 2
                QUALIFY row_number() OVER (PARTITION BY grid_cell ORDER BY count(*) DESC, known) = 1)
-           SELECT count(*) FILTER (role IS DISTINCT FROM part OR known_country IS DISTINCT FROM known
+           SELECT count(*) FILTER (role IS DISTINCT FROM part
+                      OR known_country IS DISTINCT FROM known
                       OR predicted_country IS NULL
                       OR predicted_country NOT IN (SELECT known FROM usable WHERE part = 'train')),
                   count(DISTINCT (latitude, longitude, predicted_country))
@@ -179,7 +179,8 @@ def test_range_model_expects_a_species_in_the_unsampled_middle_of_its_range(spar
         for species in ["everywhere", "everywhere", "western" if x < 40 else "eastern"]
     )
     land = table(spark, "land_shapes", [shape(1, box(0, 0, 80, 30))])
-    model = ranges.presence_probabilities(clean(spark, records), land, table(spark, "settlements", []))
+    no_towns = table(spark, "settlements", [])
+    model = ranges.presence_probabilities(clean(spark, records), land, no_towns)
     unsampled = model.predictions.filter("grid_cell = '15_15'")
     chances = dict(rows_of(unsampled, "species", "presence_probability"))
     assert chances["western"] > 0.8 and chances["eastern"] < 0.2

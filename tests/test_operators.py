@@ -37,7 +37,8 @@ def test_stored_keys_win_and_new_keys_keep_their_first_row(spark, either_size):
 def test_each_attribute_is_voted_on_separately(spark):
     rows = [(1, "b", None), (1, "a", None), (1, None, "z"), (2, "b", None), (2, "b", None)]
     votes = frame(spark, "key int, x string, y string", [*rows, (2, "a", None)])
-    assert rows_of(dedup.most_frequent(votes, ["key"], ["x", "y"])) == [(1, "a", "z"), (2, "b", None)]
+    winners = dedup.most_frequent(votes, ["key"], ["x", "y"])
+    assert rows_of(winners) == [(1, "a", "z"), (2, "b", None)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -45,7 +46,8 @@ def test_lookup_join_equals_the_plain_join(spark, chance, either_size, how):
     keys = [chance.choice([None, 1, 1, 1, 2, 2, chance.randrange(9)]) for _ in range(200)]
     rows = frame(spark, "key int, n int", zip(keys, range(200))).repartition(5, "n")
     lookup = frame(spark, "key int, name string", [(None, "x"), (1, "a"), (1, "b"), (3, None)])
-    assert rows_of(join_lookup(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
+    expected = rows_of(rows.join(lookup, "key", how))
+    assert rows_of(join_lookup(rows, lookup, ["key"], how)) == expected
 
 
 def test_lookup_join_spreads_copies_of_one_row_over_tasks(spark, as_if_large, configure):

@@ -88,4 +88,5 @@ def test_records_meet_shapes_and_towns_where_they_are(spark, odd_dir, plan_of, c
 @pytest.mark.parametrize(("limit", "shuffled"), [(10_000, []), (1_000, ["id, _salt"] * 2)])
 def test_lookup_is_broadcast_only_under_the_limit(spark, configure, plan_of, limit, shuffled):
     configure(BROADCAST_BYTES, limit)
-    assert shuffle_keys(plan_of(join_lookup(spark.range(999), spark.range(100), ["id"]))) == shuffled
+    joined = join_lookup(spark.range(999), spark.range(100), ["id"])
+    assert shuffle_keys(plan_of(joined)) == shuffled

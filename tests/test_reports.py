@@ -48,8 +48,8 @@ def test_swapped_position_is_moved_back_into_its_country(spark):
     positions = [(51.5, 11.5), (11.5, 51.5), (-51.5, 11.5), (-20.0, 100.0)]
     rows = numbered({"latitude": y, "longitude": x, "country_code": "aa"} for y, x in positions)
     towns = table(spark, "settlements", [(1, "Inland", "AA", 52.0, 12.0)])
-    found = rows_of(coordinates.propose_repairs(clean(spark, rows), towns), "occurrence_id", "repair")
-    assert found == [("1", "swap"), ("2", "negate_latitude")]
+    repairs = coordinates.propose_repairs(clean(spark, rows), towns)
+    assert rows_of(repairs, "occurrence_id", "repair") == [("1", "swap"), ("2", "negate_latitude")]
 
 
 def test_teams_are_taken_apart(spark):

@@ -34,7 +34,7 @@ def agree(spark, name, data_dir):
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
-    """The outcome of each selected case. Jobs this small leave cores idle, so several run at once."""
+    """The outcome of each selected case. Small jobs leave cores idle, so several run at once."""
     cases = [
         (item.callspec.params["name"], item.callspec.params["folder"])
         for item in request.session.items

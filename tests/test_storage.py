@@ -47,7 +47,8 @@ def test_snapshot_is_replaced_from_its_own_rows_once_per_batch(spark, tmp_path):
 @pytest.mark.parametrize("layout", [{}, {"bucket_by": "id"}, {"partition_by": "id"}])
 def test_replacing_a_table_replaces_rows_and_schema(spark, warehouse, layout):
     for column in ("first", "second", "third"):
-        warehouse.replace("lake.t", spark.range(len(column)).selectExpr(f"1 AS {column}", "id"), **layout)
+        rows = spark.range(len(column)).selectExpr(f"1 AS {column}", "id")
+        warehouse.replace("lake.t", rows, **layout)
     by_sql = spark.sql(f"SELECT * FROM {warehouse.catalog_name('lake.t')}")
     reopened = Warehouse.private(spark, warehouse.root).read("lake.t")
     for found in (by_sql, reopened):

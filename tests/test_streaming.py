@@ -55,9 +55,10 @@ def crash_and_restart(spark, name, data_dir, folder):
 @pytest.fixture(scope="module")
 def restarts(spark, odd_dir, tmp_path_factory):
     """The outcome for each job. They mostly wait for small files, so all run at once."""
+    folder = tmp_path_factory.mktemp("streams")
     with ThreadPoolExecutor(len(STREAM_JOBS)) as pool:
         return {
-            name: pool.submit(crash_and_restart, spark, name, odd_dir, tmp_path_factory.mktemp(name))
+            name: pool.submit(crash_and_restart, spark, name, odd_dir, folder / name)
             for name in STREAM_JOBS
         }
 
@@ -67,6 +68,29 @@ def test_replayed_batch_and_redelivered_rows_count_once(restarts, name):
     restarts[name].result()
 
 
+@pytest.mark.parametrize("kind", [SilverUpserter, WindowCounter, Sessioniser])
+def test_archive_may_land_backward(spark, odd_dir, warehouse, kind):
+    job = kind(warehouse) if kind is SilverUpserter else kind(warehouse, horizon_days=None)
+    feed = read_table(spark, odd_dir, "occurrence_feed")
+    for delivery in reversed(split_by_arrival(feed, "received_at", 3)):
+        job.landing.land(delivery, f"{job.root}/landing")
+        job.follow(f"{job.root}/landing")
+    assert_same_table(job.result(), run_sql(odd_dir, standalone_sql(f"stream_{job.name}")))
+
+
+def test_running_stream_picks_up_files_as_they_land(spark, warehouse, tmp_path):
+    job, landing = BiasReporter(warehouse), str(tmp_path / "landing")
+    job.landing.land(table(spark, "occurrence_feed", [message(1)]), landing)
+    running = job.start(job.landing.stream(spark, landing), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        job.landing.land(table(spark, "occurrence_feed", [message(1), message(2)]), landing)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(job.result(), "total_observations") == [(2,)]
+
+
 def test_report_is_published_after_a_crash_between_its_two_tables(warehouse):
     job = BiasReporter(warehouse)
     deliver(job, message(1))
