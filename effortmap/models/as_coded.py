@@ -14,6 +14,7 @@ from effortmap.functions import dates, grid
 from effortmap.models.marts import keyed_cells, keyed_species
 from effortmap.models.metrics import MONTHLY_COLUMNS, REGION_COLUMNS, compare_cells
 from effortmap.operators.joins import join_lookup
+from effortmap.operators.lineage import checkpoint
 from effortmap.operators.tallies import tally_together
 from effortmap.sources.schemas import TAXONOMY_COLUMNS
 
@@ -59,19 +60,26 @@ def monthly_distribution(staging: DataFrame) -> DataFrame:
     places, taxonomies, species, observers = tally_together(
         staging, _PLACE, _TAXONOMY, [*month, "species"], [*month, "recorded_by"]
     )
-    evidence = _inflate(species, taxonomies).unionByName(observers, allowMissingColumns=True)
     countries = _provinces_per_country(places).select(*_CELL, *REGION_COLUMNS, "provinces")
-    group = ["year", "month", *REGION_COLUMNS]
+    regions = checkpoint(
+        countries.select(*REGION_COLUMNS)
+        .distinct()
+        .sortWithinPartitions("continent", "hemisphere")
+        .withColumn("region", F.monotonically_increasing_id())
+    )
+    listed = checkpoint(countries.join(regions, list(REGION_COLUMNS)).drop(*REGION_COLUMNS))
+    totals = _inflate(species, taxonomies).groupBy(*month).agg(F.expr("sum(inflated) AS inflated"))
+    seen = species.unionByName(observers, allowMissingColumns=True)
     counts = (
-        join_lookup(evidence, countries, _CELL)
-        .groupBy(*group, "species", "recorded_by")
-        .agg(F.expr("sum(inflated * provinces) AS observations"))
-        .groupBy(*group)
+        join_lookup(totals, listed, _CELL)
+        .unionByName(_distinct_per_region(seen, listed), allowMissingColumns=True)
+        .groupBy("year", "month", "region")
         .agg(
-            F.expr("sum(observations) AS observations"),
-            F.expr("count(species) AS species_richness"),
-            F.expr("count(recorded_by) AS active_observers"),
+            F.expr("sum(inflated * provinces) AS observations"),
+            F.expr("sum(species) AS species_richness"),
+            F.expr("sum(observers) AS active_observers"),
         )
+        .join(regions, "region")
     )
     named = counts.withColumns({"month_name": dates.month_name(), "season": dates.season()})
     return named.selectExpr(*MONTHLY_COLUMNS)
@@ -97,6 +105,27 @@ def _inflate(species: DataFrame, taxonomies: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_per_region(seen: DataFrame, listed: DataFrame) -> DataFrame:
+    """Parts of each month's and ``region``'s distinct ``species`` and ``observers``, to be summed.
+
+    A busy cell is ``listed`` under hundreds of regions. Its names are not repeated for each, but
+    carry the regions as bits, 64 to a word. Names with equal bits are counted together first.
+    """
+    masks = listed.groupBy(*_CELL, F.expr("region div 64 AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(region % 64))) AS bits")
+    )
+    return (
+        join_lookup(seen, masks, _CELL)
+        .groupBy("year", "month", "word", "species", "recorded_by")
+        .agg(F.expr("bit_or(bits) AS bits"))
+        .groupBy("year", "month", "word", "bits")
+        .agg(F.expr("count(species) AS species"), F.expr("count(recorded_by) AS observers"))
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .filter("getbit(bits, bit) = 1")
+        .selectExpr("year", "month", "word * 64 + bit AS region", "species", "observers")
+    )
+
+
 def _provinces_per_country(places: DataFrame) -> DataFrame:
     """The geography rows of each cell and country folded into one, counted in ``provinces``."""
     countries = keyed_cells(places).drop("state_province")
