@@ -12,10 +12,13 @@ from effortmap.sources.documents import ALL_MEMBERS, ID_ONLY
 from effortmap.sources.pages import RECORD_ORDER, parse_pages
 from effortmap.sources.schemas import RECORD_FIELDS
 
-_JSON_TYPE = """coalesce(try_element_at(
-    map('VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean', 'ARRAY', 'array',
-        'OBJECT', 'object'),
-    substring_index(coalesce(schema_of_variant(value), 'VOID'), '<', 1)), 'number')"""
+# A valid JSON string: all of it if it names a member, else only its two quotes.
+_CHARACTERS = r"""(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"""
+_NAME_OR_QUOTES = rf'("{_CHARACTERS}"\s*+:)|("){_CHARACTERS}(")'
+
+_JSON_TYPE = """CASE coalesce(left(value, 1), 'n')
+    WHEN '' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
+    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
 
 
 def lost_pages(requests: DataFrame) -> DataFrame:
@@ -94,11 +97,15 @@ def find_gaps(pages: DataFrame) -> DataFrame:
 
 
 def profile_fields(pages: DataFrame) -> DataFrame:
-    """Every field and JSON type found in the records of good pages, and whether loads keep it."""
+    """Every field and JSON type found in the records of good pages, and whether loads keep it.
+
+    Text values are emptied before parsing, so that a value's first character tells its type.
+    """
+    emptied = pages.withColumn("body", F.regexp_replace("body", _NAME_OR_QUOTES, "$1$2$3"))
     # JSON lets a record repeat a name. Only those rare records have to be counted by identity.
     repeats_a_name = "size(array_distinct(map_keys(record))) < size(record)"
     members = (
-        parse_pages(pages, ALL_MEMBERS)
+        parse_pages(emptied, ALL_MEMBERS)
         .selectExpr("page_id", "fetched_at", "posexplode(records) AS (position, record)")
         .withColumn("identity", F.expr(f"if({repeats_a_name}, page_id || ' ' || position, NULL)"))
         .selectExpr("fetched_at", "identity", "explode(record) AS (field, value)")

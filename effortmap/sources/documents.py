@@ -18,7 +18,7 @@ WHOLE_RECORD = "struct<{}>".format(
     )
 )
 ID_ONLY = "struct<occurrenceID string>"
-ALL_MEMBERS = "map<string, variant>"
+ALL_MEMBERS = "map<string, string>"
 
 _COERCIONS = {"string": F.expr, "double": json_double, "int": json_int}
 

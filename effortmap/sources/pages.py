@@ -40,17 +40,12 @@ def parse_pages(pages: DataFrame, record_type: str = WHOLE_RECORD) -> DataFrame:
     A page is good if it was answered with status 200 and one complete JSON object. Other pages,
     and good ones without a ``results`` array, have no records.
     """
-    # An element that is no object makes the typed parse give up on the whole array. Such a page
-    # is parsed again element by element, so that its other records are kept.
-    one_by_one = F.transform(
-        _envelope("string")["results"], lambda text: F.from_json(text, record_type, STRICT_JSON)
-    )
     # Exploding an array of one keeps the optimiser from copying the parse into each use of it.
     parsed = pages.withColumn("page", F.explode(F.array(_envelope(record_type))))
     return parsed.withColumns(
         {
             "good": F.expr("page IS NOT NULL"),
-            "records": F.coalesce("page.results", one_by_one, F.array()),
+            "records": F.coalesce("page.results", _one_by_one(record_type), F.array()),
         }
     ).drop("body", "page")
 
@@ -66,6 +61,20 @@ def page_records(parsed: DataFrame) -> DataFrame:
     return records.withColumns(record_columns("record")).drop("record")
 
 
+def _one_by_one(record_type: str) -> Column:
+    """The records of a page, parsed element by element, with null for what is no object.
+
+    One such element makes the typed parse give up on the whole array, and with it on the records.
+    """
+
+    def record(text: Column, value: Column) -> Column:
+        is_text = F.schema_of_variant(value).eqNullSafe("STRING")
+        return F.when(~is_text, F.from_json(text, record_type, STRICT_JSON))
+
+    texts, values = (_envelope(element)["results"] for element in ("string", "variant"))
+    return F.zip_with(texts, F.coalesce(values, F.array()), record)
+
+
 def _envelope(record_type: str) -> Column:
     """The page's object, or null if the page is not good.
 

@@ -18,6 +18,10 @@ class TableNotBuilt(LookupError):
     """No write of a table has ever finished."""
 
 
+class NameTaken(RuntimeError):
+    """The catalog holds somebody else's table under a name that the warehouse needs."""
+
+
 class Warehouse:
     """Catalog tables called ``<namespace>.<table>`` that live under ``root``.
 
@@ -93,7 +97,7 @@ class Warehouse:
             if not bucket_by:
                 return writer.save(None, "parquet", "overwrite", partition_by)
             # Spark writes buckets only through the catalog. Dropping the entry keeps the files.
-            draft = f"{self.catalog_name(table)}_draft"
+            draft = f"{self.catalog_name(table)}_{uuid.uuid4().hex[:12]}"
             self._create_namespace(table)
             writer.bucketBy(buckets, bucket_by).saveAsTable(
                 draft, "parquet", "overwrite", partition_by
@@ -133,15 +137,17 @@ class Warehouse:
         """Read through the catalog, whose entry says in its comment which edition it shows."""
         if "source" in edition.notes:
             self.read(edition.notes["source"])
-        catalog, name = self.spark.catalog, self.catalog_name(table)
-        comment = f"edition {edition.number} in {edition.folder}"
+        name, wanted = self.catalog_name(table), f"edition {edition.number} of {self.home(table)}"
         with self._registering:
-            known = catalog.tableExists(name)
-            if not known or catalog.getTable(name).description != comment:
-                self._register(table, edition, comment, known)
+            known = self.spark.catalog.tableExists(name)
+            shown = (self.spark.catalog.getTable(name).description or "") if known else ""
+            if known and not shown.endswith(f" of {self.home(table)}"):
+                raise NameTaken(f"{name} exists and does not belong to the warehouse {self.root}")
+            if shown != wanted:
+                self._register(table, edition, wanted)
         return self.spark.table(name)
 
-    def _register(self, table: str, edition: Edition, comment: str, known: bool) -> None:
+    def _register(self, table: str, edition: Edition, comment: str) -> None:
         self._create_namespace(table)
         name, notes = self.catalog_name(table), edition.notes
         if "query" in notes:
@@ -149,8 +155,7 @@ class Warehouse:
             statement = f"CREATE OR REPLACE VIEW {name} COMMENT {{text}} AS {query}"
             self.spark.sql(statement, text=comment)
             return
-        if known:
-            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
             f"CREATE TABLE {name} {notes['layout']} COMMENT {{text}} LOCATION {{folder}}",
             text=comment,

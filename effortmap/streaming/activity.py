@@ -44,8 +44,7 @@ class WindowCounter(StreamJob):
         self.horizon_days = horizon_days
         self.late_messages = self._log("late", TABLE_SCHEMAS["occurrence_feed"])
         self.counts = self._snapshot(
-            "counts",
-            "window_start timestamp, continent string, is_late boolean, count bigint",
+            "counts", "window_start timestamp, continent string, is_late boolean, count bigint"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

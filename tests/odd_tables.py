@@ -178,6 +178,7 @@ def _pages(chance: random.Random) -> list[Row]:
         *pages,
         page(500, [{"occurrenceID": "beyond"}], harvest_id=7, page_offset=100_000),
         page(501, harvest_id=8, page_offset=0, http_status=503),
+        page(502, ['{"occurrenceID": "only text"}', {"occurrenceID": "beside"}], harvest_id=9),
     ]
 
 

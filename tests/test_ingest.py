@@ -64,6 +64,7 @@ def test_landed_pages_come_back_unchanged(spark, odd_dir, tmp_path):
 
 
 def test_record_that_repeats_a_name_counts_once_per_type(spark):
+    # The malformed record is made up for the test.
     body = '{"results": [{"year": 1, "year": 2.5, "year": "3"}, {"year": 4, "Year": null}]}'
     profile = harvests.profile_fields(table(spark, "harvest_pages", [page(0, body=body)]))
     assert rows_of(profile, "field", "json_type", "records", "kept") == [
@@ -73,6 +74,24 @@ def test_record_that_repeats_a_name_counts_once_per_type(spark):
     ]
 
 
+def test_profile_is_not_misled_by_what_values_contain(spark):
+    # The awkward records and the corrupted pages are made up for the test.
+    tricky = {'a "name"': '": {"x": 1}\\', "long": 'é"\n' * 100_000, "quoted": "true"}
+    bodies = [
+        json.dumps({"results": [tricky, '{"inside": "text"}']}),
+        '{"results": [{"media"\n: {"url": 1, "url": 2}}]}',
+        '{"results": [{"escape": "\\q"}]}',
+        '{"results": [{"newline": "\n"}]}',
+    ]
+    pages = table(spark, "harvest_pages", [page(n, body=body) for n, body in enumerate(bodies)])
+    assert rows_of(harvests.profile_fields(pages), "field", "json_type") == [
+        ('a "name"', "string"),
+        ("long", "string"),
+        ("media", "object"),
+        ("quoted", "string"),
+    ]
+
+
 def test_documents_are_typed_and_need_an_id(spark, tmp_path):
     export = tmp_path / "export.json"
     document = {"key": 7, "decimalLatitude": " 1.5", "year": 2020.9, "month": "May", "more": [1]}

@@ -1,4 +1,7 @@
-"""Reports tell the story that small, hand-made records were built to show."""
+"""Reports find what small, hand-made records were built to show.
+
+All names, and their misspellings, are made up for the tests.
+"""
 
 from collections import Counter, defaultdict
 

@@ -10,7 +10,7 @@ from effortmap.operators.lineage import checkpoint, spill
 from effortmap.sources import files
 from effortmap.sources.batches import BatchLog, Snapshot
 from effortmap.sources.scratch import WorkingCopy, shared_folder
-from effortmap.sources.warehouse import TableNotBuilt, Warehouse
+from effortmap.sources.warehouse import NameTaken, TableNotBuilt, Warehouse
 from tests.comparison import rows_of
 
 
@@ -76,6 +76,14 @@ def test_reader_with_its_own_catalog_sees_a_replacement_through_a_view(spark, wa
     assert rows_of(reader.read("staging.v")) == [(21,)]
 
 
+def test_somebody_elses_table_of_the_same_name_is_left_alone(spark, warehouse):
+    spark.sql(f"CREATE DATABASE {warehouse.catalog_name('lake')}")
+    spark.range(1).write.saveAsTable(warehouse.catalog_name("lake.t"))
+    with pytest.raises(NameTaken):
+        warehouse.replace("lake.t", spark.range(5))
+    assert rows_of(spark.table(warehouse.catalog_name("lake.t"))) == [(0,)]
+
+
 def test_view_with_a_wrong_query_is_not_recorded(spark, warehouse):
     warehouse.replace("lake.t", spark.range(1))
     with pytest.raises(AnalysisException):
@@ -90,6 +98,7 @@ def test_warehouse_root_may_hold_spaces_and_quotes(spark, tmp_path):
 
 
 def test_cut_off_marker_counts_as_missing(spark, tmp_path):
+    # The damaged file is made up for the test.
     (tmp_path / "marker").write_text('{"number": ')
     assert files.read_marker(spark, str(tmp_path / "marker")) is None
 
