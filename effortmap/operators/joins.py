@@ -26,7 +26,7 @@ def join_lookup(
     lookup, size = keep_and_measure(lookup, total=_total_bytes_sql(*lookup.columns))
     if size["total"] <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how)
+    return salted_join(rows, lookup, list(keys), how)
 
 
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,7 +51,9 @@ def _total_bytes_sql(*columns: str) -> str:
     return f"coalesce(sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(values)}), 0)"
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
     """Spread each of the hottest keys over several tasks, and repeat its lookup rows to match.
 
     A sample of the keys shows which are hot; all rows are joined whatever it shows. Only the list

@@ -38,10 +38,10 @@ class WorkingCopy:
     The folder is removed at the end of a ``with`` block, or else when the application ends.
     """
 
-    def __init__(self, frame: DataFrame):
+    def __init__(self, frame: DataFrame, *partition_by: str):
         spark = frame.sparkSession
         folder = new_folder(spark, "spill")
-        frame.write.parquet(folder, mode="errorifexists")
+        frame.write.parquet(folder, "errorifexists", list(partition_by), compression="zstd")
         self.rows = spark.read.schema(frame.schema).parquet(folder)
         self._file_system, self._made = files.resolve(spark, folder)
         self._file_system.deleteOnExit(self._made)
