@@ -101,7 +101,7 @@ def _winnowed(
         tables = []
         for width in widths:
             found = winnow(hashes, words.bounds, width, gram=width // 2 + 1)
-            table = np.column_stack([*found, np.full(len(found.start), width)])
+            table = np.column_stack([*found[:3], np.full(len(found.start), width)])
             tables.append(table[wanted(words, width, found)])
         table = np.concatenate(tables)
         start, stop, fingerprint, width = table[np.argsort(table[:, 0])].T

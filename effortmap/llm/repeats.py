@@ -38,7 +38,7 @@ from effortmap.operators.lineage import keep_and_measure, spill
 from effortmap.sources.scratch import WorkingCopy
 
 _BYTES_PER_ARRAY = 1 << 16
-_SEGMENTS = "segments array<struct<start int, size int, anchor long, content binary>>"
+_SEGMENTS = "segments array<struct<start int, size int, anchor long, is_tied boolean, content binary>>"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, anchor_segments: int = 512) -> DataFrame:
@@ -72,8 +72,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, anchor_segments: int =
 def _repeated_spans(texts: DataFrame, width: int, gram: int, anchor_segments: int) -> DataFrame:
     """``key``, ``start`` and ``stop`` of the repeated bytes of texts that occur ``copies`` times."""
     with WorkingCopy(_segments(texts, width, gram)) as segments:
-        shared = segments.groupBy("anchor").agg(F.sum("copies").alias("uses")).filter("uses > 1")
-        stored = WorkingCopy(salted_join(segments, shared.select("anchor"), ["anchor"]))
+        recurs = F.expr("sum(copies) > 1 OR any(is_tied) AS recurs")
+        shared = segments.groupBy("anchor").agg(recurs).filter("recurs").select("anchor")
+        stored = WorkingCopy(salted_join(segments.drop("is_tied"), shared, ["anchor"]))
 
     with stored as candidates:
         distinct = spill(
@@ -104,10 +105,11 @@ def _segments(texts: DataFrame, width: int, gram: int) -> DataFrame:
 
     def cut(chunk: list[bytes]) -> list[pa.Array]:
         data, bounds = b"".join(chunk), np.cumsum([0, *map(len, chunk)])
-        start, stop, anchor = winnow(np.frombuffer(data, np.uint8), bounds, width, gram)
+        start, stop, anchor, is_tied = winnow(np.frombuffer(data, np.uint8), bounds, width, gram)
         digests = [xxh3_128_digest(data[a:b]) for a, b in zip(start.tolist(), stop.tolist())]
         content = pa.array(digests, pa.binary())
-        return [lists_by_text(bounds, start, size=stop - start, anchor=anchor, content=content)]
+        fields = {"size": stop - start, "anchor": anchor, "is_tied": is_tied, "content": content}
+        return [lists_by_text(bounds, start, **fields)]
 
     return with_text_results(texts, _SEGMENTS, cut).select("key", "copies", F.inline("segments"))
 

@@ -17,11 +17,16 @@ _WINDOWS_PER_BLOCK = 1 << 15
 
 
 class Stretches(NamedTuple):
-    """Ranges of symbols ``[start, stop)``, in each of which all windows share a fingerprint."""
+    """Ranges of symbols ``[start, stop)``, in each of which all windows share a fingerprint.
+
+    A stretch ``is_tied`` if its windows take that from different places. Only then can two of them
+    be equal.
+    """
 
     start: np.ndarray
     stop: np.ndarray
     fingerprint: np.ndarray
+    is_tied: np.ndarray
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -58,11 +63,12 @@ def winnow(symbols: np.ndarray, bounds: np.ndarray, width: int, gram: int) -> St
     """
     spread = width - gram + 1
     inside = starts_window(bounds, width)
-    least = np.zeros(len(symbols), np.uint64)
+    least, is_last = np.zeros(len(symbols), np.uint64), np.zeros(len(symbols), bool)
     for first in range(0, len(symbols) - width + 1, _WINDOWS_PER_BLOCK):
-        block = symbols[first : first + _WINDOWS_PER_BLOCK + width - 1]
-        minima = _slide(gram_hashes(block, gram), spread, np.minimum)
+        hashes = gram_hashes(symbols[first : first + _WINDOWS_PER_BLOCK + width - 1], gram)
+        minima = _slide(hashes, spread, np.minimum)
         least[first : first + len(minima)] = minima
+        is_last[first : first + len(minima)] = minima == hashes[spread - 1 :]
 
     breaks = np.ones(len(symbols) + 1, bool)
     breaks[1:-1] = (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])
@@ -73,7 +79,8 @@ def winnow(symbols: np.ndarray, bounds: np.ndarray, width: int, gram: int) -> St
     edges = np.flatnonzero(breaks)
     real = inside[edges[:-1]]
     start = edges[:-1][real]
-    return Stretches(start, edges[1:][real] + width - 1, least[start].view(np.int64))
+    is_tied = np.logical_or.reduceat(is_last & ~breaks[:-1], edges[:-1])[real]
+    return Stretches(start, edges[1:][real] + width - 1, least[start].view(np.int64), is_tied)
 
 
 def text_of(bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
