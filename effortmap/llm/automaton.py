@@ -11,6 +11,7 @@ class SuffixAutomaton:
     """Built online, one symbol at a time (Blumer et al., Theoretical Computer Science 1985).
 
     ``endings[state]`` lists where the state's substrings end, as (sequence, symbols up to there).
+    ``completed[state]`` lists the sequences that are a suffix of its longest substring.
     """
 
     def __init__(self, sequences: Sequence[Sequence[int]]):
@@ -29,6 +30,11 @@ class SuffixAutomaton:
                     self.endings[state].append((number, stop))
                     state = self._link[state]
 
+        self.completed: list[list[int]] = [[] for _ in self._moves]
+        for state in sorted(range(1, len(self._moves)), key=self._longest.__getitem__):
+            own = [number for number, stop in self.endings[state] if stop == len(sequences[number])]
+            self.completed[state] = own + self.completed[self._link[state]]
+
     def matching_statistics(self, symbols: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each symbol, the state and length of the longest known substring that ends there."""
         state, length = _ROOT, 0

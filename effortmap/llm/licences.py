@@ -37,6 +37,10 @@ class _Match(NamedTuple):
     template_stop: int
     length: int
 
+    @property
+    def template_start(self) -> int:
+        return self.template_stop - self.length
+
 
 class _Finding(NamedTuple):
     start: int
@@ -76,8 +80,8 @@ class _Scanner:
         self._vocabulary = encoded.dictionary
         self._automaton = SuffixAutomaton([symbols[a:b] for a, b in pairwise(words.bounds)])
         self._phrases_at = [
-            [n for n, stop in endings if templates[n].min_coverage >= 1 and stop == self._sizes[n]]
-            for endings in self._automaton.endings
+            [number for number in numbers if templates[number].min_coverage >= 1]
+            for numbers in self._automaton.completed
         ]
 
     def scan(self, texts: list[bytes]) -> list:
@@ -125,7 +129,7 @@ class _Scanner:
         for chain in chains:
             covered: list[tuple[int, int]] = []
             for match in chain:
-                start = match.template_stop - match.length
+                start = match.template_start
                 while covered and start <= covered[-1][1]:
                     start = min(start, covered.pop()[0])
                 covered.append((start, match.template_stop))
@@ -147,7 +151,7 @@ def _chains(matches: list[_Match], max_gap: int) -> Iterator[list[_Match]]:
         for j in range(bisect_left(matches, reach, key=attrgetter("stop")), i):
             before = matches[j]
             advance = min(match.stop - before.stop, match.template_stop - before.template_stop)
-            if advance > 0:
+            if advance > 0 and match.template_start > before.template_start:
                 options.append((best[j][0] + min(advance, match.length), j))
         best.append(max(options))
 
