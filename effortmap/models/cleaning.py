@@ -10,7 +10,7 @@ from effortmap.functions.numbers import nan_to_null
 from effortmap.operators.dedup import first_per_key
 from effortmap.session import YearRange, accepted_years
 from effortmap.sources.schemas import RECORD_COLUMNS
-from effortmap.sources.tables import read_table
+from effortmap.sources.tables import is_read_elsewhere, read_table
 
 # Among the valid rows of an id, the one with the greatest of these is the clean row.
 VERSION_COLUMNS = ("year", "month", "ingested_at")
@@ -93,7 +93,9 @@ def staging(clean: DataFrame) -> DataFrame:
 
 
 def read_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rows of the ``occurrences`` table in a data folder."""
+    """The clean rows of a data folder: its stored ``silver``, or else its cleaned records."""
+    if is_read_elsewhere(data_dir, "silver"):
+        return read_table(spark, data_dir, "silver")
     return silver(read_table(spark, data_dir, "occurrences"))
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 YEARS = "spark.effortmap.years"
 BROADCAST_BYTES = "spark.effortmap.broadcastBytes"
 ROWS_PER_TASK = "spark.effortmap.rowsPerTask"
+BYTES_PER_TASK = "spark.effortmap.bytesPerTask"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,13 +21,13 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops and micro-batches repeat more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams remember every id that they have seen, which outgrows the default in-memory store.
+}
+
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No result waits for a watermark, so old state can be dropped with the next batch of data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -63,4 +66,27 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, which also sizes table buckets."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def widen_shuffles_for(rows: DataFrame) -> None:
+    """Raise the session's shuffle width until each task gets a bounded share of the files read.
+
+    It grows in powers of two and never shrinks, so tables of similar size get matching buckets.
+    """
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(i) for i in range(leaves.size()))
+    size = sum(s.relation().sizeInBytes() for s in scans if s.nodeName() == "LogicalRelation")
+    needed = math.ceil(size / int(spark.conf.get(BYTES_PER_TASK, str(1 << 30))))
+    if needed > shuffle_partitions(spark):
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        wider = min(1 << (needed - 1).bit_length(), most)
+        spark.conf.set(SHUFFLE_PARTITIONS, max(wider, shuffle_partitions(spark)))
+
+
+def keep_stream_state_on_disk(spark: SparkSession) -> None:
+    """Use RocksDB unless the session names a store: the remembered ids would outgrow the heap."""
+    for key, value in _STATE_ON_DISK.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -59,6 +59,11 @@ class BatchLog:
         """The table as the given batch found it, even if that batch is being replayed."""
         return self.read(earlier for earlier in self.batches() if earlier < batch)
 
+    def stream(self) -> DataFrame:
+        """The rows of all batches so far and to come, as a stream."""
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(f"{self.path}/batch=*")
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 

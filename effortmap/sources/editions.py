@@ -58,3 +58,12 @@ class Editions:
         write(folder)
         files.write_marker(self.spark, f"{folder}/{_MARKER}", {"number": number, "notes": notes})
         return Edition(number, folder, notes)
+
+    def note(self, number: int | None = None, /, **notes: Any) -> None:
+        """Publish notes alone, such as a job's progress. A crash keeps those before them."""
+        self.publish(lambda _folder: None, number, **notes)
+
+    def notes(self) -> dict[str, Any]:
+        """The notes of the latest edition, if there is one."""
+        latest = self.latest()
+        return latest.notes if latest else {}

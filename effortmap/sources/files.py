@@ -6,6 +6,7 @@ import json
 import re
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -55,5 +56,9 @@ def read_marker(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return json.loads(bytes(stream.readAllBytes()))
     except json.JSONDecodeError:
         return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return None
     finally:
         stream.close()

@@ -32,23 +32,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/effortmap/{purpose}-{uuid.uuid4().hex}"
 
 
-class WorkingCopy:
-    """A frame's ``rows`` as Parquet in a folder made for them.
+class WorkingFolder:
+    """A new folder under the shared one.
 
-    The folder is removed at the end of a ``with`` block, or else when the application ends.
+    It is removed at the end of a ``with`` block, or else when the application ends.
     """
 
-    def __init__(self, frame: DataFrame, *partition_by: str):
-        spark = frame.sparkSession
-        folder = new_folder(spark, "spill")
-        frame.write.parquet(folder, "errorifexists", list(partition_by), compression="zstd")
-        self.rows = spark.read.schema(frame.schema).parquet(folder)
-        self._file_system, self._made = files.resolve(spark, folder)
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.path = new_folder(spark, purpose)
+        self._file_system, self._made = files.resolve(spark, self.path)
+        self._file_system.mkdirs(self._made)
         self._file_system.deleteOnExit(self._made)
 
-    def __enter__(self) -> DataFrame:
-        return self.rows
+    def __enter__(self) -> str:
+        return self.path
 
     def __exit__(self, *_error: object) -> None:
         self._file_system.delete(self._made, True)
         self._file_system.cancelDeleteOnExit(self._made)
+
+
+class WorkingCopy:
+    """A frame's ``rows`` as Parquet in a :class:`WorkingFolder` of their own."""
+
+    def __init__(self, frame: DataFrame, *partition_by: str):
+        self._folder = WorkingFolder(frame.sparkSession, "spill")
+        frame.write.parquet(self._folder.path, "append", list(partition_by), compression="zstd")
+        self.rows = frame.sparkSession.read.schema(frame.schema).parquet(self._folder.path)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.__exit__(*error)

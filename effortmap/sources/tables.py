@@ -2,13 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from effortmap.sources.schemas import TABLE_SCHEMAS
 
 
+class DataFolder(str):
+    """The path of a data folder, some of whose tables are read from elsewhere instead."""
+
+    readers: Mapping[str, Callable[[], DataFrame]]
+
+    def __new__(cls, path: str, **readers: Callable[[], DataFrame]) -> DataFolder:
+        folder = super().__new__(cls, path)
+        folder.readers = readers
+        return folder
+
+
+def is_read_elsewhere(data_dir: str, name: str) -> bool:
+    """Whether a data folder has its own reader for a table."""
+    return isinstance(data_dir, DataFolder) and name in data_dir.readers
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet``, under its declared schema."""
+    if is_read_elsewhere(data_dir, name):
+        return data_dir.readers[name]()
     return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 

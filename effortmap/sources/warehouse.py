@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import threading
 import uuid
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effortmap.session import shuffle_partitions
+from effortmap.session import shuffle_partitions, widen_shuffles_for
 from effortmap.sources import files
 from effortmap.sources.editions import Edition, Editions
-from effortmap.sources.scratch import new_folder
+from effortmap.sources.scratch import WorkingFolder
 
 
 class TableNotBuilt(LookupError):
@@ -41,8 +42,9 @@ class Warehouse:
 
     @classmethod
     def private(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
-        """A warehouse under a name of its own, by default in a new working folder."""
-        return cls(spark, root or new_folder(spark, "warehouse"), f"w{uuid.uuid4().hex[:12]}")
+        """A warehouse under a name of its own; by default it lasts as long as the application."""
+        root = root or WorkingFolder(spark, "warehouse").path
+        return cls(spark, root, f"w{uuid.uuid4().hex[:12]}")
 
     def catalog_name(self, table: str) -> str:
         """The name under which SQL finds a table."""
@@ -77,11 +79,13 @@ class Warehouse:
     ) -> DataFrame:
         """Replace a table's rows and schema, and return what is now stored.
 
-        With ``bucket_by`` there are as many buckets as shuffle partitions, so rows that arrive
-        shuffled on that column are not shuffled again. With ``partition_by``, large partitions
-        are split over tasks and small ones share a task. With an ``edition`` number, a table that
-        has already reached it stays as it is.
+        With ``bucket_by`` the session's shuffles are first widened to suit the input's size. There
+        are as many buckets as shuffle partitions, so rows that arrive shuffled on that column are
+        not shuffled again. With ``partition_by``, large partitions are split over tasks and small
+        ones share a task. With an ``edition`` number, a table that has reached it stays as it is.
         """
+        if bucket_by:
+            widen_shuffles_for(rows)
         most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         buckets = min(shuffle_partitions(self.spark), most)
         layout = [f"({rows.schema.toNullable().toDDL()}) USING parquet"]
@@ -137,24 +141,32 @@ class Warehouse:
         """Read through the catalog, whose entry says in its comment which edition it shows."""
         if "source" in edition.notes:
             self.read(edition.notes["source"])
-        name, wanted = self.catalog_name(table), f"edition {edition.number} of {self.home(table)}"
+        name = self.catalog_name(table)
+        layout = f"layout {zlib.crc32(edition.notes.get('layout', '').encode()):08x},"
+        wanted = f"{layout} edition {edition.number} of {self.home(table)}"
         with self._registering:
             known = self.spark.catalog.tableExists(name)
             shown = (self.spark.catalog.getTable(name).description or "") if known else ""
             if known and not shown.endswith(f" of {self.home(table)}"):
                 raise NameTaken(f"{name} exists and does not belong to the warehouse {self.root}")
             if shown != wanted:
-                self._register(table, edition, wanted)
+                self._register(table, edition, wanted, same_layout=shown.startswith(layout))
         return self.spark.table(name)
 
-    def _register(self, table: str, edition: Edition, comment: str) -> None:
+    def _register(self, table: str, edition: Edition, comment: str, same_layout: bool) -> None:
+        """Point the catalog at an edition. Only a new layout needs a moment without the table."""
         self._create_namespace(table)
         name, notes = self.catalog_name(table), edition.notes
         if "query" in notes:
             query = notes["query"].format(source=self.catalog_name(notes["source"]))
-            statement = f"CREATE OR REPLACE VIEW {name} COMMENT {{text}} AS {query}"
+            literal = query.replace("{", "{{").replace("}", "}}")
+            statement = f"CREATE OR REPLACE VIEW {name} COMMENT {{text}} AS {literal}"
             self.spark.sql(statement, text=comment)
             return
+        if same_layout and not notes["partition_by"]:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{folder}}", folder=edition.folder)
+            self.spark.sql(f"COMMENT ON TABLE {name} IS {{text}}", text=comment)
+            return
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
             f"CREATE TABLE {name} {notes['layout']} COMMENT {{text}} LOCATION {{folder}}",

@@ -76,6 +76,16 @@ def test_reader_with_its_own_catalog_sees_a_replacement_through_a_view(spark, wa
     assert rows_of(reader.read("staging.v")) == [(21,)]
 
 
+def test_table_stays_in_the_catalog_while_its_rows_are_replaced(spark, warehouse):
+    name = warehouse.catalog_name("lake.t")
+    warehouse.replace("lake.t", spark.range(1), "id")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (witness = 'still here')")
+    for rows in (2, 3):
+        warehouse.replace("lake.t", spark.range(rows), "id")
+        assert spark.table(name).count() == rows
+    assert spark.sql(f"SHOW TBLPROPERTIES {name} (witness)").first().value == "still here"
+
+
 def test_somebody_elses_table_of_the_same_name_is_left_alone(spark, warehouse):
     spark.sql(f"CREATE DATABASE {warehouse.catalog_name('lake')}")
     spark.range(1).write.saveAsTable(warehouse.catalog_name("lake.t"))
