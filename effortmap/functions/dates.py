@@ -43,12 +43,6 @@ def week_start(instant: str) -> Column:
     return F.expr(f"date_from_unix_date({day} - pmod({day} + 4, 7))")
 
 
-def utc_text(instant: str) -> Column:
-    """A timestamp in UTC to the second, such as ``2026-06-21T13:05:09``."""
-    clock = f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ '1970-01-01')"
-    return F.date_format(F.expr(clock), "yyyy-MM-dd'T'HH:mm:ss")
-
-
 def written_date(text: str) -> Column:
     """The single day that an ISO date or date-time names; null for ranges, parts and junk."""
     return F.expr(

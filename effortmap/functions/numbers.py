@@ -15,10 +15,9 @@ def nan_to_null(column: str) -> Column:
 
 
 def json_double(variant: str) -> Column:
-    """A JSON number or decimal string as a double; null for anything else."""
-    return F.expr(
-        f"try_cast(regexp_extract(CAST({variant} AS STRING), r'{_DECIMAL_TEXT}') AS DOUBLE)"
-    )
+    """A JSON number or decimal string as a finite double; null for anything else."""
+    value = f"try_cast(regexp_extract(CAST({variant} AS STRING), r'{_DECIMAL_TEXT}') AS DOUBLE)"
+    return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")
 
 
 def json_int(variant: str) -> Column:

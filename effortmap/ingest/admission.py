@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effortmap.operators.dedup import first_per_key
@@ -16,13 +16,18 @@ class TooFewRecords(RuntimeError):
     """The raw store holds too few records to rebuild the warehouse from."""
 
 
+def source_rules(class_key: int = BIRD_CLASS_KEY, status: str = "PRESENT") -> Column:
+    """Whether a message is of the given class and status, and has a trusted position."""
+    located = "nanvl(latitude, NULL) IS NOT NULL AND nanvl(longitude, NULL) IS NOT NULL"
+    wanted = (F.col("class_key") == class_key) & (F.col("occurrence_status") == status)
+    return wanted & F.expr(f"has_geospatial_issue = false AND {located}")
+
+
 def eligible_messages(
     feed: DataFrame, class_key: int = BIRD_CLASS_KEY, status: str = "PRESENT"
 ) -> DataFrame:
-    """Each message of the given class and status that has a trusted position, once."""
-    located = "nanvl(latitude, NULL) IS NOT NULL AND nanvl(longitude, NULL) IS NOT NULL"
-    wanted = (F.col("class_key") == class_key) & (F.col("occurrence_status") == status)
-    eligible = feed.filter(wanted).filter(f"has_geospatial_issue = false AND {located}")
+    """Each message that meets the :func:`source_rules`, once."""
+    eligible = feed.filter(source_rules(class_key, status))
     messages = eligible.selectExpr("message_id", *RECORD_COLUMNS)
     return first_per_key(messages, ["message_id"], ["occurrence_id"])
 

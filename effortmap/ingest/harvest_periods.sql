@@ -1,18 +1,17 @@
--- Each id under the longest calendar period around its last change that holds few enough ids.
-WITH changes AS (
-    SELECT occurrence_id,
-           strftime(max(coalesce(ingested_at, last_interpreted)) AT TIME ZONE 'UTC',
-                    '%Y-%m-%dT%H:%M:%S') AS modified
-    FROM (FROM occurrences UNION ALL BY NAME FROM occurrence_feed)
-    GROUP BY occurrence_id
-), choices AS (
-    SELECT occurrence_id, unit, left(modified, digits) AS period,
-           count(*) OVER (PARTITION BY left(modified, digits)) AS records
-    FROM (SELECT *, unnest(['year', 'month', 'day', 'hour', 'minute', 'second']) AS unit,
-                 unnest([4, 7, 10, 13, 16, 19]) AS digits
-          FROM changes)
+-- A new period at every 95,000 records, and for an instant that would lift one over 100,000.
+WITH instants AS (
+    SELECT last_interpreted, count(*) AS batches,
+           count(*) FILTER (record_count IS NULL OR record_count < 0) AS uncounted,
+           sum(greatest(record_count, 0)) AS records
+    FROM (SELECT DISTINCT * FROM source_batches)
+    GROUP BY last_interpreted
+), periods AS (
+    SELECT min(last_interpreted) AS opens, sum(batches)::BIGINT AS batches,
+           sum(uncounted)::BIGINT AS uncounted, sum(records)::BIGINT AS total
+    FROM (SELECT *, sum(records) OVER (ORDER BY last_interpreted) - records AS earlier FROM instants)
+    GROUP BY earlier // 95000, earlier % 95000 + records > 100000
 )
-SELECT DISTINCT period, unit, records, greatest(records - 100000, 0) AS out_of_reach
-FROM choices
-WHERE records <= 100000 OR unit = 'second'
-QUALIFY row_number() OVER (PARTITION BY occurrence_id ORDER BY length(period)) = 1
+SELECT nullif(opens, min(opens) OVER ()) AS modified_from,
+       lead(opens) OVER (ORDER BY opens) AS modified_before,
+       batches, uncounted, total AS records, greatest(total - 100000, 0) AS out_of_reach
+FROM periods

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from effortmap.operators.dedup import first_of_new_keys
 from effortmap.operators.intervals import with_earlier_max
 from effortmap.operators.lineage import checkpoint
-from effortmap.sources.documents import ALL_MEMBERS, ID_ONLY
-from effortmap.sources.pages import RECORD_ORDER, parse_pages
-from effortmap.sources.schemas import RECORD_FIELDS
+from effortmap.sources.documents import ID_FIELD, record_fields
+from effortmap.sources.pages import RECORD_ORDER, page_ids, parse_element, split_pages
 
 # A valid JSON string: all of it if it names a member, else only its two quotes.
 _CHARACTERS = r"""(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"""
@@ -29,21 +28,16 @@ def lost_pages(requests: DataFrame) -> DataFrame:
     return offsets.filter("NOT answered").drop("answered")
 
 
-def account_for_load(pages: DataFrame, stored: DataFrame) -> DataFrame:
+def account_for_load(pages: DataFrame, stored: DataFrame, id_field: str = ID_FIELD) -> DataFrame:
     """Per harvest, the records that one load of all pages inserts, skips and fails on."""
-    parsed = checkpoint(parse_pages(pages, ID_ONLY))
+    parsed = checkpoint(page_ids(pages, id_field))
     ids = parsed.selectExpr(
-        "harvest_id",
-        "fetched_at",
-        "page_id",
-        "posexplode(records.occurrenceID) AS (position, occurrence_id)",
+        "harvest_id", "fetched_at", "page_id", "posexplode(ids) AS (position, occurrence_id)"
     ).filter("occurrence_id IS NOT NULL")
     inserted = first_of_new_keys(ids, stored, ["occurrence_id"], RECORD_ORDER)
     events = (
         parsed.selectExpr(
-            "harvest_id",
-            "size(records) AS records",
-            "size(array_compact(records.occurrenceID)) AS with_id",
+            "harvest_id", "size(ids) AS records", "size(array_compact(ids)) AS with_id"
         )
         .unionByName(inserted.select("harvest_id", "occurrence_id"), allowMissingColumns=True)
         .unionByName(lost_pages(parsed), allowMissingColumns=True)
@@ -65,7 +59,7 @@ def find_gaps(pages: DataFrame) -> DataFrame:
     gap see the same cover, which is the gap's start, and the first good one among them ends it.
     """
     requests = checkpoint(
-        parse_pages(pages, ID_ONLY).selectExpr(
+        split_pages(pages).selectExpr(
             "harvest_id", "bigint(page_offset) AS start", "start + page_limit AS end", "good"
         )
     )
@@ -96,7 +90,7 @@ def find_gaps(pages: DataFrame) -> DataFrame:
     )
 
 
-def profile_fields(pages: DataFrame) -> DataFrame:
+def profile_fields(pages: DataFrame, id_field: str = ID_FIELD) -> DataFrame:
     """Every field and JSON type found in the records of good pages, and whether loads keep it.
 
     Text values are emptied before parsing, so that a value's first character tells its type.
@@ -105,8 +99,9 @@ def profile_fields(pages: DataFrame) -> DataFrame:
     # JSON lets a record repeat a name. Only those rare records have to be counted by identity.
     repeats_a_name = "size(array_distinct(map_keys(record))) < size(record)"
     members = (
-        parse_pages(emptied, ALL_MEMBERS)
-        .selectExpr("page_id", "fetched_at", "posexplode(records) AS (position, record)")
+        split_pages(emptied)
+        .selectExpr("page_id", "fetched_at", "posexplode(elements) AS (position, record)")
+        .withColumn("record", parse_element(F.col("record"), "map<string, string>"))
         .withColumn("identity", F.expr(f"if({repeats_a_name}, page_id || ' ' || position, NULL)"))
         .selectExpr("fetched_at", "identity", "explode(record) AS (field, value)")
     )
@@ -115,4 +110,5 @@ def profile_fields(pages: DataFrame) -> DataFrame:
         F.expr("min(fetched_at) AS first_seen"),
         F.expr("max(fetched_at) AS last_seen"),
     )
-    return profile.withColumn("kept", F.col("field").isin([f.json_name for f in RECORD_FIELDS]))
+    kept = [field.json_name for field in record_fields(id_field)]
+    return profile.withColumn("kept", F.col("field").isin(kept))

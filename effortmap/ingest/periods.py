@@ -5,39 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortmap.functions.dates import utc_text
 from effortmap.ingest.store import OFFSET_LIMIT
+from effortmap.operators.intervals import with_running_total
 
-# Calendar units from long to short, with the length of the ISO text that names one of them.
-_UNITS = {"year": 4, "month": 7, "day": 10, "hour": 13, "minute": 16, "second": 19}
+# Cuts aim at this share of the limit, so that the batch which lies across a cut nearly always fits.
+_FILL = 0.95
 
 
-def plan_periods(records: DataFrame, feed: DataFrame, limit: int = OFFSET_LIMIT) -> DataFrame:
-    """The longest UTC calendar periods in which at most ``limit`` ids were last modified.
+def plan_periods(inventory: DataFrame, limit: int = OFFSET_LIMIT) -> DataFrame:
+    """Cut all time into periods in which the source last modified at most ``limit`` records.
 
-    One search per ``period`` reaches every known id exactly once. A second is not cut further;
-    ``out_of_reach`` counts the records by which it exceeds the limit.
+    ``inventory`` lists the source's batches. A period runs from ``modified_from`` to just before
+    ``modified_before``; the first and the last are open, so one search per period fetches every
+    record exactly once. An instant cannot be cut: one above the limit is a period of its own, and
+    ``out_of_reach`` counts the excess. Batches with a null or negative count are ``uncounted``, and
+    make ``records`` a lower bound.
     """
-    versions = records.selectExpr("occurrence_id", "ingested_at AS modified").union(
-        feed.select("occurrence_id", "last_interpreted")
-    )
-    seconds = (
-        versions.groupBy("occurrence_id")
-        .agg(F.expr("unix_seconds(max(modified)) AS second"))
-        .groupBy("second")
-        .count()
-        .withColumn("text", utc_text("timestamp_seconds(second)"))
-    )
-    units = ", ".join(
-        f"'{unit}', left(text, {length}), left(text, {outer})"
-        for (unit, length), outer in zip(_UNITS.items(), [0, *_UNITS.values()])
+    step = max(int(limit * _FILL), 1)
+    instants = (
+        inventory.select("batch_id", "last_interpreted", "record_count")
+        .distinct()
+        .groupBy(F.expr("unix_micros(last_interpreted) AS position"))
+        .agg(
+            F.expr("sum(greatest(record_count, 0)) AS amount"),
+            F.expr("count(*) AS batches"),
+            F.expr("count_if((record_count >= 0) IS NOT TRUE) AS uncounted"),
+        )
     )
+    # Of the instants that begin in one step, only the last can end beyond the limit.
+    overflows = f"before % {step} + amount > {limit}"
     return (
-        seconds.selectExpr("count", f"stack({len(_UNITS)}, {units}) AS (unit, period, parent)")
-        .groupBy("period", "unit", "parent")
-        .agg(F.expr("sum(count) AS records"))
-        .withColumn("in_parent", F.expr("sum(records) OVER (PARTITION BY parent)"))
-        .filter(f"unit = 'year' OR in_parent > {limit}")
-        .filter(f"unit = 'second' OR records <= {limit}")
-        .selectExpr("period", "unit", "records", f"greatest(records - {limit}, 0) AS out_of_reach")
+        with_running_total(instants)
+        .withColumn("is_first", F.isnull("before"))
+        .fillna({"before": 0})
+        .groupBy(F.expr(f"before div {step} AS step"), F.expr(f"{overflows} AS overflows"))
+        .agg(
+            F.expr("timestamp_micros(if(any(is_first), NULL, min(position))) AS modified_from"),
+            F.expr("timestamp_micros(max_by(following, position)) AS modified_before"),
+            F.expr("sum(batches) AS batches"),
+            F.expr("sum(uncounted) AS uncounted"),
+            F.expr("sum(amount) AS records"),
+            F.expr(f"greatest(sum(amount) - {limit}, 0) AS out_of_reach"),
+        )
+        .drop("step", "overflows")
     )

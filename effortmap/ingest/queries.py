@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from effortmap.ingest import admission, harvests, periods
@@ -9,7 +12,7 @@ from effortmap.ingest.store import RawStore
 from effortmap.operators.parallel import in_parallel
 from effortmap.sources.pages import land_pages, read_landed_pages
 from effortmap.sources.schemas import RECORD_COLUMNS
-from effortmap.sources.scratch import new_folder
+from effortmap.sources.scratch import WorkingFolder
 from effortmap.sources.tables import read_table
 from effortmap.sources.warehouse import Warehouse
 
@@ -17,7 +20,8 @@ from effortmap.sources.warehouse import Warehouse
 def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed JSON pages into the raw store, and return the records that were new."""
     store = RawStore(Warehouse.private(spark))
-    store.load(_seed_and_land(store, data_dir))
+    with _seed_and_land(store, data_dir) as pages:
+        store.load(pages)
     return store.read_loaded().selectExpr(*RECORD_COLUMNS)
 
 
@@ -25,10 +29,10 @@ def load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load at offset 100 and resume it from 60, showing which run inserted each record."""
     warehouse = Warehouse.private(spark)
     first = RawStore(warehouse)
-    pages = _seed_and_land(first, data_dir)
-    first.load_range(pages, total=100)
     second = RawStore(Warehouse.private(spark, warehouse.root))
-    second.load_range(pages, resume_from=60)
+    with _seed_and_land(first, data_dir) as pages:
+        first.load_range(pages, total=100)
+        second.load_range(pages, resume_from=60)
     return second.read_loaded().selectExpr(
         "occurrence_id", "int(batch) AS run", "page_id", "species"
     )
@@ -48,9 +52,7 @@ def harvest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut a full harvest into periods of modification that each fit under the offset limit."""
-    return periods.plan_periods(
-        read_table(spark, data_dir, "occurrences"), read_table(spark, data_dir, "occurrence_feed")
-    )
+    return periods.plan_periods(read_table(spark, data_dir, "source_batches"))
 
 
 def page_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +70,14 @@ def volume_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission.measure_volume(read_table(spark, data_dir, "occurrences"))
 
 
-def _seed_and_land(store: RawStore, data_dir: str) -> DataFrame:
-    """Start the store from a data folder, and return that folder's pages as landed files."""
+@contextmanager
+def _seed_and_land(store: RawStore, data_dir: str) -> Iterator[DataFrame]:
+    """Start the store from a data folder, and offer that folder's pages as landed files."""
     spark = store.spark
-    landing = new_folder(spark, "landing")
-    in_parallel(
-        spark,
-        lambda: store.seed(read_table(spark, data_dir, "occurrences")),
-        lambda: land_pages(read_table(spark, data_dir, "harvest_pages"), landing),
-    )
-    return read_landed_pages(spark, landing)
+    with WorkingFolder(spark, "landing") as landing:
+        in_parallel(
+            spark,
+            lambda: store.seed(read_table(spark, data_dir, "occurrences")),
+            lambda: land_pages(read_table(spark, data_dir, "harvest_pages"), landing),
+        )
+        yield read_landed_pages(spark, landing)

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortmap.ingest.harvests import lost_pages
-from effortmap.operators.dedup import first_of_new_keys
+from effortmap.operators.dedup import first_of_new_keys, first_per_key
+from effortmap.operators.joins import join_lookup, narrow_to_keys
 from effortmap.operators.lineage import keep_and_measure
 from effortmap.operators.parallel import in_parallel
 from effortmap.sources.batches import BatchLog
-from effortmap.sources.pages import RECORD_ORDER, page_records, parse_pages
+from effortmap.sources.documents import ID_FIELD
+from effortmap.sources.pages import RECORD_ORDER, page_records
 from effortmap.sources.schemas import PAGE_REQUEST, RECORD_COLUMNS, TABLE_SCHEMAS
 from effortmap.sources.scratch import WorkingCopy
 from effortmap.sources.warehouse import Warehouse
@@ -23,6 +25,8 @@ log = logging.getLogger(__name__)
 # The search service answers no request at or beyond this offset.
 OFFSET_LIMIT = 100_000
 
+_ID = ["occurrence_id"]
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -35,25 +39,64 @@ class LoadCounts:
 
 
 class RawStore:
-    """Raw records with their load time, the page they came from and the load's number.
+    """Raw records with their load time, the page they came from and the number of their batch.
 
     Each load is one batch of an append-only table, so stored rows never change and a load that
-    was cut short leaves no trace. One load runs at a time.
+    was cut short leaves no trace. Feed messages that replace an id's rows are appended to a second
+    such table, and readers see them instead. One job writes at a time.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, id_field: str = ID_FIELD):
         self.spark = warehouse.spark
+        self.id_field = id_field
         stored = f"{TABLE_SCHEMAS['occurrences']}, page_id bigint"
         self.records = BatchLog(self.spark, warehouse.home("raw.records"), stored)
+        self.replacements = BatchLog(
+            self.spark, warehouse.home("raw.replacements"), f"{stored}, message_id bigint"
+        )
         self.bad_pages = BatchLog(self.spark, warehouse.home("raw.bad_pages"), PAGE_REQUEST)
 
     def seed(self, occurrences: DataFrame) -> None:
         """Start the store, as batch 0, from records loaded elsewhere. Works only once."""
         self.records.write(0, occurrences)
 
+    def batches(self) -> list[int]:
+        """The numbers of all finished loads and replacements."""
+        return sorted(self.records.batches() + self.replacements.batches())
+
+    def next_batch(self) -> int:
+        """The number that the next load or replacement gets."""
+        return max(self.batches(), default=0) + 1
+
     def read(self) -> DataFrame:
         """All stored records."""
-        return self.records.read()
+        if not self.replacements.batches():
+            return self.records.read()
+        newest = self.replacements_since(0).drop("message_id")
+        return join_lookup(self.records.read(), newest.select(*_ID), _ID, "anti").unionByName(newest)
+
+    def ids_since(self, batch: int) -> DataFrame:
+        """The ids in the batches from the given one on. They may repeat."""
+        loaded, replaced = (_since(part, batch) for part in (self.records, self.replacements))
+        return loaded.select(*_ID).union(replaced.select(*_ID))
+
+    def replacements_since(self, batch: int) -> DataFrame:
+        """Each id's newest replacement in the batches from the given one on."""
+        return first_per_key(_since(self.replacements, batch), _ID, ["batch DESC"])
+
+    def replace_by_newer(self, messages: DataFrame) -> int:
+        """Make each id's newest message its only row, unless a loaded row is as new; count those.
+
+        The message's ``last_interpreted`` becomes the row's ``ingested_at``.
+        """
+        incoming = messages.selectExpr(
+            *RECORD_COLUMNS, "last_interpreted AS ingested_at", "message_id"
+        )
+        stored = self.records.read().unionByName(self.replacements.read(), allowMissingColumns=True)
+        rivals = narrow_to_keys(stored.select(*_ID, "ingested_at", "message_id", "batch"), incoming, _ID)
+        order = ["ingested_at DESC", "message_id DESC NULLS FIRST", "batch NULLS LAST"]
+        newest = first_per_key(incoming.unionByName(rivals, allowMissingColumns=True), _ID, order)
+        return self.replacements.write(self.next_batch(), newest.filter("batch IS NULL").drop("batch"))
 
     def read_loaded(self) -> DataFrame:
         """The records that loads have added to the starting ones."""
@@ -66,11 +109,16 @@ class RawStore:
         end = min(total, OFFSET_LIMIT)
         return self.load(pages.filter(f"page_offset >= {resume_from} AND page_offset < {end}"))
 
-    def load(self, pages: DataFrame) -> LoadCounts:
-        """Insert each new id from its first record, and set bad pages aside for refetching."""
-        batch = self.records.next_batch()
+    def load(self, pages: DataFrame, known: DataFrame | None = None) -> LoadCounts:
+        """Insert each new id from its first record, and set bad pages aside for refetching.
+
+        A caller that has the stored ids among those of the pages passes them as ``known``, which
+        spares the scan of the store.
+        """
+        batch = self.next_batch()
+        known = self.ids_since(0) if known is None else known
         parsed, seen = keep_and_measure(
-            page_records(parse_pages(pages)),
+            page_records(pages, self.id_field),
             WorkingCopy,
             records="count(position)",
             with_id="count(occurrence_id)",
@@ -78,17 +126,19 @@ class RawStore:
         with parsed as records:
             requests = records.filter("coalesce(position, 0) = 0").drop("position", *RECORD_COLUMNS)
             inserted, lost = in_parallel(
-                self.spark, lambda: self._insert(batch, records), lambda: self._set_aside(requests)
+                self.spark,
+                lambda: self._insert(batch, records, known),
+                lambda: self._set_aside(requests),
             )
         failed = seen["records"] - seen["with_id"] + lost
         counts = LoadCounts(batch, inserted, seen["with_id"] - inserted, failed)
         log.info("%s", counts)
         return counts
 
-    def _insert(self, batch: int, records: DataFrame) -> int:
+    def _insert(self, batch: int, records: DataFrame, known: DataFrame) -> int:
         """Append the new records and return their number."""
         identified = records.filter("occurrence_id IS NOT NULL")
-        new = first_of_new_keys(identified, self.read(), ["occurrence_id"], RECORD_ORDER)
+        new = first_of_new_keys(identified, known, _ID, RECORD_ORDER)
         stamped = new.selectExpr(*RECORD_COLUMNS, "current_timestamp() AS ingested_at", "page_id")
         return self.records.write(batch, stamped)
 
@@ -98,3 +148,7 @@ class RawStore:
         unnoted = bad.join(self.bad_pages.read(), "page_id", "anti")
         self.bad_pages.write(self.bad_pages.next_batch(), unnoted)
         return lost_pages(requests).agg(F.expr("coalesce(sum(page_limit), 0)")).first()[0]
+
+
+def _since(part: BatchLog, first: int) -> DataFrame:
+    return part.read(batch for batch in part.batches() if batch >= first)

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from effortmap.operators.lineage import checkpoint
+
 _BLOCK = 1 << 16
+_BITS_PER_LEVEL = 22
 
 
 def with_earlier_max(
@@ -34,3 +37,37 @@ def with_earlier_max(
         .withColumn(name, F.greatest("_carried", within_block))
         .drop("_block", "_carried")
     )
+
+
+def with_running_total(rows: DataFrame, bits: int = 64) -> DataFrame:
+    """Add the total ``amount`` ``before`` each row's ``position``, and the ``following`` position.
+
+    Both are null where there is no such row. Positions are unique integers of ``bits`` bits. They
+    are cut into blocks, whose summaries are treated in the same way, so that no window holds more
+    than about four million rows.
+    """
+    blocked = rows.withColumn("_block", F.lit(0))
+    if bits > _BITS_PER_LEVEL:
+        blocked = checkpoint(rows.selectExpr("*", f"position >> {64 - bits + _BITS_PER_LEVEL} AS _block"))
+    in_order = Window.partitionBy("_block").orderBy("position")
+    swept = blocked.withColumns(
+        {
+            "before": F.sum("amount").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+            "following": F.lead("position").over(in_order),
+        }
+    )
+    if bits <= _BITS_PER_LEVEL:
+        return swept.drop("_block")
+
+    blocks = blocked.groupBy(F.col("_block").alias("_summed")).agg(
+        F.expr("min(position) AS position"), F.expr("sum(amount) AS amount")
+    )
+    carried = with_running_total(blocks, bits - _BITS_PER_LEVEL).selectExpr(
+        "_summed AS _block", "before AS _earlier", "following AS _next"
+    )
+    return (
+        swept.join(carried, "_block")
+        .withColumn("before", F.expr("coalesce(before + _earlier, before, _earlier)"))
+        .withColumn("following", F.expr("coalesce(following, _next)"))
+        .drop("_block", "_earlier", "_next")
+    )

@@ -2,45 +2,59 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from effortmap.functions.numbers import json_double, json_int
-from effortmap.sources.schemas import RECORD_COLUMNS, RECORD_FIELDS
-
-STRICT_JSON = {"allowSingleQuotes": "false"}
+from effortmap.sources.schemas import RECORD_COLUMNS, RECORD_FIELDS, RecordField
 
-# Numbers are read as variants, which keep the number 12.7 apart from the text "12.7".
-WHOLE_RECORD = "struct<{}>".format(
-    ", ".join(
-        f"`{field.json_name}` {'string' if field.data_type == 'string' else 'variant'}"
-        for field in RECORD_FIELDS
-    )
-)
-ID_ONLY = "struct<occurrenceID string>"
-ALL_MEMBERS = "map<string, string>"
+ID_FIELD = RECORD_FIELDS[0].json_name
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _COERCIONS = {"string": F.expr, "double": json_double, "int": json_int}
 
 
-def record_columns(record: str) -> dict[str, Column]:
-    """The typed columns of a parsed ``WHOLE_RECORD``. A value that does not fit becomes null."""
-    return {
-        field.column: _COERCIONS[field.data_type](f"{record}.`{field.json_name}`")
-        for field in RECORD_FIELDS
-    }
+def record_fields(id_field: str = ID_FIELD) -> tuple[RecordField, ...]:
+    """The kept fields, with the id, which comes first, taken from the JSON field ``id_field``."""
+    return (RECORD_FIELDS[0]._replace(json_name=id_field), *RECORD_FIELDS[1:])
+
+
+def with_numbers_as_written(json_text: Column, fields: tuple[RecordField, ...]) -> Column:
+    """JSON in which the numbers that stand in text fields are quoted.
+
+    The parser would print such a number anew, and so make the ids 1.10 and 1.1 the same.
+    """
+    names = "|".join(re.escape(field.json_name) for field in fields if field.data_type == "string")
+    return F.regexp_replace(json_text, rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+
+
+def record_type(fields: tuple[RecordField, ...]) -> StructType:
+    """The type to parse into. Numbers are variants, which keep 12.7 apart from the text "12.7"."""
+    types = {f.json_name: StringType() if f.data_type == "string" else VariantType() for f in fields}
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
+def record_columns(record: str, fields: tuple[RecordField, ...]) -> dict[str, Column]:
+    """The typed columns of a parsed record. A value that does not fit becomes null."""
+    return {f.column: _COERCIONS[f.data_type](f"{record}.`{f.json_name}`") for f in fields}
 
 
-def read_documents(spark: SparkSession, path: str, id_field: str = "occurrenceID") -> DataFrame:
+def read_documents(spark: SparkSession, path: str, id_field: str = ID_FIELD) -> DataFrame:
     """A document store's JSON Lines export as raw records, stamped with the present time.
 
     An export is meant to be complete, so a line without an id fails the job.
     """
+    fields = record_fields(id_field)
     lines = spark.read.text(path).filter("trim(value) != ''")
-    parsed = lines.withColumn("record", F.from_json("value", WHOLE_RECORD, STRICT_JSON))
-    identifier = F.coalesce(
-        F.get_json_object("value", f"$['{id_field}']"),
-        F.raise_error(F.concat(F.lit(f"a document has no {id_field}: "), "value")),
+    document = with_numbers_as_written(F.col("value"), fields)
+    parsed = lines.withColumn("record", F.from_json(document, record_type(fields), STRICT_JSON))
+    failure = F.raise_error(F.concat(F.lit(f"a document has no {id_field}: "), "value"))
+    return (
+        parsed.withColumns(record_columns("record", fields))
+        .withColumn("occurrence_id", F.coalesce("occurrence_id", failure))
+        .selectExpr(*RECORD_COLUMNS, "current_timestamp() AS ingested_at")
     )
-    typed = parsed.withColumns({**record_columns("record"), "occurrence_id": identifier})
-    return typed.selectExpr(*RECORD_COLUMNS, "current_timestamp() AS ingested_at")

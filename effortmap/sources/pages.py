@@ -6,16 +6,29 @@ A landing folder holds JSON Lines files with one line per request. The answer is
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from effortmap.sources.documents import STRICT_JSON, WHOLE_RECORD, record_columns
-from effortmap.sources.schemas import TABLE_SCHEMAS
+from pyspark.sql.types import StructType
+
+from effortmap.sources.documents import (
+    ID_FIELD,
+    STRICT_JSON,
+    record_columns,
+    record_fields,
+    record_type,
+    with_numbers_as_written,
+)
+from effortmap.sources.schemas import TABLE_SCHEMAS, RecordField
 
 RECORD_ORDER = ("fetched_at", "page_id", "position")
 
 _LANDING_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "mode": "FAILFAST"}
 
+# A name that no body can hold, because it is chosen after the bodies were written.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def land_pages(pages: DataFrame, folder: str) -> None:
     """Add pages to a landing folder."""
@@ -34,59 +47,73 @@ def stream_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
     return reader.options(**_LANDING_OPTIONS).json(folder)
 
 
-def parse_pages(pages: DataFrame, record_type: str = WHOLE_RECORD) -> DataFrame:
-    """Replace ``body`` by ``good`` and by ``records``, an array of ``record_type``.
+def split_pages(pages: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``good`` and by ``elements``, the results for :func:`parse_element`.
 
     A page is good if it was answered with status 200 and one complete JSON object. Other pages,
-    and good ones without a ``results`` array, have no records.
+    and good ones without a ``results`` array, have no elements.
     """
+    # Spark's parser ignores whatever follows the first value. A closing element after the body
+    # makes both trailing text and a missing end visible.
+    opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f',{{"{_SEAL}":true}}]}}')
+    sealed = F.when(F.col("http_status") == 200, F.concat(opening, _masked(F.col("body")), closing))
+    # An error is forgiven if it was only that the results are no array.
+    well_formed = F.col("page.error").isNull() | _envelope(sealed, "")["error"].isNull()
+    parts = F.col(f"page.{_SEAL}")
+    is_whole = (F.size(parts) == 2) & F.get(parts, 0).isNotNull() & F.get(parts, 1)[_SEAL]
     # Exploding an array of one keeps the optimiser from copying the parse into each use of it.
-    parsed = pages.withColumn("page", F.explode(F.array(_envelope(record_type))))
-    return parsed.withColumns(
-        {
-            "good": F.expr("page IS NOT NULL"),
-            "records": F.coalesce("page.results", _one_by_one(record_type), F.array()),
-        }
-    ).drop("body", "page")
+    return (
+        pages.withColumn("page", F.explode(F.array(_envelope(sealed, "results array<string>,"))))
+        .withColumn("good", F.coalesce(is_whole & well_formed, F.lit(False)))
+        .withColumn("elements", F.coalesce(F.when(F.col("good"), parts[0]["results"]), F.array()))
+        .drop("body", "page")
+    )
 
 
-def page_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of parsed pages: its page, ``position`` and the typed record columns.
+def parse_element(element: Column, data_type: StructType | str) -> Column:
+    """One of a page's elements as a struct or map, which holds nothing unless it is an object."""
+    unmasked = F.replace(element, F.lit("\\\\"), F.lit("\\"))
+    return F.from_json(F.when(element.startswith("{"), unmasked), data_type, STRICT_JSON)
 
-    A page without records still gives one row, whose position is null.
-    """
-    records = parsed.selectExpr(
-        "* EXCEPT (records)", "posexplode_outer(records) AS (position, record)"
-    )
-    return records.withColumns(record_columns("record")).drop("record")
 
+def page_ids(pages: DataFrame, id_field: str = ID_FIELD) -> DataFrame:
+    """Replace ``body`` by ``good`` and by the ``ids`` of the records, null where one has none."""
+    fields = record_fields(id_field)[:1]
+    ids = F.transform("elements", lambda text: parse_element(text, record_type(fields))[id_field])
+    return _split_for(pages, fields).withColumn("ids", ids).drop("elements")
 
-def _one_by_one(record_type: str) -> Column:
-    """The records of a page, parsed element by element, with null for what is no object.
 
-    One such element makes the typed parse give up on the whole array, and with it on the records.
+def page_records(pages: DataFrame, id_field: str = ID_FIELD) -> DataFrame:
+    """One row per record: its request, ``good``, its ``position`` and the typed record columns.
+
+    A page without records still gives one row, whose position is null.
     """
+    fields = record_fields(id_field)
+    return (
+        _split_for(pages, fields)
+        .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (position, record)")
+        .withColumn("record", parse_element(F.col("record"), record_type(fields)))
+        .withColumns(record_columns("record", fields))
+        .drop("record")
+    )
 
-    def record(text: Column, value: Column) -> Column:
-        is_text = F.schema_of_variant(value).eqNullSafe("STRING")
-        return F.when(~is_text, F.from_json(text, record_type, STRICT_JSON))
 
-    texts, values = (_envelope(element)["results"] for element in ("string", "variant"))
-    return F.zip_with(texts, F.coalesce(values, F.array()), record)
+def _split_for(pages: DataFrame, fields: tuple[RecordField, ...]) -> DataFrame:
+    return split_pages(pages.withColumn("body", with_numbers_as_written(F.col("body"), fields)))
 
 
-def _envelope(record_type: str) -> Column:
-    """The page's object, or null if the page is not good.
+def _masked(body: Column) -> Column:
+    """JSON whose escaped quotes and backslashes stay escaped through one parse.
 
-    Spark's parser ignores whatever follows the first value. Wrapping the body in an array with
-    a closing element makes both trailing text and a missing end visible.
+    Splitting gives an object's JSON text but a string's content. A string that holds a record thus
+    comes out without real quotes, and cannot be taken for the record itself.
     """
-    wrapped = F.from_json(
-        F.expr("""if(http_status = 200, concat('[', body, ',{"closed": true}]'), NULL)"""),
-        f"array<struct<results array<{record_type}>, closed string>>",
-        STRICT_JSON,
-    )
-    whole = F.filter(
-        F.array(wrapped), lambda parts: (F.size(parts) == 2) & F.get(parts, 1).closed.isNotNull()
-    )
-    return F.get(F.get(whole, 0), 0)
+    for character in ("\\", '"'):
+        body = F.replace(body, F.lit(f"\\{character}"), F.lit(f"\\u{ord(character):04x}"))
+    return F.regexp_replace(body, r"\\u00(?:22|5[cC])", r"\\$0")
+
+
+def _envelope(sealed: Column, members: str) -> Column:
+    """The sealed body with the given members, and in ``error`` whatever did not parse."""
+    schema = f"{_SEAL} array<struct<{members} {_SEAL} boolean>>, error string"
+    return F.from_json(sealed, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "error"})

@@ -60,4 +60,5 @@ TABLE_SCHEMAS = {
         "settlement_id bigint, settlement_name string, country_code string, latitude double,"
         " longitude double, population bigint"
     ),
+    "source_batches": "batch_id bigint, last_interpreted timestamp, record_count int",
 }

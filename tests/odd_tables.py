@@ -70,6 +70,7 @@ def odd_tables() -> dict[str, list]:
         "occurrences": _occurrences(chance),
         "occurrence_feed": _feed(chance),
         "harvest_pages": _pages(chance),
+        "source_batches": _inventory(chance),
         "taxa": _taxa(),
         "land_shapes": _shapes(),
         "countries": [
@@ -182,6 +183,17 @@ def _pages(chance: random.Random) -> list[Row]:
     ]
 
 
+def _inventory(chance: random.Random) -> list[tuple]:
+    """Batches that tie, repeat, lack a count or exceed a search, from microseconds to ages apart."""
+    counts = [*[400, 9000] * 9, 60_000, 95_000, 100_000, 100_001, 2**31 - 1, None, 0, -1]
+    offsets = [sign * 7**power for sign in (-1, 1) for power in range(19)]
+    rows = [
+        (number, at(microseconds=sum(chance.sample(offsets, 2))), chance.choice(counts))
+        for number in range(400)
+    ]
+    return rows + chance.choices(rows, k=30)
+
+
 def _taxa() -> list[tuple]:
     """A tree with an unknown parent, loops, repeated names and chains of replaced names."""
     return [

@@ -8,7 +8,7 @@ import pytest
 from effortmap.ingest import admission, harvests, periods
 from effortmap.ingest.store import LoadCounts, RawStore
 from effortmap.sources.documents import read_documents
-from effortmap.sources.pages import land_pages, read_landed_pages
+from effortmap.sources.pages import land_pages, page_records, read_landed_pages
 from effortmap.sources.tables import read_table
 from tests.comparison import files_under, rows_of
 from tests.rows import at, message, page, record, table
@@ -63,6 +63,62 @@ def test_landed_pages_come_back_unchanged(spark, odd_dir, tmp_path):
     assert rows_of(read_landed_pages(spark, str(tmp_path))) == rows_of(pages)
 
 
+def parsed(spark, *bodies):
+    pages = [page(n, body=body) for n, body in enumerate(bodies)]
+    return page_records(table(spark, "harvest_pages", pages))
+
+
+def test_numeric_ids_are_kept_as_written(spark, store):
+    written = ["123456789.0", "1e3", "1.10", "1.1", "-0", "12345678901234567890123", "2E+999"]
+    records = ", ".join(f'{{"occurrenceID"\n: {number}}}' for number in written)
+    pages = table(spark, "harvest_pages", [page(0, body=f'{{"results": [{records}]}}')])
+    accounted = harvests.account_for_load(pages, store.read()).first()
+    assert store.load(pages).inserted == accounted.inserted == len(written)
+    assert rows_of(store.read_loaded(), "occurrence_id") == sorted(zip(written))
+
+
+def test_only_objects_are_records_and_their_text_is_exact(spark):
+    # The awkward pages are made up for the test.
+    text = 'a \\" \\\\ \\u0022 ", "species": 1.50, \U0001f426\n'
+    found = parsed(
+        spark,
+        r'{"results":["{\"occurrenceID\":\"text\"}",{"occurrenceID":"m","x":{"a":1,"a":2}}]}',
+        json.dumps({"results": ["{QoccurrenceIDQ:7}"]}).replace("Q", "\\u0022"),
+        json.dumps({"results": [{"occurrenceID": text}]}),
+        '{"results": [{"year": {"a": 1, "a": 2}, "occurrenceID": "after"}]}',
+    )
+    expected = [(0, None), (0, "m"), (1, None), (2, text), (3, "after")]
+    assert rows_of(found, "page_id", "occurrence_id") == expected
+
+
+def test_bare_constants_and_forged_endings_spoil_a_page(spark):
+    # The corrupted pages are made up for the test.
+    results = '"results": [{"occurrenceID": "a"}]'
+    bodies = [
+        '{"results": [{"occurrenceID": "a", "decimalLatitude": NaN}]}',
+        f'{{"count": Infinity, {results}}}',
+        f'{{{results}, "more": [-Infinity]}}',
+        f'{{{results}}},{{"closed":1}}] junk',
+        f'{{{results}}}],"more":[{{}}',
+    ]
+    assert rows_of(parsed(spark, *bodies), "good", "position") == [(False, None)] * len(bodies)
+
+
+def test_coordinates_beyond_a_double_are_null(spark):
+    body = '{"results": [{"decimalLatitude": 1e999, "decimalLongitude": "-1e999"}]}'
+    assert rows_of(parsed(spark, body), "good", "latitude", "longitude") == [(True, None, None)]
+
+
+def test_id_field_can_be_chosen(spark, warehouse):
+    pages = table(spark, "harvest_pages", [page(0, [{"key": 1.50, "occurrenceID": "other"}, {}])])
+    store = RawStore(warehouse, id_field="key")
+    assert rows_of(harvests.account_for_load(pages, store.read(), "key"), "inserted") == [(1,)]
+    assert store.load(pages) == LoadCounts(batch=1, inserted=1, skipped=0, failed=1)
+    assert rows_of(store.read(), "occurrence_id") == [("1.5",)]
+    kept = rows_of(harvests.profile_fields(pages, "key"), "field", "kept")
+    assert kept == [("key", True), ("occurrenceID", False)]
+
+
 def test_record_that_repeats_a_name_counts_once_per_type(spark):
     # The malformed record is made up for the test.
     body = '{"results": [{"year": 1, "year": 2.5, "year": "3"}, {"year": 4, "Year": null}]}'
@@ -126,17 +182,13 @@ def test_any_class_and_status_can_be_admitted(spark):
     assert rows_of(admitted, "message_id") == [(2,)]
 
 
-def test_harvest_is_cut_only_as_finely_as_the_limit_needs(spark):
-    times = [at(-400), at(-30), at(hours=5), *[at(seconds=7)] * 3, at(seconds=8)]
-    records = [record(n, ingested_at=time) for n, time in enumerate(times)]
-    feed = [message(1, 0, last_interpreted=at(-900)), message(2, 1, last_interpreted=at(-60))]
-    plan = periods.plan_periods(
-        table(spark, "occurrences", records), table(spark, "occurrence_feed", feed), limit=2
-    )
-    assert rows_of(plan) == [
-        ("2025", "year", 1, 0),
-        ("2026-05", "month", 1, 0),
-        ("2026-06-21T00:00:07", "second", 3, 1),
-        ("2026-06-21T00:00:08", "second", 1, 0),
-        ("2026-06-21T05", "hour", 1, 0),
+def test_harvest_periods_leave_no_time_uncovered(spark):
+    counts = {-900: 40, -30: 50, 0: 30, 1: None, 2: 250, 3: 10}
+    batches = [(n, at(day), count) for n, (day, count) in enumerate(counts.items())]
+    inventory = table(spark, "source_batches", [*batches, batches[0], (9, at(-30), 5)])
+    assert rows_of(periods.plan_periods(inventory, limit=100)) == [
+        (None, at(0), 3, 0, 95, 0),
+        (at(0), at(2), 2, 1, 30, 0),
+        (at(2), at(3), 1, 0, 250, 150),
+        (at(3), None, 1, 0, 10, 0),
     ]

@@ -3,7 +3,7 @@
 import random
 import statistics
 from collections import Counter
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -13,7 +13,7 @@ from effortmap.operators import dedup
 from effortmap.operators.components import connected_components
 from effortmap.operators.distribution import with_standing
 from effortmap.operators.hierarchy import chain_ends, lineages
-from effortmap.operators.intervals import with_earlier_max
+from effortmap.operators.intervals import with_earlier_max, with_running_total
 from effortmap.operators.joins import join_lookup, narrow_to_keys
 from effortmap.operators.medians import exact_medians
 from effortmap.operators.parallel import in_parallel
@@ -108,6 +108,15 @@ def test_running_maximum_carries_across_blocks(spark, chance):
     assert_same_rows(rows_of(swept), expected)
 
 
+def test_running_total_carries_across_all_levels_of_blocks(spark, chance):
+    edges = [-(2**63), -1, 0, 2**22 - 1, 2**22, 2**44, 2**63 - 1]
+    positions = sorted({*edges, *(chance.randrange(2**bits) for bits in range(1, 63))})
+    amounts = [chance.randrange(9) for _ in positions]
+    rows = frame(spark, "position bigint, amount bigint", zip(positions, amounts))
+    expected = zip(positions, amounts, [None, *accumulate(amounts)], [*positions[1:], None])
+    assert rows_of(with_running_total(rows)) == list(expected)
+
+
 def test_tallies_keep_null_values_apart_from_other_groupings(spark):
     rows = frame(spark, "a int, b int", [(1, None), (1, None), (None, 2)])
     by_a, by_both = tally_together(rows, ["a"], ["a", "b"])
