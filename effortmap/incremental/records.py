@@ -6,48 +6,76 @@ import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from effortmap.functions.dates import week_start
 from effortmap.incremental.versions import VersionedTable, as_versions
 from effortmap.operators.dedup import first_per_key
-from effortmap.sources import files
+from effortmap.sources.editions import Editions
 from effortmap.sources.schemas import RECORD, RECORD_COLUMNS
+from effortmap.sources.scratch import WorkingCopy
 from effortmap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+CURRENT_RECORDS = "current.records"
+
+_CONTENT = """count(*) || ' ' || sum(
+    CAST(xxhash64(message_id, occurrence_id, last_interpreted) AS DECIMAL(28, 0)))"""
+
 
 class CurrentRecords:
-    """The latest version of every record, unfiltered, and which weeks of the feed it includes."""
+    """The latest version of every record, unfiltered, in the catalog as ``current.records``."""
 
     def __init__(self, warehouse: Warehouse):
-        self.spark = warehouse.spark
-        self.table = VersionedTable(warehouse, "current.records", RECORD)
-        self._marker = f"{self.table.changes.path}/_weeks.json"
+        self.warehouse = warehouse
+        self.table = VersionedTable(warehouse, "current.record_versions", RECORD)
+        self._progress = Editions(warehouse.spark, warehouse.home("current.merged_weeks"))
 
     def seed(self, occurrences: DataFrame) -> None:
         """Start from the last stored row of each id, whose load time is its version time."""
         latest = first_per_key(occurrences, ["occurrence_id"], ["ingested_at DESC"])
         self.table.seed(latest.selectExpr(*RECORD_COLUMNS, "ingested_at AS version_at"))
+        self.table.publish(CURRENT_RECORDS)
+
+    def read(self) -> DataFrame:
+        """The records as of the last merged week."""
+        return self.warehouse.read(CURRENT_RECORDS)
 
     def catch_up(self, feed: DataFrame) -> dict[str, int]:
         """Merge each week of arrival that is not merged yet; return the rows that each changed.
 
-        Progress is recorded after every week, with the week's number of messages. A week that
-        has grown since, such as the running one, is merged again.
+        Progress is recorded after every week, with a digest of its messages. A week that comes
+        with any other messages is merged again. The store is scanned once for all weeks.
         """
-        merged = files.read_marker(self.spark, self._marker) or {}
-        weeks = feed.groupBy(week_start("received_at").cast("string")).count()
-        changed = {}
-        for week, messages in sorted(weeks.collect()):
-            if merged.get(week) == messages:
-                continue
-            following = date.fromisoformat(week) + timedelta(weeks=1)
-            batch = feed.filter(
-                f"received_at >= '{week}T00:00:00Z' AND received_at < '{following}T00:00:00Z'"
-            )
-            changed[week] = self.table.merge(self.table.changes.next_batch(), as_versions(batch))
-            merged[week] = messages
-            files.write_marker(self.spark, self._marker, merged)
-            log.info("week of %s: %d of %d messages applied", week, changed[week], messages)
+        merged = self._progress.notes()
+        week_of = week_start("received_at").cast("string")
+        contents = sorted(feed.groupBy(week_of).agg(F.expr(_CONTENT)).collect())
+        pending = {week: content for week, content in contents if merged.get(week) != content}
+        if not pending:
+            return {}
+
+        changed, first = {}, self.table.changes.next_batch()
+        with WorkingCopy(self.table.versions_of(feed.filter(week_of.isin(*pending)))) as before:
+            for batch, (week, content) in enumerate(pending.items(), first):
+                since = self.table.changes.read(range(first, batch)).select(*before.columns)
+                versions = as_versions(_arrived_in(feed, week))
+                changed[week] = self.table.merge(batch, versions, before.union(since))
+                self.table.publish(CURRENT_RECORDS)
+                merged[week] = content
+                self._progress.note(**merged)
+                log.info("week of %s: %d records changed", week, changed[week])
         return changed
+
+
+def as_messages(records: DataFrame) -> DataFrame:
+    """Loaded records as messages without an id, so that they can be merged like the feed."""
+    times = (f"ingested_at AS {name}" for name in ("last_interpreted", "received_at"))
+    return records.selectExpr("CAST(NULL AS BIGINT) AS message_id", *RECORD_COLUMNS, *times)
+
+
+def _arrived_in(feed: DataFrame, week: str) -> DataFrame:
+    following = date.fromisoformat(week) + timedelta(weeks=1)
+    return feed.filter(
+        f"received_at >= '{week}T00:00:00Z' AND received_at < '{following}T00:00:00Z'"
+    )

@@ -61,17 +61,33 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The latest version of every id."""
         base, changes = self._parts()
-        newest_first = [f"{term} DESC" for term in _VERSION_TERMS]
-        unchanged = base.join(changes.select(*_ID), _ID, "anti")
-        return first_per_key(changes, _ID, newest_first).unionByName(unchanged)
+        query = self._latest_sql("{changes}")
+        return self._warehouse.spark.sql(query, source=base, changes=changes)
 
-    def superseding(self, versions: DataFrame) -> DataFrame:
+    def publish(self, view: str, columns: str = "*", condition: str = "true") -> None:
+        """Show the latest versions that meet a condition, as of now, under a name in the catalog."""
+        if not self._warehouse.has(self._base):
+            self._write_base(0, empty_table(self._warehouse.spark, self._schema))
+        latest = "SELECT * FROM {source}"
+        if pending := self._pending():
+            folders = f"{self.changes.path}/batch={{{{{','.join(map(str, pending))}}}}}"
+            latest = self._latest_sql(f"parquet.`{folders}`")
+        query = f"SELECT {columns} FROM ({latest}) WHERE {condition}"
+        self._warehouse.replace_view(view, query, self._base)
+
+    def versions_of(self, wanted: DataFrame) -> DataFrame:
+        """The id, version and tracked columns of the stored rows with the ids of ``wanted``."""
+        base, changes = self._parts()
+        columns = dict.fromkeys([*_ID, "version_at", "message_id", *self.tracked])
+        stored = base.unionByName(changes).select(*columns)
+        return stored.join(wanted.select(*_ID).distinct(), _ID, "semi")
+
+    def superseding(self, versions: DataFrame, touched: DataFrame | None = None) -> DataFrame:
         """The changes that merging ``versions`` would make.
 
-        Of the stored rows only ids, versions and tracked columns are read.
+        A caller that already has :meth:`versions_of` their ids passes them as ``touched``.
         """
-        base, changes = self._parts()
-        touched = base.unionByName(changes).join(versions.select(*_ID).distinct(), _ID, "semi")
+        touched = self.versions_of(versions) if touched is None else touched
         stored = touched.selectExpr(
             *_ID, f"{_VERSION} AS version", f"struct({', '.join(self.tracked)}) AS previous"
         )
@@ -89,12 +105,12 @@ class VersionedTable:
             .select("winner.*", "previous")
         )
 
-    def merge(self, batch: int, versions: DataFrame) -> int:
+    def merge(self, batch: int, versions: DataFrame, touched: DataFrame | None = None) -> int:
         """Insert new ids and update those that ``versions`` supersede; return how many changed.
 
         Stale versions and redeliveries change nothing, nor does a batch number used before.
         """
-        changed = self.changes.write(batch, self.superseding(versions))
+        changed = self.changes.write(batch, self.superseding(versions, touched))
         if len(self._pending()) >= self.compact_after:
             self.compact()
         return changed
@@ -104,6 +120,19 @@ class VersionedTable:
         if pending := self._pending():
             self._write_base(pending[-1], self.read())
 
+    def _latest_sql(self, changes: str) -> str:
+        """The query that lays the newest of ``changes`` over the base, which is ``{source}``."""
+        columns = ", ".join(self.columns)
+        newest_first = ", ".join(f"{term} DESC" for term in _VERSION_TERMS)
+        return f"""
+            SELECT {columns}
+            FROM (SELECT *, row_number() OVER (PARTITION BY occurrence_id ORDER BY {newest_first})
+                         AS place
+                  FROM {changes})
+            WHERE place = 1
+            UNION ALL
+            SELECT {columns} FROM {{source}} ANTI JOIN {changes} USING (occurrence_id)"""
+
     def _write_base(self, batch: int, rows: DataFrame) -> None:
         ordered = rows.selectExpr(*self.columns)
         self._warehouse.replace(self._base, ordered, bucket_by="occurrence_id", edition=batch)

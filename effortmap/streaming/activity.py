@@ -1,8 +1,8 @@
 """Streams that follow recording activity over event time: sliding windows and sessions.
 
 Messages are placed in time by ``last_interpreted``, which may be months old or lie in the
-future. A watermark on it would drop messages, so results are kept in tables that any message can
-still correct. The watermark runs on the time of arrival, and serves only to bound the state.
+future. A watermark would drop messages, so there is none. Results are kept in tables that any
+message can still correct, and neither the order of arrival nor the cut into batches matters.
 """
 
 from __future__ import annotations
@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from effortmap.functions.dates import DAY_MICROS, HOUR_MICROS, utc_day
 from effortmap.functions.grid import continent
 from effortmap.models.cleaning import valid_records
-from effortmap.operators.lineage import keep_and_measure
+from effortmap.operators.joins import join_lookup
 from effortmap.operators.parallel import in_parallel
 from effortmap.operators.tallies import add_up
 from effortmap.sources.schemas import TABLE_SCHEMAS
 from effortmap.sources.warehouse import Warehouse
-from effortmap.streaming.arrivals import ARRIVAL_ORDER, without_redeliveries
-from effortmap.streaming.job import StreamJob
+from effortmap.streaming.arrivals import ARRIVAL_ORDER
+from effortmap.streaming.job import OncePerKeyJob
 
 ALLOWED_DELAY_HOURS = 72
-HORIZON_DAYS = 30
+
+_CELL_DAY = ("grid_cell", "day")
 
 
 def is_late() -> Column:
@@ -31,38 +32,34 @@ def is_late() -> Column:
     return F.expr(f"{delay} > {ALLOWED_DELAY_HOURS * HOUR_MICROS}")
 
 
-class WindowCounter(StreamJob):
+class WindowCounter(OncePerKeyJob):
     """Count valid messages per continent in seven-day windows that start every day.
 
     Late messages are counted apart, and kept whole in ``late_messages``.
     """
 
     name = "window_shares"
+    key_schema = "message_id bigint"
 
-    def __init__(self, warehouse: Warehouse, horizon_days: int | None = HORIZON_DAYS):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.horizon_days = horizon_days
         self.late_messages = self._log("late", TABLE_SCHEMAS["occurrence_feed"])
         self.counts = self._snapshot(
             "counts", "window_start timestamp, continent string, is_late boolean, count bigint"
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        messages = valid_records(stream).select(
+    def select(self, stream: DataFrame) -> DataFrame:
+        return valid_records(stream).select(
             *ARRIVAL_ORDER,
             "last_interpreted",
             continent().alias("continent"),
             F.when(is_late(), F.struct(*stream.columns)).alias("late_message"),
         )
-        return without_redeliveries(messages, self.horizon_days)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        messages, size = keep_and_measure(rows, rows="count(*)")
-        if not size["rows"]:
-            return
-        late = messages.filter("late_message IS NOT NULL").select("late_message.*")
+    def add(self, firsts: DataFrame, batch: int) -> None:
+        late = firsts.filter("late_message IS NOT NULL").select("late_message.*")
         added = (
-            messages.withColumn("week", F.window("last_interpreted", "7 days", "1 day"))
+            firsts.withColumn("week", F.window("last_interpreted", "7 days", "1 day"))
             .groupBy(
                 F.expr("week.start AS window_start"),
                 "continent",
@@ -89,98 +86,68 @@ class WindowCounter(StreamJob):
         )
 
 
-class Sessioniser(StreamJob):
+class Sessioniser(OncePerKeyJob):
     """Group each cell's punctual messages into sessions that a gap of over 24 hours ends.
 
-    ``open_spans`` holds one row per open session and species. A batch is first reduced to one
-    span of time per cell, day and species, so the merge never sorts a busy cell's messages. A
-    session that no message within the horizon can reach any more moves to ``closed``.
+    The messages of one cell and day are always in one session. ``days`` holds one row for each
+    such pair, so the grid and the calendar bound it, and a busy cell's messages are never sorted.
+    The species seen are only appended, to ``sightings``. No session is ever closed for good.
     """
 
     name = "cell_sessions"
+    key_schema = "message_id bigint"
 
-    def __init__(self, warehouse: Warehouse, horizon_days: int | None = HORIZON_DAYS):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.horizon_days = horizon_days
-        self.open_spans = self._snapshot(
-            "open",
-            "grid_cell string, species string, start timestamp, end timestamp, messages bigint,"
-            " last_arrival timestamp",
-        )
-        self.closed = self._log(
-            "closed",
-            "grid_cell string, session_start timestamp, session_end timestamp, messages bigint,"
-            " unique_species bigint",
+        self.sightings = self._log("sightings", "grid_cell string, day date, species string")
+        self.days = self._snapshot(
+            "days",
+            "grid_cell string, day date, start timestamp, end timestamp, messages bigint,"
+            " session_start timestamp",
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def select(self, stream: DataFrame) -> DataFrame:
+        day = utc_day("last_interpreted").alias("day")
         punctual = valid_records(stream).filter(~is_late())
-        messages = punctual.select(*ARRIVAL_ORDER, "grid_cell", "species", "last_interpreted")
-        return without_redeliveries(messages, self.horizon_days)
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        added, size = keep_and_measure(
-            rows.groupBy("grid_cell", "species", utc_day("last_interpreted").alias("day")).agg(
-                F.expr("min(last_interpreted) AS start"),
-                F.expr("max(last_interpreted) AS end"),
-                F.expr("count(*) AS messages"),
-                F.expr("max(received_at) AS last_arrival"),
-            ),
-            rows="count(*)",
+        return punctual.select(*ARRIVAL_ORDER, "grid_cell", day, "species", "last_interpreted")
+
+    def add(self, firsts: DataFrame, batch: int) -> None:
+        self.sightings.write(batch, firsts.select(*_CELL_DAY, "species").distinct())
+        added = firsts.selectExpr(
+            *_CELL_DAY, "last_interpreted AS start", "last_interpreted AS end", "1L AS messages"
         )
-        if not size["rows"]:
-            return
-        still_open = self._close_old_sessions(self.open_spans.read_before(batch), batch)
-        spans = still_open.withColumn("day", utc_day("start")).unionByName(added)
-        merged = (
-            spans.join(_sessions_by_day(spans), ["grid_cell", "day"])
-            .groupBy("grid_cell", "species", "session_start", "session_end")
-            .agg(F.expr("sum(messages) AS messages"), F.expr("max(last_arrival) AS last_arrival"))
-            .withColumnsRenamed({"session_start": "start", "session_end": "end"})
+        days = (
+            added.unionByName(self.days.read_before(batch).drop("session_start"))
+            .groupBy(*_CELL_DAY)
+            .agg(
+                F.expr("min(start) AS start"),
+                F.expr("max(end) AS end"),
+                F.expr("sum(messages) AS messages"),
+            )
         )
-        self.open_spans.write(batch, merged)
+        self.days.write(batch, _with_session_start(days))
 
     def result(self) -> DataFrame:
-        published = self.open_spans.last_batch() or 0
-        closed = self.closed.read_before(published + 1).drop("batch")
-        return closed.unionByName(_summarise(self.open_spans.read()))
-
-    def _close_old_sessions(self, spans: DataFrame, batch: int) -> DataFrame:
-        """Set aside the sessions that end too far behind the watermark, and return the others."""
-        if self.horizon_days is None:
-            return spans
-        last_arrival, first_end = spans.selectExpr(
-            "unix_micros(max(last_arrival))", "unix_micros(min(end))"
-        ).first()
-        reach = (self.horizon_days + 1) * DAY_MICROS + ALLOWED_DELAY_HOURS * HOUR_MICROS
-        if last_arrival is None or first_end >= last_arrival - reach:
-            return spans
-        is_over = F.expr(f"end < timestamp_micros({last_arrival - reach})")
-        self.closed.write(batch, _summarise(spans.filter(is_over)))
-        return spans.filter(~is_over)
-
-
-def _summarise(spans: DataFrame) -> DataFrame:
-    """Fold the species of each session into one row."""
-    session = ["grid_cell", F.expr("start AS session_start"), F.expr("end AS session_end")]
-    return spans.groupBy(*session).agg(
-        F.expr("sum(messages) AS messages"), F.expr("count(*) AS unique_species")
-    )
+        session = ["grid_cell", "session_start"]
+        days = self.days.read()
+        published = self.sightings.read_before((self.days.last_batch() or 0) + 1)
+        species = (
+            join_lookup(published, days.select(*session, "day"), _CELL_DAY)
+            .groupBy(*session)
+            .agg(F.expr("count(DISTINCT species) AS unique_species"))
+        )
+        spans = days.groupBy(*session).agg(
+            F.expr("max(end) AS session_end"), F.expr("sum(messages) AS messages")
+        )
+        return spans.join(species, session)
 
 
-def _sessions_by_day(spans: DataFrame) -> DataFrame:
-    """For each cell and day on which spans start, the one session that they are all in."""
+def _with_session_start(days: DataFrame) -> DataFrame:
+    """Give each cell and day the start of its session."""
     by_day = Window.partitionBy("grid_cell").orderBy("day")
     continues = f"unix_micros(start) - unix_micros(reached) <= {DAY_MICROS}"
     return (
-        spans.groupBy("grid_cell", "day")
-        .agg(F.expr("min(start) AS start"), F.expr("max(end) AS end"))
-        .withColumn("reached", F.max("end").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+        days.withColumn("reached", F.lag("end").over(by_day))
         .withColumn("session_start", F.expr(f"max(if({continues}, NULL, start))").over(by_day))
-        .selectExpr(
-            "grid_cell",
-            "day",
-            "session_start",
-            "max(end) OVER (PARTITION BY grid_cell, session_start) AS session_end",
-        )
+        .drop("reached")
     )

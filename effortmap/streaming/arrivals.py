@@ -1,47 +1,39 @@
-"""Let each key of a stream of messages through once, remembering it in Spark's state store.
+"""Let each key of a stream through once, remembering it in Spark's state store.
 
-``dropDuplicates`` would keep an arbitrary row and send all rows of a key to one task. These
-filters are aggregations instead, which choose by order and fold a hot key's rows before the
-shuffle. They need the ``update`` output mode.
+``dropDuplicates`` would keep an arbitrary row and send all rows of a key to one task. Here the keys
+are aggregated instead, which folds a hot key before the shuffle, and the first row is then chosen
+by order. The state holds nothing but keys, and no watermark ever forgets one or drops a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ARRIVAL_ORDER = ("received_at", "message_id")
-
-
-def first_arrivals(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first message of each key, however much later the key returns.
-
-    Messages must land in order of arrival, because a key that has passed is never taken back.
-    """
-    rest = [name for name in messages.columns if name not in (*keys, *ARRIVAL_ORDER)]
-    first = F.min(F.struct(*ARRIVAL_ORDER, *rest)).alias("first")
-    return _new_groups(messages, keys, first).select(*keys, "first.*")
+from effortmap.operators.dedup import first_per_key
 
-
-def without_redeliveries(messages: DataFrame, horizon_days: int | None) -> DataFrame:
-    """Each message once.
-
-    A redelivery equals the first delivery in all columns, ``received_at`` included. Once that
-    lies ``horizon_days`` behind, the message is forgotten and the watermark rejects its copies.
-    To read an archive whose files come in any order, pass None: nothing is then forgotten.
-    """
-    if horizon_days is not None:
-        messages = messages.withWatermark("received_at", f"{horizon_days} days")
-    return _new_groups(messages, messages.columns)
+ARRIVAL_ORDER = ("received_at", "message_id")
 
 
-def _new_groups(messages: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The groups that no earlier micro-batch has touched.
+def returning_keys(arriving: DataFrame, known: DataFrame) -> DataFrame:
+    """Those ``arriving`` keys that an earlier micro-batch had, or that are ``known`` by now.
 
-    In a stream the current time is that of the micro-batch, and stays the same on a replay.
+    Both are streams of keys; the result needs the ``update`` output mode. A micro-batch looks up
+    only its own keys. In a stream the current time is the micro-batch's, even on a replay.
     """
-    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
-    stamped = messages.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(is_new, *aggregates).filter("is_new").drop("is_new")
+    stamped = arriving.withColumn("met_at", F.current_timestamp()).unionByName(
+        known.withColumn("met_at", F.timestamp_seconds(F.lit(0)))
+    )
+    return (
+        stamped.groupBy(*arriving.columns)
+        .agg(F.expr("min(met_at) < max(met_at) AS is_returning"))
+        .filter("is_returning")
+    )
+
+
+def first_of_fresh_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """From a micro-batch's rows and its :func:`returning_keys`, the first row of each other key."""
+    first = first_per_key(rows, keys, ["is_returning NULLS LAST", *order])
+    return first.filter("is_returning IS NULL").drop("is_returning")

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from effortmap.operators.lineage import checkpoint
+from effortmap.session import keep_stream_state_on_disk
 from effortmap.sources.batches import BatchLog, Snapshot
 from effortmap.sources.warehouse import Warehouse
+from effortmap.streaming.arrivals import ARRIVAL_ORDER, first_of_fresh_keys, returning_keys
 from effortmap.streaming.landing import FEED, Landing
 
 
@@ -29,9 +33,9 @@ class StreamJob(ABC):
     def seed(self, occurrences: DataFrame) -> None:
         """Take note, once, of the records stored before the stream began, if they matter."""
 
+    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations ahead of :meth:`apply`."""
-        return stream
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -47,6 +51,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at intervals of ``every``, or until nothing is left."""
+        keep_stream_state_on_disk(self.spark)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
@@ -57,12 +62,47 @@ class StreamJob(ABC):
             .start()
         )
 
-    def follow(self, folder: str, every: str | None = None) -> None:
-        """Process what is new in a landing folder and stop, or with ``every`` keep watching."""
-        self.start(self.landing.stream(self.spark, folder), every).awaitTermination()
+    def follow(self, folder: str, every: str | None = None, admit: Column | None = None) -> None:
+        """Process what is new in a landing folder and stop, or with ``every`` keep watching.
+
+        With ``admit``, only the rows that meet this condition count.
+        """
+        stream = self.landing.stream(self.spark, folder)
+        self.start(stream if admit is None else stream.filter(admit), every).awaitTermination()
 
     def _log(self, name: str, schema: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.root}/{name}", schema)
 
     def _snapshot(self, name: str, schema: str) -> Snapshot:
         return Snapshot(self.spark, f"{self.root}/{name}", schema)
+
+
+class OncePerKeyJob(StreamJob):
+    """A job that takes only the first message of each key, and none of a key in ``known_keys``.
+
+    Those keys enter the stream's state once, so a micro-batch costs in proportion to its own size.
+    A key that has passed is never taken back: where its messages differ, land them in order.
+    """
+
+    key_schema: str
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.keys = StructType.fromDDL(self.key_schema).names
+        self.known_keys = self._log("known_keys", self.key_schema)
+
+    @abstractmethod
+    def select(self, stream: DataFrame) -> DataFrame:
+        """The messages that may count, with their keys and order of arrival."""
+
+    @abstractmethod
+    def add(self, firsts: DataFrame, batch: int) -> None:
+        """Write the effect of one micro-batch's first messages."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        messages = self.select(stream)
+        returning = returning_keys(messages.select(*self.keys), self.known_keys.stream())
+        return messages.unionByName(returning, allowMissingColumns=True)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.add(checkpoint(first_of_fresh_keys(rows, self.keys, ARRIVAL_ORDER)), batch)

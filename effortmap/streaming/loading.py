@@ -3,64 +3,107 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from effortmap.incremental.versions import VersionedTable, as_versions
 from effortmap.ingest.store import RawStore
 from effortmap.models.cleaning import enrich_where_valid
+from effortmap.sources.documents import ID_FIELD
+from effortmap.sources.editions import Editions
+from effortmap.sources.pages import page_ids
 from effortmap.sources.schemas import RECORD_COLUMNS
+from effortmap.sources.scratch import WorkingCopy
 from effortmap.sources.warehouse import Warehouse
+from effortmap.streaming.arrivals import returning_keys
 from effortmap.streaming.job import StreamJob
 from effortmap.streaming.landing import PAGES
 
+SILVER = "streams.silver"
+SILVER_DELETIONS = "streams.silver_deletions"
+
 
 class PageLoader(StreamJob):
-    """Load pages as they land. The raw store itself remembers every id, for however long."""
+    """Load pages as they land, inserting each id once however much later it returns.
+
+    The stream's state remembers the ids, so a micro-batch does not scan the store. What other jobs
+    have stored enters the state once, when the stream next starts.
+    """
 
     name = "load_pages"
     landing = PAGES
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, id_field: str = ID_FIELD):
         super().__init__(warehouse)
-        self.store = RawStore(warehouse)
+        self.store = RawStore(warehouse, id_field)
+        self.known_keys = self._log("known_keys", "occurrence_id string")
+        self._reached = Editions(self.spark, f"{self.root}/reached")
 
     def seed(self, occurrences: DataFrame) -> None:
         self.store.seed(occurrences)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        upcoming, noted = self.store.next_batch(), max(self.known_keys.batches(), default=0)
+        if self.store.batches():
+            self.known_keys.write(upcoming, self.store.ids_since(noted))
+        self._reached.note(0, next_batch=upcoming)
+        return super().start(stream, every)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        ids = page_ids(stream, self.store.id_field).selectExpr("explode(ids) AS occurrence_id")
+        returning = returning_keys(ids.dropna(), self.known_keys.stream())
+        return stream.unionByName(returning, allowMissingColumns=True)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """A load skips what is stored, so a repeated batch is harmless without its number."""
-        self.store.load(rows)
+        """A replay finds its own first attempt among what was stored since the batch before."""
+        recent = self.store.ids_since(self._reached.latest(before=batch).notes["next_batch"])
+        with WorkingCopy(rows) as arrived:
+            known = arrived.filter("is_returning").select("occurrence_id").union(recent)
+            pages = arrived.filter("is_returning IS NULL").drop("is_returning", "occurrence_id")
+            self.store.load(pages, known)
+        self._reached.note(batch, next_batch=self.store.next_batch())
 
     def result(self) -> DataFrame:
         return self.store.read_loaded().selectExpr(*RECORD_COLUMNS, "page_id")
 
 
 class SilverUpserter(StreamJob):
-    """Keep each occurrence's latest message in a silver table while that message is valid.
+    """Keep each occurrence's latest message in ``streams.silver`` while that message is valid.
 
-    An invalid message is merged too, without a cell, and so marks its id as deleted. The mark
-    keeps an older valid message that arrives later from bringing the row back.
+    An invalid message moves its id to ``streams.silver_deletions``, which keeps an older valid
+    message that arrives later from bringing the row back. Both are in the catalog, and show every
+    batch as soon as it is written.
     """
 
     name = "silver_upsert"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
+        self.warehouse = warehouse
         self.table = VersionedTable(
             warehouse,
-            "streams.silver",
+            "streams.message_versions",
             "occurrence_id string, species string, latitude double, longitude double, year int,"
             " month int, grid_cell string, country_clean string, hemisphere string,"
             " observer_key string",
         )
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        if not self.warehouse.has(SILVER):
+            self._publish()
+        return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return enrich_where_valid(as_versions(stream)).select(*self.table.columns)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.table.merge(batch, rows)
+        self._publish()
 
     def result(self) -> DataFrame:
-        live = self.table.read().filter("grid_cell IS NOT NULL")
-        return live.selectExpr(
-            "occurrence_id", "message_id", "* EXCEPT (occurrence_id, message_id, version_at)"
-        )
+        return self.warehouse.read(SILVER)
+
+    def _publish(self) -> None:
+        version = "occurrence_id, message_id, version_at"
+        live = f"occurrence_id, message_id, * EXCEPT ({version})"
+        self.table.publish(SILVER_DELETIONS, version, "grid_cell IS NULL")
+        self.table.publish(SILVER, live, "grid_cell IS NOT NULL")

@@ -1,7 +1,7 @@
 """Streams that report and alert as records come in.
 
-They go by the first message of an id or of a species in a cell. What the stream has seen lives
-in Spark's state store, so a batch costs no more as the stream grows older.
+They go by the first message of an id or of a species in a cell. What was stored beforehand and
+what the stream has seen live in Spark's state store, so a batch costs no more as either grows.
 """
 
 from __future__ import annotations
@@ -13,25 +13,25 @@ from pyspark.sql import functions as F
 
 from effortmap.functions.categories import FIXED_CUTS, bias_category
 from effortmap.models.cleaning import silver, valid_records
-from effortmap.operators.dedup import first_of_new_keys, number_first
+from effortmap.operators.dedup import number_first
 from effortmap.operators.distribution import with_standing
-from effortmap.operators.lineage import checkpoint
 from effortmap.operators.parallel import in_parallel
 from effortmap.operators.tallies import add_up
 from effortmap.sources.warehouse import Warehouse
-from effortmap.streaming.arrivals import ARRIVAL_ORDER, first_arrivals
-from effortmap.streaming.job import StreamJob
+from effortmap.streaming.arrivals import ARRIVAL_ORDER
+from effortmap.streaming.job import OncePerKeyJob
 
 _PAIR = ("grid_cell", "species")
 
 
-class BiasReporter(StreamJob):
+class BiasReporter(OncePerKeyJob):
     """Publish the per-cell bias report anew after every batch, from running tallies.
 
     Each occurrence counts once, by its first valid message.
     """
 
     name = "bias_report"
+    key_schema = "occurrence_id string"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -42,11 +42,11 @@ class BiasReporter(StreamJob):
             " sampling_zscore double, undersampled_rank bigint, bias_category string",
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(_sightings(stream), ["occurrence_id"])
+    def select(self, stream: DataFrame) -> DataFrame:
+        return _sightings(stream)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        added = checkpoint(rows.groupBy(*_PAIR).count())
+    def add(self, firsts: DataFrame, batch: int) -> None:
+        added = firsts.groupBy(*_PAIR).count()
         self.tallies.write(batch, add_up(self.tallies.read_before(batch), added))
         cells = (
             self.tallies.read()
@@ -60,18 +60,18 @@ class BiasReporter(StreamJob):
         return self.report.read()
 
 
-class ThresholdAlerter(StreamJob):
+class ThresholdAlerter(OncePerKeyJob):
     """Alert on the very message that lifts a cell's count over a category's upper bound.
 
     Each occurrence counts once, by its first valid message, unless it was stored beforehand.
     """
 
     name = "threshold_alerts"
+    key_schema = "occurrence_id string"
 
     def __init__(self, warehouse: Warehouse, cuts: Sequence[int] = FIXED_CUTS):
         super().__init__(warehouse)
         self.cuts = tuple(cuts)
-        self.stored_ids = self._snapshot("stored_ids", "occurrence_id string")
         self.counts = self._snapshot("counts", "grid_cell string, count bigint")
         self.alerts = self._log(
             "alerts",
@@ -83,23 +83,19 @@ class ThresholdAlerter(StreamJob):
         """Start each cell at its clean rows, and never count a stored id again."""
         in_parallel(
             self.spark,
-            lambda: self.stored_ids.write(0, occurrences.select("occurrence_id")),
+            lambda: self.known_keys.write(0, occurrences.select("occurrence_id").distinct()),
             lambda: self.counts.write(0, silver(occurrences).groupBy("grid_cell").count()),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(_sightings(stream).drop("species"), ["occurrence_id"])
+    def select(self, stream: DataFrame) -> DataFrame:
+        return _sightings(stream).drop("species")
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        stored = self.stored_ids.read()
-        added = checkpoint(
-            first_of_new_keys(checkpoint(rows), stored, ["occurrence_id"], ARRIVAL_ORDER)
-        )
+    def add(self, firsts: DataFrame, batch: int) -> None:
         before = self.counts.read_before(batch)
         in_parallel(
             self.spark,
-            lambda: self.alerts.write(batch, self._crossings(before, added)),
-            lambda: self.counts.write(batch, add_up(before, added.groupBy("grid_cell").count())),
+            lambda: self.alerts.write(batch, self._crossings(before, firsts)),
+            lambda: self.counts.write(batch, add_up(before, firsts.groupBy("grid_cell").count())),
         )
 
     def result(self) -> DataFrame:
@@ -122,14 +118,15 @@ class ThresholdAlerter(StreamJob):
         )
 
 
-class FirstSightingAnnouncer(StreamJob):
+class FirstSightingAnnouncer(OncePerKeyJob):
     """Announce, once, each species that is reported from a cell where it was never known."""
 
     name = "first_sightings"
+    key_schema = "grid_cell string, species string"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.known = self._snapshot("known", "grid_cell string, species string")
+        self.known_cells = self._snapshot("known_cells", "grid_cell string")
         self.announced = self._log(
             "announced",
             "grid_cell string, species string, message_id bigint, occurrence_id string,"
@@ -138,15 +135,14 @@ class FirstSightingAnnouncer(StreamJob):
 
     def seed(self, occurrences: DataFrame) -> None:
         """Note the species that the clean rows already show in each cell."""
-        self.known.write(0, silver(occurrences).select(*_PAIR).distinct())
+        self.known_keys.write(0, silver(occurrences).select(*_PAIR).distinct())
+        self.known_cells.write(0, self.known_keys.read().select("grid_cell").distinct())
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(_sightings(stream), _PAIR)
+    def select(self, stream: DataFrame) -> DataFrame:
+        return _sightings(stream)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        known = self.known.read()
-        known_cells = known.selectExpr("grid_cell", "false AS new_cell").distinct()
-        firsts = first_of_new_keys(checkpoint(rows), known, _PAIR, ARRIVAL_ORDER)
+    def add(self, firsts: DataFrame, batch: int) -> None:
+        known_cells = self.known_cells.read().withColumn("new_cell", F.lit(False))
         self.announced.write(
             batch, firsts.join(known_cells, "grid_cell", "left").fillna({"new_cell": True})
         )

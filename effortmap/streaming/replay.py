@@ -6,16 +6,16 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from effortmap.sources.scratch import new_folder
+from effortmap.sources.scratch import WorkingFolder
 from effortmap.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> DataFrame:
     """Land all rows in order of arrival, restart the job for each delivery, and give its result."""
-    folder = new_folder(job.spark, "landing")
-    for delivery in split_by_arrival(rows, job.landing.arrival_column, deliveries):
-        job.landing.land(delivery, folder)
-        job.follow(folder)
+    with WorkingFolder(job.spark, "landing") as folder:
+        for delivery in split_by_arrival(rows, job.landing.arrival_column, deliveries):
+            job.landing.land(delivery, folder)
+            job.follow(folder)
     return job.result()
 
 

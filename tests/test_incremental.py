@@ -3,7 +3,7 @@
 import pytest
 
 from effortmap.incremental.cells import CellMetrics
-from effortmap.incremental.records import CurrentRecords
+from effortmap.incremental.records import CURRENT_RECORDS, CurrentRecords
 from effortmap.incremental.versions import VersionedTable
 from tests.comparison import rows_of
 from tests.rows import at, frame, message, record, table
@@ -39,7 +39,7 @@ def test_catching_up_goes_on_after_the_last_merged_week(spark, warehouse, monkey
     stopped = CurrentRecords(warehouse)
     stopped.seed(table(spark, "occurrences", [record("one"), record("two")]))
     merge = stopped.table.merge
-    monkeypatch.setattr(stopped.table, "merge", lambda n, rows: stop() if n > 1 else merge(n, rows))
+    monkeypatch.setattr(stopped.table, "merge", lambda n, *x: stop() if n > 1 else merge(n, *x))
     with pytest.raises(OSError):
         stopped.catch_up(feed)
 
@@ -51,6 +51,16 @@ def test_catching_up_goes_on_after_the_last_merged_week(spark, warehouse, monkey
     assert rows_of(records.table.read(), "occurrence_id", "message_id") == [("one", 2), ("two", 9)]
 
 
+def test_extracts_of_equal_size_from_one_week_are_both_merged(spark, warehouse):
+    records = CurrentRecords(warehouse)
+    records.seed(table(spark, "occurrences", [record("m1")]))
+    for number in (1, 2):
+        extract = table(spark, "occurrence_feed", [message(number)])
+        assert records.catch_up(extract) == {"2026-06-21": 1}
+    by_name = spark.table(warehouse.catalog_name(CURRENT_RECORDS))
+    assert rows_of(by_name, "occurrence_id", "message_id") == [("m1", 1), ("m2", 2)]
+
+
 def test_cell_metrics_follow_moves_even_across_a_stop(spark, warehouse, monkeypatch):
     def feed(*messages):
         return table(spark, "occurrence_feed", messages)

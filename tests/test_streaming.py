@@ -6,20 +6,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from effortmap.catalog import STREAM_JOBS
+from effortmap.quality.checks import count_violations
+from effortmap.quality.suite import WAREHOUSE_CHECKS
 from effortmap.sources.tables import read_table
 from effortmap.sources.warehouse import Warehouse
 from effortmap.sql import standalone_sql
 from effortmap.streaming.activity import Sessioniser, WindowCounter
-from effortmap.streaming.loading import SilverUpserter
-from effortmap.streaming.monitoring import BiasReporter
+from effortmap.streaming.loading import SILVER, SILVER_DELETIONS, PageLoader, SilverUpserter
+from effortmap.streaming.monitoring import BiasReporter, ThresholdAlerter
 from effortmap.streaming.replay import split_by_arrival
-from tests.comparison import assert_same_table, rows_of, run_sql
-from tests.rows import at, message, table
+from tests.comparison import assert_same_table, files_under, rows_of, run_sql
+from tests.rows import at, message, page, record, table
 
 
 def deliver(job, *messages):
     """Land messages beside the job's tables, and let it process them."""
-    job.landing.land(table(job.spark, "occurrence_feed", messages), f"{job.root}/landing")
+    job.landing.land(table(job.spark, job.landing.table, messages), f"{job.root}/landing")
     job.follow(f"{job.root}/landing")
 
 
@@ -70,7 +72,7 @@ def test_replayed_batch_and_redelivered_rows_count_once(restarts, name):
 
 @pytest.mark.parametrize("kind", [SilverUpserter, WindowCounter, Sessioniser])
 def test_archive_may_land_backward(spark, odd_dir, warehouse, kind):
-    job = kind(warehouse) if kind is SilverUpserter else kind(warehouse, horizon_days=None)
+    job = kind(warehouse)
     feed = read_table(spark, odd_dir, "occurrence_feed")
     for delivery in reversed(split_by_arrival(feed, "received_at", 3)):
         job.landing.land(delivery, f"{job.root}/landing")
@@ -120,15 +122,65 @@ def test_late_messages_are_kept_whole_and_once(spark, warehouse):
     assert rows_of(job.result(), "on_time", "late") == [(1, 1)] * 7
 
 
-def test_delayed_message_joins_two_sessions_which_later_close(warehouse):
-    def seen(number, day, arrives):
-        return message(number, last_interpreted=at(day), received_at=at(arrives))
+def seen(number, day, arrives):
+    return message(number, last_interpreted=at(day), received_at=at(arrives))
 
-    job = Sessioniser(warehouse, horizon_days=5)
-    deliver(job, seen(1, 0, 0), seen(2, 2, 2))
-    assert job.result().count() == 2
-    deliver(job, seen(3, 1, 3), seen(4, 40, 40))
-    deliver(job, seen(5, 41, 41))
+
+def test_message_joins_two_sessions_however_late_it_lands(warehouse):
+    job = Sessioniser(warehouse)
+    deliver(job, seen(1, 0, 0), seen(2, 2, 2), seen(4, 50, 50))
+    deliver(job, seen(5, 51, 51))
+    assert job.result().count() == 3
+    deliver(job, seen(3, 1, 3), seen(1, 0, 0))
     sessions = rows_of(job.result(), "session_start", "session_end", "messages")
-    assert sessions == [(at(0), at(2), 3), (at(40), at(41), 2)]
-    assert rows_of(job.open_spans.read(), "start") == [(at(40),)]
+    assert sessions == [(at(0), at(2), 3), (at(50), at(51), 2)]
+
+
+def test_silver_in_the_catalog_follows_inserts_updates_and_deletes(spark, warehouse):
+    def shown(name, *columns):
+        return rows_of(spark.table(warehouse.catalog_name(name)), "occurrence_id", *columns)
+
+    job = SilverUpserter(warehouse)
+    deliver(job, message(1, "a"), message(2, "b"))
+    assert shown(SILVER, "grid_cell") == [("a", "50_10"), ("b", "50_10")]
+    deliver(job, message(3, "a", latitude=1.0))
+    assert shown(SILVER, "grid_cell") == [("a", "0_10"), ("b", "50_10")]
+    job.table.compact_after = 3
+    deliver(job, message(4, "b", species=None))
+    assert (shown(SILVER, "grid_cell"), shown(SILVER_DELETIONS)) == ([("a", "0_10")], [("b",)])
+
+    checks = [check for check in WAREHOUSE_CHECKS if check.model == "silver_build"]
+    silver = {"silver_build": spark.table(warehouse.catalog_name(SILVER))}
+    assert list(count_violations(checks, silver).values()) == [0] * 7
+
+
+def spoil_files_under(*folders):
+    """Corrupt stored files on purpose, so that any further read of them fails."""
+    for folder in folders:
+        for file in files_under(folder):
+            file.write_text("unreadable")
+
+
+def test_later_batches_do_not_read_the_seeded_ids_again(spark, warehouse):
+    job = ThresholdAlerter(warehouse, cuts=(1, 2, 3))
+    job.seed(table(spark, "occurrences", [record("stored")]))
+    deliver(job, message(1))
+    spoil_files_under(job.known_keys.path)
+    deliver(job, message(2, "stored"), message(3))
+    assert rows_of(job.result(), "threshold", "message_id") == [(1, 1), (2, 3)]
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_page_stream_knows_seeded_and_loaded_ids_without_scanning_the_store(spark, warehouse):
+    def holding(number, *ids):
+        return page(number, [{"key": occurrence_id} for occurrence_id in ids])
+
+    job = PageLoader(warehouse, id_field="key")
+    job.seed(table(spark, "occurrences", [record("seeded")]))
+    deliver(job, holding(1, "first"))
+    job.store.load(table(spark, "harvest_pages", [holding(2, "loaded")]))
+    spoil_files_under(job.known_keys.path, f"{job.store.records.path}/batch=0")
+    deliver(job, holding(3, "seeded", "first", "second"))
+    deliver(job, holding(4, "loaded", "third"))
+    expected = [(1, "first"), (2, "loaded"), (3, "second"), (4, "third")]
+    assert rows_of(job.result(), "page_id", "occurrence_id") == expected
