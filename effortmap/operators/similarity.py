@@ -1,110 +1,126 @@
-"""For each set, a nearly most similar other set by Jaccard similarity.
+"""For each set, a nearly most similar other set by Jaccard similarity, at a fixed cost per set.
 
-Sorting by MinHash signatures puts similar sets next to each other, which gives every set a good
-partner at linear cost. An exact search then looks only for partners that beat it by more than
-the tolerance. Groups of near copies, the costly case of any exact search, have no need of it.
+Banded MinHash brings similar sets into one bucket, where further hashes sort them and only
+neighbours are paired. The signatures estimate those pairs, and each set keeps its best few. The
+neighbours of its neighbours then get their turn (Dong, Charikar and Li, WWW 2011), and only the
+final few are scored exactly. No step gathers a set's tokens or pairs all members of a bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from effortmap.operators.joins import join_lookup
+from effortmap.operators.dedup import first_per_key
+from effortmap.operators.joins import join_lookup, salted_join
 from effortmap.operators.lineage import checkpoint
-from effortmap.session import shuffle_partitions
+from effortmap.session import rows_per_task, shuffle_partitions
 
-_HASHES = 16
+_HASHES = 256
 _SORT_DEPTH = 5
-_SETS_PER_BLOCK = 256
-_SLACK = 1e-9
+_BESIDE = 2
+_KEPT = 8
 
+# A sketch keeps four bits of each hash, sixteen to a word.
+_SKETCH = f"""transform(sequence(0, {_HASHES // 16 - 1}), word ->
+    aggregate(slice(signature, 16 * word + 1, 16), 0L, (bits, hash) -> bits << 4 | hash & 15))"""
+_DIFFERING = " + ".join(
+    f"bit_count(({x} | {x} >> 1 | {x} >> 2 | {x} >> 3) & {int('1' * 16, 16)})"
+    for x in (f"(sketch[{word}] ^ other[{word}])" for word in range(_HASHES // 16))
+)
 
-def nearest_sets(members: DataFrame, sure_from: float, tolerance: float) -> DataFrame:
+
+def nearest_sets(members: DataFrame) -> DataFrame:
     """Give each ``set_id`` a ``match_id`` and their exact ``similarity``.
 
-    ``members`` holds the distinct pairs of ``set_id`` and a 64-bit ``token``, and is read twice.
-    Wherever the best possible similarity reaches ``sure_from``, the match is certain to lie
-    within ``tolerance`` of it. Other sets get the best partner that turned up, if any did.
+    ``members`` holds the distinct pairs of ``set_id`` and a 64-bit ``token``, and should be stored.
+    A set that is like no other may get no row.
     """
-    frequency = members.groupBy("token").agg(F.expr("count(*) AS holders"))
-    hashes = ", ".join(f"min(xxhash64({seed}, token))" for seed in range(_HASHES))
-    sets = checkpoint(
-        join_lookup(members, frequency, ["token"])
+    sets = checkpoint(signatures(members))
+    pairs = candidates(sets).groupBy("set_id").agg(F.expr("collect_list(match_id) AS partners"))
+    probes = join_lookup(members, pairs, ["set_id"]).selectExpr(
+        "set_id", "explode(partners) AS match_id", "token"
+    )
+    held = members.selectExpr("set_id AS match_id", "token")
+    shared = salted_join(probes, held, ["match_id", "token"]).groupBy("set_id", "match_id").count()
+    sized = shared.join(sets.select("set_id", "size"), "set_id")
+    return (
+        join_lookup(sized, sets.selectExpr("set_id AS match_id", "size AS match_size"), ["match_id"])
+        .withColumn("similarity", F.expr("count / (size + match_size - count)"))
         .groupBy("set_id")
         .agg(
-            F.expr("sort_array(collect_list(struct(holders, token))) AS rarest_first"),
-            F.expr(f"array({hashes}) AS signature"),
+            F.expr("min_by(match_id, struct(-similarity, match_id)) AS match_id"),
+            F.expr("max(similarity) AS similarity"),
         )
     )
-    guesses = checkpoint(_best(_score(_signature_neighbours(sets), sets)))
-    goals = sets.join(guesses, "set_id", "left").withColumn(
-        "goal", F.expr(f"greatest(similarity + {tolerance}D, {sure_from}D) - {_SLACK}D")
-    )
-    return _best(guesses.unionByName(_score(_could_reach_goal(goals, sets, sure_from), sets)))
 
 
-def _signature_neighbours(sets: DataFrame) -> DataFrame:
-    """Pairs that are adjacent when sorted by some stretch of the signature."""
-    order = "OVER (PARTITION BY start, stretch[0] ORDER BY stretch, set_id)"
+def signatures(members: DataFrame) -> DataFrame:
+    """Each set's ``size``, its MinHash ``signature`` and the ``sketch`` of that."""
     return (
-        sets.selectExpr("set_id", "signature", f"explode(sequence(1, {_HASHES})) AS start")
-        .withColumn("stretch", F.expr(f"slice(signature || signature, start, {_SORT_DEPTH})"))
-        .selectExpr("set_id", f"array(lag(set_id) {order}, lead(set_id) {order}) AS beside")
-        .selectExpr("set_id", "explode(array_compact(beside)) AS match_id")
+        members.withColumn("seed", F.expr(f"explode(sequence(1, {_HASHES}))"))
+        .groupBy("set_id", "seed")
+        .agg(F.expr("min(xxhash64(seed, token)) AS hash"), F.expr("count(*) AS size"))
+        .groupBy("set_id")
+        .agg(
+            F.expr("max(size) AS size"),
+            F.expr("sort_array(collect_list(struct(seed, hash))).hash AS signature"),
+        )
+        .withColumn("sketch", F.expr(_SKETCH))
     )
 
 
-def _could_reach_goal(goals: DataFrame, sets: DataFrame, lowest_goal: float) -> DataFrame:
-    """A superset of the pairs whose similarity reaches the first set's ``goal``.
-
-    Such a pair shares one of the rarest tokens of both sets, and from the first shared token on,
-    both must have enough tokens left (prefix and positional filtering; Xiao et al., WWW 2008).
-    The holders of a token are cut into blocks, so that a common token is spread over many tasks.
-    """
-
-    def prefixes(side: DataFrame, goal: str) -> DataFrame:
-        return (
-            side.selectExpr("*", "size(rarest_first) AS size", "posexplode(rarest_first)")
-            .selectExpr("*", "col.token", "size - pos AS left")
-            .filter(f"left >= {goal} * size")
-            .withColumn("blocks", F.expr(f"ceil(col.holders / {_SETS_PER_BLOCK})"))
-        )
-
-    probes = prefixes(goals, "goal").selectExpr(
-        "token", "explode(sequence(0, blocks - 1)) AS block", "set_id", "size", "left", "goal"
-    )
-    postings = prefixes(sets, f"{lowest_goal - _SLACK}D").selectExpr(
-        "token",
-        "pmod(xxhash64(set_id), blocks) AS block",
-        "set_id AS match_id",
-        "size AS match_size",
-        "left AS match_left",
+def candidates(sets: DataFrame) -> DataFrame:
+    """The few pairs of ``set_id`` and ``match_id`` per set that are worth an exact score."""
+    near = checkpoint(_most_alike(band_neighbours(sets)))
+    onward = near.groupBy(F.col("set_id").alias("match_id")).agg(
+        F.expr("collect_list(match_id) AS further")
     )
-    spread = probes.repartition(shuffle_partitions(sets.sparkSession), "token", "block")
-    return (
-        spread.join(postings, ["token", "block"])
+    sketches = sets.select("set_id", "sketch")
+    second = (
+        join_lookup(near, onward, ["match_id"])
+        .selectExpr("set_id", "explode(array_append(further, match_id)) AS match_id")
         .filter("set_id != match_id")
-        .filter("least(left, match_left) * (1 + goal) >= goal * (size + match_size)")
-        .select("set_id", "match_id")
+        .distinct()
+        .join(sketches, "set_id")
     )
+    return _most_alike(join_lookup(second, sketches.toDF("match_id", "other"), ["match_id"]))
 
 
-def _score(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The exact similarity of each distinct pair."""
-    tokens = sets.select("set_id", "rarest_first.token")
-    with_own = join_lookup(pairs.distinct(), tokens.toDF("set_id", "own"), ["set_id"])
-    return (
-        join_lookup(with_own, tokens.toDF("match_id", "other"), ["match_id"])
-        .withColumn("shared", F.expr("size(array_intersect(own, other))"))
+def band_neighbours(sets: DataFrame) -> DataFrame:
+    """Sets that stand close together in the bucket of a band of two hashes, with both sketches.
+
+    There are at most ``_BESIDE`` pairs per set and band. A bucket too large for a task is split.
+    """
+    banded = (
+        sets.repartition(shuffle_partitions(sets.sparkSession), "set_id")
+        .withColumn("band", F.expr(f"explode(sequence(0, {_HASHES - _SORT_DEPTH}, 2))"))
         .selectExpr(
-            "set_id", "match_id", "shared / (size(own) + size(other) - shared) AS similarity"
+            "set_id",
+            "sketch",
+            "xxhash64(band, signature[band], signature[band + 1]) AS bucket",
+            *(f"signature[band + {depth}] AS hash_{depth}" for depth in range(2, _SORT_DEPTH)),
+            "xxhash64(band, set_id) AS tie",
         )
     )
+    parts = F.expr(f"ceil(count(*) / {rows_per_task(sets.sparkSession)}) AS parts")
+    hot = banded.groupBy("bucket").agg(parts).filter("parts > 1")
+    order = [name for name in banded.columns if name.startswith("hash_")]
+    in_order = Window.partitionBy("bucket", "part").orderBy(*order, "tie")
+    partner = F.expr("struct(set_id AS match_id, sketch AS other)")
+    beside = F.array(*(F.lead(partner, step + 1).over(in_order) for step in range(_BESIDE)))
+    return (
+        join_lookup(banded, hot, ["bucket"], "left")
+        .withColumn("part", F.expr("pmod(tie, coalesce(parts, 1))"))
+        .withColumn("beside", beside)
+        .selectExpr("set_id", "sketch", "inline(array_compact(beside))")
+    )
 
 
-def _best(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("set_id").agg(
-        F.expr("min_by(match_id, struct(-similarity, match_id)) AS match_id"),
-        F.expr("max(similarity) AS similarity"),
+def _most_alike(pairs: DataFrame) -> DataFrame:
+    """For each set on either side of the pairs, the partners whose sketches differ least."""
+    both_ways = pairs.selectExpr("set_id", "match_id", f"{_DIFFERING} AS differing").selectExpr(
+        "stack(2, set_id, match_id, match_id, set_id) AS (set_id, match_id)", "differing"
     )
+    order = ["differing", "xxhash64(set_id, match_id)"]
+    return first_per_key(both_ways.distinct(), ["set_id"], order, _KEPT).drop("differing")

@@ -3,24 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from effortmap.operators.joins import join_lookup
 from effortmap.operators.lineage import checkpoint
 from effortmap.operators.similarity import nearest_sets
+from effortmap.session import shuffle_partitions
 from effortmap.spatial.degree_grid import on_degree_grid
 
+_TASKS_PER_CELL = 2
 
-def similar_cells(
-    clean: DataFrame,
-    min_species: int = 10,
-    min_similarity: float = 0.2,
-    sure_from: float = 0.3,
-    tolerance: float = 0.05,
-) -> DataFrame:
+
+def similar_cells(clean: DataFrame, min_species: int = 10, min_similarity: float = 0.2) -> DataFrame:
     """For one-degree cells with enough species, another such cell with a very similar list.
 
-    If the best possible Jaccard similarity reaches ``sure_from``, the match is within
-    ``tolerance`` of it. Matches under ``min_similarity`` are not reported.
+    The Jaccard similarity is exact, and the match is nearly always the best or close to it.
+    Matches under ``min_similarity`` are not reported.
     """
     members = checkpoint(
         on_degree_grid(clean)
@@ -28,7 +26,10 @@ def similar_cells(
         .distinct()
     )
     rich = members.groupBy("set_id").count().filter(f"count >= {min_species}")
-    matches = nearest_sets(join_lookup(members, rich, ["set_id"], "semi"), sure_from, tolerance)
+    spread = join_lookup(members, rich, ["set_id"], "semi").repartition(
+        shuffle_partitions(clean.sparkSession), "set_id", F.expr(f"pmod(token, {_TASKS_PER_CELL})")
+    )
+    matches = nearest_sets(checkpoint(spread))
     return matches.filter(f"similarity >= {min_similarity}D").selectExpr(
         "int(set_id div 360) - 90 AS lat_bin",
         "set_id % 360 - 180 AS lon_bin",

@@ -1,11 +1,16 @@
 """The approximate reports stay within their stated error of the exact answers."""
 
+import random
+
+import numpy as np
 import pytest
 
+from effortmap.operators import similarity as sets
+from effortmap.operators.lineage import checkpoint
 from effortmap.sketches import queries, summaries
 from effortmap.sources.warehouse import Warehouse
 from tests.comparison import rows_of, sql_rows
-from tests.rows import clean, numbered
+from tests.rows import clean, frame, numbered
 
 PLACED = """(SELECT *, unnest([continent, 'World']) AS region
              FROM silver_build JOIN cell_continents USING (grid_cell))"""
@@ -136,7 +141,31 @@ def test_similar_cells_against_all_pairs(spark, data_dir):
         assert best < 0.3 or scores[cell] >= best - 0.05
 
 
-def test_cells_with_the_same_list_match_each_other(spark):
+def shared_pool(spark, size):
+    """Sets of a random quarter of 160 tokens, in pairs that have half of them in common."""
+    chance, held = random.Random(size), np.zeros((size, 160), int)
+    for first in range(0, size, 2):
+        tokens = chance.sample(range(160), 60)
+        held[first, tokens[:40]] = held[first + 1, tokens[20:]] = 1
+    members = frame(spark, "set_id bigint, token bigint", map(tuple, np.argwhere(held).tolist()))
+    return held, members.repartition(4, "set_id")
+
+
+def test_best_matches_are_found_in_a_shared_pool(spark):
+    held, members = shared_pool(spark, 1000)
+    shared = held @ held.T - 40 * np.eye(len(held))
+    best = (shared / (80 - shared)).max(axis=1)
+    close = [score >= best[n] - 0.05 for n, _, score in rows_of(sets.nearest_sets(members))]
+    assert sum(close) >= 0.9 * len(held)
+
+
+def test_twice_the_sets_make_about_twice_the_pairs(spark):
+    small, large = (checkpoint(sets.signatures(shared_pool(spark, n)[1])) for n in (1000, 2000))
+    for pairs in (sets.band_neighbours, sets.candidates):
+        assert pairs(large).count() <= 2.4 * pairs(small).count()
+
+
+def test_cells_with_the_same_list_match_each_other(spark, either_size):
     records = numbered(
         {"longitude": cell + 0.5, "species": f"Avis {n}"} for cell in range(150) for n in range(10)
     )
