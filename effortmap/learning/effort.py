@@ -33,7 +33,8 @@ def expected_effort(clean: DataFrame, settlements: DataFrame) -> Evaluated:
 
     Folds are blocks of five degrees, so that neighbouring cells rarely vouch for each other. Each
     cell is predicted by a model trained on the other folds. A large negative residual marks a
-    cell that is sampled far below what its population suggests.
+    cell that is sampled far below what its population suggests. With under two folds nothing can be
+    learnt: all predictions are 0, and the result says that it is not ``fitted``.
     """
     inhabited = (
         on_degree_grid(settlements)
@@ -53,7 +54,8 @@ def expected_effort(clean: DataFrame, settlements: DataFrame) -> Evaluated:
         ),
         folds="collect_set(fold)",
     )
-    if len(present["folds"]) < 2:
+    fitted = len(present["folds"]) > 1
+    if not fitted:
         predicted = cells.withColumn("prediction", F.lit(0.0))
     else:
         fits = (partial(_predict_fold, cells, fold) for fold in present["folds"])
@@ -69,7 +71,7 @@ def expected_effort(clean: DataFrame, settlements: DataFrame) -> Evaluated:
         model="avg(residual * residual)",
         mean_only="var_pop(predicted + residual)",
     )
-    return Evaluated(predictions, "mean squared error", errors["model"], errors["mean_only"])
+    return Evaluated(predictions, "mean squared error", errors["model"], errors["mean_only"], fitted)
 
 
 def _predict_fold(cells: DataFrame, fold: int) -> DataFrame:

@@ -14,15 +14,19 @@ log = logging.getLogger(__name__)
 class Evaluated:
     """A model's predictions, and its held-out ``metric`` beside that of a naive baseline.
 
-    The scores are None if there was nothing to test on.
+    The scores are None if there was nothing to test on. If there was nothing to learn from either,
+    ``fitted`` is false and the predictions are placeholders.
     """
 
     predictions: DataFrame
     metric: str
     score: float | None
     baseline: float | None
+    fitted: bool = True
 
     def reported(self) -> DataFrame:
         """Log the scores and return the predictions."""
+        if not self.fitted:
+            log.warning("too few rows to fit a model; the predictions are placeholders")
         log.info("held-out %s: %s (baseline: %s)", self.metric, self.score, self.baseline)
         return self.predictions

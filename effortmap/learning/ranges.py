@@ -1,179 +1,211 @@
 """Range maps that are corrected for where people happen to look.
 
-One logistic regression over all species and sampled land cells explains whether a species was
-recorded in a cell. Some of its terms describe the species and the land. The others describe
-effort: the records of all other species in the cell (a target-group background; Phillips et al.,
-2009) and the people who live there. Predicting with the same high effort everywhere removes the
-sampling bias (Warton et al., 2013).
+A species is on record in a cell if it lives there and somebody noticed (MacKenzie et al., 2002).
+The chance of being noticed follows from the cell's records of all species, a target-group measure
+of effort (Phillips et al., 2009), and from the species' share of the records where it is known. The
+chance of living there is one logistic model over all species. A cell with few records therefore
+says little against a species, and a cell with many says much.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortmap.functions import grid
 from effortmap.learning.evaluation import Evaluated
+from effortmap.operators.joins import join_lookup
 from effortmap.operators.lattice import with_cells_around
 from effortmap.operators.lineage import checkpoint, keep_and_measure
+from effortmap.operators.parallel import in_parallel
 from effortmap.session import shuffle_partitions
 from effortmap.spatial.land import land_per_grid_cell
 
 _CELL = ["lat_bin", "lon_bin"]
-_FEATURES = ("local_share", "global_share", "land_share", "effort", "access")
+_FEATURES = ("intercept", "local_range", "global_range", "land_share", "access")
 _NEIGHBOURHOOD_STEPS = 2
 
-# A neighbourhood's species mix is pulled toward the global one by this many imagined records.
+# A cell speaks for its neighbours with at most this many records, however many it has.
+_FULL_VOICE = 30
+
+# A neighbourhood is pulled toward the world by this many imagined records.
 _PRIOR_RECORDS = 5
 
-# Training rows are merged after rounding each feature to this step.
-_FEATURE_STEP = 0.25
+_RIDGE = 1.0
+_MAX_STEPS = 25
+_TOLERANCE = 0.01
 
 # Every fifth diagonal of grid cells is kept out of training.
 _HELD_OUT = f"pmod((lat_bin + lon_bin) div {grid.CELL_DEGREES}, 5) = 0"
 
 
 def presence_probabilities(
-    clean: DataFrame, shapes: DataFrame, settlements: DataFrame, effort_quantile: float = 0.95
+    clean: DataFrame, shapes: DataFrame, settlements: DataFrame, max_examples: int = 500_000
 ) -> Evaluated:
-    """For every species and every grid cell with land, its records there and a probability.
+    """For every species and every grid cell with land, its records there and three probabilities.
+
+    ``occupancy_probability`` is the model's estimate from the surroundings, with as many people in
+    every cell. ``detection_probability`` is the chance that the cell's records would show the
+    species if it lived there. ``presence_probability`` combines both with what is known: it is 1
+    where the species is on record, and elsewhere falls with the effort that failed to find it.
 
-    ``presence_probability`` is the chance that the species would be on record if the cell were
-    as well sampled as the one at ``effort_quantile`` of all sampled land cells. It does not use
-    the species' own records in the cell. The model is scored on held-out cells at their real
-    effort, against the baseline of one probability for everything.
+    The model is fitted on a systematic sample of about ``max_examples`` pairs of a species and a
+    sampled cell. Held-out cells reach neither those pairs nor their features. All their pairs score
+    the model, against the baseline of each species' share of the training cells.
     """
     pairs = checkpoint(clean.filter(grid.in_degree_grid()).groupBy(*_CELL, "species").count())
-    cells, world = keep_and_measure(
+    land, world = keep_and_measure(
         _describe_land(pairs, shapes, settlements),
-        cells="count(*)",
-        records="coalesce(sum(cell_records), 0)",
-        effort=f"coalesce(percentile(log1p(nullif(cell_records, 0)), {effort_quantile}), 0)",
-        access="coalesce(avg(access), 0)",
+        training=f"count_if(cell_records > 0 AND NOT {_HELD_OUT})",
+        access="coalesce(avg(if(cell_records > 0, access, NULL)), 0)",
+    )
+    sampled = land.filter("cell_records > 0")
+    training, everything = in_parallel(
+        clean.sparkSession,
+        lambda: _Evidence(pairs.filter(f"NOT {_HELD_OUT}")),
+        lambda: _Evidence(pairs),
     )
-    everywhere = _every_species_in_every_cell(pairs, cells, world["cells"])
-    table = _with_features(everywhere, world["records"])
-    examples, trained = keep_and_measure(
-        _merged_examples(table.filter("cell_records > 0")),
-        present="coalesce(sum(if(held_out, 0, count * label)), 0)",
-        absent="coalesce(sum(if(held_out, 0, count * (1 - label))), 0)",
+    stride = max(math.ceil(training.n_species * world["training"] / max_examples), 1)
+    examples, found = keep_and_measure(
+        training.about(sampled.filter(f"NOT {_HELD_OUT}"), pairs, stride).selectExpr(
+            *_FEATURES, "detection", "recorded"
+        ),
+        rows="count(*)",
     )
-    prevalence = f"{(trained['present'] + 1) / (trained['present'] + trained['absent'] + 2)!r}D"
-    learnable = trained["present"] and trained["absent"]
-    probability = _fit_probability(examples.filter("NOT held_out")) if learnable else prevalence
-
-    brier = (f"sum(count * pow(label - {p}, 2)) / sum(count)" for p in (probability, prevalence))
-    evenly_sampled = table.withColumns({name: F.lit(world[name]) for name in ("effort", "access")})
-    predictions = evenly_sampled.select(
-        "species",
-        grid.grid_cell().alias("grid_cell"),
-        "observations",
-        F.expr(f"{probability} AS presence_probability"),
+    occupancy = _occupancy(_fit(examples))
+
+    guesses = (f"detection * {occupancy}", "prevalence")
+    brier = (f"avg(pow(recorded - {guess}, 2))" for guess in guesses)
+    scores = training.about(sampled.filter(_HELD_OUT), pairs).selectExpr(*brier).first()
+    unnoticed = "occupancy_probability * (1 - detection)"
+    predictions = (
+        everything.about(land.withColumn("access", F.lit(world["access"])), pairs)
+        .withColumn("occupancy_probability", F.expr(occupancy))
+        .select(
+            "species",
+            grid.grid_cell().alias("grid_cell"),
+            "observations",
+            "occupancy_probability",
+            F.expr("detection AS detection_probability"),
+            F.expr(
+                f"if(observations > 0, 1, {unnoticed} / ({unnoticed} + 1 - occupancy_probability))"
+                " AS presence_probability"
+            ),
+        )
     )
-    scores = examples.filter("held_out").selectExpr(*brier).first()
-    return Evaluated(predictions, "Brier score", *scores)
+    return Evaluated(predictions, "Brier score", *scores, fitted=found["rows"] > 0)
+
+
+class _Evidence:
+    """What the counts per cell and species say about each species, near and far."""
+
+    def __init__(self, pairs: DataFrame):
+        cells, self._world = keep_and_measure(
+            pairs.groupBy(*_CELL).agg(
+                F.expr("sum(count) AS records"), F.expr(f"least(sum(count), {_FULL_VOICE}) AS voice")
+            ),
+            cells="greatest(count(*), 1)",
+            voices="coalesce(sum(voice), 1)",
+        )
+        evened = pairs.join(F.broadcast(cells), _CELL).withColumn(
+            "votes", F.expr("voice * count / records")
+        )
+        self._species, found = keep_and_measure(
+            evened.groupBy("species")
+            .agg(
+                F.expr("sum(count) / (sum(records) + 1) AS share"),
+                F.expr("sum(votes) / sum(voice) AS vote_share"),
+                F.expr(f"sum(voice) / {self._world['voices']} AS reach"),
+                F.expr(f"count(*) / {self._world['cells']} AS prevalence"),
+            )
+            .repartition(shuffle_partitions(pairs.sparkSession), "species"),
+            species="count(*)",
+        )
+        self.n_species = found["species"]
+        self._votes = checkpoint(_from_neighbours(evened, "votes", "species"))
+        self._voices = _from_neighbours(cells, "voice")
+
+    def about(self, cells: DataFrame, pairs: DataFrame, stride: int = 1) -> DataFrame:
+        """Features and ``observations`` of every species in every ``stride``-th of the cells.
+
+        The two range features estimate which part of the neighbourhood, and of the world, lies in
+        the species' range. The cell's own records are not among its neighbourhood's.
+        """
+        numbered, found = keep_and_measure(
+            cells.join(self._voices, _CELL, "left").selectExpr(
+                "*", "row_number() OVER (ORDER BY lat_bin, lon_bin) AS number"
+            ),
+            last="count(*)",
+        )
+        numbers = f"sequence(-int(pmod(xxhash64(species), {stride})), {found['last']}, {stride})"
+        table = self._species.selectExpr("*", f"explode({numbers}) AS number")
+        keys = ["species", *_CELL]
+        known = self._votes.join(pairs, keys, "full").join(F.broadcast(cells), _CELL, "semi")
+        local = f"(votes / vote_share + {_PRIOR_RECORDS} * reach) / (voice + {_PRIOR_RECORDS})"
+        return (
+            join_lookup(table.join(F.broadcast(numbered), "number"), known, keys, "left")
+            .fillna(0)
+            .selectExpr(
+                "*",
+                "count AS observations",
+                "double(count > 0) AS recorded",
+                "least(-expm1(cell_records * log1p(-share)), 0.999) AS detection",
+                "1D AS intercept",
+                f"ln(least({local}, 1)) AS local_range",
+                "ln(reach) AS global_range",
+            )
+        )
 
 
-def _spread(counts: DataFrame, *keys: str) -> DataFrame:
-    """Per cell, its ``own`` count and the distance-weighted counts ``nearby``."""
+def _from_neighbours(cells: DataFrame, amount: str, *keys: str) -> DataFrame:
+    """Per cell, the ``amount`` of the other cells around it over their squared distance."""
     return (
-        with_cells_around(counts, _NEIGHBOURHOOD_STEPS, grid.CELL_DEGREES)
+        with_cells_around(cells.select(*keys, *_CELL, amount), _NEIGHBOURHOOD_STEPS, grid.CELL_DEGREES)
+        .filter("around.distance > 0")
         .groupBy(*keys, "around.lat_bin", "around.lon_bin")
-        .agg(
-            F.expr("sum(if(around.distance = 0, count, 0)) AS own"),
-            F.expr("sum(try_divide(count, pow(around.distance, 2))) AS nearby"),
-        )
+        .agg(F.expr(f"sum({amount} / pow(around.distance, 2)) AS {amount}"))
     )
 
 
 def _describe_land(pairs: DataFrame, shapes: DataFrame, settlements: DataFrame) -> DataFrame:
-    """The at most 2,592 grid cells with land, numbered, with their records and people."""
+    """The at most 2,592 grid cells with land, with their records and people."""
     people = (
         settlements.filter(grid.in_degree_grid())
         .withColumns(grid.cell_bins())
         .groupBy(*_CELL)
         .agg(F.expr("log10(1 + sum(greatest(double(population), 0))) AS access"))
     )
-    records = _spread(pairs.groupBy(*_CELL).agg(F.expr("sum(count) AS count"))).toDF(
-        *_CELL, "cell_records", "records_nearby"
-    )
-    land = land_per_grid_cell(shapes).selectExpr(
-        "*", "row_number() OVER (ORDER BY lat_bin, lon_bin) AS number"
-    )
-    return land.join(people, _CELL, "left").join(records, _CELL, "left").fillna(0)
+    records = pairs.groupBy(*_CELL).agg(F.expr("sum(count) AS cell_records"))
+    return land_per_grid_cell(shapes).join(people, _CELL, "left").join(records, _CELL, "left").fillna(0)
 
 
-def _every_species_in_every_cell(pairs: DataFrame, cells: DataFrame, last: int) -> DataFrame:
-    """Each species' records in and near each land cell.
+def _occupancy(weights: Mapping[str, float]) -> str:
+    """The model's probability as SQL over the feature columns."""
+    return f"1 / (1 + exp(-({' + '.join(f'{w!r}D * {name}' for name, w in weights.items())})))"
 
-    Most of these rows say that there are none. They are not shuffled but generated, as the gaps
-    between the cell numbers that a species has evidence for. Number 0 starts each species' list.
-    """
-    evidence = _spread(pairs, "species").join(F.broadcast(cells.select(*_CELL, "number")), _CELL)
-    totals = pairs.groupBy("species").agg(F.expr("sum(count) AS total"), F.expr("0 AS number"))
-    in_order = "OVER (PARTITION BY species ORDER BY number)"
-    lists = checkpoint(
-        evidence.unionByName(totals, allowMissingColumns=True)
-        .repartition(shuffle_partitions(pairs.sparkSession), "species")
-        .selectExpr(
-            "*",
-            f"max(total) {in_order} AS species_records",
-            f"lead(number - 1, 1, {last}) {in_order} AS gap_end",
-        )
-    )
-    return (
-        lists.selectExpr("*", "explode(sequence(number, gap_end)) AS cell")
-        .selectExpr(
-            "species",
-            "species_records",
-            "if(cell = number, own, 0) AS observations",
-            "if(cell = number, coalesce(nearby, 0), 0) AS nearby",
-            "cell AS number",
-        )
-        .join(F.broadcast(cells), "number")
-    )
-
-
-def _with_features(table: DataFrame, records: int) -> DataFrame:
-    """Add the features that depend on the species."""
-    share = f"species_records / {max(records, 1)}"
-    local_share = f"(nearby + {_PRIOR_RECORDS} * {share}) / (records_nearby + {_PRIOR_RECORDS})"
-    return table.selectExpr(
-        "*",
-        f"ln({local_share}) AS local_share",
-        f"ln({share}) AS global_share",
-        "log1p(cell_records - observations) AS effort",
-    )
 
-
-def _merged_examples(table: DataFrame) -> DataFrame:
-    """Labelled feature vectors, with the ``count`` of the nearly equal rows behind each."""
-    step = _FEATURE_STEP
-    return (
-        table.withColumns({name: F.expr(f"rint({name} / {step}) * {step}") for name in _FEATURES})
-        .groupBy(
-            *_FEATURES,
-            F.expr("double(observations > 0) AS label"),
-            F.expr(f"{_HELD_OUT} AS held_out"),
+def _fit(examples: DataFrame) -> dict[str, float]:
+    """Maximise the ridge-penalised likelihood by Fisher scoring, one aggregate per step."""
+    size = len(_FEATURES)
+    sums = [f"sum(pull * {a})" for a in _FEATURES]
+    sums += [f"sum(curvature * {a} * {b})" for a in _FEATURES for b in _FEATURES]
+    weights = np.zeros(size)
+    for _ in range(_MAX_STEPS):
+        terms = examples.selectExpr(
+            "*",
+            f"{_occupancy(dict(zip(_FEATURES, weights.tolist())))} AS lives",
+            "(1 - lives) / (1 - lives * detection) AS doubt",
+            "(recorded - lives * detection) * doubt AS pull",
+            "lives * detection * (1 - lives) * doubt AS curvature",
         )
-        .count()
-    )
-
-
-def _fit_probability(examples: DataFrame, features: Sequence[str] = _FEATURES) -> str:
-    """Fit the model and return its prediction as SQL over the feature columns.
-
-    Where all cells hold about as many records, fewer records of other species betray that this
-    one is there. Effort then seems to hide species, and the model is fitted again without it.
-    """
-    vectors = examples.withColumn("features", array_to_vector(F.array(*features)))
-    model = LogisticRegression(weightCol="count", regParam=1e-6, tol=1e-4).fit(vectors)
-    weights = dict(zip(features, model.coefficients.toArray().tolist()))
-    if weights.get("effort", 0) < 0:
-        return _fit_probability(examples, [name for name in features if name != "effort"])
-    terms = " + ".join(f"{weight!r}D * {name}" for name, weight in weights.items())
-    return f"1 / (1 + exp(-({model.intercept!r}D + {terms})))"
+        totals = np.array([total or 0.0 for total in terms.selectExpr(*sums).first()])
+        information = totals[size:].reshape(size, size) + _RIDGE * np.eye(size)
+        step = np.linalg.solve(information, totals[:size] - _RIDGE * weights)
+        weights += step / max(abs(step).max() / 2, 1)
+        if abs(step).max() < _TOLERANCE:
+            break
+    return dict(zip(_FEATURES, weights.tolist()))

@@ -3,35 +3,46 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortmap.functions.grid import in_degree_grid
 from effortmap.functions.sphere import EARTH_RADIUS_KM
 from effortmap.operators.hulls import hull_areas
-from effortmap.operators.lineage import checkpoint
+from effortmap.operators.joins import join_lookup
+from effortmap.operators.lineage import checkpoint, spill
+from effortmap.quality.coordinates import suspect_positions
 from effortmap.taxonomy.species import threat_statuses
 
 SQUARE_KM = 2
 
-# The size limits of Red List criterion B in km2: category, extent, area of occupancy.
-RANGE_LIMITS = (("CR", 100, 10), ("EN", 5_000, 500), ("VU", 20_000, 2_000))
+# The size limits of Red List criterion B in km2.
+EXTENT_LIMITS = {"CR": 100, "EN": 5_000, "VU": 20_000}
+OCCUPANCY_LIMITS = {"CR": 10, "EN": 500, "VU": 2_000}
 
 _SQUARES_PER_RADIAN = EARTH_RADIUS_KM / SQUARE_KM
 _SQUARES_AROUND = round(2 * math.pi * _SQUARES_PER_RADIAN)
 
 
 def range_sizes(clean: DataFrame, taxa: DataFrame) -> DataFrame:
-    """Per species, the size of its recorded range and the category that this alone suggests.
+    """Per species, the size of its recorded range and the categories that this alone suggests.
 
     ``occupancy_km2`` adds up its 2 km squares on an equal-area map, and ``extent_km2`` is their
-    convex hull. A ``range_category`` far worse than the ``threat_status`` usually means too few
-    records. The map is cut at the date line or at Greenwich, whichever gives the smaller hull.
+    convex hull. The map is cut at the date line or at Greenwich, whichever gives the smaller hull.
+    Positions off the globe, at 0/0 or far from the species' others count only as ``suspect``.
+
+    Each measure has its own category, null above all limits. ``too_few_records`` says that the
+    occupancy would get the same category if every record lay in a square of its own.
+    ``only_looks_threatened`` says that such a species has a wide extent, or is listed as of least
+    concern.
     """
+    columns = ["occurrence_id", "species", "latitude", "longitude"]
+    positions = spill(clean.select(*columns))
+    suspects = checkpoint(suspect_positions(positions).selectExpr(*columns[:2], "1 AS suspect"))
     # A strip is one row of the map on one side of Greenwich: all that either cut needs to know.
     strips = checkpoint(
-        clean.filter(in_degree_grid())
+        join_lookup(positions, suspects.select("occurrence_id"), ["occurrence_id"], "anti")
         .groupBy(
             "species",
             F.expr(f"floor(radians(longitude) * {_SQUARES_PER_RADIAN}D) AS x"),
@@ -51,16 +62,25 @@ def range_sizes(clean: DataFrame, taxa: DataFrame) -> DataFrame:
     sizes = (
         hull_areas(ends, ["species", "cut"])
         .unionByName(strips, allowMissingColumns=True)
+        .unionByName(suspects, allowMissingColumns=True)
         .groupBy("species")
         .agg(
-            F.expr("sum(rows) AS observations"),
+            F.expr("coalesce(sum(rows), 0) AS observations"),
+            F.expr("count(suspect) AS suspect"),
             F.expr(f"sum(squares) * {SQUARE_KM**2} AS occupancy_km2"),
             F.expr(f"bigint(min(area) * {SQUARE_KM**2}) AS extent_km2"),
         )
     )
-    limits = " ".join(
-        f"WHEN extent_km2 < {extent} OR occupancy_km2 < {occupancy} THEN '{category}'"
-        for category, extent, occupancy in RANGE_LIMITS
+    at_best = _category(f"observations * {SQUARE_KM**2}", OCCUPANCY_LIMITS)
+    return sizes.join(threat_statuses(taxa), "species", "left").selectExpr(
+        "*",
+        f"{_category('extent_km2', EXTENT_LIMITS)} AS extent_category",
+        f"{_category('occupancy_km2', OCCUPANCY_LIMITS)} AS occupancy_category",
+        f"observations = 0 OR (occupancy_category = {at_best}) IS TRUE AS too_few_records",
+        "observations > 0 AND too_few_records"
+        " AND (extent_category IS NULL OR threat_status <=> 'LC') AS only_looks_threatened",
     )
-    categorised = sizes.withColumn("range_category", F.expr(f"CASE {limits} END"))
-    return categorised.join(threat_statuses(taxa), "species", "left")
+
+
+def _category(km2: str, limits: Mapping[str, int]) -> str:
+    return f"CASE {' '.join(f'WHEN {km2} < {n} THEN {name!r}' for name, n in limits.items())} END"

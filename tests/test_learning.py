@@ -170,17 +170,37 @@ def test_range_model_gives_every_species_a_probability_on_all_land(spark, data_d
         assert model.score <= 0.9 * model.baseline
 
 
-def test_range_model_expects_a_species_in_the_unsampled_middle_of_its_range(spark):
+def planted_ranges(spark, visits):
+    """A western and an eastern species beside a common one, recorded ``visits(y, x)`` times."""
     records = numbered(
         {"latitude": y + 1.0, "longitude": x + 1.0, "species": species}
         for y in range(0, 30, 5)
         for x in range(0, 80, 5)
-        if (y, x) != (15, 15)
-        for species in ["everywhere", "everywhere", "western" if x < 40 else "eastern"]
+        for visit in range(visits(y, x))
+        for species in [["everywhere", "everywhere", "western" if x < 40 else "eastern"][visit % 3]]
     )
     land = table(spark, "land_shapes", [shape(1, box(0, 0, 80, 30))])
-    no_towns = table(spark, "settlements", [])
-    model = ranges.presence_probabilities(clean(spark, records), land, no_towns)
-    unsampled = model.predictions.filter("grid_cell = '15_15'")
+    return ranges.presence_probabilities(clean(spark, records), land, table(spark, "settlements", []))
+
+
+def test_range_model_expects_a_species_in_the_unsampled_middle_of_its_range(spark):
+    predictions = planted_ranges(spark, lambda y, x: 0 if (y, x) == (15, 15) else 3).predictions
+    unsampled = predictions.filter("grid_cell = '15_15'")
     chances = dict(rows_of(unsampled, "species", "presence_probability"))
     assert chances["western"] > 0.8 and chances["eastern"] < 0.2
+    assert rows_of(predictions.filter("observations > 0"), "min(presence_probability)") == [(1,)]
+
+
+def test_uneven_effort_does_not_move_a_planted_range(spark):
+    # One visit finds only the common species, so a third of the west has no record of its own.
+    model = planted_ranges(spark, lambda y, x: 90 if x >= 40 else 1 if (y - x) % 15 == 0 else 12)
+    western = model.predictions.filter("species = 'western' AND presence_probability > 0.5")
+    planted = {f"{y}_{x}" for y in range(0, 30, 5) for x in range(0, 40, 5)}
+    assert {cell for (cell,) in rows_of(western, "grid_cell")} == planted
+
+
+def test_models_say_when_they_had_nothing_to_learn_from(spark):
+    only_held_out = planted_ranges(spark, lambda y, x: 3 * ((y + x) % 25 == 0))
+    town = table(spark, "settlements", [(1, "Town", None, 51.5, 11.5, 100)])
+    assert not only_held_out.fitted
+    assert not effort.expected_effort(clean(spark, numbered([{}])), town).fitted

@@ -47,9 +47,10 @@ def test_hull_areas_of_random_squares(spark):
 def test_range_sizes_of_all_species(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     positions = """SELECT species, latitude, longitude FROM silver_build
-        WHERE floor(latitude) BETWEEN -90 AND 89 AND floor(longitude) BETWEEN -180 AND 179"""
+        ANTI JOIN suspect_coordinates USING (occurrence_id)"""
     squares = defaultdict(list)
-    for species, latitude, longitude in sql_rows(data_dir, positions, "silver_build"):
+    trusted = sql_rows(data_dir, positions, "silver_build", "suspect_coordinates")
+    for species, latitude, longitude in trusted:
         east, north = math.radians(longitude), math.sin(math.radians(latitude))
         squares[species].append((math.floor(east * 3185.5), math.floor(north * 3185.5)))
     expected = [
@@ -61,7 +62,7 @@ def test_range_sizes_of_all_species(spark, request, folder):
         )
         for species, held in sorted(squares.items())
     ]
-    found = queries.species_range_sizes(spark, data_dir)
+    found = queries.species_range_sizes(spark, data_dir).filter("observations > 0")
     assert rows_of(found, "species", "observations", "occupancy_km2", "extent_km2") == expected
 
 
@@ -69,5 +70,23 @@ def test_range_across_the_date_line_is_small(spark):
     records = numbered({"latitude": 0.001, "longitude": lon} for lon in (179.95, 179.9, -179.95))
     taxa = table(spark, "taxa", [(1, None, None, "SPECIES", "Avis una", "LC")])
     [found] = range_sizes(clean(spark, records), taxa).collect()
-    assert (found.occupancy_km2, found.range_category, found.threat_status) == (12, "CR", "LC")
+    assert (found.occupancy_km2, found.extent_category, found.threat_status) == (12, "CR", "LC")
     assert found.extent_km2 < 50
+
+
+def test_stray_positions_are_counted_and_do_not_move_an_extent(spark):
+    home = [{"latitude": 51 + n % 5 / 10, "longitude": 11 + n // 5 / 10} for n in range(25)]
+    strays = [{"latitude": y, "longitude": x} for y, x in ((0.0, 0.0), (11.0, 51.0), (95.0, 11.0))]
+    records = [*home, *({**position, "species": "with strays"} for position in home + strays)]
+    found = range_sizes(clean(spark, numbered(records)), table(spark, "taxa", []))
+    tidy, untidy = rows_of(found, "suspect", "observations", "extent_km2", "extent_category")
+    assert (tidy[0], untidy[0]) == (0, 3) and tidy[1:] == untidy[1:] and tidy[3] == "EN"
+
+
+def test_few_records_over_a_wide_range_only_look_threatened(spark):
+    wide = [{"species": "wide", "latitude": y, "longitude": x} for y, x in ((1, 1), (1, 9), (9, 1))]
+    records = numbered([*wide, *[{"species": "local"}] * 200])
+    found = range_sizes(clean(spark, records), table(spark, "taxa", []))
+    flags = ["extent_category", "occupancy_category", "too_few_records", "only_looks_threatened"]
+    expected = [("local", "CR", "CR", False, False), ("wide", None, "EN", True, True)]
+    assert rows_of(found, "species", *flags) == expected
