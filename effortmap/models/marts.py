@@ -8,19 +8,31 @@ from pyspark.sql import functions as F
 from effortmap.functions import dates, grid
 from effortmap.functions.text import surrogate_key
 from effortmap.operators.dedup import most_frequent
+from effortmap.operators.tallies import tally_together
 from effortmap.sources.schemas import TAXONOMY_COLUMNS
 
+# The staging columns that each dimension is built from.
+DIMENSIONS = {
+    "dim_species": ("species", *TAXONOMY_COLUMNS),
+    "dim_geography": ("lat_bin", "lon_bin", "country", "state_province"),
+    "dim_date": ("year", "month"),
+}
+
+
+def tally_dimensions(staging: DataFrame) -> dict[str, DataFrame]:
+    """What each dimension needs of the staging rows, and takes in their place, from one pass."""
+    return dict(zip(DIMENSIONS, tally_together(staging, *DIMENSIONS.values())))
+
 
 def dim_species(staging: DataFrame) -> DataFrame:
     """One row per species, with its most frequent name at each higher rank."""
-    return keyed_species(most_frequent(staging, ["species"], TAXONOMY_COLUMNS))
+    return keyed_species(most_frequent(staging, ["species"], TAXONOMY_COLUMNS, _weight(staging)))
 
 
 def dim_geography(staging: DataFrame) -> DataFrame:
     """One row per cell, with its most frequent country and province."""
-    return keyed_cells(
-        most_frequent(staging, ["lat_bin", "lon_bin"], ["country", "state_province"])
-    )
+    cell, places = ["lat_bin", "lon_bin"], ["country", "state_province"]
+    return keyed_cells(most_frequent(staging, cell, places, _weight(staging)))
 
 
 def dim_date(staging: DataFrame) -> DataFrame:
@@ -75,3 +87,7 @@ def keyed_cells(places: DataFrame) -> DataFrame:
         grid.continent().alias("continent"),
         grid.grid_label().alias("grid_label"),
     )
+
+
+def _weight(staging: DataFrame) -> str:
+    return "tally" if "tally" in staging.columns else "1"

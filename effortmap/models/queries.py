@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from effortmap.models import as_coded, cleaning
@@ -57,18 +59,13 @@ def fact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bias_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the main result: every cell's counts, share, ranks and sampling category."""
-    warehouse = Warehouse.private(spark)
-    fact, geography = _build_fact_and_geography(warehouse, _staging(spark, data_dir))
-    return build_model(warehouse, "bias_metrics", fact, geography)
+    return build_model(_with_star_schema(spark, data_dir, "dim_geography"), "bias_metrics")
 
 
 def monthly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write observations, species and observers per month, continent, country and hemisphere."""
-    warehouse = Warehouse.private(spark)
-    fact, geography = _build_fact_and_geography(warehouse, _staging(spark, data_dir))
-    months = build_model(warehouse, "dim_date", fact)
-    stored = build_model(warehouse, "monthly_distribution", fact, geography, months)
-    return stored.orderBy("year", "month", "continent")
+    warehouse = _with_star_schema(spark, data_dir, "dim_geography", "dim_date")
+    return build_model(warehouse, "monthly_distribution").orderBy("year", "month", "continent")
 
 
 def dim_species_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +97,10 @@ def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.staging(cleaning.read_clean_rows(spark, data_dir))
 
 
-def _build_fact_and_geography(warehouse: Warehouse, staging: DataFrame) -> list[DataFrame]:
-    return in_parallel(
-        warehouse.spark,
-        lambda: build_model(warehouse, "fact_observations", staging),
-        lambda: build_model(warehouse, "dim_geography", staging),
-    )
+def _with_star_schema(spark: SparkSession, data_dir: str, *dimensions: str) -> Warehouse:
+    """A new warehouse with the fact and some dimensions, for which records are cleaned once."""
+    warehouse = Warehouse.private(spark)
+    silver = build_model(warehouse, "silver_build", read_table(spark, data_dir, "occurrences"))
+    names, staging = ("fact_observations", *dimensions), cleaning.staging(silver)
+    in_parallel(spark, *(partial(build_model, warehouse, name, staging) for name in names))
+    return warehouse

@@ -8,8 +8,7 @@ from effortmap.models.cleaning import silver
 from effortmap.operators.joins import join_lookup
 from effortmap.operators.lineage import keep_and_measure, spill
 from effortmap.session import YearRange
-from effortmap.sources import files
-from effortmap.sources.scratch import new_folder
+from effortmap.sources.editions import Edition, Editions
 from effortmap.sources.warehouse import TableNotBuilt, Warehouse
 
 
@@ -34,17 +33,17 @@ class YearlySilver:
     def build(self, records: DataFrame, years: YearRange) -> None:
         """Write the whole table."""
         self.warehouse.replace(self.table, silver(records, years), partition_by="year")
-        self._record({"years": years})
+        self._states().note(years=years)
 
     def widen(self, records: DataFrame, years: YearRange) -> list[int]:
         """Accept more years of the same records, and return the years that were rewritten.
 
         Only records of the added years are cleaned. An id among them that is stored under an
-        earlier year moves. The new contents of the changed years are saved before any of them is
-        overwritten, so a backfill that stops midway is finished by the next call.
+        earlier year moves. The new contents of the changed years are saved beside the table
+        before any is overwritten, so a backfill that stops midway is finished by the next call.
         """
         rewritten = self._finish_pending()
-        held = YearRange(*self._state()["years"])
+        held = YearRange(*self._state().notes["years"])
         if years.first > held.first or years.last < held.last:
             raise ValueError(f"{years} does not include the stored {held}; build the table anew")
 
@@ -57,34 +56,31 @@ class YearlySilver:
             spill,
             years="array_union(collect_set(year), collect_set(former))",
         )
-        state = {"years": years}
         if moves["years"]:
             affected = stored.filter(stored["year"].isin(list(moves["years"])))
             leaving = entering.filter("former IS NOT NULL").select("occurrence_id")
             staying = join_lookup(affected, leaving, ["occurrence_id"], "anti")
-            folder = new_folder(self.warehouse.spark, "backfill")
-            staying.unionByName(entering.drop("former")).write.parquet(folder)
-            state.update(pending_years=list(moves["years"]), pending_rows=folder)
-        self._record(state)
+            writer = staying.unionByName(entering.drop("former")).write.mode("overwrite")
+            self._states().publish(writer.parquet, years=years, pending=list(moves["years"]))
+        else:
+            self._states().note(years=years)
         return sorted({*rewritten, *self._finish_pending()})
 
     def _finish_pending(self) -> list[int]:
         state = self._state()
-        if "pending_rows" not in state:
-            return []
-        rows = self.warehouse.spark.read.schema(self.read().schema).parquet(state["pending_rows"])
-        self.warehouse.replace_partitions(self.table, rows, state["pending_years"])
-        self._record({"years": state["years"]})
-        return state["pending_years"]
-
-    def _state(self) -> dict:
-        state = files.read_marker(self.warehouse.spark, self._marker())
+        if pending := state.notes.get("pending", []):
+            rows = self.warehouse.spark.read.schema(self.read().schema).parquet(state.folder)
+            self.warehouse.replace_partitions(self.table, rows, pending)
+            self._states().note(years=state.notes["years"])
+        return pending
+
+    def _state(self) -> Edition:
+        state = self._states().latest()
         if state is None:
             raise TableNotBuilt(f"{self.table} is not built under {self.warehouse.root}")
         return state
 
-    def _record(self, state: dict) -> None:
-        files.write_marker(self.warehouse.spark, self._marker(), state)
-
-    def _marker(self) -> str:
-        return f"{self.warehouse.edition(self.table).folder}/_years.json"
+    def _states(self) -> Editions:
+        """The years that the present build holds, and the rows of any that are being rewritten."""
+        folder = f"{self.warehouse.edition(self.table).folder}/_years"
+        return Editions(self.warehouse.spark, folder)

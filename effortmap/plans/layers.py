@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from effortmap.models.registry import MODELS, build_model
+from effortmap.models.marts import DIMENSIONS, tally_dimensions
+from effortmap.models.registry import MODELS, build_model, read_model
 from effortmap.operators.parallel import in_parallel
-from effortmap.sources import files
+from effortmap.sources.editions import Editions
 from effortmap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,7 +23,7 @@ LAYERS = {
     "bronze": [["bronze_build"]],
     "silver": [["silver_build"]],
     "staging": [["staging_view"]],
-    "marts": [["dim_species", "dim_geography", "dim_date"], ["fact_observations"]],
+    "marts": [list(DIMENSIONS), ["fact_observations"]],
     "metrics": [["bias_metrics", "monthly_distribution"]],
 }
 LAYER_OF = {model: layer for layer, steps in LAYERS.items() for step in steps for model in step}
@@ -45,16 +46,34 @@ def build_layer(
     """Replace the models of one layer from the stored layers before it. Bronze needs ``raw``."""
     if layer == "bronze" and raw is None:
         raise ValueError("the bronze layer is built from raw records")
-    inputs = [raw] if layer == "bronze" else []
+    for step in LAYERS[layer]:
+        if step == list(DIMENSIONS):
+            build_dimensions(warehouse, before_model)
+        else:
+            _build_side_by_side(warehouse, step, {"bronze_build": raw}, before_model)
+
+
+def build_dimensions(warehouse: Warehouse, before_model: ModelHook | None = None) -> None:
+    """Replace the three dimensions from one pass over the staging view."""
+    tallies = tally_dimensions(read_model(warehouse, "staging_view"))
+    _build_side_by_side(warehouse, list(tallies), tallies, before_model)
+
+
+def _build_side_by_side(
+    warehouse: Warehouse,
+    names: Sequence[str],
+    given: Mapping[str, DataFrame | None],
+    before_model: ModelHook | None,
+) -> None:
+    """Build models, each from its ``given`` input or else from the stored ones."""
 
     def build(name: str) -> None:
         if before_model:
             before_model(name)
-        build_model(warehouse, name, *inputs)
+        build_model(warehouse, name, *([given[name]] if name in given else []))
         log.info("built %s", name)
 
-    for step in LAYERS[layer]:
-        in_parallel(warehouse.spark, *(partial(build, name) for name in step))
+    in_parallel(warehouse.spark, *(partial(build, name) for name in names))
 
 
 class ResumableBuild:
@@ -68,7 +87,7 @@ class ResumableBuild:
         self.warehouse = warehouse
         self.build_id = build_id
         self.retry_delay_seconds = retry_delay_seconds
-        self._marker = f"{warehouse.root}/_progress.json"
+        self._recorded = Editions(warehouse.spark, f"{warehouse.root}/_progress")
 
     def finished_layers(self) -> dict[str, int]:
         """The layers that need no more work, each with the number of the run that built it."""
@@ -103,11 +122,10 @@ class ResumableBuild:
                 time.sleep(self.retry_delay_seconds)
 
     def _progress(self) -> dict:
-        progress = files.read_marker(self.warehouse.spark, self._marker)
-        if progress is None or progress["build_id"] != self.build_id:
+        progress = self._recorded.notes()
+        if progress.get("build_id") != self.build_id:
             return {"runs": 0, "layers": {}}
         return progress
 
     def _record(self, runs: int, layers: dict[str, int]) -> None:
-        progress = {"build_id": self.build_id, "runs": runs, "layers": layers}
-        files.write_marker(self.warehouse.spark, self._marker, progress)
+        self._recorded.note(build_id=self.build_id, runs=runs, layers=layers)

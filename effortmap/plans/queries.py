@@ -14,6 +14,7 @@ from effortmap.models.registry import MODELS, build_model, read_model
 from effortmap.operators.lineage import checkpoint
 from effortmap.operators.parallel import in_parallel
 from effortmap.plans.backfill import YearlySilver
+from effortmap.plans.delivery import read_report
 from effortmap.plans.layers import LAYER_OF, LAYERS, BuildStopped, ResumableBuild, build_layer
 from effortmap.plans.refresh import refresh
 from effortmap.quality.suite import check_warehouse
@@ -26,7 +27,7 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekly job from volume gate to data checks, and return the fresh bias table."""
     warehouse = Warehouse.private(spark)
     RawStore(warehouse).seed(read_table(spark, data_dir, "occurrences"))
-    result = refresh(warehouse, read_table(spark, data_dir, "harvest_pages"))
+    result = refresh(warehouse, read_table(spark, data_dir, "harvest_pages"), deliver=False)
     return read_model(warehouse, "bias_metrics").select(
         "grid_cell",
         "country",
@@ -40,6 +41,31 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_report_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the weekly job through to its readers, and return both delivered reports as one table."""
+    warehouse = Warehouse.private(spark)
+    RawStore(warehouse).seed(read_table(spark, data_dir, "occurrences"))
+    refresh(warehouse, read_table(spark, data_dir, "harvest_pages"))
+    cells = read_report(warehouse, "zscore_report").selectExpr(
+        "'cells' AS report",
+        "grid_cell AS area",
+        "continent",
+        "grid_label",
+        "total_observations AS observations",
+        "bigint(NULL) AS unique_species",
+        "bigint(NULL) AS grid_cells",
+        "sampling_zscore",
+        "undersampled_rank AS report_rank",
+    )
+    continents = read_report(warehouse, "continent_summary").selectExpr(
+        "'continents' AS report",
+        "continent AS area",
+        "*",
+        "bigint(rank() OVER (ORDER BY observations DESC)) AS report_rank",
+    )
+    return cells.unionByName(continents, allowMissingColumns=True)
+
+
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a build before its fact table, restart it from storage, and show who built what."""
     raw = read_table(spark, data_dir, "occurrences")

@@ -1,4 +1,4 @@
-"""The weekly job, from the volume gate to the data checks."""
+"""The weekly job, from the volume gate to the delivered reports."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 
 from effortmap.ingest.admission import MINIMUM_RECORDS, has_volume
 from effortmap.ingest.store import LoadCounts, RawStore
+from effortmap.plans.delivery import deliver_reports
 from effortmap.plans.layers import ResumableBuild
 from effortmap.quality.suite import check_warehouse
+from effortmap.sources.documents import ID_FIELD
 from effortmap.sources.warehouse import Warehouse
 
 
@@ -29,18 +31,26 @@ def refresh(
     strict: bool = False,
     build_id: str | None = None,
     retry_delay_seconds: float = 0,
+    id_field: str = ID_FIELD,
+    deliver: bool = True,
 ) -> RefreshResult:
     """Load ``pages`` if the store holds under ``threshold`` ids, rebuild all layers and check them.
 
+    The run ends by delivering the weekly reports, unless ``deliver`` is off. ``id_field`` names the
+    JSON field that holds a record's id.
+
     With ``strict``, a store that is still too small ends the run before any table is replaced.
     Passing the ``build_id`` of a run that failed continues that run. Any failure raises, and
-    nothing after it runs.
+    nothing after it runs, so the earlier reports stay in place.
     """
-    store = RawStore(warehouse)
+    store = RawStore(warehouse, id_field)
     load = None
     if not has_volume(store.read(), threshold):
         load = store.load(pages)
         if strict:
             has_volume(store.read(), threshold, strict=True)
     ResumableBuild(warehouse, build_id or uuid.uuid4().hex, retry_delay_seconds).run(store.read())
-    return RefreshResult(load, check_warehouse(warehouse))
+    checks = check_warehouse(warehouse)
+    if deliver:
+        deliver_reports(warehouse)
+    return RefreshResult(load, checks)

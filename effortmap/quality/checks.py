@@ -136,22 +136,37 @@ def run_checks(
 
 
 def count_violations(checks: Sequence[Check], models: Models) -> dict[Check, int]:
-    """The violations of each check, found by one query. Null checks share a scan per model."""
-    findings = []
-    null_tests: dict[str, dict[int, str]] = {}
-    for number, check in enumerate(checks):
-        if isinstance(check, ValueCheck):
-            findings.append(check.bad_values(models).selectExpr(f"{number} AS n", "violations"))
-        else:
-            null_tests.setdefault(check.model, {})[number] = f"{check.column} IS NULL"
-    for model, tests in null_tests.items():
-        broken = ", ".join(f"struct({n} AS n, bigint({test}) AS v)" for n, test in tests.items())
-        suspects = models[model].filter(" OR ".join(tests.values()))
-        findings.append(suspects.selectExpr(f"inline(array({broken})) AS (n, violations)"))
-    totals = dict(reduce(DataFrame.union, findings).groupBy("n").sum("violations").collect())
+    """The violations of each check."""
+    totals = dict(violations_by_number(checks, models).collect())
     return {check: totals.get(number, 0) for number, check in enumerate(checks)}
 
 
+def violations_by_number(checks: Sequence[Check], models: Models) -> DataFrame:
+    """One query for all checks. A model's null checks share the scan of its first unique check."""
+    numbers = {check: number for number, check in enumerate(checks)}
+    findings = []
+    for model in dict.fromkeys(check.model for check in checks):
+        own = [check for check in numbers if check.model == model]
+        key = next((check for check in own if isinstance(check, Unique)), None)
+        counts = {c: f"count_if({c.column} IS NULL)" for c in own if isinstance(c, NotNull)}
+        if key:
+            counts[key] = f"bigint(count({key.column}) > 1)"
+        if counts:
+            pairs = (f"struct({numbers[c]} AS n, {sql} AS violations)" for c, sql in counts.items())
+            groups = models[model].groupBy(*([key.column] if key else []))
+            findings.append(
+                groups.agg(F.expr(f"array({', '.join(pairs)}) AS found"))
+                .filter("array_max(found.violations) > 0")
+                .select(F.inline("found"))
+            )
+        findings += [
+            check.bad_values(models).selectExpr(f"{numbers[check]} AS n", "violations")
+            for check in own
+            if check not in counts
+        ]
+    return reduce(DataFrame.union, findings).groupBy("n").sum("violations")
+
+
 def _identity(check: Check) -> dict[str, str]:
     return {"model": check.model, "column_name": check.column, "check_name": check.name}
 

@@ -58,5 +58,6 @@ def test_backfill_that_stopped_midway_is_finished_by_the_next(warehouse, raw, ye
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(warehouse, "replace_partitions", replace_one_year)
         yearly.widen(raw, WIDE)
+    assert files_under(f"{warehouse.edition(yearly.table).folder}/_years")
     assert yearly.widen(raw, WIDE) == [1999, 2020, 2026]
     assert_like_rebuilt(yearly, raw)

@@ -1,18 +1,22 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from effortmap.incremental.records import CurrentRecords
 from effortmap.incremental.versions import as_versions
-from effortmap.models import cleaning, marts
+from effortmap.models import cleaning, marts, queries
 from effortmap.models.registry import build_model
 from effortmap.operators.joins import join_lookup
-from effortmap.quality.checks import Unique
+from effortmap.plans.layers import build_dimensions
+from effortmap.quality.checks import Unique, violations_by_number
+from effortmap.quality.suite import WAREHOUSE_CHECKS
 from effortmap.reports import cells, remedies
-from effortmap.session import BROADCAST_BYTES
+from effortmap.session import BROADCAST_BYTES, BYTES_PER_TASK, SHUFFLE_PARTITIONS
 from effortmap.sources.tables import read_table
+from effortmap.sources.warehouse import Warehouse
 from effortmap.spatial import land
 
 
@@ -62,13 +66,50 @@ def test_staging_fact_and_unique_ids_need_no_shuffle(spark, odd_dir, warehouse,
     assert "Exchange" not in plan_of(Unique("fact", "occurrence_id").bad_values(stored))
 
 
+@pytest.fixture
+def written_plans(plan_of, monkeypatch):
+    """The plan behind every table that is written from now on."""
+    frames, replace = [], Warehouse.replace
+
+    def noting(warehouse, table, rows, *layout):
+        frames.append(rows)
+        return replace(warehouse, table, rows, *layout)
+
+    monkeypatch.setattr(Warehouse, "replace", noting)
+    return lambda: "".join(map(plan_of, frames))
+
+
+def test_bias_metrics_shuffle_the_ids_once(spark, odd_dir, written_plans):
+    queries.bias_metrics(spark, odd_dir)
+    assert shuffle_keys(written_plans()).count("occurrence_id") == 1
+
+
+def test_dimensions_and_staging_checks_each_share_a_scan(
+    spark, odd_dir, warehouse, plan_of, written_plans
+):
+    build_model(warehouse, "silver_build", read_table(spark, odd_dir, "occurrences"))
+    models = {"staging_view": build_model(warehouse, "staging_view")}
+    build_dimensions(warehouse)
+    assert "silver_occurrences" not in written_plans()
+    checks = [check for check in WAREHOUSE_CHECKS if check.model in models]
+    plan = plan_of(violations_by_number(checks, models))
+    assert (plan.count("FileScan"), shuffle_keys(plan)) == (1, ["n"])
+
+
+def test_buckets_grow_with_the_input(spark, odd_dir, warehouse, configure):
+    configure(SHUFFLE_PARTITIONS, 3)
+    configure(BYTES_PER_TASK, Path(odd_dir, "occurrences.parquet").stat().st_size // 6)
+    silver = build_model(warehouse, "silver_build", read_table(spark, odd_dir, "occurrences"))
+    assert len(silver.inputFiles()) == 8
+
+
 def test_base_of_merged_records_is_joined_bucket_by_bucket(spark, odd_dir, warehouse, plan_of):
     records = CurrentRecords(warehouse)
     records.seed(read_table(spark, odd_dir, "occurrences"))
     versions = as_versions(read_table(spark, odd_dir, "occurrence_feed"))
     records.table.merge(1, versions)
     for frame in (records.table.read(), records.table.superseding(versions)):
-        above_base = plan_of(frame).partition("records_base")[0]
+        above_base = plan_of(frame).partition("record_versions_base")[0]
         assert "Exchange" not in above_base.rpartition("SortMergeJoin")[2]
 
 

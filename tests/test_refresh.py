@@ -1,6 +1,7 @@
 """Builds can be repeated, stopped, continued and limited to one layer."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -8,10 +9,13 @@ from effortmap.ingest.admission import TooFewRecords
 from effortmap.ingest.store import RawStore
 from effortmap.models.cleaning import silver
 from effortmap.models.registry import MODELS, read_model
+from effortmap.plans import refresh as weekly
+from effortmap.plans.delivery import REPORTS, deliver_reports, read_report
 from effortmap.plans.layers import LAYER_OF, LAYERS, BuildStopped, ResumableBuild, build_layer
 from effortmap.plans.refresh import refresh
 from effortmap.quality.checks import ChecksFailed
 from effortmap.quality.suite import check_warehouse
+from effortmap.sources.editions import Editions
 from effortmap.sources.warehouse import TableNotBuilt, Warehouse
 from tests.comparison import files_under, rows_of
 from tests.rows import page, record, table
@@ -56,6 +60,37 @@ def test_refresh_loads_only_a_short_store_and_can_be_repeated(warehouse, raw, pa
         check_warehouse(warehouse)
 
 
+def test_reports_are_delivered_only_after_the_checks_pass(warehouse, raw, pages, monkeypatch):
+    def delivered():
+        return {name: read_report(warehouse, name).count() for name in REPORTS}
+
+    def fail(_warehouse):
+        raise ChecksFailed({})
+
+    RawStore(warehouse).seed(raw)
+    refresh(warehouse, pages, threshold=0)
+    monkeypatch.setattr(weekly, "check_warehouse", fail)
+    with pytest.raises(ChecksFailed):
+        refresh(warehouse, pages, threshold=9)
+    assert delivered() == {"zscore_report": 2, "continent_summary": 2}
+    deliver_reports(warehouse)
+    assert delivered() == {"zscore_report": 3, "continent_summary": 2}
+
+
+def test_cut_off_progress_forgets_only_the_last_layer(spark, warehouse, raw):
+    build = ResumableBuild(warehouse, "week 1")
+    build.run(raw)
+    earlier = stored_files(warehouse, "bronze", "silver", "marts")
+    newest = Editions(spark, f"{warehouse.root}/_progress").latest().folder
+    # The damage is made up for the test.
+    Path(newest.removeprefix("file:"), "_edition.json").write_text('{"number": ')
+
+    built = []
+    build.run(raw, built.append)
+    assert {LAYER_OF[model] for model in built} == {"metrics"}
+    assert stored_files(warehouse, "bronze", "silver", "marts") == earlier
+
+
 def test_strict_refresh_stops_before_any_table_is_replaced(warehouse, raw, pages):
     RawStore(warehouse).seed(raw)
     with pytest.raises(TooFewRecords):
