@@ -5,26 +5,36 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from effortmap.catalog import STREAM_JOBS, TOPICS, all_queries, queries_of, summary_of
 from effortmap.incremental.cells import CellMetrics
-from effortmap.incremental.records import CurrentRecords
-from effortmap.ingest.admission import MINIMUM_RECORDS, TooFewRecords, has_volume
+from effortmap.incremental.history import RecordHistory
+from effortmap.incremental.records import CurrentRecords, as_messages
+from effortmap.incremental.refresh import refresh_incrementally
+from effortmap.ingest.admission import (
+    BIRD_CLASS_KEY,
+    MINIMUM_RECORDS,
+    TooFewRecords,
+    has_volume,
+    source_rules,
+)
 from effortmap.ingest.store import OFFSET_LIMIT, RawStore
 from effortmap.models.registry import MODELS, read_model, report_rows
 from effortmap.plans import refresh as weekly
 from effortmap.plans.backfill import YearlySilver
+from effortmap.plans.delivery import REPORTS, deliver_reports, read_report
 from effortmap.plans.layers import LAYERS, build_layer
 from effortmap.quality.checks import ChecksFailed
 from effortmap.quality.suite import WAREHOUSE_CHECKS, check_warehouse
 from effortmap.session import accepted_years, build_session
-from effortmap.sources.documents import read_documents
+from effortmap.sources.documents import ID_FIELD, read_documents
 from effortmap.sources.pages import read_landed_pages
-from effortmap.sources.tables import read_parquet
+from effortmap.sources.tables import DataFolder, read_parquet
 from effortmap.sources.warehouse import TableNotBuilt, Warehouse
-from effortmap.streaming.landing import FEED
+from effortmap.streaming.loading import PageLoader
 
 log = logging.getLogger("effortmap")
 
@@ -51,8 +61,15 @@ def list_queries(args: Namespace) -> None:
 
 
 def query(args: Namespace) -> None:
-    """Run a query over a folder of input tables."""
-    _deliver(all_queries()[args.query](_session(args), args.data), args)
+    """Run a query over a folder of input tables, or over the records of a built warehouse."""
+    folder = args.data
+    if args.warehouse:
+        folder = DataFolder(
+            args.data,
+            occurrences=lambda: _raw_records(args).drop("page_id", "batch"),
+            silver=lambda: read_model(_warehouse(args), "silver_build"),
+        )
+    _deliver(all_queries()[args.query](_session(args), folder), args)
 
 
 def seed(args: Namespace) -> None:
@@ -67,7 +84,12 @@ def seed(args: Namespace) -> None:
 def load(args: Namespace) -> None:
     """Add the new records of landed pages to the raw store."""
     pages = read_landed_pages(_session(args), args.pages)
-    RawStore(_warehouse(args)).load_range(pages, args.total, args.resume_from)
+    store = RawStore(_warehouse(args), args.id_field)
+    if args.total is None and args.resume_from is None:
+        store.load(pages)
+    else:
+        total = OFFSET_LIMIT if args.total is None else args.total
+        store.load_range(pages, total, args.resume_from or 0)
 
 
 def gate(args: Namespace) -> None:
@@ -76,14 +98,26 @@ def gate(args: Namespace) -> None:
 
 
 def refresh(args: Namespace) -> None:
-    """Run the weekly job: volume gate, load, all layers and the data checks."""
+    """Run the weekly job: volume gate, load, all layers, the data checks and the reports."""
     pages = read_landed_pages(_session(args), args.pages)
     warehouse = _warehouse(args)
-    weekly.refresh(warehouse, pages, args.threshold, args.strict, args.build_id, args.retry_delay)
+    options = (args.threshold, args.strict, args.build_id, args.retry_delay, args.id_field)
+    weekly.refresh(warehouse, pages, *options)
     for model in MODELS:
         report_rows(model, read_model(warehouse, model))
 
 
+def update(args: Namespace) -> None:
+    """Carry the feed's new and changed records through all models, check them and report."""
+    refresh_incrementally(_warehouse(args), _feed(args), _rules(args))
+    deliver_reports(_warehouse(args))
+
+
+def report(args: Namespace) -> None:
+    """Deliver the weekly reports again from the stored models."""
+    deliver_reports(_warehouse(args))
+
+
 def build(args: Namespace) -> None:
     """Rebuild one layer from the stored layers before it."""
     build_layer(_warehouse(args), args.layer, _raw_records(args))
@@ -95,8 +129,9 @@ def check(args: Namespace) -> None:
 
 
 def show(args: Namespace) -> None:
-    """Preview a stored model, or export it for a dashboard."""
-    _deliver(read_model(_warehouse(args), args.model), args)
+    """Preview a stored model or a delivered report, or export it for a dashboard."""
+    read = read_report if args.table in REPORTS else read_model
+    _deliver(read(_warehouse(args), args.table), args)
 
 
 def backfill(args: Namespace) -> None:
@@ -110,8 +145,8 @@ def backfill(args: Namespace) -> None:
 
 
 def merge(args: Namespace) -> None:
-    """Merge the feed into the current records and their per-cell metrics."""
-    feed = read_parquet(_session(args), args.feed, "occurrence_feed")
+    """Merge the feed and later loads into the current records and their per-cell metrics."""
+    feed = _feed_and_loads(args)
     records = CurrentRecords(_warehouse(args))
     records.seed(_raw_records(args))
     records.catch_up(feed)
@@ -121,12 +156,24 @@ def merge(args: Namespace) -> None:
     _deliver(cells.metrics.read(), args)
 
 
+def history(args: Namespace) -> None:
+    """Add the feed and later loads to the records' history, or read it as of an instant."""
+    records = RecordHistory(_warehouse(args))
+    if args.feed:
+        records.seed(_raw_records(args))
+        records.update(_feed_and_loads(args))
+    _deliver(records.as_of(args.as_of) if args.as_of else records.read(), args)
+
+
 def stream(args: Namespace) -> None:
     """Run a stream job on a landing folder, from wherever it stopped last."""
-    job = STREAM_JOBS[args.job](_warehouse(args))
-    if job.landing is FEED:
+    if args.job == PageLoader.name:
+        job = PageLoader(_warehouse(args), args.id_field)
+        job.follow(args.landing, args.every)
+    else:
+        job = STREAM_JOBS[args.job](_warehouse(args))
         job.seed(_raw_records(args))
-    job.follow(args.landing, args.every)
+        job.follow(args.landing, args.every, _rules(args))
     _deliver(job.result(), args)
 
 
@@ -154,6 +201,26 @@ def _raw_records(args: Namespace) -> DataFrame:
     return RawStore(_warehouse(args)).read()
 
 
+def _feed(args: Namespace) -> DataFrame:
+    return read_parquet(_session(args), args.feed, "occurrence_feed")
+
+
+def _rules(args: Namespace) -> Column | None:
+    return source_rules(args.class_key) if args.eligible_only else None
+
+
+def _feed_and_loads(args: Namespace) -> DataFrame:
+    """The admitted messages, and the records that loads have added, as messages."""
+    feed = _feed(args).filter(_rules(args)) if args.eligible_only else _feed(args)
+    loaded = as_messages(RawStore(_warehouse(args)).read_loaded())
+    return feed.unionByName(loaded, allowMissingColumns=True)
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.save(args.output, args.format, "errorifexists", header=True)
@@ -174,6 +241,13 @@ def _parser() -> ArgumentParser:
     pages = ArgumentParser(add_help=False)
     pages.add_argument("--pages", required=True, help="folder of landed pages (JSON Lines)")
 
+    keyed = ArgumentParser(add_help=False)
+    keyed.add_argument("--id-field", default=ID_FIELD, help="the JSON field with a record's id")
+
+    rules = ArgumentParser(add_help=False)
+    rules.add_argument("--eligible-only", action="store_true", help="apply the source rules")
+    rules.add_argument("--class-key", type=int, default=BIRD_CLASS_KEY, help="class they admit")
+
     volume = ArgumentParser(add_help=False)
     volume.add_argument("--threshold", type=int, default=MINIMUM_RECORDS, help="ids needed")
 
@@ -191,33 +265,40 @@ def _parser() -> ArgumentParser:
 
     option = command("query", query, result)
     option("query", choices=all_queries(), metavar="QUERY", help="a name that 'list' prints")
-    option("--data", required=True, help="folder that holds <table>.parquet")
+    option("--data", default=".", help="folder that holds <table>.parquet")
+    option("--warehouse", help="take the records and clean rows from this warehouse instead")
+    option("--name", default="effortmap", help="prefix of its catalog databases")
 
-    option = command("seed", seed, stored)
+    option = command("seed", seed, stored, keyed)
     option("--records", required=True, help="Parquet with the columns of occurrences")
     option("--documents", action="store_true", help="they are JSON Lines documents instead")
-    option("--id-field", default="occurrenceID", help="the field with a document's id")
 
-    option = command("load", load, stored, pages)
-    option("--total", type=int, default=OFFSET_LIMIT, help="page offset to stop before")
-    option("--resume-from", type=int, default=0, help="page offset to start at")
+    option = command("load", load, stored, pages, keyed)
+    option("--total", type=int, help=f"page offset to stop before, at most {OFFSET_LIMIT}")
+    option("--resume-from", type=int, help="page offset to start at")
 
     command("gate", gate, stored, volume)
 
-    option = command("refresh", refresh, stored, pages, volume)
+    option = command("refresh", refresh, stored, pages, keyed, volume)
     option("--strict", action="store_true", help="stop if the store stays under the threshold")
     option("--build-id", help="name of this build; give it again to continue a failed one")
     option("--retry-delay", type=float, default=0, help="seconds before a layer is tried again")
 
+    feed_help = "Parquet with the columns of occurrence_feed"
+    command("update", update, stored, rules)("--feed", required=True, help=feed_help)
+    command("report", report, stored)
     command("build", build, stored)("layer", choices=LAYERS)
     command("check", check, stored)
-    command("show", show, stored, result)("model", choices=MODELS)
+    command("show", show, stored, result)("table", choices=[*MODELS, *REPORTS])
     command("backfill", backfill, stored)
 
-    option = command("merge", merge, stored, result)
-    option("--feed", required=True, help="Parquet with the columns of occurrence_feed")
+    command("merge", merge, stored, rules, result)("--feed", required=True, help=feed_help)
+
+    option = command("history", history, stored, rules, result)
+    option("--feed", help=feed_help)
+    option("--as-of", type=_instant, help="an ISO time, in UTC unless it says otherwise")
 
-    option = command("stream", stream, stored, result)
+    option = command("stream", stream, stored, keyed, rules, result)
     option("job", choices=STREAM_JOBS)
     option("--landing", required=True, help="folder in which pages or feed files arrive")
     option("--every", help="keep running at this interval, such as '1 minute'")

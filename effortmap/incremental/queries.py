@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from effortmap.incremental.cells import CellMetrics
+from effortmap.incremental.history import RecordHistory
 from effortmap.incremental.records import CurrentRecords
+from effortmap.incremental.refresh import refresh_incrementally
+from effortmap.ingest.admission import source_rules
+from effortmap.ingest.store import RawStore
+from effortmap.models.metrics import REGION_COLUMNS
+from effortmap.models.registry import read_model
+from effortmap.operators.lineage import checkpoint
+from effortmap.plans.layers import ResumableBuild
 from effortmap.sources.tables import read_table
 from effortmap.sources.warehouse import Warehouse
 
@@ -15,7 +23,7 @@ def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     records = CurrentRecords(Warehouse.private(spark))
     records.seed(read_table(spark, data_dir, "occurrences"))
     records.catch_up(read_table(spark, data_dir, "occurrence_feed"))
-    return records.table.read()
+    return records.read()
 
 
 def incremental_cell_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +36,27 @@ def incremental_cell_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     cells.apply(read_table(spark, data_dir, "occurrence_feed"))
     after = cells.metrics.read().withColumnRenamed("total_observations", "observations_after")
     return before.join(after, "grid_cell", "full").fillna(0)
+
+
+def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the feed's eligible records through a built warehouse, and compare its monthly table."""
+    built = Warehouse.private(spark)
+    store = RawStore(built)
+    store.seed(read_table(spark, data_dir, "occurrences"))
+    ResumableBuild(built, "start").run(store.read())
+    key = ["year", "month", *REGION_COLUMNS]
+    monthly = read_model(built, "monthly_distribution")
+    before = checkpoint(monthly.selectExpr(*key, "observations AS observations_before"))
+
+    reopened = Warehouse.private(spark, built.root)
+    refresh_incrementally(reopened, read_table(spark, data_dir, "occurrence_feed"), source_rules())
+    after = read_model(reopened, "monthly_distribution").drop("month_name", "season")
+    return before.join(after, key, "full").fillna(0)
+
+
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every version of each record with the time in which it was valid."""
+    history = RecordHistory(Warehouse.private(spark))
+    history.seed(read_table(spark, data_dir, "occurrences"))
+    history.update(read_table(spark, data_dir, "occurrence_feed"))
+    return history.read()

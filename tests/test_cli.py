@@ -67,6 +67,30 @@ def test_life_of_a_warehouse(data, run, tmp_path):
     assert run("show", "bias_metrics", "--output", f"{data}/out", "--format", "csv") == 0
     assert exported_counts(tmp_path / "out") == {"50_10": 2, "0_0": 2}
 
+    assert run("query", "zscore_report", "--output", f"{data}/asked", "--format", "csv") == 0
+    assert exported_counts(tmp_path / "asked") == {"50_10": 2, "0_0": 2}
+    assert run("update", "--feed", f"{data}/occurrence_feed.parquet") == 0
+    assert run("report") == 0
+    assert run("show", "zscore_report", "--output", f"{data}/report", "--format", "csv") == 0
+    assert exported_counts(tmp_path / "report") == {"50_10": 1, "5_10": 1, "0_0": 2}
+
+
+def test_records_loaded_between_merges_reach_the_current_tables(spark, data, run, tmp_path, capsys):
+    fields = {"species": "x", "decimalLatitude": 1, "decimalLongitude": 1, "year": 2020, "month": 1}
+    far = page(9, [{"key": "far", **fields}], page_offset=100_000)
+    land_pages(table(spark, "harvest_pages", [far]), f"{data}/far")
+    feed = ["--feed", f"{data}/occurrence_feed.parquet", "--eligible-only"]
+    run("seed", "--records", f"{data}/occurrences.parquet")
+    run("merge", *feed)
+    run("load", "--pages", f"{data}/far", "--id-field", "key")
+    run("merge", *feed, "--output", f"{data}/out", "--format", "csv")
+    assert exported_counts(tmp_path / "out") == {"50_10": 2, "0_0": 1}
+
+    run("history", *feed)
+    assert "|far" in capsys.readouterr().out
+    run("history", "--as-of", "2001-01-01")
+    assert "|far" not in capsys.readouterr().out
+
 
 def test_merge_and_backfill(data, run, tmp_path, configure, caplog):
     run("seed", "--records", f"{data}/occurrences.parquet")

@@ -25,6 +25,7 @@ SIZE_DEPENDENT = (
     "species_bias_exposure",
     "effort_corrected_trend",
     "incremental_cell_refresh",
+    "record_history",
 )
 
 
