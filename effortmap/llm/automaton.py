@@ -32,11 +32,11 @@ class SuffixAutomaton:
 
         self.completed: list[list[int]] = [[] for _ in self._moves]
         for state in sorted(range(1, len(self._moves)), key=self._longest.__getitem__):
-            own = [number for number, stop in self.endings[state] if stop == len(sequences[number])]
+            own = [n for n, _ in self.endings[state] if len(sequences[n]) == self._longest[state]]
             self.completed[state] = own + self.completed[self._link[state]]
 
     def matching_statistics(self, symbols: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each symbol, the state and length of the longest known substring that ends there."""
+        """After each symbol, the state and length of the longest known substring ending there."""
         state, length = _ROOT, 0
         for symbol in symbols:
             while state != _ROOT and symbol not in self._moves[state]:
@@ -58,7 +58,7 @@ class SuffixAutomaton:
         return added
 
     def _exact_successor(self, state: int, symbol: int) -> int:
-        """The state whose longest string is that of ``state`` plus the symbol, split off if need be."""
+        """The state whose longest string is that of ``state`` plus the symbol; made if need be."""
         target = self._moves[state][symbol]
         if self._longest[target] == self._longest[state] + 1:
             return target

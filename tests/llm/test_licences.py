@@ -49,10 +49,13 @@ def test_matching_statistics_are_the_longest_known_suffixes(templates, text):
             for end in range(len(template) + 1)
             if longest and template[:end].endswith(longest)
         ]
+        whole = sorted(n for n in automaton.completed[state] if len(templates[n]) <= length)
+        assert whole == [n for n, t in enumerate(templates) if t and text[:stop].endswith(t)]
 
 
 def test_base_phrases_in_the_sample_agree_with_brute_force(spark, sample_dir):
-    expected = [(row["doc_id"], *base_places(row["text"])) for row in read_rows(sample_dir, "documents")]
+    rows = read_rows(sample_dir, "documents")
+    expected = [(row["doc_id"], *base_places(row["text"])) for row in rows]
     assert rows_of(licence_labels(spark, sample_dir), *BASE_COLUMNS) == expected
 
 
@@ -83,7 +86,8 @@ def test_matches_are_chained_across_edits_but_not_across_long_gaps(spark):
 
 
 def test_a_wording_without_its_name_adds_a_label(spark, tmp_path):
-    texts = [WORDING["mit"].replace("any person", "anybody"), "Apache License. CC BY-NC 4.0", "none"]
+    reworded = WORDING["mit"].replace("any person", "anybody")
+    texts = [reworded, "Apache License. CC BY-NC 4.0", "none"]
     found = licence_labels(spark, write_tables(tmp_path, documents=enumerate(texts)))
     assert rows_of(found, "doc_id", "base_labels", "labels", "round(score, 2)") == [
         (0, "", "mit", 0.98),
