@@ -79,7 +79,8 @@ def expand_conversations(
     gets one more example with all its turns and nothing to train on.
 
     Null roles and texts are empty. Rows go by turn, nulls last, then by role and text; a repeated
-    row is a repeated turn. Rows with a null id form one conversation.
+    row is a repeated turn. Rows with a null id form one conversation. An empty table gives no
+    examples, and other columns are ignored.
 
     Turns are shuffled once, before they are multiplied. A task holds one conversation at a time,
     which is no more than that conversation's last example.

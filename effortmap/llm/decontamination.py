@@ -37,7 +37,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     it lies in any occurrence of a window. Spans are maximal and count words from 0.
 
     Null and wordless texts match nothing. Rows of ``benchmark`` with one ``item_id`` are one item.
-    An item with a null id hits words but is not listed.
+    An item with a null id hits words but is not listed. A repeated document is returned again. An
+    empty benchmark hits nothing, no documents give no rows, and other columns are ignored.
     """
     scanned, hits = _scan(docs, benchmark, window_words)
     hits = spill(hits)

@@ -44,7 +44,7 @@ class SparseRows(NamedTuple):
 
 
 class Ftrl(NamedTuple):
-    """The learner's settings. A feature's rate is ``alpha / (beta + root of squared gradients)``."""
+    """The learner's settings. A feature learns at the rate ``alpha / (beta + sqrt(n))``."""
 
     alpha: float = 0.5
     beta: float = 0.05

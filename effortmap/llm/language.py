@@ -95,7 +95,8 @@ def identify_languages(docs: DataFrame, code: LanguageCode, min_lead: float = 0.
 
     It is ambiguous if its share leads the next by less than ``min_lead``; a tie goes to the first
     language by name. A text that is null or has no letter is ``und``, ambiguous and scored 0, and
-    so is every text if no language was learnt. Every row is kept, repeated or not.
+    so is every text if no language was learnt. Every row is kept, repeated or not, so an empty
+    table stays empty. Other columns pass through, except that those three are replaced.
     """
 
     def identify(texts: list[bytes]) -> list:

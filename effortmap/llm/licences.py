@@ -65,7 +65,8 @@ def scan_licences(
     must be covered whole is reported at every place, however short it is.
 
     Words are runs of ASCII letters, digits and all other scripts, with A-Z lower-cased. Null and
-    empty texts have no words and no findings. Every row is kept, repeated or not.
+    empty texts have no words and no findings. Every row is kept, repeated or not, so an empty table
+    stays empty. Other columns pass through, except that those two are replaced.
     """
     return with_text_results(docs, _SCANNED, _Scanner(templates, min_match, max_gap).scan)
 
@@ -105,10 +106,11 @@ class _Scanner:
         is_edge = np.zeros(len(symbols) + 1, bool)
         is_edge[np.concatenate([bounds, unknown, unknown + 1])] = True
         edges = np.flatnonzero(is_edge)
-        useful = (np.diff(edges) >= min([self._min_match, *self._sizes])) & (symbols[edges[:-1]] >= 0)
+        shortest = min([self._min_match, *self._sizes])
+        useful = (np.diff(edges) >= shortest) & (symbols[edges[:-1]] >= 0)
         starts, stops = edges[:-1][useful], edges[1:][useful]
         texts = text_of(bounds, starts)
-        runs = (symbols[start:stop].tolist() for start, stop in zip(starts.tolist(), stops.tolist()))
+        runs = (symbols[a:b].tolist() for a, b in zip(starts.tolist(), stops.tolist()))
         return zip(texts.tolist(), (starts - bounds[texts]).tolist(), runs)
 
     def _matches(self, run: list[int], offset: int) -> Iterator[tuple[int, _Match]]:

@@ -58,7 +58,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     Sequences are numbered from 0 and filled without gaps. Every row gets a place of its own, even
     a repeated one, and places depend on the rows alone. A row whose length is null or not from 1
-    to ``capacity`` fits nowhere and gets nulls. The pieces are stored once and shuffled once.
+    to ``capacity`` fits nowhere and gets nulls. An empty table stays empty. Other columns pass
+    through, except that those two are replaced. The pieces are stored once and shuffled once.
     """
     pieces = pieces.drop("sequence_id", "offset")
     fits = F.col("length").between(1, capacity)
@@ -83,7 +84,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``ids`` in order, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id``: its ``ids`` in order, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     pieces = F.col("pieces")
     return (

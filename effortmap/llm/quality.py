@@ -64,7 +64,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of label 1, which depends on the whole text and nothing else.
 
-    Null and empty texts get the score of the intercept. Every row is kept, repeated or not.
+    Null and empty texts get the score of the intercept. Every row is kept, repeated or not, so an
+    empty table stays empty. Other columns pass through, except that a ``score`` is replaced.
     """
 
     def score(texts: list[bytes]) -> list[np.ndarray]:

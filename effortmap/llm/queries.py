@@ -93,7 +93,7 @@ def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place the token pieces of all documents in as few sequences of 2,048 tokens as best-fit can."""
+    """Place the token pieces of all documents in sequences of 2,048 tokens, by best fit."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
@@ -110,7 +110,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    """``held_out``: whether the CRC-32 of the id, as text, leaves that remainder. No null id does."""
+    """``held_out``: whether the id's CRC-32, as text, leaves that remainder. No null id does."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
     return remainder.eqNullSafe(fold).alias("held_out")
 

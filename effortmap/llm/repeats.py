@@ -38,7 +38,7 @@ from effortmap.operators.lineage import keep_and_measure, spill
 from effortmap.sources.scratch import WorkingCopy
 
 _BYTES_PER_ARRAY = 1 << 16
-_SEGMENTS = "segments array<struct<start int, size int, anchor long, is_tied boolean, content binary>>"
+_SEGMENT = "struct<start int, size int, anchor long, is_tied boolean, content binary>"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, anchor_segments: int = 512) -> DataFrame:
@@ -48,11 +48,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, anchor_segments: int =
     input, even in the same document or overlapping itself. All occurrences go, and so a repeated
     row loses its whole text. Matches never cross documents. Spans are maximal and count from 0.
     ``kept_text`` also leaves out the rest of any character that a span cuts in two. A null text
-    keeps no bytes and stays null. ``anchor_segments`` bounds an array and affects only the plan.
+    keeps no bytes and stays null. Ids may be null or repeat, and an empty table stays empty. Other
+    columns pass through, except that those three are replaced.
+
+    ``anchor_segments`` bounds an array and affects only the plan.
     """
     if min_bytes < 1 or anchor_segments < 1:
         raise ValueError("min_bytes and anchor_segments must be positive")
-    texts = docs.select(row_key().alias("key"), text_bytes().alias("text"), F.lit(1).alias("copies"))
+    once = F.lit(1).alias("copies")
+    texts = docs.select(row_key().alias("key"), text_bytes().alias("text"), once)
     repeated = _repeated_spans(texts, min_bytes, max(min_bytes // 4, 1), anchor_segments)
     key = unused_name(docs, "key")
     spans = merged_spans(repeated).toDF(key, "removed")
@@ -70,7 +74,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, anchor_segments: int =
 
 
 def _repeated_spans(texts: DataFrame, width: int, gram: int, anchor_segments: int) -> DataFrame:
-    """``key``, ``start`` and ``stop`` of the repeated bytes of texts that occur ``copies`` times."""
+    """``key``, ``start`` and ``stop`` of repeated bytes in texts that occur ``copies`` times."""
     with WorkingCopy(_segments(texts, width, gram)) as segments:
         recurs = F.expr("sum(copies) > 1 OR any(is_tied) AS recurs")
         shared = segments.groupBy("anchor").agg(recurs).filter("recurs").select("anchor")
@@ -101,7 +105,7 @@ def _repeated_spans(texts: DataFrame, width: int, gram: int, anchor_segments: in
 
 
 def _segments(texts: DataFrame, width: int, gram: int) -> DataFrame:
-    """Each text's segments: ``start``, ``size``, ``anchor`` and a 128-bit hash of the ``content``."""
+    """Each text's segments, with a 128-bit hash of their bytes as ``content``."""
 
     def cut(chunk: list[bytes]) -> list[pa.Array]:
         data, bounds = b"".join(chunk), np.cumsum([0, *map(len, chunk)])
@@ -111,7 +115,8 @@ def _segments(texts: DataFrame, width: int, gram: int) -> DataFrame:
         fields = {"size": stop - start, "anchor": anchor, "is_tied": is_tied, "content": content}
         return [lists_by_text(bounds, start, **fields)]
 
-    return with_text_results(texts, _SEGMENTS, cut).select("key", "copies", F.inline("segments"))
+    segmented = with_text_results(texts, f"segments array<{_SEGMENT}>", cut)
+    return segmented.select("key", "copies", F.inline("segments"))
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
@@ -133,7 +138,7 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _suffix_sorted(segments: DataFrame, width: int) -> DataFrame:
-    """``content``, ``start`` and ``stop`` of the repeated bytes of segments, a few anchors at a time."""
+    """``content``, ``start`` and ``stop`` of repeated bytes, found a few anchors at a time."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, last_anchor = [], 0, None
@@ -186,7 +191,8 @@ def _without(data: Column, spans: Column) -> Column:
     def gaps(cuts: Column) -> Column:
         starts = F.array_prepend(cuts["stop"].cast("array<int>"), 0)
         stops = F.array_append(cuts["start"].cast("array<int>"), F.length(data))
-        return F.zip_with(starts, stops, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+        between = F.zip_with(starts, stops, lambda a, b: F.substring(data, a + 1, b - a))
+        return between.cast("array<string>")
 
     return F.array_join(bind(spans, gaps), "")
 

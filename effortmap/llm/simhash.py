@@ -61,7 +61,8 @@ def near_duplicate_groups(
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the least id that links reach.
 
     Fingerprints link if they differ in at most ``max_distance`` bits, so blank texts form one
-    group. A group whose ids are all null has a null id. ``bucket_size`` affects only the plan.
+    group. A group whose ids are all null has a null id. A repeated row is returned again, an empty
+    table gives no rows, and other columns are ignored. ``bucket_size`` affects only the plan.
     """
     prints = _stored_fingerprints(docs, shingle_words)
     leaders = _leaders(prints, max_distance, bucket_size)
@@ -75,7 +76,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, unchanged: that with the least id, nulls last.
 
-    Among rows of one id, a hash of the text decides, and then the other columns.
+    Among rows of one id, a hash of the text decides, and then the other columns, whatever their
+    names. Null and blank texts are one group. An empty table stays empty.
     """
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     leaders = _leaders(_stored_fingerprints(docs, shingle_words), max_distance, bucket_size)

@@ -23,7 +23,10 @@ MAX_WINDOW = _LAST_PLACE + 2 - _WINDOWS_PER_BLOCK
 
 
 def with_fingerprints(docs: DataFrame, gram: int = 4, window: int = 8) -> DataFrame:
-    """Add the :func:`fingerprints` of ``text`` to every row, repeated or not."""
+    """Add the :func:`fingerprints` of ``text`` to every row, repeated or not.
+
+    An empty table stays empty. Other columns pass through, but one of that name is replaced.
+    """
     return docs.withColumn("fingerprints", fingerprints(F.col("text"), gram, window))
 
 
@@ -60,7 +63,7 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def _rolling_hashes(words: Column, first: Column, last: Column, gram: int) -> Column:
-    """Cyclic polynomial hashes of the k-grams from ``first`` to ``last``, each from the one before."""
+    """Cyclic polynomial hashes of the k-grams ``first`` to ``last``, each from the one before."""
 
     def take_in(rolled: Column, i: Column) -> Column:
         return _rotate(rolled, 1).bitwiseXOR(words[i])

@@ -22,7 +22,7 @@ def odd_corpus(spark, tmp_path_factory) -> str:
         tmp_path_factory.mktemp("odd_corpus"),
         documents=ordinary + odd + awkward,
         labels=[(0, 1), (0, 1), (1, 0), (1, 1), (3, None), (None, 1), (4, 7), (100, 0), (999, 1)],
-        benchmark=[(1, prose(5, 90, "de")[:150]), (1, "one"), (None, "two words"), (2, None), (3, "")],
+        benchmark=[(1, ordinary[5][1][:150]), (1, "one"), (None, "two words"), (2, None), (3, "")],
     )
 
 

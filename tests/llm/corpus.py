@@ -41,7 +41,8 @@ ODD_TEXTS = [
 def prose(seed: object, words: int, lang: str = "en") -> str:
     """Made-up words from a language's syllables."""
     rng = random.Random(f"{seed} {lang}")
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    made = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, made))
 
 
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:

@@ -29,7 +29,8 @@ def test_every_reply_is_one_example_with_all_turns_before_it(spark):
         (1, 4, f"{first}<|turn|>assistant<|text|>B</s>", 108, 109, False),
     ]
     examples = expand_conversations(rows, train_turn_end=True, keep_unanswered=True)
-    assert read_back(examples) == [(1, turns[:3], "A😀</s>"), (1, turns[:4], "B</s>"), (1, turns, "")]
+    expected = [(1, turns[:3], "A😀</s>"), (1, turns[:4], "B</s>"), (1, turns, "")]
+    assert read_back(examples) == expected
 
 
 @pytest.mark.parametrize("template", [Template(), BRACKETS])

@@ -34,6 +34,7 @@ QUERIES = [
     queries.repeated_bytes,
 ]
 
+ONE_STEP = MaxEntSettings(steps=1)
 OPERATORS = {
     "quality": lambda docs: score_quality(docs, fit_quality(docs, docs)),
     "language": lambda docs: identify_languages(docs, fit_languages(docs)),
@@ -41,7 +42,7 @@ OPERATORS = {
     "winnowing": with_fingerprints,
     "decontamination": lambda docs: find_contamination(docs, docs.withColumn("item_id", F.lit(1))),
     "licences": scan_licences,
-    "likelihood": lambda docs: score_likelihood(docs, fit_language_model(docs, MaxEntSettings(steps=1))),
+    "likelihood": lambda docs: score_likelihood(docs, fit_language_model(docs, ONE_STEP)),
     "tokens": lambda docs: token_pieces(docs, tokenizer_file()),
     "repeats": remove_repeats,
 }
@@ -81,7 +82,8 @@ def test_every_odd_row_gets_a_result(results, odd_corpus, query):
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows_and_the_same_columns(results, odd_corpus, empty_corpus, query):
     empty, odd = (results[query, folder].result() for folder in (empty_corpus, odd_corpus))
-    assert (len(empty), empty.column_names, empty.schema.types) == (0, odd.column_names, odd.schema.types)
+    assert len(empty) == 0
+    assert (empty.column_names, empty.schema.types) == (odd.column_names, odd.schema.types)
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -66,7 +66,8 @@ def test_an_unreliable_bit_counts_for_less():
 
 def test_many_languages_are_told_apart_by_a_random_code(spark):
     def text(seed: int, script: int) -> str:
-        return "".join(c if c == " " else chr(ord(c) + 0x4E00 + 99 * script) for c in prose(seed, 20))
+        shift = 0x4E00 + 99 * script
+        return "".join(c if c == " " else chr(ord(c) + shift) for c in prose(seed, 20))
 
     rows = [(n, text(n, n % 9), f"l{n % 9}") for n in range(90)]
     docs = frame(spark, rows, LABELLED)
@@ -82,6 +83,6 @@ def test_one_language_or_none(spark, lang, expected):
 
 
 def test_a_column_of_too_many_values_is_refused(spark):
-    docs = spark.range(MAX_LANGUAGES + 1).selectExpr("id AS doc_id", "'' AS text", "string(id) lang")
+    docs = frame(spark, [(n, "", str(n)) for n in range(MAX_LANGUAGES + 1)], LABELLED)
     with pytest.raises(ValueError, match="more than"):
         fit_languages(docs)

@@ -26,13 +26,15 @@ PLANTED = {
 
 @pytest.fixture(scope="module")
 def planted_dir(spark, tmp_path_factory):
-    docs = [(n, text, lang, "web", len(text or "")) for n, (text, lang) in (CLEAN | PLANTED).items()]
+    texts = CLEAN | PLANTED
+    docs = [(n, text, lang, "web", len(text or "")) for n, (text, lang) in texts.items()]
     return write_tables(tmp_path_factory.mktemp("planted"), documents=docs, benchmark=[(1, ITEM)])
 
 
 def test_each_stage_removes_its_cases_and_leaves_the_rest(spark, planted_dir):
     names = ("score", "ambiguous", "row", "key", "place", "removed", "kept_text", "length")
-    docs = read_table(spark, planted_dir, "documents").withColumns(dict.fromkeys(names, F.lit("own")))
+    clashing = dict.fromkeys(names, F.lit("own"))
+    docs = read_table(spark, planted_dir, "documents").withColumns(clashing)
     expected = {row.doc_id: row.asDict() for row in docs.collect()}
     shortened = {50: f"{prose(50, 300)}<>", 51: f"[]{prose(51, 300)}"}
     effects = [((30, 31), {}), ((40, 41), {}), ((52,), shortened), ((60,), {})]

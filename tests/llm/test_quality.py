@@ -60,7 +60,8 @@ def test_score_is_the_sparse_dot_product_of_each_text_alone(spark, model):
 def test_the_end_of_a_very_long_text_counts(spark, model):
     opening = prose("opening", 30_000)
     spoilt = " ".join([opening, *(text_of(n) for n in range(3, 24_000, 6))])
-    clean_score, spoilt_score = by_id(score_quality(documents(spark, [opening, spoilt]), model), "score")
+    scored = score_quality(documents(spark, [opening, spoilt]), model)
+    clean_score, spoilt_score = by_id(scored, "score")
     assert spoilt_score < 0.5 < clean_score
 
 

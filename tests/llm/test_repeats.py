@@ -20,10 +20,11 @@ from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, read_rows, runs
 def brute_force(texts: list[str | None], width: int) -> list[tuple]:
     """For each text its removed spans, its kept bytes, and its kept whole characters."""
     encoded = [(text or "").encode() for text in texts]
-    uses = Counter(hash(data[i : i + width]) for data in encoded for i in range(len(data) - width + 1))
+    windows = [[hash(d[i : i + width]) for i in range(len(d) - width + 1)] for d in encoded]
+    uses = Counter(window for own in windows for window in own)
     results = []
-    for text, data in zip(texts, encoded):
-        starts = runs(i for i in range(len(data) - width + 1) if uses[hash(data[i : i + width])] > 1)
+    for text, data, own in zip(texts, encoded, windows):
+        starts = runs(i for i, window in enumerate(own) if uses[window] > 1)
         spans = runs(i for first, stop in starts for i in range(first, stop + width - 1))
         edges = [0, *(edge for span in spans for edge in span), len(data)]
         gaps = [data[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
@@ -62,7 +63,8 @@ def test_sample_agrees_with_brute_force(spark, sample_dir):
 
 def test_400_shared_bytes_go_and_399_stay(spark):
     long, short, halved = (prose(n, 200)[:size] for n, size in enumerate([400, 399, 400]))
-    texts = [f"A{long}B{short}C", f"D{short}E{long}", halved, halved[:200], halved[200:], *ODD_TEXTS]
+    texts = [f"A{long}B{short}C", f"D{short}E{long}", halved, halved[:200], halved[200:]]
+    texts += ODD_TEXTS
     assert agree(spark, texts, 400)[:5] == [[(1, 401)], [(401, 801)], [], [], []]
 
 

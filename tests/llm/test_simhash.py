@@ -33,7 +33,8 @@ def brute_force(texts: list[str | None]) -> list[tuple[int, int, int]]:
 
 def test_sample_agrees_with_brute_force(spark, sample_dir):
     expected = brute_force([row["text"] for row in read_rows(sample_dir, "documents")])
-    assert rows_of(simhash_groups(spark, sample_dir)) == [(n, f"{f:016x}", c) for n, f, c in expected]
+    written = [(n, f"{fingerprint:016x}", least) for n, fingerprint, least in expected]
+    assert rows_of(simhash_groups(spark, sample_dir)) == written
 
 
 def test_odd_texts_copies_and_chains_of_edits(spark, as_if_large):

@@ -19,7 +19,8 @@ quick = settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("aZ9 \t\n\x0b\x1c\x00_-é😀", max_size=12), max_size=5))
 def test_words_are_those_of_the_patterns(texts):
     encoded = [text.encode() for text in texts]
-    for spelling, word in ((BETWEEN_SPACES, rb"[^ \t-\r]+"), (ALPHANUMERIC, rb"[a-z0-9\x80-\xff]+")):
+    patterns = {BETWEEN_SPACES: rb"[^ \t-\r]+", ALPHANUMERIC: rb"[a-z0-9\x80-\xff]+"}
+    for spelling, word in patterns.items():
         words = split_words(encoded, spelling)
         strings = words.strings().to_pylist()
         found = [strings[start:stop] for start, stop in pairwise(words.bounds)]
@@ -40,7 +41,8 @@ def test_every_window_lies_in_one_stretch_and_equal_windows_agree(texts, width,
     joined, bounds = "".join(texts).encode(), np.cumsum([0, *map(len, texts)])
     found = winnow(np.frombuffer(joined, np.uint8), bounds, width, data.draw(st.integers(1, width)))
     windows = [(i, mark) for a, b, mark, _ in zip(*found) for i in range(a, b - width + 1)]
-    assert [i for i, _ in windows] == [i for a, b in pairwise(bounds) for i in range(a, b - width + 1)]
+    all_starts = [i for a, b in pairwise(bounds) for i in range(a, b - width + 1)]
+    assert [i for i, _ in windows] == all_starts
     marked = {(joined[i : i + width], mark) for i, mark in windows}
     assert len(marked) == len(dict(marked))
     for start, stop, _, is_tied in zip(*found):
