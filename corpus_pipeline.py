@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
-but the last return documents with the columns that they were given.
+but the last return documents with the columns that they were given, whatever their names.
+Every stage reads whole texts, takes rows with null or repeated ids as documents of their own, and
+turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from effortmap.sources.scratch import WorkingCopy
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or lie between the languages that ``lang`` names.
 
-    A document with a null ``lang`` is judged like any other. If all have one, none can be
-    identified and none stays.
+    A document with a null ``lang`` is judged like any other. If no document has a ``lang``, none
+    can be identified and none stays.
     """
     identified = identify_languages(_wrapped(docs), fit_languages(docs))
     return identified.filter("NOT ambiguous").select("row.*")
