@@ -60,5 +60,6 @@ TABLE_SCHEMAS = {
         "settlement_id bigint, settlement_name string, country_code string, latitude double,"
         " longitude double, population bigint"
     ),
+    "typed_names": "entry_id bigint, species string",
     "source_batches": "batch_id bigint, last_interpreted timestamp, record_count int",
 }

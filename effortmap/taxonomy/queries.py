@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from effortmap.models.cleaning import read_clean_rows, valid_records
 from effortmap.operators.dedup import first_per_key
 from effortmap.sources.tables import read_table
-from effortmap.taxonomy import names, range_sizes, species, tree
+from effortmap.taxonomy import names, range_sizes, species, tree, typed_names
 
 
 def species_bias_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +56,9 @@ def species_range_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def species_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the listed species that each unknown name is a variant or misspelling of."""
     return names.match_names(read_clean_rows(spark, data_dir), read_table(spark, data_dir, "taxa"))
+
+
+def typed_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the taxon behind each name that was typed from a label, through slips and ornaments."""
+    typed, taxa = (read_table(spark, data_dir, name) for name in ("typed_names", "taxa"))
+    return typed_names.match_typed_names(typed, taxa)
