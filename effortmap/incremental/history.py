@@ -81,7 +81,8 @@ def changes(versions: DataFrame) -> DataFrame:
     blocked = join_lookup(versions, busy, [_ID], "left").withColumn(
         "block", F.expr(f"if(count IS NULL, NULL, unix_micros(valid_from) div {HOUR_MICROS})")
     )
-    in_time = Window.partitionBy(_ID, "block").orderBy("valid_from", F.desc_nulls_first("message_id"))
+    stored_first = F.desc_nulls_first("message_id")
+    in_time = Window.partitionBy(_ID, "block").orderBy("valid_from", stored_first)
     within_blocks = (
         blocked.withColumn("is_tied", F.lag("valid_from").over(in_time) == F.col("valid_from"))
         .filter("is_tied IS NOT TRUE")
@@ -109,9 +110,10 @@ def _one_per_instant(versions: DataFrame) -> DataFrame:
 
 
 def _seams(within_blocks: DataFrame) -> DataFrame:
-    """Per block: whether it ``continues`` the last, its ``shift`` in numbers, its ``next_change``."""
+    """Per block: if it ``continues`` the last, its ``shift`` in numbers, its ``next_change``."""
     forward = Window.partitionBy(_ID).orderBy("block")
-    later = Window.partitionBy(_ID).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    backward = Window.partitionBy(_ID).orderBy(F.desc("block"))
+    later = backward.rowsBetween(Window.unboundedPreceding, -1)
     return (
         within_blocks.groupBy(_ID, "block")
         .agg(

@@ -39,7 +39,7 @@ def incremental_cell_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the feed's eligible records through a built warehouse, and compare its monthly table."""
+    """Carry the feed's eligible records through a built warehouse; compare its monthly table."""
     built = Warehouse.private(spark)
     store = RawStore(built)
     store.seed(read_table(spark, data_dir, "occurrences"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from effortmap.operators.dedup import first_per_key
 from effortmap.sources.batches import BatchLog
 from effortmap.sources.tables import empty_table
 from effortmap.sources.warehouse import Warehouse
@@ -65,7 +64,7 @@ class VersionedTable:
         return self._warehouse.spark.sql(query, source=base, changes=changes)
 
     def publish(self, view: str, columns: str = "*", condition: str = "true") -> None:
-        """Show the latest versions that meet a condition, as of now, under a name in the catalog."""
+        """Show the latest versions so far that meet a condition under a name in the catalog."""
         if not self._warehouse.has(self._base):
             self._write_base(0, empty_table(self._warehouse.spark, self._schema))
         latest = "SELECT * FROM {source}"

@@ -73,7 +73,8 @@ class RawStore:
         if not self.replacements.batches():
             return self.records.read()
         newest = self.replacements_since(0).drop("message_id")
-        return join_lookup(self.records.read(), newest.select(*_ID), _ID, "anti").unionByName(newest)
+        unreplaced = join_lookup(self.records.read(), newest.select(*_ID), _ID, "anti")
+        return unreplaced.unionByName(newest)
 
     def ids_since(self, batch: int) -> DataFrame:
         """The ids in the batches from the given one on. They may repeat."""
@@ -93,10 +94,12 @@ class RawStore:
             *RECORD_COLUMNS, "last_interpreted AS ingested_at", "message_id"
         )
         stored = self.records.read().unionByName(self.replacements.read(), allowMissingColumns=True)
-        rivals = narrow_to_keys(stored.select(*_ID, "ingested_at", "message_id", "batch"), incoming, _ID)
+        versions = stored.select(*_ID, "ingested_at", "message_id", "batch")
+        rivals = narrow_to_keys(versions, incoming, _ID)
         order = ["ingested_at DESC", "message_id DESC NULLS FIRST", "batch NULLS LAST"]
         newest = first_per_key(incoming.unionByName(rivals, allowMissingColumns=True), _ID, order)
-        return self.replacements.write(self.next_batch(), newest.filter("batch IS NULL").drop("batch"))
+        winners = newest.filter("batch IS NULL").drop("batch")
+        return self.replacements.write(self.next_batch(), winners)
 
     def read_loaded(self) -> DataFrame:
         """The records that loads have added to the starting ones."""

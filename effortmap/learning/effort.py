@@ -71,7 +71,8 @@ def expected_effort(clean: DataFrame, settlements: DataFrame) -> Evaluated:
         model="avg(residual * residual)",
         mean_only="var_pop(predicted + residual)",
     )
-    return Evaluated(predictions, "mean squared error", errors["model"], errors["mean_only"], fitted)
+    scores = errors["model"], errors["mean_only"]
+    return Evaluated(predictions, "mean squared error", *scores, fitted)
 
 
 def _predict_fold(cells: DataFrame, fold: int) -> DataFrame:

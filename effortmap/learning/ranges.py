@@ -106,7 +106,8 @@ class _Evidence:
     def __init__(self, pairs: DataFrame):
         cells, self._world = keep_and_measure(
             pairs.groupBy(*_CELL).agg(
-                F.expr("sum(count) AS records"), F.expr(f"least(sum(count), {_FULL_VOICE}) AS voice")
+                F.expr("sum(count) AS records"),
+                F.expr(f"least(sum(count), {_FULL_VOICE}) AS voice"),
             ),
             cells="greatest(count(*), 1)",
             voices="coalesce(sum(voice), 1)",
@@ -164,7 +165,8 @@ class _Evidence:
 def _from_neighbours(cells: DataFrame, amount: str, *keys: str) -> DataFrame:
     """Per cell, the ``amount`` of the other cells around it over their squared distance."""
     return (
-        with_cells_around(cells.select(*keys, *_CELL, amount), _NEIGHBOURHOOD_STEPS, grid.CELL_DEGREES)
+        cells.select(*keys, *_CELL, amount)
+        .transform(with_cells_around, _NEIGHBOURHOOD_STEPS, grid.CELL_DEGREES)
         .filter("around.distance > 0")
         .groupBy(*keys, "around.lat_bin", "around.lon_bin")
         .agg(F.expr(f"sum({amount} / pow(around.distance, 2)) AS {amount}"))
@@ -180,7 +182,8 @@ def _describe_land(pairs: DataFrame, shapes: DataFrame, settlements: DataFrame)
         .agg(F.expr("log10(1 + sum(greatest(double(population), 0))) AS access"))
     )
     records = pairs.groupBy(*_CELL).agg(F.expr("sum(count) AS cell_records"))
-    return land_per_grid_cell(shapes).join(people, _CELL, "left").join(records, _CELL, "left").fillna(0)
+    land = land_per_grid_cell(shapes)
+    return land.join(people, _CELL, "left").join(records, _CELL, "left").fillna(0)
 
 
 def _occupancy(weights: Mapping[str, float]) -> str:

@@ -48,7 +48,8 @@ def with_running_total(rows: DataFrame, bits: int = 64) -> DataFrame:
     """
     blocked = rows.withColumn("_block", F.lit(0))
     if bits > _BITS_PER_LEVEL:
-        blocked = checkpoint(rows.selectExpr("*", f"position >> {64 - bits + _BITS_PER_LEVEL} AS _block"))
+        block = F.shiftright("position", 64 - bits + _BITS_PER_LEVEL)
+        blocked = checkpoint(rows.withColumn("_block", block))
     in_order = Window.partitionBy("_block").orderBy("position")
     swept = blocked.withColumns(
         {

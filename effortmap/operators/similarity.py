@@ -43,9 +43,10 @@ def nearest_sets(members: DataFrame) -> DataFrame:
     )
     held = members.selectExpr("set_id AS match_id", "token")
     shared = salted_join(probes, held, ["match_id", "token"]).groupBy("set_id", "match_id").count()
-    sized = shared.join(sets.select("set_id", "size"), "set_id")
+    sizes = sets.select("set_id", "size")
+    sized = shared.join(sizes, "set_id")
     return (
-        join_lookup(sized, sets.selectExpr("set_id AS match_id", "size AS match_size"), ["match_id"])
+        join_lookup(sized, sizes.toDF("match_id", "match_size"), ["match_id"])
         .withColumn("similarity", F.expr("count / (size + match_size - count)"))
         .groupBy("set_id")
         .agg(

@@ -72,6 +72,9 @@ class YearlySilver:
             rows = self.warehouse.spark.read.schema(self.read().schema).parquet(state.folder)
             self.warehouse.replace_partitions(self.table, rows, pending)
             self._states().note(years=state.notes["years"])
+            # The same state once more, written over the saved rows, frees their room.
+            no_rows = self.read().limit(0).write.mode("overwrite")
+            self._states().publish(no_rows.parquet, years=state.notes["years"])
         return pending
 
     def _state(self) -> Edition:

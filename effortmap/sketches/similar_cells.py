@@ -14,7 +14,9 @@ from effortmap.spatial.degree_grid import on_degree_grid
 _TASKS_PER_CELL = 2
 
 
-def similar_cells(clean: DataFrame, min_species: int = 10, min_similarity: float = 0.2) -> DataFrame:
+def similar_cells(
+    clean: DataFrame, min_species: int = 10, min_similarity: float = 0.2
+) -> DataFrame:
     """For one-degree cells with enough species, another such cell with a very similar list.
 
     The Jaccard similarity is exact, and the match is nearly always the best or close to it.

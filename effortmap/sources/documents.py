@@ -29,12 +29,14 @@ def with_numbers_as_written(json_text: Column, fields: tuple[RecordField, ...])
     The parser would print such a number anew, and so make the ids 1.10 and 1.1 the same.
     """
     names = "|".join(re.escape(field.json_name) for field in fields if field.data_type == "string")
-    return F.regexp_replace(json_text, rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+    member = rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)({_JSON_NUMBER})'
+    return F.regexp_replace(json_text, member, '$1"$2"')
 
 
 def record_type(fields: tuple[RecordField, ...]) -> StructType:
     """The type to parse into. Numbers are variants, which keep 12.7 apart from the text "12.7"."""
-    types = {f.json_name: StringType() if f.data_type == "string" else VariantType() for f in fields}
+    text, number = StringType(), VariantType()
+    types = {field.json_name: text if field.data_type == "string" else number for field in fields}
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 

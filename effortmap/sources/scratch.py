@@ -13,7 +13,8 @@ from effortmap.sources import files
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a single-machine session without that setting falls back on a temporary folder.
+    Only a single-machine session without that setting falls back on a temporary folder, which is
+    removed when the application ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -22,6 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="effortmap-")
+        file_system, made = files.resolve(spark, folder)
+        file_system.deleteOnExit(made)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

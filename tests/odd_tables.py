@@ -184,7 +184,7 @@ def _pages(chance: random.Random) -> list[Row]:
 
 
 def _inventory(chance: random.Random) -> list[tuple]:
-    """Batches that tie, repeat, lack a count or exceed a search, from microseconds to ages apart."""
+    """Batches that tie, repeat, lack a count or exceed a search, microseconds or ages apart."""
     counts = [*[400, 9000] * 9, 60_000, 95_000, 100_000, 100_001, 2**31 - 1, None, 0, -1]
     offsets = [sign * 7**power for sign in (-1, 1) for power in range(19)]
     rows = [

@@ -29,7 +29,8 @@ def test_late_version_turns_a_repeat_into_a_return(spark, history):
     history.update(feed(spark, (1, "a", at(5)), (2, "loses the tie", at(0))))
     assert timeline(history) == [(1, "a", at(0), None)]
     history.update(feed(spark, (3, "b", at(2))))
-    assert timeline(history) == [(1, "a", at(0), at(2)), (2, "b", at(2), at(5)), (3, "a", at(5), None)]
+    expected = [(1, "a", at(0), at(2)), (2, "b", at(2), at(5)), (3, "a", at(5), None)]
+    assert timeline(history) == expected
 
     states = [rows_of(history.as_of(at(day)), "species") for day in (-1, 1, 2, 9)]
     assert states == [[], [("a",)], [("Avis una",), ("b",)], [("Avis una",), ("a",)]]

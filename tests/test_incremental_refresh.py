@@ -24,7 +24,7 @@ def test_split_stopped_and_repeated_runs_equal_a_rebuild(spark, warehouse, monke
         return refresh_incrementally(warehouse, feed, source_rules())
 
     store = RawStore(warehouse)
-    stored = [record("moves"), record("goes", species="Avis rara"), record("stays"), record("newer")]
+    stored = [*map(record, ("moves", "stays", "newer")), record("goes", species="Avis rara")]
     store.seed(table(spark, "occurrences", [*stored, record("newer", ingested_at=at(9), month=0)]))
     ResumableBuild(warehouse, "first").run(store.read())
     first = [

@@ -180,7 +180,8 @@ def planted_ranges(spark, visits):
         for species in [["everywhere", "everywhere", "western" if x < 40 else "eastern"][visit % 3]]
     )
     land = table(spark, "land_shapes", [shape(1, box(0, 0, 80, 30))])
-    return ranges.presence_probabilities(clean(spark, records), land, table(spark, "settlements", []))
+    no_towns = table(spark, "settlements", [])
+    return ranges.presence_probabilities(clean(spark, records), land, no_towns)
 
 
 def test_range_model_expects_a_species_in_the_unsampled_middle_of_its_range(spark):

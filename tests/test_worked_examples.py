@@ -1,7 +1,5 @@
 """Reports on a few made-up records, against answers that were worked out by hand."""
 
-import math
-
 import pytest
 
 from effortmap.learning import queries as learning
@@ -70,7 +68,8 @@ def test_what_only_one_publisher_knows(rows):
 
 
 def test_half_of_a_cohort_returns(rows):
-    visits = [("Ada", 2020), ("Bo", 2020), (" ADA", 2022), ("ada", 2022), ("Cy", 2022), (None, 2020)]
+    visits = [("Ada", 2020), ("Bo", 2020), (None, 2020), (" ADA", 2022), ("ada", 2022)]
+    visits.append(("Cy", 2022))
     expected = [(2020, 0, 2, 2, 1.0), (2020, 2, 1, 2, 0.5), (2022, 0, 1, 1, 1.0)]
     assert rows_of(contributors.retention(rows("recorded_by year", *visits))) == expected
 
@@ -149,7 +148,12 @@ def test_raking_evens_out_both_margins_and_keeps_the_odds_ratio(rows):
     seen = [*[(1.0, 1)] * 4, (1.0, 2), (6.0, 1), (6.0, 2)]
     assert_same_rows(
         rows_of(remedies.rake(rows("latitude month", *seen), iterations=12)),
-        [("0_10", 1, 4, 7 / 12), ("0_10", 2, 1, 7 / 6), ("5_10", 1, 1, 7 / 6), ("5_10", 2, 1, 7 / 3)],
+        [
+            ("0_10", 1, 4, 7 / 12),
+            ("0_10", 2, 1, 7 / 6),
+            ("5_10", 1, 1, 7 / 6),
+            ("5_10", 2, 1, 7 / 3),
+        ],
     )
 
 
