@@ -54,7 +54,8 @@ class RawStore:
         self.replacements = BatchLog(
             self.spark, warehouse.home("raw.replacements"), f"{stored}, message_id bigint"
         )
-        self.bad_pages = BatchLog(self.spark, warehouse.home("raw.bad_pages"), PAGE_REQUEST)
+        self._bad_pages = BatchLog(self.spark, warehouse.home("raw.bad_pages"), PAGE_REQUEST)
+        self._next: int | None = None
 
     def seed(self, occurrences: DataFrame) -> None:
         """Start the store, as batch 0, from records loaded elsewhere. Works only once."""
@@ -65,8 +66,11 @@ class RawStore:
         return sorted(self.records.batches() + self.replacements.batches())
 
     def next_batch(self) -> int:
-        """The number that the next load or replacement gets."""
-        return max(self.batches(), default=0) + 1
+        """The number of the next load or replacement. Only the first call lists the store."""
+        self._next = self._next or max(self.batches(), default=0) + 1
+        while self.records.has(self._next) or self.replacements.has(self._next):
+            self._next += 1
+        return self._next
 
     def read(self) -> DataFrame:
         """All stored records."""
@@ -78,12 +82,12 @@ class RawStore:
 
     def ids_since(self, batch: int) -> DataFrame:
         """The ids in the batches from the given one on. They may repeat."""
-        loaded, replaced = (_since(part, batch) for part in (self.records, self.replacements))
+        loaded, replaced = self._since(self.records, batch), self._since(self.replacements, batch)
         return loaded.select(*_ID).union(replaced.select(*_ID))
 
     def replacements_since(self, batch: int) -> DataFrame:
         """Each id's newest replacement in the batches from the given one on."""
-        return first_per_key(_since(self.replacements, batch), _ID, ["batch DESC"])
+        return first_per_key(self._since(self.replacements, batch), _ID, ["batch DESC"])
 
     def replace_by_newer(self, messages: DataFrame) -> int:
         """Make each id's newest message its only row, unless a loaded row is as new; count those.
@@ -105,6 +109,10 @@ class RawStore:
         """The records that loads have added to the starting ones."""
         return self.records.read(batch for batch in self.records.batches() if batch > 0)
 
+    def read_bad_pages(self) -> DataFrame:
+        """The requests that loads have set aside for refetching."""
+        return self._bad_pages.read().drop("batch").distinct()
+
     def load_range(
         self, pages: DataFrame, total: int = OFFSET_LIMIT, resume_from: int = 0
     ) -> LoadCounts:
@@ -146,12 +154,10 @@ class RawStore:
         return self.records.write(batch, stamped)
 
     def _set_aside(self, requests: DataFrame) -> int:
-        """Note the bad pages not noted before, and return the number of records lost with them."""
+        """Note the bad pages, and return the number of records lost with them."""
         bad = requests.filter("NOT good").drop("good")
-        unnoted = bad.join(self.bad_pages.read(), "page_id", "anti")
-        self.bad_pages.write(self.bad_pages.next_batch(), unnoted)
+        self._bad_pages.write(self._bad_pages.next_batch(), bad)
         return lost_pages(requests).agg(F.expr("coalesce(sum(page_limit), 0)")).first()[0]
 
-
-def _since(part: BatchLog, first: int) -> DataFrame:
-    return part.read(batch for batch in part.batches() if batch >= first)
+    def _since(self, part: BatchLog, first: int) -> DataFrame:
+        return part.read(filter(part.has, range(first, self.next_batch())))

@@ -22,13 +22,19 @@ def number_first(
 ) -> DataFrame:
     """Like :func:`first_per_key`, with each row's place from 1 in the column ``number``.
 
-    For ``keep`` up to 1000, Spark applies the limit before the shuffle as well, so a hot key
-    sends at most ``keep`` rows per input partition.
+    A hot key sends at most ``keep`` rows per input partition to its task. For a small ``keep``
+    Spark sees to that itself. For a larger one, each input partition's rows are ranked first.
     """
-    place = F.expr(
-        f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
-    )
-    return rows.withColumn(number, place).filter(f"{number} <= {keep}")
+
+    def first_rows(ranked: DataFrame, *partition: str) -> DataFrame:
+        window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
+        numbered = ranked.withColumn(number, F.expr(f"row_number() OVER ({window})"))
+        return numbered.filter(f"{number} <= {keep}")
+
+    if keep > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        by_origin = rows.withColumn("_origin", F.spark_partition_id())
+        rows = first_rows(by_origin, *keys, "_origin").drop("_origin")
+    return first_rows(rows, *keys)
 
 
 def first_of_new_keys(

@@ -23,6 +23,7 @@ class BatchLog:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._next: int | None = None
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in order."""
@@ -30,8 +31,14 @@ class BatchLog:
         return sorted(int(name.removeprefix("batch=")) for name in names)
 
     def next_batch(self) -> int:
-        """The number after the last finished batch. 0 is left for starting rows."""
-        return max(self.batches(), default=0) + 1
+        """The number after the last finished batch. 0 is left for starting rows.
+
+        Only the first call lists the table. Later ones look on from where that ended.
+        """
+        self._next = self._next or max(self.batches(), default=0) + 1
+        while self.has(self._next):
+            self._next += 1
+        return self._next
 
     def has(self, batch: int) -> bool:
         """Whether a batch is finished."""

@@ -43,7 +43,7 @@ def test_load_accounts_for_every_record_and_can_be_repeated(spark, store):
     loaded = rows_of(store.read_loaded(), "occurrence_id", "species", "ingested_at")
     assert [row[:2] for row in loaded] == [("2", "first"), ("3", None)]
     assert all(began <= row[2] <= datetime.now(UTC) for row in loaded)
-    assert rows_of(store.bad_pages.read(), "page_id") == [(2,), (3,)]
+    assert rows_of(store.read_bad_pages(), "page_id") == [(2,), (3,)]
     assert starting_files.items() <= files_under(store.records.path).items()
 
 

@@ -34,6 +34,14 @@ def test_stored_keys_win_and_new_keys_keep_their_first_row(spark, either_size):
     assert rows_of(dedup.first_of_new_keys(incoming, stored, ["key"], ["place"])) == [("b", 2)]
 
 
+def test_long_list_of_first_rows_is_ranked_in_two_steps(spark):
+    rows = spark.range(0, 9000, numPartitions=4).selectExpr("id % 9 = 0 AS rare", "id")
+    first = dedup.number_first(rows, ["rare"], ["id DESC"], 1200, "place")
+    common = [n for n in reversed(range(9000)) if n % 9][:1200]
+    assert rows_of(first.filter("NOT rare"), "place", "id") == list(enumerate(common, 1))
+    assert first.count() == 2200
+
+
 def test_each_attribute_is_voted_on_separately(spark):
     rows = [(1, "b", None), (1, "a", None), (1, None, "z"), (2, "b", None), (2, "b", None)]
     votes = frame(spark, "key int, x string, y string", [*rows, (2, "a", None)])
