@@ -1,10 +1,18 @@
 """Data folders with awkward and with empty text tables."""
 
+import os
+
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, prose, write_tables
 
 
+@pytest.fixture(scope="session")
+def tokenizer_dir() -> None:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name a folder of tokenizers")
+
+
 @pytest.fixture(scope="session")
 def odd_corpus(spark, tmp_path_factory) -> str:
     """Made-up documents with nulls in every column, repeated rows and ids, and a very long text."""

@@ -23,6 +23,8 @@ from effortmap.llm.winnowing import with_fingerprints
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import frame, prose, read_rows, write_tables
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 QUERIES = [
     queries.quality_scores,
     queries.language_predictions,

@@ -9,6 +9,8 @@ from effortmap.operators.lineage import spill
 from tests.comparison import rows_of
 from tests.llm.corpus import prose, write_tables
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 PASSAGE = prose("boilerplate", 100)
 ITEM = prose("item", 20)
 CLEAN = {n: (prose(n, 150, lang), lang) for n, lang in enumerate(["en", "de"] * 10)}
