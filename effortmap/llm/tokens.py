@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
-import re
 from functools import cached_property
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
-from struct import pack
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from effortmap.llm.frames import with_text_results
+from effortmap.llm.words import binary_array, offsets_of
 
-ID_BYTES = 4
+ID_TYPE = np.dtype("<u4")
+ID_BYTES = ID_TYPE.itemsize
 
-# The characters with Unicode's White_Space property.
-_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACES}]*+[^{_SPACES}]+|[{_SPACES}]+")
-_CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 140
+_CHUNK_BYTES = 6 << 20
+_REMEMBERED_BYTES = 8 << 20
+_PUNCTUATION = ",.;:!?*&%$#"
+
+# Latin or Cyrillic letters, on which all versions of Unicode agree, after at most one space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Path:
@@ -38,24 +44,25 @@ def token_pieces(
     A document is its text's ids, without added special tokens, and then ``end_id``. One longer than
     ``capacity`` is cut into full pieces after a shorter first one. ``ids`` holds unsigned 32-bit
     little-endian integers. A null or empty text is one piece of one id, and a repeated row repeats
-    its pieces. Only the machine that calls this needs the tokenizer's file.
+    its pieces. An empty table gives none, and other columns are ignored. Only the machine that
+    calls this needs the tokenizer's file.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
     encoder = _Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
-    piece_bytes = capacity * ID_BYTES
+    piece_bytes, end = capacity * ID_BYTES, np.array(end_id, ID_TYPE).tobytes()
 
     def cut(ids: bytes) -> list[tuple[int, bytes]]:
         stops = range(len(ids), 0, -piece_bytes)[::-1]
         return [(start // ID_BYTES, ids[start:stop]) for start, stop in zip([0, *stops], stops)]
 
     def pieces(texts: list[bytes]) -> list[list]:
-        encoded = encoder.encode([text.decode(errors="replace") for text in texts])
-        return [[cut(ids + pack("<I", end_id)) for ids in encoded]]
+        return [[cut(ids + end) for ids in encoder.encode(texts)]]
 
     schema = "pieces array<struct<start long, ids binary>>"
+    readable = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     return (
-        with_text_results(docs.select("doc_id", "text"), schema, pieces, chunk_bytes=1 << 18)
+        with_text_results(readable, schema, pieces, _CHUNK_BYTES)
         .select("doc_id", F.posexplode("pieces").alias("piece", "cut"))
         .selectExpr(
             "doc_id", "piece", "cut.start", f"length(cut.ids) DIV {ID_BYTES} AS length", "cut.ids"
@@ -66,31 +73,48 @@ def token_pieces(
 class _Encoder:
     """A tokenizer that encodes each distinct word once, where that cannot change the ids.
 
-    A plain byte-level tokenizer never joins a word to the white space after it, so a text's ids are
-    those of its words, each with the white space before it. Any other gets the texts whole.
+    A plain byte-level tokenizer never joins a word to the space or punctuation after it, so a
+    text's ids are those of its words, each with the white space before it. Any other tokenizer gets
+    the texts whole. A task remembers the words that it met first, which include the frequent ones.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
         self._by_word = _splits_at_spaces(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._words = self._ids = pa.array([], pa.large_binary())
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self._by_word:
-            return self._encode_each(texts)
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = [_SPACED_WORD.findall(text) for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self._known))
-        encoded = self._encode_each(new)
-        self._known.update(zip(new, encoded))
-        self._known_bytes += _ENTRY_BYTES * len(new) + sum(map(len, chain(new, encoded)))
-        return [b"".join(map(self._known.__getitem__, text)) for text in words]
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+            return [np.array(self._whole(text), ID_TYPE).tobytes() for text in texts]
+
+        (words, bounds), known = _spaced_words(texts), len(self._words)
+        distinct = pa.concat_arrays([self._words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self._encode_words(distinct.dictionary[known:])])
+        remembered = np.searchsorted(offsets_of(distinct.dictionary), _REMEMBERED_BYTES) - 1
+        self._words, self._ids = distinct.dictionary[:remembered], ids[:remembered]
+        in_order = ids.take(distinct.indices[known:])
+        data = memoryview(in_order.buffers()[2])
+        return [bytes(data[start:stop]) for start, stop in pairwise(offsets_of(in_order)[bounds])]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. One of letters alone needs no splitting, only merging."""
+        offsets = offsets_of(words)
+        data = bytes(memoryview(words.buffers()[2])[offsets[0] : offsets[-1]])
+        spelt, _ = codecs.charmap_decode(data, "strict", _byte_characters())
+        merge = self._tokenizer.model.tokenize
+        is_plain = pc.match_substring_regex(words.cast(pa.large_string()), _PLAIN_WORD)
+        ranges = pairwise((offsets - offsets[0]).tolist())
+        ids, stops = [], [0]
+        for (start, stop), plain in zip(ranges, is_plain.to_numpy(zero_copy_only=False).tolist()):
+            if plain:
+                ids += [token.id for token in merge(spelt[start:stop])]
+            else:
+                ids += self._whole(data[start:stop])
+            stops.append(len(ids))
+        return binary_array(np.array(ids, ID_TYPE), np.array(stops) * ID_BYTES)
+
+    def _whole(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -102,6 +126,32 @@ class _Encoder:
         return tokenizer
 
 
+def _byte_characters() -> str:
+    """How a byte-level vocabulary writes each byte: as itself, or as the next spare character."""
+    alphabet = set(ByteLevel.alphabet())
+    spare = iter(sorted(character for character in alphabet if ord(character) > 255))
+    return "".join(chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256))
+
+
+def _spaced_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts into words, and give the index of each text's first word and a closing one.
+
+    A word ends where a space or line break follows anything but white space, and where
+    punctuation follows an ASCII letter.
+    """
+    padded = np.frombuffer(b"".join([b"   ", *texts, b" "]), np.uint8)
+    data, previous = padded[3:], padded[2:-1]
+    # In UTF-8, all further white space is two bytes led by C2, or three led by E1 to E3.
+    may_be_blank = (previous <= ord(" ")) | (padded[1:-2] == 0xC2) | (padded[:-3] - 0xE1 < 3)
+    is_punctuation = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
+    is_cut = ((data == ord(" ")) | (data == ord("\n"))) & ~may_be_blank
+    is_cut |= is_punctuation[data] & ((previous | 0x20) - ord("a") < 26)
+    text_starts = np.cumsum([0, *map(len, texts)])
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(data, cuts), np.searchsorted(cuts, text_starts)
+
+
 def _splits_at_spaces(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
@@ -110,7 +160,9 @@ def _splits_at_spaces(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not any(
-            added["rstrip"] or re.search(f"[{_SPACES}]", added["content"])
+            added["rstrip"]
+            or added["content"].isalpha()
+            or set(added["content"]) & set(f" \n{_PUNCTUATION}")
             for added in definition.get("added_tokens", [])
         )
     )

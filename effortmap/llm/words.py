@@ -41,8 +41,7 @@ class Words(NamedTuple):
     def strings(self) -> pa.Array:
         """The words as binary values."""
         offsets = self.starts - np.arange(len(self.starts))
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data[self.data != SPACE])]
-        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+        return binary_array(self.data[self.data != SPACE], offsets)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
@@ -67,3 +66,14 @@ def split_words(texts: list[bytes], spelling: bytes) -> Words:
     text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
     starts = np.concatenate([[0], np.flatnonzero(data == SPACE) + 1])
     return Words(data, starts, np.searchsorted(closers, text_starts))
+
+
+def binary_array(data: np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    """The bytes between consecutive 64-bit offsets as Arrow values, without a copy."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def offsets_of(values: pa.Array) -> np.ndarray:
+    """The offsets of a :func:`binary_array`."""
+    return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, 8 * values.offset)

@@ -16,6 +16,8 @@ from effortmap.llm.tokens import token_pieces, tokenizer_file
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, read_rows
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 PIECES = "doc_id long, piece int, length long, rank string"
 
 
@@ -66,7 +68,8 @@ def test_plan_on_counts_equals_best_fit_on_pieces(histogram):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_tokenizing_each_text_whole(spark, name):
     rng = random.Random(0)
-    parts = [*"  \n\t\r\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}\N{ZERO WIDTH SPACE}a'sé1!😀", "<|endoftext|>"]
+    spaces = "  \n\t\r\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}\N{ZERO WIDTH SPACE}"
+    parts = [*spaces, *"aZ'séж×1!,.😀", "<|endoftext|>"]
     texts = [*ODD_TEXTS, prose(1, 3000), *("".join(rng.choices(parts, k=14)) for _ in range(3000))]
     found = rows_of(token_pieces(documents(spark, texts), tokenizer_file(name), capacity=8))
     assert found == plain_pieces(texts, name, 8)
