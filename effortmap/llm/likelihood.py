@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 
 from effortmap.llm.frames import chunks, text_bytes, with_text_results
 from effortmap.llm.maxent import SYMBOL, MaxEnt, MaxEntSettings, fit_maxent
-from effortmap.llm.words import BETWEEN_SPACES, split_words
+from effortmap.llm.words import BETWEEN_SPACES, binary_array, offsets_of, split_words
 from effortmap.operators.joins import salted_join
 from effortmap.operators.lineage import keep_and_measure, spill
 
 _SMOOTHING = 0.5
 _RARE = 0
 _HEAD_WORD_BYTES = 64
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 5 << 20
 
 
 class LanguageModel(NamedTuple):
@@ -52,8 +52,8 @@ def fit_language_model(
     ``head_words`` bounds the part of the vocabulary that tasks hold, and affects only the plan.
     """
     symbols = settings.width**2
-    if symbols > min(head_words, np.iinfo(SYMBOL).max + 1):
-        raise ValueError("the square of width must exceed neither head_words nor 65,536")
+    if settings.width % 2 or symbols > min(head_words, np.iinfo(SYMBOL).max + 1):
+        raise ValueError("width must be even, and its square at most head_words and 65,536")
     partial = docs.select(text_bytes()).mapInArrow(_count_tokens, "token binary, count long")
     counts, totals = keep_and_measure(
         partial.groupBy("token").agg(F.sum("count").alias("count")),
@@ -82,7 +82,8 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``n_known`` counts the tokens seen in training. ``score`` is the log10 probability of the whole
     text, and ``base_score`` that under the unigram counts alone. A null or empty text has one
-    token. A model that saw nothing scores every text 0.
+    token. A model that saw nothing scores every text 0. Null ids and repeated rows are returned as
+    they come, an empty table gives no rows, and other columns are ignored.
     """
     maxent, vocabulary = model.maxent, model.head["token"].cast(pa.large_binary()).combine_chunks()
     over_unseen = np.log10(np.insert(model.head["count"].to_numpy(), _RARE, 0) / _SMOOTHING + 1)
@@ -136,11 +137,9 @@ def _tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """All tokens and the bounds of the texts. The end mark is the empty word."""
     words = split_words(texts, BETWEEN_SPACES)
     strings = words.strings()
-    _, offsets, data = strings.buffers()
-    offsets = np.frombuffer(offsets, np.int64)
-    offsets = np.insert(offsets, words.bounds[1:], offsets[words.bounds[1:]])
-    buffers = [None, pa.py_buffer(offsets), data]
-    tokens = pa.Array.from_buffers(strings.type, len(offsets) - 1, buffers)
+    offsets = offsets_of(strings)
+    ended = np.insert(offsets, words.bounds[1:], offsets[words.bounds[1:]])
+    tokens = binary_array(strings.buffers()[2], ended)
     return tokens, words.bounds + np.arange(len(words.bounds))
 
 
@@ -151,11 +150,9 @@ def _ranks(tokens: pa.Array, vocabulary: pa.Array) -> np.ndarray:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tallies = (_tokens(texts)[0].value_counts() for texts in chunks(batch[0], _CHUNK_BYTES))
-        table = pa.Table.from_struct_array(pa.chunked_array(list(tallies)))
-        summed = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        columns = {"token": summed["values"].cast(pa.binary()), "count": summed["counts_sum"]}
-        yield from pa.table(columns).to_batches()
+        counted = pa.chunked_array([_tokens(texts)[0] for texts in chunks(batch[0])]).value_counts()
+        tokens, counts = counted.flatten()
+        yield pa.record_batch({"token": tokens.cast(pa.binary()), "count": counts})
 
 
 def _head(counts: DataFrame, size: int) -> pa.Table:

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from effortmap.llm.frames import chunks
 from effortmap.llm.windows import owners, scramble
+from effortmap.session import shuffle_partitions
 from effortmap.sources.scratch import WorkingCopy
 
 SYMBOL = np.dtype("<u2")
 
 _TEXT_START = 1 << 16
-_CONTEXTS_PER_BATCH = 1 << 11
+_CONTEXTS_PER_BATCH = 1 << 9
 _SYMBOLS_PER_TASK = 3_000_000
 _ROWS_PER_BLOCK = 64
 _MAX_LOGIT = 60
@@ -56,7 +57,7 @@ class _Choices(NamedTuple):
 
 
 class MaxEnt(NamedTuple):
-    """The hashed ``weights``, and the unigram ``priors`` of each class's members, then of classes."""
+    """The hashed ``weights``, and unigram ``priors``: within each class, then over classes."""
 
     settings: MaxEntSettings
     priors: np.ndarray
@@ -66,7 +67,7 @@ class MaxEnt(NamedTuple):
         """For each symbol, the log of its probability in its context over its unigram one."""
         gains = np.zeros(len(symbols))
         for choices in self._choices(symbols, bounds):
-            totals = np.concatenate([odds.sum(axis=1) for _, odds in self._odds(choices)])
+            totals = np.concatenate([totals for _, _, totals in self._odds(choices)])
             gains -= np.log(totals, dtype=np.float64)[choices.context]
             for cells in self._chosen_cells(choices):
                 gains += self.weights.take(cells)
@@ -75,15 +76,19 @@ class MaxEnt(NamedTuple):
     def add_counts(self, counts: np.ndarray, symbols: np.ndarray, bounds: np.ndarray) -> None:
         """Add each weight's observed and expected count, whose difference is its gradient."""
         observed, expected = counts.reshape(2, -1)
-        outputs = np.arange(self.settings.width)
+        # Scattering is the costly step, so it moves the outputs in pairs, as complex numbers.
+        paired = np.zeros(len(expected) // 2, np.complex64)
+        pairs = np.arange(self.settings.width // 2)
         for choices in self._choices(symbols, bounds):
             for cells in self._chosen_cells(choices):
-                np.add.at(observed, cells, 1.0)
-            uses = np.bincount(choices.context)
-            for batch, odds in self._odds(choices):
-                shares = (odds * (uses[batch] / odds.sum(axis=1))[:, None]).ravel()
+                observed += np.bincount(cells, minlength=len(observed))
+            uses = np.bincount(choices.context).astype(np.float32)
+            for batch, odds, totals in self._odds(choices):
+                odds *= (uses[batch] / totals)[:, None]
+                shares = odds.astype(np.float32, copy=False).ravel().view(np.complex64)
                 for rows in choices.rows[:, batch]:
-                    np.add.at(expected, (rows[:, None] * len(outputs) + outputs).ravel(), shares)
+                    np.add.at(paired, (rows[:, None] * len(pairs) + pairs).ravel(), shares)
+        expected += paired.view(np.float32)
 
     def _choices(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[_Choices]:
         width, table_rows, features = self.settings[:3]
@@ -106,14 +111,18 @@ class MaxEnt(NamedTuple):
             sample = np.empty(len(distinct.dictionary), np.intp)
             sample[context] = np.arange(len(context))
             rows = [hashed(prior_row[sample], feature, sample) % table_rows for feature in features]
-            yield _Choices(np.array(rows, np.intp), prior_row[sample].astype(np.intp), context, output)
+            prior_rows = prior_row[sample].astype(np.intp)
+            yield _Choices(np.array(rows, np.intp), prior_rows, context, output)
 
-    def _odds(self, choices: _Choices) -> Iterator[tuple[slice, np.ndarray]]:
-        """The unnormalised probabilities of all outputs, for one batch of contexts at a time."""
+    def _odds(self, choices: _Choices) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The unnormalised probabilities of all outputs and their sums, by batch of contexts."""
+        factors = np.exp(self.weights)
         for start in range(0, len(choices.prior_row), _CONTEXTS_PER_BATCH):
             batch = slice(start, start + _CONTEXTS_PER_BATCH)
-            logits = self.weights.take(choices.rows[:, batch], axis=0).sum(axis=0)
-            yield batch, np.exp(logits) * self.priors.take(choices.prior_row[batch], axis=0)
+            odds = self.priors.take(choices.prior_row[batch], axis=0)
+            for rows in choices.rows[:, batch]:
+                odds *= factors.take(rows, axis=0)
+            yield batch, odds, np.einsum("co->c", odds)
 
     def _chosen_cells(self, choices: _Choices) -> Iterator[np.ndarray]:
         """For each feature, the weight that speaks for the output each symbol really has."""
@@ -125,7 +134,7 @@ def fit_maxent(texts: DataFrame, masses: np.ndarray, settings: MaxEntSettings) -
     """Learn from all rows of ``symbols``, given the smoothed count of each symbol.
 
     Tasks sum the gradient of their texts, Spark adds those sums by block of the table, and only the
-    total reaches the driver. A weight moves by its gradient over its own count, which suits rare
+    total is collected. A weight moves by its gradient over its own count, which suits rare
     and frequent features alike. Partitioning affects the result only through rounding.
     """
     width = settings.width
@@ -135,8 +144,10 @@ def fit_maxent(texts: DataFrame, masses: np.ndarray, settings: MaxEntSettings) -
     weights = np.zeros((settings.table_rows, width), np.float32)
     model = MaxEnt(settings, priors.astype(np.float32), weights)
 
-    # Every task emits a whole table, so it should have enough symbols to be worth that.
-    tasks = math.ceil(masses.sum() / settings.steps / _SYMBOLS_PER_TASK)
+    # Every task emits a whole table, so each gets enough symbols to be worth that, and their
+    # number stops growing at the session's width.
+    worthwhile = math.ceil(masses.sum() / settings.steps / _SYMBOLS_PER_TASK)
+    tasks = min(worthwhile, shuffle_partitions(texts.sparkSession))
     limit = _MAX_LOGIT / len(settings.features)
     dealt = texts.select("symbols", F.pmod(F.hash("symbols"), F.lit(settings.steps)).alias("step"))
     with WorkingCopy(dealt, "step") as stored:

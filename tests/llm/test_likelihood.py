@@ -22,7 +22,8 @@ BASE_COLUMNS = ("doc_id", "n_tokens", "n_known", "base_score")
 def sentence(seed: int) -> str:
     """Made-up triples whose last word follows from the first, whatever stands between."""
     rng = random.Random(seed)
-    return " ".join(f"open{n} fill{rng.randrange(900)} close{n}" for n in rng.choices("12345", k=20))
+    kinds = rng.choices("12345", k=20)
+    return " ".join(f"open{n} fill{rng.randrange(900)} close{n}" for n in kinds)
 
 
 TRAINING = [*map(sentence, range(150)), *ODD_TEXTS]
@@ -43,12 +44,13 @@ def test_sample_counts_agree_with_sql_and_context_helps_on_held_out_texts(spark,
     assert gain > 0.1
 
 
-def test_words_outside_the_head_and_odd_texts_are_counted_exactly(spark, model, tmp_path, as_if_large):
+def test_rare_words_and_odd_texts_are_counted_exactly(spark, model, tmp_path, as_if_large):
     texts = [*TRAINING, sentence(999), "never seen", "FILL7 ONE"]
     folds = pa.table({"doc_id": range(len(texts)), "held_out": [t not in TRAINING for t in texts]})
     folder = write_tables(tmp_path, documents=enumerate(texts))
     expected = run_sql(folder, standalone_sql("unigram_scores"), folds=folds).select(BASE_COLUMNS)
-    assert_same_table(score_likelihood(documents(spark, texts), model).select(*BASE_COLUMNS), expected)
+    scores = score_likelihood(documents(spark, texts), model)
+    assert_same_table(scores.select(*BASE_COLUMNS), expected)
 
 
 def test_skip_features_learn_what_n_grams_cannot_see(spark, model):
@@ -70,10 +72,10 @@ def test_probabilities_of_the_next_symbol_sum_to_one(model):
 
 def test_counts_give_the_gradient_of_the_likelihood():
     rng = np.random.default_rng(0)
-    weights = rng.normal(size=(7, 3))
-    maxent = MaxEnt(MaxEntSettings(3, 7), rng.dirichlet(np.ones(3), 4), weights)
-    symbols, bounds = rng.integers(0, 9, 60), np.array([0, 1, 25, 60])
-    counts = np.zeros((2, 7, 3))
+    weights = rng.normal(size=(7, 4))
+    maxent = MaxEnt(MaxEntSettings(4, 7), rng.dirichlet(np.ones(4), 5), weights)
+    symbols, bounds = rng.integers(0, 16, 60), np.array([0, 1, 25, 60])
+    counts = np.zeros((2, 7, 4))
     maxent.add_counts(counts, symbols, bounds)
     before = maxent.log10_gains(symbols, bounds).sum()
     for cell in np.ndindex(weights.shape):
