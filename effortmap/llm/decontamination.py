@@ -58,7 +58,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     _, hits = _scan(docs, benchmark, window_words)
     key = unused_name(docs, "key")
     contaminated = hits.select(F.col("key").alias(key)).distinct()
-    return join_lookup(docs.withColumn(key, row_key()), contaminated, [key], "anti").drop(key)
+    return join_lookup(docs.withColumn(key, row_key(docs)), contaminated, [key], "anti").drop(key)
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +82,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[Dat
     def may_hit(_words: Words, _width: int, found: Stretches) -> np.ndarray:
         return bitmap[(found.fingerprint >> 6) % _BITMAP_WORDS] >> (found.fingerprint & 63) & 1 > 0
 
-    keyed = docs.select(row_key().alias("key"), "text")
+    keyed = docs.select(row_key(docs).alias("key"), "text")
     scanned = spill(_winnowed(keyed, seen["widths"] or [window_words], may_hit).drop("text"))
     training = scanned.select("key", F.inline("stretches"))
     hits = join_lookup(training, test.select("fingerprint").distinct(), ["fingerprint"], "semi")

@@ -19,9 +19,13 @@ def text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
-def row_key() -> Column:
-    """A join key that tells documents apart even where their ids are null or repeat."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(text_bytes()).alias("digest"))
+def row_key(docs: DataFrame) -> Column:
+    """A join key that tells documents apart even where their ids are null or repeat.
+
+    It has the nullable type that Parquet reads back. A cast in a join would cost a second shuffle.
+    """
+    stored_type = StructType().add("doc_id", docs.schema["doc_id"].dataType).add("digest", "long")
+    return F.struct("doc_id", F.xxhash64(text_bytes())).cast(stored_type)
 
 
 def unused_name(frame: DataFrame, name: str) -> str:

@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, anchor_segments: int =
     if min_bytes < 1 or anchor_segments < 1:
         raise ValueError("min_bytes and anchor_segments must be positive")
     once = F.lit(1).alias("copies")
-    texts = docs.select(row_key().alias("key"), text_bytes().alias("text"), once)
+    texts = docs.select(row_key(docs).alias("key"), text_bytes().alias("text"), once)
     repeated = _repeated_spans(texts, min_bytes, max(min_bytes // 4, 1), anchor_segments)
     key = unused_name(docs, "key")
     spans = merged_spans(repeated).toDF(key, "removed")
@@ -64,7 +64,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, anchor_segments: int =
     whole_characters = bind(text_bytes(), lambda data: _without(data, _widened(data, removed)))
     return (
         docs.drop("removed")
-        .withColumn(key, row_key())
+        .withColumn(key, row_key(docs))
         .join(spans.hint("shuffle_hash"), key, "left")
         .drop(key)
         .withColumn("removed", F.coalesce(removed, F.array()))
@@ -133,7 +133,8 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
 
         return F.transform("wanted", with_text)
 
-    sources = texts.select("key", "text").distinct().join(by_source.hint("shuffle_hash"), "key")
+    once_each = texts.select("key", "text").dropDuplicates(["key"])
+    sources = once_each.join(by_source.hint("shuffle_hash"), "key")
     return sources.select(F.inline(bind(F.col("text"), cut_out)))
 
 

@@ -83,7 +83,7 @@ def drop_near_duplicates(
     leaders = _leaders(_stored_fingerprints(docs, shingle_words), max_distance, bucket_size)
     others = F.to_json(F.struct(docs.colRegex("`(?!text$).*`")))
     return (
-        docs.withColumn(key, row_key())
+        docs.withColumn(key, row_key(docs))
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others)))
         .filter(F.col(place) == 1)
         .join(leaders.select(F.col("leader").alias(key)).distinct(), key, "semi")
@@ -131,7 +131,7 @@ def hamming_links(prints: DataFrame, max_distance: int, bucket_size: int) -> Dat
 
 
 def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    keyed = docs.select(row_key().alias("key"), "text")
+    keyed = docs.select(row_key(docs).alias("key"), "text")
     return spill(with_simhash(keyed, shingle_words).drop("text"))
 
 

@@ -10,9 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from effortmap.llm import repeats
 from effortmap.llm.queries import repeated_bytes
 from effortmap.llm.repeats import remove_repeats
 from effortmap.llm.suffix_array import common_prefixes, suffix_array
+from effortmap.sources.scratch import WorkingCopy
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, read_rows, runs
 
@@ -82,6 +84,19 @@ def test_a_repeat_within_one_very_long_text(spark):
     assert [stop - start for start, stop in spans] == [len(passage)] * 2
 
 
+def test_fetching_the_segments_shuffles_the_texts_once(spark, configure, monkeypatch, capsys):
+    def explained_copy(rows):
+        if "text" in rows.columns:
+            rows.explain()
+        return WorkingCopy(rows)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(repeats, "WorkingCopy", explained_copy)
+    remove_repeats(documents(spark, ["some text", "some more text"]), 4)
+    above_the_texts = capsys.readouterr().out.partition("Scan")[0]
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_rows_are_told_apart_when_ids_are_null_or_repeat(spark):
     rows = [(1, "repeated row"), (1, "repeated row"), (1, "same id"), (None, "no id"), (None, None)]
     cut = remove_repeats(frame(spark, [*rows, (None, "a repeat")], "doc_id long, text string"), 5)
