@@ -82,11 +82,12 @@ def drop_near_duplicates(
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     leaders = _leaders(_stored_fingerprints(docs, shingle_words), max_distance, bucket_size)
     others = F.to_json(F.struct(docs.colRegex("`(?!text$).*`")))
+    # A semi join would be moved ahead of the window, and the texts shuffled once for each.
     return (
         docs.withColumn(key, row_key(docs))
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others)))
         .filter(F.col(place) == 1)
-        .join(leaders.select(F.col("leader").alias(key)).distinct(), key, "semi")
+        .join(leaders.select(F.col("leader").alias(key)).distinct(), key)
         .drop(key, place)
     )
 

@@ -77,6 +77,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert sorted(rows_of(kept), key=rows.index) == [rows[2], rows[4], rows[6], rows[7]]
 
 
+def test_dropping_shuffles_the_texts_once(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    drop_near_duplicates(documents(spark, ["one text", "another text"])).explain()
+    above_the_texts = capsys.readouterr().out.partition("Scan")[0]
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_a_distance_that_buckets_cannot_bound_is_refused(spark):
     with pytest.raises(ValueError, match="max_distance"):
         hamming_links(spark.range(1).toDF("fingerprint"), 4, 8)
