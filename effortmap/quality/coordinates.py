@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effortmap.functions import grid
@@ -14,6 +14,7 @@ from effortmap.operators.lineage import spill
 from effortmap.operators.medians import exact_medians
 
 _FINE_DECIMALS = 5
+_POSITION = ("occurrence_id", "species", "latitude", "longitude")
 
 # The usual slips in writing down a position, in the order of trying: name, latitude, longitude.
 _REPAIRS = (
@@ -30,24 +31,28 @@ def suspect_positions(clean: DataFrame, min_rows: int = 20, spreads: float = 6.0
     Far means more than ``spreads`` median absolute deviations, each taken as at least a degree,
     from the median latitude of a species with at least ``min_rows`` plausible rows.
     """
-    reason = F.when(~grid.on_globe(), "off_globe").when(
-        F.expr("latitude = 0 AND longitude = 0"), "zero_zero"
-    )
-    columns = ["occurrence_id", "species", "latitude", "longitude"]
-    positions = spill(clean.select(*columns, reason.alias("reason")))
+    positions = spill(clean.select(*_POSITION, _implausibility().alias("reason")))
     plausible = positions.filter("reason IS NULL")
+    far = _far_from_median(plausible, "latitude", "abs(latitude - median)", min_rows, spreads)
+    outliers = far.withColumn("reason", F.lit("latitude_outlier"))
+    return positions.filter("reason IS NOT NULL").unionByName(outliers)
 
-    centres = exact_medians(plausible, "species", "latitude").filter(f"size >= {min_rows}")
-    deviations = join_lookup(plausible, centres, ["species"]).selectExpr(
-        *columns, "abs(latitude - median) AS deviation"
-    )
-    typical = exact_medians(deviations, "species", "deviation")
-    outliers = (
-        join_lookup(deviations.filter(f"deviation > {spreads}"), typical, ["species"])
-        .filter(f"deviation > {spreads} * median")
-        .selectExpr(*columns, "'latitude_outlier' AS reason")
+
+def longitude_outliers(clean: DataFrame, min_rows: int = 20, spreads: float = 6.0) -> DataFrame:
+    """The rows that lie far east or west of their species, as after a lost sign.
+
+    Far is meant as in :func:`suspect_positions`, and measured the short way round. A species that
+    lies mostly nearer to the date line than to Greenwich has its median taken across that line.
+    Rows off the globe or at 0/0 take no part. ``clean`` is read twice, so pass a stored table.
+    """
+    plausible = clean.filter(_implausibility().isNull()).select(*_POSITION)
+    sides = plausible.groupBy("species").agg(
+        F.expr("2 * count_if(abs(longitude) > 90) > count(*) AS near_date_line")
     )
-    return positions.filter("reason IS NOT NULL").unionByName(outliers)
+    east = F.expr("if(near_date_line AND longitude < 0, longitude + 360, longitude) AS east")
+    unrolled = spill(join_lookup(plausible, sides, ["species"]).select(*_POSITION, east))
+    short_way = "least(abs(east - median), 360 - abs(east - median))"
+    return _far_from_median(unrolled, "east", short_way, min_rows, spreads)
 
 
 def precision_by_publisher(clean: DataFrame) -> DataFrame:
@@ -104,3 +109,26 @@ def propose_repairs(clean: DataFrame, settlements: DataFrame) -> DataFrame:
     ).withColumns({"lat_bin": grid.grid_bin(proposed[1]), "lon_bin": grid.grid_bin(proposed[2])})
     at_home = join_lookup(moved, settled, place, "semi")
     return first_per_key(at_home, ["occurrence_id"], ["attempt"]).select(*given, *proposed)
+
+
+def _implausibility() -> Column:
+    """Why no sighting can have been made at a position; null if one can."""
+    return F.when(~grid.on_globe(), "off_globe").when(
+        F.expr("latitude = 0 AND longitude = 0"), "zero_zero"
+    )
+
+
+def _far_from_median(
+    positions: DataFrame, value: str, deviation: str, min_rows: int, spreads: float
+) -> DataFrame:
+    """The stored positions with an outlying ``deviation`` from their species' median ``value``."""
+    centres = exact_medians(positions, "species", value).filter(f"size >= {min_rows}")
+    deviations = join_lookup(positions, centres, ["species"]).selectExpr(
+        *_POSITION, f"{deviation} AS deviation"
+    )
+    typical = exact_medians(deviations, "species", "deviation")
+    return (
+        join_lookup(deviations.filter(f"deviation > {spreads}"), typical, ["species"])
+        .filter(f"deviation > {spreads} * median")
+        .select(*_POSITION)
+    )

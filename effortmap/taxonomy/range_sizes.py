@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from effortmap.functions.sphere import EARTH_RADIUS_KM
 from effortmap.operators.hulls import hull_areas
 from effortmap.operators.joins import join_lookup
 from effortmap.operators.lineage import checkpoint, spill
-from effortmap.quality.coordinates import suspect_positions
+from effortmap.operators.parallel import in_parallel
+from effortmap.quality.coordinates import longitude_outliers, suspect_positions
 from effortmap.taxonomy.species import threat_statuses
 
 SQUARE_KM = 2
@@ -30,16 +32,16 @@ def range_sizes(clean: DataFrame, taxa: DataFrame) -> DataFrame:
 
     ``occupancy_km2`` adds up its 2 km squares on an equal-area map, and ``extent_km2`` is their
     convex hull. The map is cut at the date line or at Greenwich, whichever gives the smaller hull.
-    Positions off the globe, at 0/0 or far from the species' others count only as ``suspect``.
+    Positions off the globe, at 0/0, or far from the species' others in latitude or in longitude
+    count only as ``suspect``.
 
     Each measure has its own category, null above all limits. ``too_few_records`` says that the
     occupancy would get the same category if every record lay in a square of its own.
     ``only_looks_threatened`` says that such a species has a wide extent, or is listed as of least
     concern.
     """
-    columns = ["occurrence_id", "species", "latitude", "longitude"]
-    positions = spill(clean.select(*columns))
-    suspects = checkpoint(suspect_positions(positions).selectExpr(*columns[:2], "1 AS suspect"))
+    positions = spill(clean.select("occurrence_id", "species", "latitude", "longitude"))
+    suspects = _suspects(positions)
     # A strip is one row of the map on one side of Greenwich: all that either cut needs to know.
     strips = checkpoint(
         join_lookup(positions, suspects.select("occurrence_id"), ["occurrence_id"], "anti")
@@ -82,5 +84,13 @@ def range_sizes(clean: DataFrame, taxa: DataFrame) -> DataFrame:
     )
 
 
+def _suspects(positions: DataFrame) -> DataFrame:
+    """Each record that is suspect for any reason, once."""
+    searches = (partial(search, positions) for search in (suspect_positions, longitude_outliers))
+    doubtful, far_in_longitude = in_parallel(positions.sparkSession, *searches)
+    found = doubtful.drop("reason").unionByName(far_in_longitude)
+    return checkpoint(found.selectExpr("occurrence_id", "species", "1 AS suspect").distinct())
+
+
 def _category(km2: str, limits: Mapping[str, int]) -> str:
     return f"CASE {' '.join(f'WHEN {km2} < {n} THEN {name!r}' for name, n in limits.items())} END"

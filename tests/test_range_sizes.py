@@ -3,10 +3,12 @@
 import math
 import random
 from collections import defaultdict
+from statistics import median
 
 import pytest
 
 from effortmap.operators.hulls import hull_areas
+from effortmap.quality.coordinates import longitude_outliers
 from effortmap.taxonomy import queries
 from effortmap.taxonomy.range_sizes import range_sizes
 from tests.comparison import rows_of, sql_rows
@@ -31,6 +33,16 @@ def wrapped_area(squares):
             return doubled / 2
 
 
+def far_longitudes(longitudes):
+    if len(longitudes) < 20:
+        return set()
+    near_date_line = 2 * sum(abs(x) > 90 for x in longitudes) > len(longitudes)
+    centre = median(x % 360 if near_date_line else x for x in longitudes)
+    deviations = [abs(math.remainder(x - centre, 360)) for x in longitudes]
+    limit = 6 * max(median(deviations), 1)
+    return {x for x, deviation in zip(longitudes, deviations) if deviation > limit}
+
+
 def test_hull_areas_of_random_squares(spark):
     chance = random.Random(3)
     groups = [
@@ -50,7 +62,13 @@ def test_range_sizes_of_all_species(spark, request, folder):
         ANTI JOIN suspect_coordinates USING (occurrence_id)"""
     squares = defaultdict(list)
     trusted = sql_rows(data_dir, positions, "silver_build", "suspect_coordinates")
+    plausible = """SELECT species, list(longitude) FROM silver_build
+        WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude, longitude) != (0, 0)
+        GROUP BY species"""
+    far = {name: far_longitudes(xs) for name, xs in sql_rows(data_dir, plausible, "silver_build")}
     for species, latitude, longitude in trusted:
+        if longitude in far[species]:
+            continue
         east, north = math.radians(longitude), math.sin(math.radians(latitude))
         squares[species].append((math.floor(east * 3185.5), math.floor(north * 3185.5)))
     expected = [
@@ -76,11 +94,25 @@ def test_range_across_the_date_line_is_small(spark):
 
 def test_stray_positions_are_counted_and_do_not_move_an_extent(spark):
     home = [{"latitude": 51 + n % 5 / 10, "longitude": 11 + n // 5 / 10} for n in range(25)]
-    strays = [{"latitude": y, "longitude": x} for y, x in ((0.0, 0.0), (11.0, 51.0), (95.0, 11.0))]
+    slips = ((0.0, 0.0), (11.0, 51.0), (95.0, 11.0), (51.0, -11.0))
+    strays = [{"latitude": y, "longitude": x} for y, x in slips]
     records = [*home, *({**position, "species": "with strays"} for position in home + strays)]
     found = range_sizes(clean(spark, numbered(records)), table(spark, "taxa", []))
     tidy, untidy = rows_of(found, "suspect", "observations", "extent_km2", "extent_category")
-    assert (tidy[0], untidy[0]) == (0, 3) and tidy[1:] == untidy[1:] and tidy[3] == "EN"
+    assert (tidy[0], untidy[0]) == (0, 4) and tidy[1:] == untidy[1:] and tidy[3] == "EN"
+
+
+@pytest.mark.usefixtures("either_size")
+def test_longitudes_are_compared_the_short_way_round(spark):
+    longitudes = {
+        "date line": [179.5, -179.5] * 10 + [17.95],
+        "greenwich": [0.5, -0.5] * 10 + [180.0],
+        "worldwide": [float(x) for x in range(-180, 180, 15)],
+        "too few": [11.0] * 18 + [-11.0],
+    }
+    records = [{"species": name, "longitude": x} for name, xs in longitudes.items() for x in xs]
+    found = longitude_outliers(clean(spark, numbered(records)))
+    assert rows_of(found, "species", "longitude") == [("date line", 17.95), ("greenwich", 180.0)]
 
 
 def test_few_records_over_a_wide_range_only_look_threatened(spark):
