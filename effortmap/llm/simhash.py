@@ -97,16 +97,11 @@ def hamming_links(prints: DataFrame, max_distance: int, bucket_size: int) -> Dat
     if not 0 <= max_distance < bucket_size.bit_length():
         raise ValueError("max_distance must lie between 0 and the binary logarithm of bucket_size")
     blocks = _split_bits(0, max_distance + _BLOCKS_IN_KEY)
-    finer = [(0, sum(chosen)) for chosen in combinations(blocks, _BLOCKS_IN_KEY)]
-    crowded = prints.select("fingerprint", F.lit(0).cast("long").alias("parent"))
+    masks = [sum(chosen) for chosen in combinations(blocks, _BLOCKS_IN_KEY)]
+    masked = prints.select("fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
     buckets = []
-    while finer:
-        masks = prints.sparkSession.createDataFrame(pa.table(list(zip(*finer)), ["parent", "mask"]))
-        keyed = crowded.join(F.broadcast(masks), "parent").selectExpr(
-            "mask", "fingerprint & mask AS shared", "fingerprint"
-        )
-        if buckets:
-            keyed = keyed.distinct()
+    while True:
+        keyed = masked.selectExpr("mask", "fingerprint & mask AS shared", "fingerprint")
         sizes, found = keep_and_measure(
             keyed.groupBy("mask", "shared").count().filter("count > 1"),
             spill,
@@ -117,12 +112,16 @@ def hamming_links(prints: DataFrame, max_distance: int, bucket_size: int) -> Dat
         buckets.append(
             members.filter(fits).groupBy("mask", "shared").agg(F.collect_list("fingerprint"))
         )
-        crowded = members.filter(~fits).selectExpr("fingerprint", "mask AS parent")
+        if not found["crowded"]:
+            break
         finer = [
             (mask, mask | block)
             for mask in found["crowded"]
             for block in _split_bits(mask, max_distance + 1)
         ]
+        splits = prints.sparkSession.createDataFrame(pa.table([*zip(*finer)], ["parent", "mask"]))
+        crowded = members.filter(~fits).selectExpr("fingerprint", "mask AS parent")
+        masked = crowded.join(F.broadcast(splits), "parent").drop("parent").distinct()
     lists = reduce(DataFrame.union, buckets).drop("mask", "shared")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
