@@ -1,19 +1,17 @@
 """Score documents by their probability under a language model learnt from the corpus.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end mark. The
-maximum-entropy model predicts the most frequent tokens one by one, and all others as one symbol,
-whose probability they share by their exact counts. Every count is smoothed by a half, and all
-unseen words count as one more token.
+Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end mark. Every
+training token is a symbol of its own to the maximum-entropy model, as target and as context. Every
+count is smoothed by a half, and all unseen words count as one more token.
 
-The vocabulary grows with the corpus and stays in Spark. Only its head, of bounded size, is sent to
-the tasks. The other words are joined through a shuffle, and those are the rare ones.
+The spellings grow with the corpus and stay in Spark. Only their head, of bounded size, is sent to
+the tasks. The other words get their symbols through a shuffle, and those are the rare ones.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,24 +19,40 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from effortmap.llm.frames import chunks, text_bytes, with_text_results
-from effortmap.llm.maxent import SYMBOL, MaxEnt, MaxEntSettings, fit_maxent
+from effortmap.llm.maxent import (
+    SYMBOL,
+    SYMBOL_CHUNK_BYTES,
+    MaxEnt,
+    MaxEntSettings,
+    fit_maxent,
+    unpack,
+)
 from effortmap.llm.words import BETWEEN_SPACES, binary_array, offsets_of, split_words
 from effortmap.operators.joins import salted_join
 from effortmap.operators.lineage import keep_and_measure, spill
 
 _SMOOTHING = 0.5
-_RARE = 0
+_UNSEEN = 0
 _HEAD_WORD_BYTES = 64
 _CHUNK_BYTES = 5 << 20
+_SCORES = "n_tokens long, n_known long, base_score double, score double"
+
+# An increasing id holds its partition above this many bits, and its place in that below.
+_PLACE_BITS = 33
 
 
 class LanguageModel(NamedTuple):
-    """The ``counts`` of all training tokens, their ``head`` by falling count, and the model."""
+    """The ``counts`` and symbols of all training tokens, their frequent ``head``, and the model.
+
+    The ``histogram`` gives the ``count`` of tokens with each number of ``uses``, the most first.
+    """
 
     counts: DataFrame
     head: pa.Table
+    histogram: pa.Table
     tokens: int
     distinct_tokens: int
     maxent: MaxEnt
@@ -51,9 +65,8 @@ def fit_language_model(
 
     ``head_words`` bounds the part of the vocabulary that tasks hold, and affects only the plan.
     """
-    symbols = settings.width**2
-    if settings.width % 2 or symbols > min(head_words, np.iinfo(SYMBOL).max + 1):
-        raise ValueError("width must be even, and its square at most head_words and 65,536")
+    if settings.width % 2:
+        raise ValueError("width must be even")
     partial = docs.select(text_bytes()).mapInArrow(_count_tokens, "token binary, count long")
     counts, totals = keep_and_measure(
         partial.groupBy("token").agg(F.sum("count").alias("count")),
@@ -61,20 +74,18 @@ def fit_language_model(
         tokens="coalesce(sum(count), 0)",
         distinct_tokens="count(*)",
     )
+    counts = _with_symbols(counts)
+    histogram = _histogram(counts)
     head = _head(counts, head_words)
-    predicted = head.slice(0, symbols - 1)
-    masses = predicted["count"].to_numpy() + _SMOOTHING
-    rare_mass = _total_mass(**totals) - masses.sum()
-    vocabulary = pa.array(predicted["token"].to_pylist(), pa.large_binary())
 
-    def encode(texts: list[bytes]) -> list[list[bytes]]:
-        tokens, bounds = _tokens(texts)
-        encoded = _ranks(tokens, vocabulary).astype(SYMBOL)
-        return [[encoded[start:stop].tobytes() for start, stop in pairwise(bounds)]]
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, symbols, bounds in _whole_texts(batches):
+            texts = [symbols[start:stop].tobytes() for start, stop in pairwise(bounds)]
+            yield pa.record_batch({"symbols": texts})
 
-    encoded = with_text_results(docs.select("text"), "symbols binary", encode)
-    maxent = fit_maxent(encoded, np.insert(masses, _RARE, rare_mass), settings)
-    return LanguageModel(counts, head, maxent=maxent, **totals)
+    encoded = _looked_up(docs.select("text"), counts, head).mapInArrow(encode, "symbols binary")
+    maxent = fit_maxent(encoded, _masses(histogram), settings)
+    return LanguageModel(counts, head, histogram, maxent=maxent, **totals)
 
 
 def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -85,52 +96,95 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     token. A model that saw nothing scores every text 0. Null ids and repeated rows are returned as
     they come, an empty table gives no rows, and other columns are ignored.
     """
-    maxent, vocabulary = model.maxent, model.head["token"].cast(pa.large_binary()).combine_chunks()
-    over_unseen = np.log10(np.insert(model.head["count"].to_numpy(), _RARE, 0) / _SMOOTHING + 1)
-
-    def score_head(texts: list[bytes]) -> list:
+    maxent, histogram = docs.sparkSession.sparkContext.broadcast(model.maxent), model.histogram
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unigram = _masses(histogram)
+        unigram /= unigram.sum()
+        for rows, symbols, bounds in _whole_texts(batches):
+            base_score = np.add.reduceat(np.log10(unigram[symbols]), bounds[:-1])
+            gain = np.add.reduceat(maxent.value.log10_gains(symbols, bounds), bounds[:-1])
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "n_tokens": np.diff(bounds),
+                    "n_known": np.add.reduceat(symbols != _UNSEEN, bounds[:-1], dtype=np.int64),
+                    "base_score": base_score,
+                    "score": base_score + gain,
+                }
+            )
+
+    texts = _looked_up(docs.select("doc_id", "text"), model.counts, model.head)
+    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES)])
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
+    return texts.mapInArrow(score, schema).withColumn("perplexity", perplexity)
+
+
+def _looked_up(docs: DataFrame, counts: DataFrame, head: pa.Table) -> DataFrame:
+    """Replace ``text`` by its ``symbols`` from the head, and the ``tail`` that fills their gaps."""
+    vocabulary = head["token"].cast(pa.large_binary()).combine_chunks()
+    by_rank = np.insert(head["symbol"].to_numpy(), 0, _UNSEEN).astype(SYMBOL)
+
+    def look_up(texts: list[bytes]) -> list:
         tokens, bounds = _tokens(texts)
-        ranks = _ranks(tokens, vocabulary)
-        symbols = np.where(ranks < maxent.settings.width**2, ranks, _RARE)
-        outside = np.flatnonzero(ranks == _RARE)
+        symbols = by_rank[_ranks(tokens, vocabulary)]
+        outside = np.flatnonzero(symbols == _UNSEEN)
         offsets = np.searchsorted(outside, bounds).astype(np.int32)
         return [
-            np.diff(bounds),
-            np.diff(bounds) - np.diff(offsets),
-            np.add.reduceat(over_unseen[ranks], bounds[:-1]),
-            np.add.reduceat(maxent.log10_gains(symbols, bounds), bounds[:-1]),
+            [symbols[start:stop].tobytes() for start, stop in pairwise(bounds)],
             pa.ListArray.from_arrays(offsets, tokens.take(outside).cast(pa.binary())),
         ]
 
-    schema = "n_tokens long, n_head long, head_gain double, context_gain double, tail array<binary>"
-    scored = spill(
-        with_text_results(docs.select("doc_id", "text"), schema, score_head, _CHUNK_BYTES)
+    texts = spill(
+        with_text_results(docs, "symbols binary, outside array<binary>", look_up, _CHUNK_BYTES)
         .drop("text")
         .withColumn("row", F.monotonically_increasing_id())
     )
-    tail = (
-        salted_join(scored.select("row", F.explode("tail").alias("token")), model.counts, ["token"])
+    outside = texts.selectExpr("row", "posexplode(outside) AS (place, token)")
+    tails = (
+        salted_join(outside, counts.select("token", "symbol"), ["token"], "left")
+        .fillna(_UNSEEN, "symbol")
         .groupBy("row")
-        .agg(
-            F.count("*").alias("n_tail"),
-            F.sum(F.log10(F.col("count") / _SMOOTHING + 1)).alias("tail_gain"),
-        )
-    )
-    unseen = math.log10(_SMOOTHING / _total_mass(model.tokens, model.distinct_tokens))
-    base_score = F.col("n_tokens") * unseen + F.expr("head_gain + coalesce(tail_gain, 0)")
-    score = base_score + F.col("context_gain")
-    return scored.join(tail, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        F.expr("n_head + coalesce(n_tail, 0) AS n_known"),
-        base_score.alias("base_score"),
-        score.alias("score"),
-        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
+        .agg(F.expr("sort_array(collect_list(struct(place, symbol))).symbol AS tail"))
     )
+    return texts.join(tails, "row", "left").drop("row", "outside")
+
+
+def _whole_texts(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Chunks of the rows of :func:`_looked_up`, with all their symbols and the texts' bounds."""
+    for batch in batches:
+        first = 0
+        for texts in chunks(batch["symbols"], SYMBOL_CHUNK_BYTES):
+            rows = batch.slice(first, len(texts))
+            symbols, bounds = unpack(texts)
+            symbols[symbols == _UNSEEN] = rows["tail"].flatten().to_numpy()
+            yield rows, symbols, bounds
+            first += len(texts)
+
+
+def _with_symbols(counts: DataFrame) -> DataFrame:
+    """Give the tokens a ``symbol`` from 1, by falling count and then by spelling."""
+    in_order = counts.orderBy(F.desc("count"), "token")
+    ranked = spill(in_order.withColumn("id", F.monotonically_increasing_id()))
+    part = F.shiftright("id", _PLACE_BITS).cast("int")
+    sizes = dict(ranked.groupBy(part).count().collect())
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    symbol = F.lit(list(firsts))[part] + F.col("id") % (1 << _PLACE_BITS)
+    return ranked.select("token", "count", symbol.alias("symbol"))
+
+
+def _histogram(counts: DataFrame) -> pa.Table:
+    """How many tokens have each number of ``uses``, the most first: under sqrt(2N) rows."""
+    histogram = counts.groupBy(F.col("count").alias("uses")).count().toArrow()
+    return histogram.sort_by([("uses", "descending")])
 
 
-def _total_mass(tokens: int, distinct_tokens: int) -> float:
-    return tokens + _SMOOTHING * (distinct_tokens + 1)
+def _masses(histogram: pa.Table) -> np.ndarray:
+    """The smoothed count of every symbol."""
+    uses = np.repeat(histogram["uses"].to_numpy(), histogram["count"].to_numpy())
+    return np.insert(uses, _UNSEEN, 0) + _SMOOTHING
 
 
 def _tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -144,7 +198,7 @@ def _tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
 
 
 def _ranks(tokens: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """Each token's place in the vocabulary, from 1; ``_RARE`` for any other token."""
+    """Each token's place in the vocabulary, from 1; 0 for any other token."""
     return pc.index_in(tokens, vocabulary).fill_null(-1).to_numpy() + 1
 
 
@@ -162,8 +216,7 @@ def _head(counts: DataFrame, size: int) -> pa.Table:
     Tasks then offer only the tokens that reach it.
     """
     short = counts.filter(F.length("token") <= _HEAD_WORD_BYTES)
-    histogram = short.groupBy(F.col("count").alias("uses")).count().toArrow()
-    histogram = histogram.sort_by([("uses", "descending")])
+    histogram = _histogram(short)
     reached = histogram["uses"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) >= size]
     frequent = short.filter(F.col("count") >= int(reached.max(initial=0)))
     return frequent.orderBy(F.desc("count"), "token").limit(size).toArrow()

@@ -1,9 +1,10 @@
 """A hashed maximum-entropy model of the next symbol, with a class-factored softmax.
 
-Symbols are numbered by falling frequency, and every ``width`` of them form a class. The model
-predicts the class and then the member, which takes two softmaxes over ``width`` outputs instead of
-one over their square (Goodman, ICASSP 2001). Each feature of the context hashes to one row of a
-table of fixed size (Mikolov et al., ASRU 2011). With all weights zero it is the unigram model.
+Every ``width`` symbols or classes form a class, in as many levels as the vocabulary needs. The model
+predicts each step from the top class down to the symbol, which takes a few softmaxes over ``width``
+outputs instead of one over all symbols (Goodman, ICASSP 2001). Each feature of the context hashes
+to one row of a table (Mikolov et al., ASRU 2011), which grows with the corpus. With all weights
+zero it is the unigram model.
 """
 
 from __future__ import annotations
@@ -23,12 +24,16 @@ from effortmap.llm.windows import owners, scramble
 from effortmap.session import shuffle_partitions
 from effortmap.sources.scratch import WorkingCopy
 
-SYMBOL = np.dtype("<u2")
+SYMBOL = np.dtype("<u4")
+SYMBOL_CHUNK_BYTES = 1 << 19
 
-_TEXT_START = 1 << 16
+_TEXT_START = 1 << 32
 _CONTEXTS_PER_BATCH = 1 << 9
 _SYMBOLS_PER_TASK = 3_000_000
-_ROWS_PER_BLOCK = 64
+_SYMBOLS_PER_SUM = 1 << 23
+_ROWS_PER_ROOT = 16
+_ROWS_PER_BLOCK = 256
+_BYTES_PER_FETCH = 8 << 20
 _MAX_LOGIT = 60
 
 
@@ -37,7 +42,8 @@ class MaxEntSettings(NamedTuple):
 
     A feature lists how far back its symbols stand: ``(1, 2)`` is the trigram, and ``(2,)`` skips a
     word. The texts are dealt to ``steps`` gradient updates, so that each is learnt from once.
-    ``damping`` is the count below which a weight's evidence is mostly distrusted.
+    ``damping`` is the count below which a weight's evidence is mostly distrusted. ``table_rows`` is
+    the least size of the table.
     """
 
     width: int = 64
@@ -48,8 +54,9 @@ class MaxEntSettings(NamedTuple):
 
 
 class _Choices(NamedTuple):
-    """One of the two softmaxes over a chunk. Symbols with equal contexts share its computation."""
+    """One softmax for each symbol ``at`` some places. Equal contexts share its computation."""
 
+    at: np.ndarray
     rows: np.ndarray
     prior_row: np.ndarray
     context: np.ndarray
@@ -57,71 +64,83 @@ class _Choices(NamedTuple):
 
 
 class MaxEnt(NamedTuple):
-    """The hashed ``weights``, and unigram ``priors``: within each class, then over classes."""
+    """The hashed ``weights``, and the unigram ``priors`` within each class, the top one last.
+
+    ``places`` gives the cell of ``priors`` for every symbol, and then for every lower class.
+    """
 
     settings: MaxEntSettings
     priors: np.ndarray
     weights: np.ndarray
+    places: np.ndarray
 
     def log10_gains(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each symbol, the log of its probability in its context over its unigram one."""
         gains = np.zeros(len(symbols))
         for choices in self._choices(symbols, bounds):
             totals = np.concatenate([totals for _, _, totals in self._odds(choices)])
-            gains -= np.log(totals, dtype=np.float64)[choices.context]
+            gain = -np.log(totals, dtype=np.float64)[choices.context]
             for cells in self._chosen_cells(choices):
-                gains += self.weights.take(cells)
+                gain += self.weights.take(cells)
+            gains[choices.at] += gain
         return gains / math.log(10)
 
     def add_counts(self, counts: np.ndarray, symbols: np.ndarray, bounds: np.ndarray) -> None:
         """Add each weight's observed and expected count, whose difference is its gradient."""
         observed, expected = counts.reshape(2, -1)
         # Scattering is the costly step, so it moves the outputs in pairs, as complex numbers.
-        paired = np.zeros(len(expected) // 2, np.complex64)
+        paired = expected.view(np.result_type(counts, np.complex64))
         pairs = np.arange(self.settings.width // 2)
         for choices in self._choices(symbols, bounds):
             for cells in self._chosen_cells(choices):
-                observed += np.bincount(cells, minlength=len(observed))
+                np.add.at(observed, cells, counts.dtype.type(1))
             uses = np.bincount(choices.context).astype(np.float32)
             for batch, odds, totals in self._odds(choices):
                 odds *= (uses[batch] / totals)[:, None]
-                shares = odds.astype(np.float32, copy=False).ravel().view(np.complex64)
+                shares = odds.astype(counts.dtype, copy=False).ravel().view(paired.dtype)
                 for rows in choices.rows[:, batch]:
                     np.add.at(paired, (rows[:, None] * len(pairs) + pairs).ravel(), shares)
-        expected += paired.view(np.float32)
 
     def _choices(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[_Choices]:
-        width, table_rows, features = self.settings[:3]
-        position = np.arange(len(symbols)) - bounds[owners(bounds)]
+        """The choice of each symbol within its class, of that within the next, and so on up."""
+        features = self.settings.features
+        at = np.arange(len(symbols))
+        position = at - bounds[owners(bounds)]
         wide = symbols.astype(np.uint64)
         back = {
             distance: np.where(position >= distance, np.roll(wide, distance), _TEXT_START)
             for distance in sorted(set().union(*features))
         }
 
-        def hashed(key: np.ndarray, distances: tuple[int, ...], at: object) -> np.ndarray:
+        def hashed(distances: tuple[int, ...]) -> np.ndarray:
+            key = np.zeros_like(wide)
             for distance in distances:
-                key = scramble(key + np.uint64(distance << 32)) + back[distance][at]
+                key = scramble(key + np.uint64(distance << 32)) + back[distance]
             return scramble(key)
 
-        classes, members = np.divmod(symbols, width)
-        for prior_row, output in ((np.full_like(wide, width), classes), (wide // width, members)):
-            distinct = pa.array(hashed(prior_row, tuple(back), ...)).dictionary_encode()
+        whole, keys = hashed(tuple(back)), [hashed(feature) for feature in features]
+        top, places = len(self.priors) - 1, self.places[symbols]
+        while len(at):
+            classes, output = np.divmod(places, self.settings.width)
+            distinct = pa.array(whole[at] + classes.astype(np.uint64)).dictionary_encode()
             context = distinct.indices.to_numpy()
             sample = np.empty(len(distinct.dictionary), np.intp)
             sample[context] = np.arange(len(context))
-            rows = [hashed(prior_row[sample], feature, sample) % table_rows for feature in features]
-            prior_rows = prior_row[sample].astype(np.intp)
-            yield _Choices(np.array(rows, np.intp), prior_rows, context, output)
+            first, within = at[sample], classes[sample].astype(np.uint64)
+            rows = [scramble(key[first] + within) % len(self.weights) for key in keys]
+            yield _Choices(at, np.array(rows, np.intp), within.astype(np.intp), context, output)
+            lower = classes < top
+            at, places = at[lower], self.places[len(self.places) - top + classes[lower]]
 
     def _odds(self, choices: _Choices) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """The unnormalised probabilities of all outputs and their sums, by batch of contexts."""
-        factors = np.exp(self.weights)
         for start in range(0, len(choices.prior_row), _CONTEXTS_PER_BATCH):
             batch = slice(start, start + _CONTEXTS_PER_BATCH)
-            odds = self.priors.take(choices.prior_row[batch], axis=0)
-            for rows in choices.rows[:, batch]:
-                odds *= factors.take(rows, axis=0)
+            odds = self.weights.take(choices.rows[0, batch], axis=0)
+            for rows in choices.rows[1:, batch]:
+                odds += self.weights.take(rows, axis=0)
+            np.exp(odds, out=odds)
+            odds *= self.priors.take(choices.prior_row[batch], axis=0)
             yield batch, odds, np.einsum("co->c", odds)
 
     def _chosen_cells(self, choices: _Choices) -> Iterator[np.ndarray]:
@@ -137,12 +156,9 @@ def fit_maxent(texts: DataFrame, masses: np.ndarray, settings: MaxEntSettings) -
     total is collected. A weight moves by its gradient over its own count, which suits rare
     and frequent features alike. Partitioning affects the result only through rounding.
     """
-    width = settings.width
-    by_class = np.pad(masses, (0, width * width - len(masses))).reshape(width, width)
-    priors = np.vstack([by_class, by_class.sum(axis=1)])
-    priors /= np.maximum(priors.sum(axis=1, keepdims=True), np.finfo(float).tiny)
-    weights = np.zeros((settings.table_rows, width), np.float32)
-    model = MaxEnt(settings, priors.astype(np.float32), weights)
+    priors, places = _classes(masses, settings.width)
+    weights = np.zeros((_table_rows(masses, settings), settings.width), np.float32)
+    model = MaxEnt(settings, priors, weights, places)
 
     # Every task emits a whole table, so each gets enough symbols to be worth that, and their
     # number stops growing at the session's width.
@@ -153,31 +169,83 @@ def fit_maxent(texts: DataFrame, masses: np.ndarray, settings: MaxEntSettings) -
     with WorkingCopy(dealt, "step") as stored:
         for step in range(settings.steps):
             share = stored.filter(F.col("step") == step).select("symbols").coalesce(tasks)
-            observed, expected = _summed_counts(share, model)
             rate = 2 / len(settings.features) / math.sqrt(1 + step / 2)
-            weights += rate * (observed - expected) / ((observed + expected) / 2 + settings.damping)
+            for first_row, (observed, expected) in _summed_counts(share, model):
+                move = rate * (observed - expected) / ((observed + expected) / 2 + settings.damping)
+                weights[first_row : first_row + _ROWS_PER_BLOCK] += move
             np.clip(weights, -limit, limit, out=weights)
     return model
 
 
-def _summed_counts(texts: DataFrame, model: MaxEnt) -> np.ndarray:
-    """The observed and the expected count of every weight over all texts."""
+def unpack(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All symbols of some encoded texts, and the bounds of the texts."""
+    bounds = np.cumsum([0, *map(len, texts)]) // SYMBOL.itemsize
+    return np.frombuffer(bytearray().join(texts), SYMBOL), bounds
+
+
+def _classes(masses: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The priors and places of a Huffman tree, in which frequent symbols take the fewest steps.
+
+    Each class takes the lightest symbols and classes that are left. Blanks fill up the first one.
+    """
+    classes = max(math.ceil((len(masses) - 1) / (width - 1)), 1)
+    leaves = classes * (width - 1) + 1
+    mass = np.pad(masses, (0, leaves + classes - len(masses)))
+    lightest_first = np.argsort(mass[:leaves], kind="stable")
+    priors = np.empty((classes, width), np.float32)
+    places = np.empty(priors.size, SYMBOL)
+    next_leaf, next_class = 0, leaves
+    for row, new in enumerate(range(leaves, leaves + classes)):
+        waiting = np.arange(next_class, min(next_class + width, new))
+        offered = np.concatenate([lightest_first[next_leaf : next_leaf + width], waiting])
+        members = offered[np.argsort(mass[offered], kind="stable")[:width]]
+        next_leaf += np.count_nonzero(members < leaves)
+        next_class += np.count_nonzero(members >= leaves)
+        mass[new] = mass[members].sum()
+        priors[row] = mass[members] / mass[new]
+        places[members] = np.arange(row * width, (row + 1) * width)
+    return priors, places
+
+
+def _table_rows(masses: np.ndarray, settings: MaxEntSettings) -> int:
+    """Per feature, rows for the contexts that recur, and at least a weight for each symbol.
+
+    Like the words of a corpus, those contexts multiply about as the root of its size (Heaps' law).
+    """
+    per_feature = max(_ROWS_PER_ROOT * math.sqrt(masses.sum()), len(masses) / settings.width)
+    return max(math.ceil(len(settings.features) * per_feature), settings.table_rows)
+
+
+def _summed_counts(texts: DataFrame, model: MaxEnt) -> Iterator[tuple[int, np.ndarray]]:
+    """By block of rows, the observed and the expected count of every weight over all texts.
+
+    Tasks work on a copy of the model, so the caller may change it as the blocks arrive.
+    """
     shape = (2, *model.weights.shape)
     schema = "first_row long, counts binary"
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def as_row(first_row: int, counts: np.ndarray) -> pa.RecordBatch:
         packed = counts.astype("<f4").tobytes()
         return pa.record_batch({"first_row": [first_row], "counts": [packed]})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
-        for batch in batches:
-            for chunk in chunks(batch["symbols"]):
-                bounds = np.cumsum([0, *map(len, chunk)]) // SYMBOL.itemsize
-                model.add_counts(counts, np.frombuffer(b"".join(chunk), SYMBOL), bounds)
+    def drain(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         for first_row in range(0, shape[1], _ROWS_PER_BLOCK):
             if (block := counts[:, first_row : first_row + _ROWS_PER_BLOCK]).any():
                 yield as_row(first_row, block)
+                block.fill(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, summed = np.zeros(shape, np.float32), 0
+        for batch in batches:
+            for symbols, bounds in map(unpack, chunks(batch["symbols"], SYMBOL_CHUNK_BYTES)):
+                shared.value.add_counts(counts, symbols, bounds)
+                summed += len(symbols)
+                # Longer sums would lose small terms in single precision.
+                if summed >= _SYMBOLS_PER_SUM:
+                    yield from drain(counts)
+                    summed = 0
+        yield from drain(counts)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = defaultdict(np.float64)
@@ -186,9 +254,9 @@ def _summed_counts(texts: DataFrame, model: MaxEnt) -> np.ndarray:
                 sums[first_row.as_py()] += np.frombuffer(counts.as_buffer(), "<f4")
         return (as_row(*block) for block in sums.items())
 
-    blocks = texts.mapInArrow(count, schema).repartition("first_row").mapInArrow(add_up, schema)
-    total = np.zeros(shape, np.float32)
-    for first_row, counts in blocks.collect():
-        block = np.frombuffer(counts, "<f4").reshape(2, -1, shape[2])
-        total[:, first_row : first_row + _ROWS_PER_BLOCK] = block
-    return total
+    partial = texts.mapInArrow(count, schema).repartition("first_row")
+    fetches = math.ceil(2 * model.weights.nbytes / _BYTES_PER_FETCH)
+    blocks = partial.coalesce(fetches).mapInArrow(add_up, schema)
+    for first_row, counts in blocks.toLocalIterator(prefetchPartitions=True):
+        yield first_row, np.frombuffer(counts, "<f4").reshape(2, -1, shape[2])
+    shared.destroy()

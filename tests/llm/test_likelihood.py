@@ -61,9 +61,26 @@ def test_skip_features_learn_what_n_grams_cannot_see(spark, model):
     assert right > wrong + 1 and right > right_base + 2
 
 
+def test_the_rarest_of_many_words_are_told_apart_as_context_and_as_target(spark):
+    common = [" ".join(f"w{n}" for n in range(shift, 5000)) for shift in range(60)]
+    pairs = [f"ask{n} answer{n} w{copy}" for n in range(8) for copy in range(40)]
+    learnt = fit_language_model(documents(spark, [*common, *pairs]), head_words=4096)
+    texts = ["ask1 answer1 ask2 answer2", "ask1 answer2 ask2 answer1"]
+    right, wrong = by_id(score_likelihood(documents(spark, texts), learnt), "score")
+    assert right > wrong + 1
+
+
+def test_every_word_has_a_symbol_and_the_table_grows_with_the_corpus(spark, as_if_large):
+    settings = MaxEntSettings(width=4, table_rows=16, steps=1)
+    few, many = (fit_language_model(documents(spark, TRAINING[:n]), settings) for n in (5, 50))
+    assert rows_of(many.counts, "symbol") == [(n + 1,) for n in range(many.distinct_tokens)]
+    growth = len(many.maxent.weights) / len(few.maxent.weights)
+    assert growth == pytest.approx(math.sqrt(10), rel=0.1)
+
+
 def test_probabilities_of_the_next_symbol_sum_to_one(model):
-    priors = model.maxent.priors
-    unigram = (priors[:-1] * priors[-1][:, None]).ravel()
+    masses = np.array([0, *(count for _, count in rows_of(model.counts, "symbol", "count"))]) + 0.5
+    unigram = masses / masses.sum()
     for context in ([], [3], [1, 0], [5, 2, 9]):
         texts = np.array([[*context, symbol] for symbol in range(len(unigram))])
         gains = model.maxent.log10_gains(texts.ravel(), np.arange(len(texts) + 1) * texts.shape[1])
@@ -73,7 +90,7 @@ def test_probabilities_of_the_next_symbol_sum_to_one(model):
 def test_counts_give_the_gradient_of_the_likelihood():
     rng = np.random.default_rng(0)
     weights = rng.normal(size=(7, 4))
-    maxent = MaxEnt(MaxEntSettings(4, 7), rng.dirichlet(np.ones(4), 5), weights)
+    maxent = MaxEnt(MaxEntSettings(4, 7), rng.dirichlet(np.ones(4), 5), weights, np.arange(20))
     symbols, bounds = rng.integers(0, 16, 60), np.array([0, 1, 25, 60])
     counts = np.zeros((2, 7, 4))
     maxent.add_counts(counts, symbols, bounds)
