@@ -1,19 +1,28 @@
-"""For each set, a nearly most similar other set by Jaccard similarity, at a fixed cost per set.
+"""For each set, a nearly most similar other set by Jaccard similarity.
 
-Banded MinHash brings similar sets into one bucket, where further hashes sort them and only
-neighbours are paired. The signatures estimate those pairs, and each set keeps its best few. The
-neighbours of its neighbours then get their turn (Dong, Charikar and Li, WWW 2011), and only the
-final few are scored exactly. No step gathers a set's tokens or pairs all members of a bucket.
+A first guess has a fixed cost per set. Banded MinHash brings similar sets into one bucket, where
+further hashes sort them and only neighbours are paired. The signatures estimate those pairs, and
+each set keeps its best few. The neighbours of its neighbours then get their turn (Dong, Charikar
+and Li, WWW 2011), and the final few are scored exactly.
+
+That guess worsens as sets multiply, so a search follows for whatever beats it by a margin. There a
+set meets all members of its buckets, in as many bands as it takes to find such a rival, and every
+pair whose estimate leaves the question open is scored exactly. The better the guess, the less work.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
+from collections import Counter
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from effortmap.operators.dedup import first_per_key
-from effortmap.operators.joins import join_lookup, salted_join
-from effortmap.operators.lineage import checkpoint
+from effortmap.operators.joins import join_lookup
+from effortmap.operators.lineage import checkpoint, keep_and_measure
 from effortmap.session import rows_per_task, shuffle_partitions
 
 _HASHES = 256
@@ -21,12 +30,24 @@ _SORT_DEPTH = 5
 _BESIDE = 2
 _KEPT = 8
 
-# A sketch keeps four bits of each hash, sixteen to a word.
+# In percent: the least similarity that is searched for, and by how much a rival beats a guess.
+_LEAST = 30
+_MARGIN = 5
+# The chance that the bands miss a rival, and again that its estimate rules it out.
+_MISS = 0.02
+
+# These affect only the cost. Shuffling a row takes about as long as comparing so many sketches.
+_PAIRS_PER_ROW = 50
+_TRIAL_BANDS = 8
+_TOKENS_PER_PIECE = 1 << 12
+
+# A sketch keeps four bits of each hash. A word holds the same bit of 64 hashes.
 _SKETCH = f"""transform(sequence(0, {_HASHES // 16 - 1}), word ->
-    aggregate(slice(signature, 16 * word + 1, 16), 0L, (bits, hash) -> bits << 4 | hash & 15))"""
+    aggregate(slice(signature, 64 * int(word div 4) + 1, 64), 0L,
+              (bits, hash) -> (bits << 1) | getbit(hash, word % 4)))"""
 _DIFFERING = " + ".join(
-    f"bit_count(({x} | {x} >> 1 | {x} >> 2 | {x} >> 3) & {int('1' * 16, 16)})"
-    for x in (f"(sketch[{word}] ^ other[{word}])" for word in range(_HASHES // 16))
+    "bit_count({})".format(" | ".join(f"(sketch[{n}] ^ other[{n}])" for n in range(word, word + 4)))
+    for word in range(0, _HASHES // 16, 4)
 )
 
 
@@ -34,26 +55,18 @@ def nearest_sets(members: DataFrame) -> DataFrame:
     """Give each ``set_id`` a ``match_id`` and their exact ``similarity``.
 
     ``members`` holds the distinct pairs of ``set_id`` and a 64-bit ``token``, and should be stored.
-    A set that is like no other may get no row.
+    Where a set's best similarity is 0.3 or more, its match is within 0.05 of that with a chance of
+    96% or more, however many sets there are. A set that is like no other may get no row.
     """
-    sets = checkpoint(signatures(members))
-    pairs = candidates(sets).groupBy("set_id").agg(F.expr("collect_list(match_id) AS partners"))
-    probes = join_lookup(members, pairs, ["set_id"]).selectExpr(
-        "set_id", "explode(partners) AS match_id", "token"
-    )
-    held = members.selectExpr("set_id AS match_id", "token")
-    shared = salted_join(probes, held, ["match_id", "token"]).groupBy("set_id", "match_id").count()
-    sizes = sets.select("set_id", "size")
-    sized = shared.join(sizes, "set_id")
-    return (
-        join_lookup(sized, sizes.toDF("match_id", "match_size"), ["match_id"])
-        .withColumn("similarity", F.expr("count / (size + match_size - count)"))
-        .groupBy("set_id")
-        .agg(
-            F.expr("min_by(match_id, struct(-similarity, match_id)) AS match_id"),
-            F.expr("max(similarity) AS similarity"),
-        )
+    sets, sizes = keep_and_measure(signatures(members), largest="coalesce(max(size), 1)")
+    piece = F.expr(f"pmod(xxhash64(token), {math.ceil(sizes['largest'] / _TOKENS_PER_PIECE)})")
+    pieces = checkpoint(
+        members.groupBy("set_id", piece.alias("piece"))
+        .agg(F.expr("collect_list(token) AS tokens"))
+        .join(sets.select("set_id", "size"), "set_id")
     )
+    guesses = checkpoint(_best(_scored(candidates(sets), pieces)))
+    return _best(guesses.unionByName(_scored(rivals(sets, guesses), pieces)))
 
 
 def signatures(members: DataFrame) -> DataFrame:
@@ -72,7 +85,7 @@ def signatures(members: DataFrame) -> DataFrame:
 
 
 def candidates(sets: DataFrame) -> DataFrame:
-    """The few pairs of ``set_id`` and ``match_id`` per set that are worth an exact score."""
+    """The few pairs of ``set_id`` and ``match_id`` per set among which to guess."""
     near = checkpoint(_most_alike(band_neighbours(sets)))
     onward = near.groupBy(F.col("set_id").alias("match_id")).agg(
         F.expr("collect_list(match_id) AS further")
@@ -118,6 +131,115 @@ def band_neighbours(sets: DataFrame) -> DataFrame:
     )
 
 
+def rivals(sets: DataFrame, guesses: DataFrame) -> DataFrame:
+    """The pairs of ``set_id`` and ``match_id`` that may beat the set's guess by the margin."""
+    bar = f"int(greatest({_LEAST}, floor(100 * similarity) + {_MARGIN}))"
+    sets = checkpoint(
+        sets.join(guesses, "set_id", "left")
+        .selectExpr("set_id", "signature", "sketch", f"least({bar}, 101) AS bar")
+        .repartition(shuffle_partitions(sets.sparkSession), "set_id")
+    )
+    depth = _cheapest_depth(sets)
+    bars = range(_LEAST, 101)
+    own = F.col("bar") - _LEAST
+    seeking = (
+        sets.filter("bar <= 100")
+        .withColumn("allowed", F.lit([_most_differing(bar) for bar in bars])[own])
+        .withColumn("bands", F.lit([_bands_needed(depth, bar) for bar in bars])[own])
+    )
+    [most] = seeking.selectExpr("coalesce(max(bands), 1)").first()
+    bucket = f"{_bucket_sql(depth)} AS bucket"
+    probes = _in_bands(seeking, "bands").selectExpr("set_id", "sketch", "allowed", bucket)
+    held = _in_bands(sets, most).selectExpr("set_id AS match_id", "sketch AS other", bucket)
+    return (
+        join_lookup(probes, held, ["bucket"])
+        .filter(f"set_id != match_id AND {_DIFFERING} <= allowed")
+        .select("set_id", "match_id")
+        .distinct()
+    )
+
+
+def _cheapest_depth(sets: DataFrame) -> int:
+    """How many hashes make a band: more give smaller buckets, but need more bands.
+
+    A few trial bands show the bucket sizes. At depth 0 there is one bucket, which suits few sets.
+    """
+    total, deepest = sets.count(), 0
+    while _bands_needed(deepest + 1, _LEAST) * _PAIRS_PER_ROW < total:
+        deepest += 1
+    if not deepest:
+        return 0
+    buckets = ", ".join(map(_bucket_sql, range(deepest + 1)))
+    trials = (
+        _in_bands(sets, _TRIAL_BANDS)
+        .selectExpr("bar", f"posexplode(array({buckets})) AS (depth, bucket)")
+        .groupBy("depth", "bucket", "bar")
+        .count()
+        .withColumn("size", F.expr("sum(count) OVER (PARTITION BY depth, bucket)"))
+        .filter("bar <= 100")
+        .groupBy("depth", "bar")
+        .agg(F.expr(f"sum(count * (size + {_PAIRS_PER_ROW})) / {_TRIAL_BANDS}"))
+    )
+    probing, holding = Counter(), Counter()
+    for depth, bar, per_band in trials.collect():
+        bands = _bands_needed(depth, bar)
+        probing[depth] += bands * per_band
+        holding[depth] = max(holding[depth], bands * total * _PAIRS_PER_ROW)
+    return min(sorted(probing), key=(probing + holding).get, default=0)
+
+
+def _in_bands(sets: DataFrame, bands: int | str) -> DataFrame:
+    return sets.withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
+
+
+def _bucket_sql(depth: int) -> str:
+    """Each band draws its hashes from the signature at random, so there can be any number."""
+    drawn = (f"signature[int(pmod(xxhash64(band, {n}), {_HASHES}))]" for n in range(depth))
+    return f"xxhash64({', '.join(['band', *drawn])})"
+
+
+def _bands_needed(depth: int, bar: int) -> int:
+    """The fewest bands in which two sets with ``bar`` percent in common are likely to meet."""
+    agreeing = _binomial(bar / 100)
+    apart = 1 - np.linspace(0, 1, _HASHES + 1) ** depth
+    return bisect_left(range(1 << 31), True, key=lambda bands: agreeing @ apart**bands <= _MISS)
+
+
+def _most_differing(bar: int) -> int:
+    """In how many hashes the sketches of such sets may differ. Four bits also agree by chance."""
+    differing = _binomial((1 - bar / 100) * 15 / 16)
+    return int(np.searchsorted(np.cumsum(differing), 1 - _MISS))
+
+
+def _binomial(chance: float) -> np.ndarray:
+    """The probability of each number of hits among the hashes."""
+    hits = np.arange(_HASHES + 1)
+    ways = np.cumprod([1, *((_HASHES - hits[:-1]) / hits[1:])])
+    return ways * chance**hits * (1 - chance) ** (_HASHES - hits)
+
+
+def _scored(pairs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The exact ``similarity`` of the pairs that share a token, counted piece by piece."""
+    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "set_id", "match_id")
+    others = pieces.selectExpr(
+        "set_id AS match_id", "piece", "tokens AS other", "size AS match_size"
+    )
+    return (
+        join_lookup(join_lookup(pairs, pieces, ["set_id"]), others, ["match_id", "piece"])
+        .groupBy("set_id", "match_id", "size", "match_size")
+        .agg(F.expr("sum(size(array_intersect(tokens, other))) AS shared"))
+        .filter("shared > 0")
+        .selectExpr("set_id", "match_id", "shared / (size + match_size - shared) AS similarity")
+    )
+
+
+def _best(scored: DataFrame) -> DataFrame:
+    return scored.groupBy("set_id").agg(
+        F.expr("min_by(match_id, struct(-similarity, match_id)) AS match_id"),
+        F.expr("max(similarity) AS similarity"),
+    )
+
+
 def _most_alike(pairs: DataFrame) -> DataFrame:
     """For each set on either side of the pairs, the partners whose sketches differ least."""
     both_ways = pairs.selectExpr("set_id", "match_id", f"{_DIFFERING} AS differing").selectExpr(

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from effortmap.operators import similarity as sets
@@ -159,6 +160,14 @@ def test_best_matches_are_found_in_a_shared_pool(spark):
     assert sum(close) >= 0.9 * len(held)
 
 
+def test_planted_partners_are_still_found_among_many_sets(spark):
+    orders = np.random.default_rng(0).random((10_000, 600)).argsort(axis=1)
+    tokens = np.hstack([orders[:, :150], orders[:, 75:225]]).ravel()
+    members = pa.table({"set_id": np.arange(len(tokens)) // 150, "token": tokens})
+    found = sets.nearest_sets(checkpoint(spark.createDataFrame(members).repartition(8, "set_id")))
+    assert found.filter("similarity >= 1 / 3 - 0.05").count() >= 0.96 * 20_000
+
+
 def test_twice_the_sets_make_about_twice_the_pairs(spark):
     small, large = (checkpoint(sets.signatures(shared_pool(spark, n)[1])) for n in (1000, 2000))
     for pairs in (sets.band_neighbours, sets.candidates):
