@@ -43,19 +43,47 @@ OTHER_PHRASES = (
     phrase("rights-reserved", "all rights reserved"),
 )
 
-# The published texts or file notices of licences, without their addresses and blanks.
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+    software and associated documentation files (the "Software"), to deal in the Software without
+    restriction, including without limitation the rights to use, copy, modify, merge, publish,
+    distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+    Software is furnished to do so, subject to the following conditions: The above copyright notice
+    and this permission notice shall be included in all copies or substantial portions of the
+    Software."""
+_MIT_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+    IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+    PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE
+    LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
+    IN THE SOFTWARE."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+    with or without fee is hereby granted, provided that the above copyright notice and this
+    permission notice appear in all copies."""
+_ISC_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+    REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO
+    EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR
+    ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+    CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+    PERFORMANCE OF THIS SOFTWARE."""
+_UNLICENSE_GRANT = """This is free and unencumbered software released into the public domain. Anyone
+    is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+    source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by
+    any means."""
+_UNLICENSE_DEDICATION = """In jurisdictions that recognize copyright laws, the author or authors of
+    this software dedicate any and all copyright interest in the software to the public domain. We
+    make this dedication for the benefit of the public at large and to the detriment of our heirs
+    and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+    all present and future rights to this software under copyright law."""
+_UNLICENSE_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+    IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+    PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM,
+    DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+    OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+# The whole texts of short licences, and the file notices or conditions by which others are known,
+# without their addresses and blanks.
 WORDINGS = (
-    LicenceText(
-        "mit",
-        "MIT text",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software
-        without restriction, including without limitation the rights to use, copy, modify, merge,
-        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
-        to whom the Software is furnished to do so, subject to the following conditions: The above
-        copyright notice and this permission notice shall be included in all copies or substantial
-        portions of the Software.""",
-    ),
+    LicenceText("mit", "MIT text", f"{_MIT_GRANT} {_MIT_WARRANTY}"),
     LicenceText(
         "apache",
         "Apache 2.0 notice",
@@ -96,13 +124,7 @@ WORDINGS = (
         list of conditions and the following disclaimer in the documentation and/or other materials
         provided with the distribution.""",
     ),
-    LicenceText(
-        "isc",
-        "ISC text",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-        without fee is hereby granted, provided that the above copyright notice and this permission
-        notice appear in all copies.""",
-    ),
+    LicenceText("isc", "ISC text", f"{_ISC_GRANT} {_ISC_WARRANTY}"),
     LicenceText(
         "mpl",
         "MPL 2.0 notice",
@@ -112,11 +134,21 @@ WORDINGS = (
     LicenceText(
         "unlicense",
         "Unlicense text",
-        """This is free and unencumbered software released into the public domain. Anyone is free to
-        copy, modify, publish, use, compile, sell, or distribute this software, either in source
-        code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
-        means.""",
+        f"{_UNLICENSE_GRANT} {_UNLICENSE_DEDICATION} {_UNLICENSE_WARRANTY}"
+        " For more information, please refer to",
     ),
 )
 
-KNOWN_LICENCES = (*BASE_PHRASES, *OTHER_PHRASES, *WORDINGS)
+# Parts of the short licences that also count alone. The warranties of MIT and the Unlicense differ
+# in three words, so only their exact wording tells which one is quoted.
+PARAGRAPHS = (
+    LicenceText("mit", "MIT grant", _MIT_GRANT),
+    LicenceText("mit", "MIT warranty", _MIT_WARRANTY, min_coverage=1.0),
+    LicenceText("isc", "ISC grant", _ISC_GRANT),
+    LicenceText("isc", "ISC warranty", _ISC_WARRANTY),
+    LicenceText("unlicense", "Unlicense grant", _UNLICENSE_GRANT),
+    LicenceText("unlicense", "Unlicense dedication", _UNLICENSE_DEDICATION),
+    LicenceText("unlicense", "Unlicense warranty", _UNLICENSE_WARRANTY, min_coverage=1.0),
+)
+
+KNOWN_LICENCES = (*BASE_PHRASES, *OTHER_PHRASES, *WORDINGS, *PARAGRAPHS)

@@ -8,13 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from effortmap.llm.automaton import SuffixAutomaton
-from effortmap.llm.licence_texts import BASE_PHRASES, WORDINGS, LicenceText, phrase
+from effortmap.llm.licence_texts import BASE_PHRASES, PARAGRAPHS, WORDINGS, LicenceText, phrase
 from effortmap.llm.licences import scan_licences
 from effortmap.llm.queries import licence_labels
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, read_rows, write_tables
 
 WORDING = {template.label: dedent(template.text) for template in WORDINGS}
+PARAGRAPH = {template.name: template.text for template in PARAGRAPHS}
 BASE_COLUMNS = ("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
 
 
@@ -86,7 +87,7 @@ def test_matches_are_chained_across_edits_but_not_across_long_gaps(spark):
 
 
 def test_a_wording_without_its_name_adds_a_label(spark, tmp_path):
-    reworded = WORDING["mit"].replace("any person", "anybody")
+    reworded = PARAGRAPH["MIT grant"].replace("any person", "anybody")
     texts = [reworded, "Apache License. CC BY-NC 4.0", "none"]
     found = licence_labels(spark, write_tables(tmp_path, documents=enumerate(texts)))
     assert rows_of(found, "doc_id", "base_labels", "labels", "round(score, 2)") == [
@@ -96,6 +97,21 @@ def test_a_wording_without_its_name_adds_a_label(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("label", ["mit", "isc", "unlicense"])
+def test_a_short_licence_is_found_to_its_end_and_under_its_own_label_only(spark, label):
+    assert "IN NO EVENT SHALL THE AUTHOR" in " ".join(WORDING[label].split())
+    [found] = findings(spark, WORDING[label])
+    assert {f.label for f in found} == {label}
+    whole = [(f.start, f.stop, f.coverage) for f in found if f.name.endswith(" text")]
+    assert whole == [(0, base_places(WORDING[label])[0], 1.0)]
+
+
+def test_a_paragraph_alone_is_labelled_but_not_taken_for_the_whole_licence(spark):
+    for template, found in zip(PARAGRAPHS, findings(spark, *PARAGRAPH.values()), strict=True):
+        assert {f.label for f in found} == {template.label}
+        assert [f.name for f in found if f.coverage == 1] == [template.name]
+
+
 def test_phrases_may_be_single_words_and_overlap(spark):
     templates = [phrase("x", "la la"), phrase("y", "copyleft")]
     [found] = findings(spark, "la la la, copyleft", templates=templates)
