@@ -2,15 +2,20 @@
 
 import math
 import random
+import time
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkFiles
 
+from effortmap.llm import maxent as training
 from effortmap.llm.likelihood import fit_language_model, score_likelihood
 from effortmap.llm.maxent import MaxEnt, MaxEntSettings
 from effortmap.llm.queries import likelihood_scores
+from effortmap.sources.scratch import shared_folder
 from effortmap.sql import standalone_sql
 from tests.comparison import assert_same_table, rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, read_rows, run_sql, write_tables
@@ -108,6 +113,44 @@ def test_model_does_not_depend_on_partitioning(spark, model):
     np.testing.assert_allclose(again.maxent.weights, model.maxent.weights, atol=1e-4)
 
 
+def test_training_leaves_only_the_vocabulary_on_disk(spark):
+    def on_disk():
+        local = Path(SparkFiles.getRootDirectory()).parents[1]
+        copies = Path(shared_folder(spark), "effortmap").glob("*")
+        return {*copies, *local.glob("blockmgr-*/*/shuffle_*.data")}
+
+    before = on_disk()
+    learnt = fit_language_model(documents(spark, TRAINING), SMALL, head_words=30)
+    deadline = time.monotonic() + 5
+    while len(left := on_disk() - before) > 1 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert [path.name for path in left] == [Path(learnt.counts.inputFiles()[0]).parent.name]
+
+
+def test_a_long_task_sends_only_its_large_counts_more_than_once(spark, model, monkeypatch):
+    monkeypatch.setattr(training, "SYMBOL_CHUNK_BYTES", 1)
+    monkeypatch.setattr(training, "_SYMBOLS_PER_SUM", 1)
+    texts = np.random.default_rng(0).integers(1, 900, (20, 1500)).astype(training.SYMBOL)
+    texts[:, 500:] = 1
+    rows = spark.createDataFrame([(text.tobytes(),) for text in texts], "symbols binary")
+    sent = training._counts_by_task(rows.coalesce(1), spark.sparkContext.broadcast(model.maxent))
+    counts = np.zeros((2, *model.maxent.weights.shape))
+    model.maxent.add_counts(counts, texts.ravel(), np.arange(21) * 1500)
+
+    [(sent_rows,)] = rows_of(sent, "sum(length(rows)) / 2")
+    assert 1 < sent_rows / counts.any(axis=(0, 2)).sum() < 1.1
+    observed, expected = counts.reshape(2, -1)
+    moves = b"".join(move for _, move in rows_of(training._moves(sent, SMALL, 1.0)))
+    wanted = (observed - expected) / ((observed + expected) / 2 + SMALL.damping)
+    np.testing.assert_allclose(np.frombuffer(moves, "<f4", len(wanted)), wanted, atol=1e-4)
+
+
+def test_gradients_grow_no_faster_than_the_corpus_on_any_cluster():
+    for symbols in (10**8, 10**10, 10**12):
+        weights = 7500 * math.isqrt(symbols)
+        assert training._tasks(symbols, weights, cores=10**6) * weights < 9 * symbols
+
+
 def test_a_model_that_saw_nothing_scores_zero(spark):
     blank = fit_language_model(documents(spark, []), SMALL)
     found = rows_of(score_likelihood(documents(spark, [None, "a b"]), blank))
