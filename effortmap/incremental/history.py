@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from effortmap.functions.dates import HOUR_MICROS
 from effortmap.incremental.records import as_messages
 from effortmap.operators.dedup import first_per_key
-from effortmap.operators.joins import join_lookup
+from effortmap.operators.joins import KeySplit, join_lookup
+from effortmap.operators.lineage import keep_and_measure
 from effortmap.session import rows_per_task
 from effortmap.sources.batches import BatchLog
 from effortmap.sources.schemas import RECORD, RECORD_COLUMNS
@@ -57,27 +58,45 @@ class RecordHistory:
     def _append(self, batch: int, messages: DataFrame) -> None:
         """Log a batch, then apply it and any that an interrupted run left behind."""
         timed = messages.selectExpr(*RECORD_COLUMNS, "last_interpreted AS valid_from", "message_id")
-        self.versions.write(batch, _one_per_instant(timed))
+        self.versions.write(batch, timed)
         batches = self.versions.batches()
         if not self.warehouse.has(HISTORY):
             self.warehouse.replace(HISTORY, changes(self.versions.read()), edition=batches[-1])
             return
         applied = self.warehouse.edition(HISTORY).number
         if pending := [number for number in batches if number > applied]:
-            touched = self.versions.read(pending).select(_ID).distinct()
-            redone = changes(join_lookup(self.versions.read(), touched, [_ID], "semi"))
-            others = join_lookup(self.read(), touched, [_ID], "anti")
+            touched = KeySplit(self.versions.read(pending), [_ID])
+            versions, _ = touched.of(self.versions.read().dropna(subset=_ID))
+            _, untouched = touched.of(self.read().dropna(subset=_ID))
+            others = untouched.unionByName(self.read().filter(f"{_ID} IS NULL"))
+            redone = changes(versions)
             self.warehouse.replace(HISTORY, others.unionByName(redone), edition=pending[-1])
 
 
 def changes(versions: DataFrame) -> DataFrame:
     """Number the versions that differ from the one before, and say until when each was valid.
 
-    An id with more versions than a task should sort is cut into blocks of an hour. Those are worked
-    apart and then fitted together from one summary row each. ``versions`` should be stored.
+    The ids are counted first, as a record with a single version needs no shuffle and no sort.
+    ``versions`` should be stored.
+    """
+    is_busy = f"count > {rows_per_task(versions.sparkSession)}"
+    repeated, found = keep_and_measure(
+        versions.groupBy(_ID).count().filter("count > 1"), busy=f"count_if({is_busy})"
+    )
+    several, single = KeySplit(repeated, [_ID]).of(versions)
+    if found["busy"]:
+        several = _one_per_instant(several)
+    return _numbered(several, repeated.filter(is_busy)).unionByName(
+        single.selectExpr(*RECORD_COLUMNS, "1 AS version", "valid_from"), allowMissingColumns=True
+    )
+
+
+def _numbered(versions: DataFrame, busy: DataFrame) -> DataFrame:
+    """The changes among versions, by comparing each with the one before.
+
+    A ``busy`` id has more versions than a task should sort, and is cut into blocks of an hour.
+    Those are worked apart and then fitted together from one summary row each.
     """
-    limit = rows_per_task(versions.sparkSession)
-    busy = versions.groupBy(_ID).count().filter(f"count > {limit}")
     blocked = join_lookup(versions, busy, [_ID], "left").withColumn(
         "block", F.expr(f"if(count IS NULL, NULL, unix_micros(valid_from) div {HOUR_MICROS})")
     )

@@ -51,7 +51,7 @@ class BatchLog:
         written = Observation()
         writer = rows.observe(written, F.expr("count(*) AS rows")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(batch), mode="overwrite")
+        writer.parquet(self._folder(batch), mode="overwrite", compression="zstd")
         return written.get["rows"]
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:

@@ -98,6 +98,7 @@ class Warehouse:
 
         def write(folder: str) -> None:
             writer = rows.write.options(path=folder, partitionOverwriteMode="static")
+            writer.option("compression", "zstd")
             if not bucket_by:
                 return writer.save(None, "parquet", "overwrite", partition_by)
             # Spark writes buckets only through the catalog. Dropping the entry keeps the files.

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from effortmap.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
@@ -88,6 +90,23 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def shuffled_by(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """Measure the bytes of the shuffle files that an action leaves."""
+    local = Path(SparkFiles.getRootDirectory()).parents[1]
+
+    def measure(action: Callable[[], object]) -> int:
+        pattern, size = "blockmgr-*/*/shuffle_*.data", 0
+        before = set(local.glob(pattern))
+        action()
+        for path in set(local.glob(pattern)) - before:
+            with suppress(FileNotFoundError):
+                size += path.stat().st_size
+        return size
+
+    return measure
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request: pytest.FixtureRequest) -> None:
     """Run a test twice: on the paths for small inputs, and on those for large ones."""

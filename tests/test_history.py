@@ -1,5 +1,7 @@
 """The history of records does not depend on the order in which their versions arrive."""
 
+import random
+
 import pytest
 
 from effortmap.incremental.history import RecordHistory
@@ -50,3 +52,14 @@ def test_busy_id_is_numbered_across_its_blocks(spark, history, as_if_large):
     firsts = [n for n, name in enumerate(names) if n == 0 or name != names[n - 1]]
     times = [*(at(minutes=20 * n) for n in firsts), None]
     assert timeline(history) == [(i + 1, names[n], *times[i : i + 2]) for i, n in enumerate(firsts)]
+
+
+def test_records_with_one_version_are_never_shuffled(spark, warehouse, as_if_large, shuffled_by):
+    noise = random.Random(0)
+    stored = [record(f"r{n}", species=noise.randbytes(5000).hex()) for n in range(100)]
+    history = RecordHistory(warehouse)
+    seed = table(spark, "occurrences", [*stored, record("one", species="a", ingested_at=at(0))])
+    assert shuffled_by(lambda: history.seed(seed)) < 100_000
+    assert shuffled_by(lambda: history.update(feed(spark, (1, "b", at(1))))) < 100_000
+    assert timeline(history) == [(1, "a", at(0), at(1)), (2, "b", at(1), None)]
+    assert history.read().filter("version = 1 AND valid_to IS NULL").count() == len(stored)
