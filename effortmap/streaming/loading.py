@@ -49,14 +49,17 @@ class PageLoader(StreamJob):
         return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        ids = page_ids(stream, self.store.id_field).selectExpr("explode(ids) AS occurrence_id")
+        # Ahead of a plain explode, the optimiser would parse the ids again to see if there are any.
+        listed = page_ids(stream, self.store.id_field)
+        ids = listed.selectExpr("explode_outer(ids) AS occurrence_id")
         returning = returning_keys(ids.dropna(), self.known_keys.stream())
         return stream.unionByName(returning, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """A replay finds its own first attempt among what was stored since the batch before."""
         recent = self.store.ids_since(self._reached.latest(before=batch).notes["next_batch"])
-        with WorkingCopy(rows) as arrived:
+        # Among the many files of ids, the few of pages would be packed into a handful of tasks.
+        with WorkingCopy(rows, "is_returning") as arrived:
             known = arrived.filter("is_returning").select("occurrence_id").union(recent)
             pages = arrived.filter("is_returning IS NULL").drop("is_returning", "occurrence_id")
             self.store.load(pages, known)

@@ -184,3 +184,18 @@ def test_page_stream_knows_seeded_and_loaded_ids_without_scanning_the_store(spar
     deliver(job, holding(4, "loaded", "third"))
     expected = [(1, "first"), (2, "loaded"), (3, "second"), (4, "third")]
     assert rows_of(job.result(), "page_id", "occurrence_id") == expected
+
+
+def test_page_stream_parses_ids_once(spark, warehouse, tmp_path, capsys):
+    job = PageLoader(warehouse)
+    job.prepare(job.landing.stream(spark, str(tmp_path))).explain()
+    assert capsys.readouterr().out.count("transform(") == 1
+
+
+def test_pages_are_read_apart_from_ids_and_state_needs_no_replay(spark, warehouse, tmp_path):
+    job, tasks = PageLoader(warehouse), []
+    job.seed(table(spark, "occurrences", [record("seeded")]))
+    job.store.load = lambda pages, _known: tasks.append(pages.rdd.getNumPartitions())
+    deliver(job, page(1, [{"occurrenceID": "seeded"}, {"occurrenceID": "new"}]))
+    assert tasks == [1]
+    assert {path.suffix for path in tmp_path.rglob("state/*/*/1.*")} == {".zip", ".crc"}
