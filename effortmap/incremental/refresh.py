@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from effortmap.ingest.store import RawStore
 from effortmap.models import cleaning, marts
 from effortmap.models.registry import MODELS, read_model
+from effortmap.operators.joins import KeySplit
 from effortmap.operators.lineage import keep_and_measure
 from effortmap.operators.parallel import in_parallel
 from effortmap.plans.layers import build_dimensions, build_layer
@@ -22,6 +23,8 @@ from effortmap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_ID = ["occurrence_id"]
+
 
 @dataclass(frozen=True)
 class UpdateCounts:
@@ -64,11 +67,21 @@ def refresh_incrementally(
 
 
 def _carry_through(warehouse: Warehouse, records: DataFrame) -> None:
-    """Make raw ``records`` the only source of their ids in every model."""
+    """Make raw ``records`` the only source of their ids in every model.
+
+    The ids go to the stored rows, bucket by bucket or as a filter, so those stay where they are.
+    """
+    ids = records.select(*_ID)
+    by_bucket = ids.hint("shuffle_hash")
 
     def upsert(name: str, rows: DataFrame) -> None:
-        others = read_model(warehouse, name).join(records, "occurrence_id", "anti")
-        warehouse.replace(MODELS[name].table, others.unionByName(rows), MODELS[name].bucket_by)
+        model, stored = MODELS[name], read_model(warehouse, name)
+        if model.bucket_by:
+            others = stored.join(by_bucket, _ID, "anti")
+        else:
+            doubtful, untouched = KeySplit(ids, _ID).of(stored)
+            others = untouched.unionByName(doubtful.join(ids, _ID, "anti"))
+        warehouse.replace(model.table, rows, model.bucket_by, carried=others)
 
     bronze = cleaning.bronze(records)
     silver = cleaning.silver(bronze)
@@ -78,5 +91,6 @@ def _carry_through(warehouse: Warehouse, records: DataFrame) -> None:
         partial(upsert, "silver_build", silver),
     )
     build_dimensions(warehouse)
-    upsert("fact_observations", marts.fact_observations(cleaning.staging(silver)))
+    cleaned = read_model(warehouse, "silver_build").join(by_bucket, _ID, "semi")
+    upsert("fact_observations", marts.fact_observations(cleaning.staging(cleaned)))
     build_layer(warehouse, "metrics")

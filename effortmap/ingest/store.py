@@ -87,7 +87,10 @@ class RawStore:
 
     def replacements_since(self, batch: int) -> DataFrame:
         """Each id's newest replacement in the batches from the given one on."""
-        return first_per_key(self._since(self.replacements, batch), _ID, ["batch DESC"])
+        batches = list(filter(self.replacements.has, range(batch, self.next_batch())))
+        rows = self.replacements.read(batches)
+        # One batch holds each id once.
+        return rows if len(batches) == 1 else first_per_key(rows, _ID, ["batch DESC"])
 
     def replace_by_newer(self, messages: DataFrame) -> int:
         """Make each id's newest message its only row, unless a loaded row is as new; count those.

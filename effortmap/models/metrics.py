@@ -29,15 +29,17 @@ MONTHLY_COLUMNS = """
 def bias_metrics(fact: DataFrame, geography: DataFrame) -> DataFrame:
     """One row per cell with its counts, shares, ranks and category.
 
-    The fact is counted before it meets a dimension, so no join can inflate the counts.
+    The fact is counted before it meets a dimension, so no join can inflate the counts. Its keys
+    are shuffled as bytes, which take half the room of their hex digits.
     """
-    counts = fact.groupBy("geo_key").agg(
+    counts = fact.groupBy(F.unhex("geo_key").alias("geo_key")).agg(
         F.expr("count(*) AS total_observations"),
-        F.expr("count(DISTINCT species_key) AS unique_species"),
+        F.expr("count(DISTINCT unhex(species_key)) AS unique_species"),
         F.expr("count(DISTINCT recorded_by) AS unique_observers"),
         F.expr("min(year) AS first_year"),
         F.expr("max(year) AS last_year"),
     )
+    counts = counts.withColumn("geo_key", F.lower(F.hex("geo_key")))
     return compare_cells(counts.join(geography, "geo_key"))
 
 
@@ -78,7 +80,7 @@ def monthly_distribution(fact: DataFrame, geography: DataFrame, months: DataFram
     placed = join_lookup(fact, geography.select("geo_key", *REGION_COLUMNS), ["geo_key"])
     counts = placed.groupBy("year", "month", *REGION_COLUMNS).agg(
         F.expr("count(*) AS observations"),
-        F.expr("count(DISTINCT species_key) AS species_richness"),
+        F.expr("count(DISTINCT unhex(species_key)) AS species_richness"),
         F.expr("count(DISTINCT recorded_by) AS active_observers"),
     )
     return counts.join(months, ["year", "month"]).selectExpr(*MONTHLY_COLUMNS)

@@ -9,11 +9,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effortmap.session import shuffle_partitions, widen_shuffles_for
+from effortmap.session import reading_to_sort, shuffle_partitions, widen_shuffles_for
 from effortmap.sources import files
 from effortmap.sources.editions import Edition, Editions
 from effortmap.sources.scratch import WorkingFolder
 
+# A table is dealt anew once it should have this many times its buckets.
+_OUTGROWN = 4
+_ROW_GROUP_BYTES = 16 << 20
+
 
 class TableNotBuilt(LookupError):
     """No write of a table has ever finished."""
@@ -76,6 +80,7 @@ class Warehouse:
         bucket_by: str | None = None,
         partition_by: str | None = None,
         edition: int | None = None,
+        carried: DataFrame | None = None,
     ) -> DataFrame:
         """Replace a table's rows and schema, and return what is now stored.
 
@@ -83,33 +88,45 @@ class Warehouse:
         are as many buckets as shuffle partitions, so rows that arrive shuffled on that column are
         not shuffled again. With ``partition_by``, large partitions are split over tasks and small
         ones share a task. With an ``edition`` number, a table that has reached it stays as it is.
+
+        ``carried`` rows come from the table itself and stay beside ``rows``. They keep their
+        buckets, without a shuffle, until the table has far outgrown those.
         """
         if bucket_by:
-            widen_shuffles_for(rows)
+            widen_shuffles_for(rows if carried is None else carried)
         most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         buckets = min(shuffle_partitions(self.spark), most)
+        in_buckets = False
+        if carried is not None:
+            present = self.edition(table).notes.get("buckets", {}).get(bucket_by, 0)
+            if in_buckets := buckets < _OUTGROWN * present:
+                buckets, rows = present, rows.repartition(present, bucket_by)
+            rows = carried.unionByName(rows)
         layout = [f"({rows.schema.toNullable().toDDL()}) USING parquet"]
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
             layout.append(f"PARTITIONED BY ({partition_by})")
         if bucket_by:
-            rows = rows.repartition(buckets, bucket_by)
+            rows = rows if in_buckets else rows.repartition(buckets, bucket_by)
             layout.append(f"CLUSTERED BY ({bucket_by}) INTO {buckets} BUCKETS")
 
         def write(folder: str) -> None:
             writer = rows.write.options(path=folder, partitionOverwriteMode="static")
-            writer.option("compression", "zstd")
+            writer.option("compression", "zstd").option("parquet.block.size", _ROW_GROUP_BYTES)
             if not bucket_by:
                 return writer.save(None, "parquet", "overwrite", partition_by)
             # Spark writes buckets only through the catalog. Dropping the entry keeps the files.
             draft = f"{self.catalog_name(table)}_{uuid.uuid4().hex[:12]}"
             self._create_namespace(table)
-            writer.bucketBy(buckets, bucket_by).saveAsTable(
-                draft, "parquet", "overwrite", partition_by
-            )
+            with reading_to_sort(self.spark):
+                writer.bucketBy(buckets, bucket_by).saveAsTable(
+                    draft, "parquet", "overwrite", partition_by
+                )
             self.spark.sql(f"DROP TABLE {draft}")
 
         notes = {"layout": " ".join(layout), "partition_by": partition_by}
+        if bucket_by:
+            notes["buckets"] = {bucket_by: buckets}
         return self._open(table, self._editions(table).publish(write, edition, **notes))
 
     def replace_partitions(self, table: str, rows: DataFrame, values: Sequence[int]) -> None:

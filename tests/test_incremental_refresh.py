@@ -1,5 +1,7 @@
 """An incremental run leaves every model as a rebuild from the changed store would."""
 
+import random
+
 import pytest
 
 from effortmap.incremental import refresh
@@ -8,6 +10,7 @@ from effortmap.ingest.admission import source_rules
 from effortmap.ingest.store import RawStore
 from effortmap.models.registry import MODELS, read_model
 from effortmap.plans.layers import ResumableBuild
+from effortmap.session import SHUFFLE_PARTITIONS
 from tests.comparison import rows_of
 from tests.rows import at, message, record, table
 
@@ -49,3 +52,27 @@ def test_split_stopped_and_repeated_runs_equal_a_rebuild(spark, warehouse, monke
     updated = contents(warehouse)
     ResumableBuild(warehouse, "second").run(store.read())
     assert contents(warehouse) == updated
+
+
+def test_unchanged_records_are_not_shuffled(spark, warehouse, as_if_large, shuffled_by):
+    noise = random.Random(0)
+    stored = [record(f"r{n}", institution_code=noise.randbytes(5000).hex()) for n in range(100)]
+    store = RawStore(warehouse)
+    store.seed(table(spark, "occurrences", stored))
+    ResumableBuild(warehouse, "first").run(store.read())
+    feed = table(spark, "occurrence_feed", [message(1, "r0", latitude=1.0, **BIRD)])
+    assert shuffled_by(lambda: refresh_incrementally(warehouse, feed)) < 200_000
+    for model in ("bronze_build", "silver_build", "fact_observations"):
+        counts = rows_of(read_model(warehouse, model), "count(*)", "count_if(latitude = 1)")
+        assert counts == [(100, 1)]
+
+
+@pytest.mark.parametrize(("width", "buckets"), [(2, 3), (5, 3), (12, 12)])
+def test_carried_rows_keep_their_buckets_until_outgrown(
+    spark, warehouse, configure, width, buckets
+):
+    stored = warehouse.replace("lake.numbers", spark.range(50), "id")
+    configure(SHUFFLE_PARTITIONS, width)
+    stored = warehouse.replace("lake.numbers", spark.range(50), "id", carried=stored)
+    assert f"INTO {buckets} BUCKETS" in warehouse.edition("lake.numbers").notes["layout"]
+    assert rows_of(stored.groupBy("id").count()) == [(n, 2) for n in range(50)]
