@@ -9,12 +9,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 
 from effortmap.llm import maxent as training
 from effortmap.llm.likelihood import fit_language_model, score_likelihood
 from effortmap.llm.maxent import MaxEnt, MaxEntSettings
 from effortmap.llm.queries import likelihood_scores
+from effortmap.llm.sharing import Mapped, share
 from effortmap.sources.scratch import shared_folder
 from effortmap.sql import standalone_sql
 from tests.comparison import assert_same_table, rows_of
@@ -145,6 +146,34 @@ def test_a_long_task_sends_only_its_large_counts_more_than_once(spark, model, mo
     np.testing.assert_allclose(np.frombuffer(moves, "<f4", len(wanted)), wanted, atol=1e-4)
 
 
+def test_a_task_holds_a_bounded_part_of_the_counts_and_no_copy_of_the_weights(
+    spark, model, monkeypatch
+):
+    add_counts, bound = MaxEnt.add_counts, model.maxent.weights.nbytes
+
+    def watched(self, counts, *texts):
+        if counts.nbytes > bound or self.weights.flags.writeable:
+            raise MemoryError("a task holds a table of its own")
+        add_counts(self, counts, *texts)
+
+    monkeypatch.setattr(MaxEnt, "add_counts", watched)
+    monkeypatch.setattr(training, "_BYTES_PER_PART", 0.7 * bound, raising=False)
+    in_parts = fit_language_model(documents(spark, TRAINING), SMALL, head_words=30)
+    np.testing.assert_allclose(in_parts.maxent.weights, model.maxent.weights, atol=1e-4)
+
+
+def test_a_model_is_mapped_from_a_mounted_folder_and_otherwise_broadcast(spark, model, tmp_path):
+    mounted = tmp_path / "with space"
+    mounted.mkdir()
+    links = spark._jsc.hadoopConfiguration()
+    links.set("fs.viewfs.mounttable.models.link./shared", tmp_path.as_uri())
+    for folder, kind in [(f"file://{mounted}", Mapped), ("viewfs://models/shared", Broadcast)]:
+        shared = share(spark, model.maxent, folder)
+        [seen] = spark.sparkContext.parallelize([0], 1).map(lambda _, s=shared: s.value).collect()
+        assert isinstance(shared, kind)
+        np.testing.assert_equal(tuple(seen), tuple(model.maxent))
+
+
 def test_gradients_grow_no_faster_than_the_corpus_on_any_cluster():
     for symbols in (10**8, 10**10, 10**12):
         weights = 7500 * math.isqrt(symbols)
