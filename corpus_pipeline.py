@@ -37,7 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs twice, and drop a text that loses everything.
+    """Cut out any 400 bytes or 50 words that occur twice, and drop a text that loses everything.
 
     A shortened text gets its new ``n_chars``. All others stay as they are, even null or empty.
     """
@@ -46,7 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length(kept))
     return (
-        remove_repeats(_wrapped(docs), min_bytes=400)
+        remove_repeats(_wrapped(docs), min_bytes=400, min_words=50)
         .filter(~is_cut | (kept != ""))
         .select(F.when(is_cut, shortened).otherwise(F.col("row")).alias("row"))
         .select("row.*")

@@ -7,7 +7,7 @@ from corpus_pipeline import STAGES, run
 from effortmap.llm.tables import read_table
 from effortmap.operators.lineage import spill
 from tests.comparison import rows_of
-from tests.llm.corpus import prose, write_tables
+from tests.llm.corpus import documents, prose, write_tables
 
 pytestmark = pytest.mark.usefixtures("tokenizer_dir")
 
@@ -48,6 +48,14 @@ def test_each_stage_removes_its_cases_and_leaves_the_rest(spark, planted_dir):
         assert [row.asDict() for row in docs.orderBy("doc_id").collect()] == list(expected.values())
 
 
+def test_a_repeated_passage_of_many_short_words_is_cut(spark, planted_dir):
+    passage = " ".join(f"w{n}" for n in range(51))
+    texts = [f"one {passage} two", f"three\n{passage}", passage, CLEAN[0][0]]
+    cut = dict(STAGES)["suffix_array_dedup"](spark, documents(spark, texts), planted_dir)
+    assert len(passage) < 400
+    assert rows_of(cut) == [(0, "one  two"), (1, "three\n"), (3, CLEAN[0][0])]
+
+
 def test_run_packs_what_the_stages_keep(spark, planted_dir):
     packed = run(spark, planted_dir)
     assert rows_of(packed, "doc_id") == [(n,) for n in (*CLEAN, 50, 51)]

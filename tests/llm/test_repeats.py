@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 from os.path import commonprefix
 
@@ -16,7 +17,7 @@ from effortmap.llm.repeats import remove_repeats
 from effortmap.llm.suffix_array import common_prefixes, suffix_array
 from effortmap.sources.scratch import WorkingCopy
 from tests.comparison import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, read_rows, runs
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, read_rows, runs
 
 
 def brute_force(texts: list[str | None], width: int) -> list[tuple]:
@@ -78,6 +79,27 @@ def test_crowded_anchors_overlaps_and_cut_characters(spark, as_if_large, width,
     agree(spark, texts, width, anchor_segments=anchor_segments)
 
 
+@pytest.mark.parametrize("min_words, anchor_segments", [(50, 512), (4, 3)])
+def test_passages_of_words_agree_with_brute_force(spark, min_words, anchor_segments):
+    rng = random.Random(min_words)
+    fifty, fewer = (" ".join(f"{size}{n}" for n in range(size)) for size in (50, 49))
+    texts = [f"a {fifty} b {fewer} c", f"d {fewer}\n{fifty}", f"x{fifty}", " ".join("z" * 51)]
+    pieces = ["a ", "a ", "é ", "a\n", "😀", " "]
+    texts += [*("".join(rng.choices(pieces, k=rng.randint(0, 70))) for _ in range(40)), *ODD_TEXTS]
+    passages = [
+        [(a.start(), data[a.start() : b.end()]) for a, b in zip(words, words[min_words - 1 :])]
+        for data in [(text or "").encode() for text in texts]
+        for words in [list(re.finditer(rb"\S+", data))]
+    ]
+    uses = Counter(passage for own in passages for _, passage in own)
+    expected = []
+    for own, (spans, _, _) in zip(passages, brute_force(texts, 400)):
+        spans += [(start, start + len(passage)) for start, passage in own if uses[passage] > 1]
+        expected.append(runs(place for span in spans for place in range(*span)))
+    found = remove_repeats(documents(spark, texts), 400, anchor_segments, min_words)
+    assert by_id(found, "removed") == expected
+
+
 def test_a_repeat_within_one_very_long_text(spark):
     passage = prose("twice", 100)
     [spans] = agree(spark, [f"{passage}|{prose('between', 200_000)}#{passage}"], 400)
