@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 from pyspark import Broadcast, SparkFiles
 
+from effortmap.llm import likelihood
 from effortmap.llm import maxent as training
-from effortmap.llm.likelihood import fit_language_model, score_likelihood
+from effortmap.llm.likelihood import encode_corpus, fit_language_model, score_likelihood
 from effortmap.llm.maxent import MaxEnt, MaxEntSettings
 from effortmap.llm.queries import likelihood_scores
 from effortmap.llm.sharing import Mapped, share
@@ -184,3 +185,59 @@ def test_a_model_that_saw_nothing_scores_zero(spark):
     blank = fit_language_model(documents(spark, []), SMALL)
     found = rows_of(score_likelihood(documents(spark, [None, "a b"]), blank))
     assert found == [(0, 1, 0, 0, 0, 1), (1, 3, 0, 0, 0, 1)]
+
+
+def test_a_corpus_is_looked_up_once_for_learning_and_scoring(spark, tmp_path, monkeypatch):
+    texts, look_up, lookups = TRAINING[120:], likelihood._looked_up, []
+
+    def watched(docs, head):
+        lookups.append(head)
+        return look_up(docs, head)
+
+    monkeypatch.setattr(likelihood, "_looked_up", watched)
+    scores = likelihood_scores(spark, write_tables(tmp_path, documents=enumerate(texts)))
+    assert len(lookups) == 1
+    seen = [text for n, text in enumerate(texts) if zlib.crc32(b"%d" % n) % 5 != 1]
+    apart = score_likelihood(documents(spark, texts), fit_language_model(documents(spark, seen)))
+    assert by_id(scores, "score") == pytest.approx(by_id(apart, "score"))
+
+
+def test_a_corpus_encoded_for_another_model_is_refused(spark, model):
+    corpus = encode_corpus(documents(spark, ["a b"]))
+    with pytest.raises(ValueError, match="vocabulary"):
+        score_likelihood(corpus, model)
+    with pytest.raises(ValueError, match="steps"):
+        fit_language_model(corpus, SMALL)
+
+
+@pytest.mark.parametrize("spread", [0, 1])
+def test_tasks_get_the_same_counts_and_gains_without_exponentials(tmp_path, monkeypatch, spread):
+    rng = np.random.default_rng(0)
+    weights = rng.normal(0, spread, (50, 4))
+    maxent = MaxEnt(MaxEntSettings(4, 50), rng.dirichlet(np.ones(4), 5), weights, np.arange(20))
+    texts = rng.integers(0, 16, 2000), np.array([0, 1, 25, 2000])
+    whole, pieces = np.zeros((2, 2, 50, 4))
+    maxent.add_counts(whole, *texts)
+    gains, shared = maxent.log10_gains(*texts), Mapped(maxent.for_tasks(), str(tmp_path))
+
+    monkeypatch.setattr(np, "exp", None)
+    for counts, kind in zip(pieces, ["observed", "expected"]):
+        for part in (slice(0, 20), slice(20, 50)):
+            shared.value.add_counts(counts[None, part], *texts, part.start, (kind,))
+    np.testing.assert_allclose(pieces, whole)
+    np.testing.assert_allclose(shared.value.log10_gains(*texts), gains)
+
+
+def test_a_broadcast_model_is_exponentiated_too(spark, model):
+    shared = spark.sparkContext.broadcast(model.maxent.for_tasks())
+    [seen] = spark.sparkContext.parallelize([0], 1).map(lambda _: shared.value.weights).collect()
+    np.testing.assert_array_equal(seen, np.exp(model.maxent.weights))
+
+
+def test_rows_that_repeat_or_share_a_claim_get_all_their_values():
+    rng = np.random.default_rng(0)
+    rows = rng.integers(0, 9, (3, 40)) + training._CLAIMS * rng.integers(0, 2, (3, 40))
+    values, (table, wanted) = rng.random((40, 2)), np.ones((2, 2 * training._CLAIMS, 2))
+    training._add_rows(table, rows, values, np.empty(training._CLAIMS, np.uint16))
+    np.add.at(wanted, rows.ravel(), np.tile(values, (3, 1)))
+    np.testing.assert_allclose(table, wanted)
